@@ -1,5 +1,9 @@
 """The vocabulary of the graph and the shapes of its tables."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
 CHEMICAL = "Chemical"
 DISEASE = "Disease"
 PHENOTYPE = "Phenotype"
@@ -49,3 +53,31 @@ def field_names(schema: str) -> list[str]:
 
 
 TRIPLET_FIELDS = tuple(field_names(TRIPLET_SCHEMA))
+
+DEFAULT_MAX_ROWS = 10
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A search for the edges whose ``direction`` end has ``term`` in its lower-cased name.
+
+    ``predicate`` and ``source`` narrow it down, and ``max_rows=None`` lifts the limit.
+    """
+
+    term: str
+    direction: str
+    predicate: str | None = None
+    source: str | None = None
+    max_rows: int | None = DEFAULT_MAX_ROWS
+
+    def __post_init__(self) -> None:
+        if self.direction not in ENDS:
+            raise ValueError(f"direction must be one of {ENDS}, not {self.direction!r}")
+
+
+# The sample questions that the model is shown, with the lookups that answer them.
+SAMPLE_LOOKUPS = {
+    "Which chemicals cause alopecia?": Lookup("alopecia", "tail", "CAUSES"),
+    "What diseases are associated with lead?": Lookup("lead", "head"),
+    "Which chemicals treat diabetes?": Lookup("diabet", "tail", "TREATS"),
+}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from claimgraph.model import CHEMICAL, EDGE_KEY, ENDS, NODE_KEY
 from claimgraph.operators.joins import absent_from, skew_join
 from claimgraph.operators.ranking import first_wins
+from claimgraph.scratch import materialize
 
 
 def _ontology_id(end: str) -> Column:
@@ -111,12 +112,15 @@ class Graph(NamedTuple):
         )
 
     def merged(self, triplets: DataFrame, order: Sequence[str]) -> Graph:
-        """The graph as a merge of ``triplets`` would leave it. Nothing is written."""
-        nodes = absent_from(nodes_of(triplets, order), self.nodes, NODE_KEY)
-        edges = absent_from(edges_of(triplets, order), self.edges, EDGE_KEY)
+        """The graph as a merge of ``triplets`` would leave it, without changing any store."""
+
+        def extended(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
+            added = absent_from(offered.select(*stored.columns), stored, key)
+            return stored.unionByName(materialize(added))
+
         return Graph(
-            self.nodes.unionByName(nodes.select(*self.nodes.columns)),
-            self.edges.unionByName(edges.select(*self.edges.columns)),
+            extended(self.nodes, nodes_of(triplets, order), NODE_KEY),
+            extended(self.edges, edges_of(triplets, order), EDGE_KEY),
         )
 
     def summary(self) -> DataFrame:

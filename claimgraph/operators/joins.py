@@ -63,6 +63,12 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return skew_join(rows, known, keys, "left_anti")
 
 
+def present_in(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``stored`` whose key occurs in ``rows``. Nulls in keys are equal."""
+    key = F.struct(*keys).alias("_key")
+    return stored.select("*", key).join(rows.select(key).distinct(), "_key", "left_semi").drop("_key")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all tasks before a step whose work is far larger than its input."""
     spark = rows.sparkSession

@@ -15,7 +15,7 @@ from claimgraph.operators.triplets import FEED_ORDER
 from claimgraph.plans.loading import jobs, releases
 from claimgraph.scratch import scratch_path
 from claimgraph.sources.dumps import open_dumps
-from claimgraph.sources.store import open_graph, scratch_store
+from claimgraph.sources.store import open_edges, open_graph, open_nodes, scratch_store
 from claimgraph.sources.tables import read_table
 
 
@@ -49,7 +49,7 @@ def replace_source_edges(spark: SparkSession, folder: str) -> DataFrame:
 def merge_feed_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """The node table after the feed is merged in; ``record_id`` is set for the new nodes."""
     store = scratch_store(spark)
-    store.nodes.replace(read_table(spark, folder, "stored_nodes"))
+    store.nodes.replace(open_nodes(spark, folder))
     triplets = jobs.accepted_records(read_table(spark, folder, "triplet_feed"))
     store.add_nodes(nodes_of(triplets, FEED_ORDER))
     return store.nodes.read().select("ontology_id", "name", "node_type", "record_id")
@@ -58,7 +58,7 @@ def merge_feed_nodes(spark: SparkSession, folder: str) -> DataFrame:
 def merge_feed_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The edge table after the feed is merged in; ``record_id`` is set for the new edges."""
     store = scratch_store(spark)
-    store.edges.replace(read_table(spark, folder, "stored_edges"))
+    store.edges.replace(open_edges(spark, folder))
     triplets = jobs.accepted_records(read_table(spark, folder, "triplet_feed"))
     store.add_edges(edges_of(triplets, FEED_ORDER))
     return flat_edges(store.edges.read(), "record_id")
@@ -76,11 +76,9 @@ def graph_nodes(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each dump is fully in the store, by the count of its edges and by their keys."""
-    stored = read_table(spark, folder, "stored_edges")
-    return releases.completeness(open_dumps(spark, folder), stored)
+    return releases.completeness(open_dumps(spark, folder), open_edges(spark, folder))
 
 
 def release_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The edges in which the present dumps and the stored graph differ."""
-    stored = read_table(spark, folder, "stored_edges")
-    return releases.edge_differences(open_dumps(spark, folder), stored)
+    return releases.edge_differences(open_dumps(spark, folder), open_edges(spark, folder))

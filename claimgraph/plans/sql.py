@@ -34,26 +34,26 @@ _HELPERS = {
 }
 
 
-def _template(file: str | Path) -> Template:
-    path = file if isinstance(file, Path) else next(_PACKAGE.rglob(f"{file}.sql"), None)
-    if path is None:
-        raise FileNotFoundError(f"no {file}.sql under {_PACKAGE}")
-    return Template(path.read_text(encoding="utf-8"))
+def sql_files(*folders: Path) -> dict[str, Path]:
+    """The SQL files of the library and of any further ``folders``, by name."""
+    return {path.stem: path for folder in (_PACKAGE, *folders) for path in folder.rglob("*.sql")}
 
 
-def load_sql(file: str | Path) -> str:
-    """One self-contained statement from a file, given by its path or its name in the library."""
+def load_sql(name: str, *folders: Path) -> str:
+    """One of the ``sql_files`` as a self-contained statement."""
+    paths = sql_files(*folders)
     shared: dict[str, str] = {}
 
-    def expand(template: Template) -> str:
-        used = [name for name in template.get_identifiers() if name not in _HELPERS]
-        for name in used:
-            if name not in shared:
-                shared[name] = expand(_template(name))
-        return template.substitute(_HELPERS, **{name: name for name in used})
+    def expand(file: str) -> str:
+        template = Template(paths[file].read_text(encoding="utf-8"))
+        used = [other for other in template.get_identifiers() if other not in _HELPERS]
+        for other in used:
+            if other not in shared:
+                shared[other] = expand(other)
+        return template.substitute(_HELPERS, **{other: other for other in used})
 
-    query = expand(_template(file))
+    query = expand(name)
     if not shared:
         return query
-    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{body})" for name, body in shared.items())
+    definitions = ",\n".join(f"{file} AS MATERIALIZED (\n{body})" for file, body in shared.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{query})"

@@ -7,6 +7,9 @@ RDD checkpoint it also tells the planner its true size, so broadcasts are decide
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -16,6 +19,7 @@ from claimgraph.files import NewFolder
 
 _run_folders: dict[tuple[str, str | None], str] = {}
 _tables: WeakKeyDictionary[DataFrame, NewFolder] = WeakKeyDictionary()
+_made_here: ContextVar[list[NewFolder]] = ContextVar("scratch tables of the enclosing block")
 
 
 def _run_folder(spark: SparkSession) -> str:
@@ -40,13 +44,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and return them as read from a scratch table."""
     spark = rows.sparkSession
     folder = NewFolder(spark, scratch_path(spark, "table"))
+    _made_here.get([]).append(folder)
     rows.write.parquet(folder.path)
     table = spark.read.schema(rows.schema).parquet(folder.path)
     _tables[table] = folder
     return table
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """``materialize``, along with the values of some aggregates taken during the same pass."""
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
@@ -58,3 +63,15 @@ def release(*tables: DataFrame) -> None:
     for table in tables:
         if table in _tables:
             _tables.pop(table).remove()
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Release the scratch tables that this thread makes inside the block when the block ends."""
+    outer = _made_here.set([])
+    try:
+        yield
+    finally:
+        for folder in _made_here.get():
+            folder.remove()
+        _made_here.reset(outer)

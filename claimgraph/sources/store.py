@@ -86,12 +86,26 @@ class GraphStore:
         self.add_edges(edges_of(triplets, order))
 
 
+def _open(spark: SparkSession, location: str, part: str, schema: str) -> DataFrame:
+    if files.exists(spark, table_path(location, f"stored_{part}")):
+        return read_table(spark, location, f"stored_{part}")
+    return getattr(GraphStore.open(spark, location), part).read().select(*field_names(schema))
+
+
+def open_nodes(spark: SparkSession, location: str) -> DataFrame:
+    """The nodes of a store, or of a folder that has them as the table ``stored_nodes``."""
+    return _open(spark, location, "nodes", NODE_SCHEMA)
+
+
+def open_edges(spark: SparkSession, location: str) -> DataFrame:
+    """The edges of a store, or of a folder that has them as the table ``stored_edges``."""
+    return _open(spark, location, "edges", EDGE_SCHEMA)
+
+
 def open_graph(spark: SparkSession, location: str) -> Graph:
-    """The graph in a store, or in a folder with the tables ``stored_nodes`` and ``stored_edges``."""
-    tables = ("stored_nodes", "stored_edges")
-    if any(files.exists(spark, table_path(location, table)) for table in tables):
-        return Graph(*(read_table(spark, location, table) for table in tables))
-    return GraphStore.open(spark, location).graph()
+    """Both. The edges are listed first, so that a running merge cannot leave one without nodes."""
+    edges = open_edges(spark, location)
+    return Graph(open_nodes(spark, location), edges)
 
 
 def scratch_store(spark: SparkSession, graph: Graph | None = None) -> GraphStore:
