@@ -34,4 +34,5 @@ def split_cells(record: Column) -> Column:
 
 def count_cells(record: Column) -> Column:
     """One plus the commas outside quoted cells."""
-    return F.regexp_count(F.concat(record, F.lit(",")), F.lit(_CELL))
+    outside = F.regexp_replace(record, f'"(?<![^,]"){QUOTED_TEXT}"', "")
+    return F.size(F.split(F.when(record.contains('"'), outside).otherwise(record), ","))

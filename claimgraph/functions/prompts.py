@@ -19,7 +19,7 @@ ANSWER_TEMPLATE = (
 
 
 def lookup_as_query(lookup: Lookup) -> str:
-    """A lookup written as the one-hop query that ``one_hop_fields`` reads back."""
+    """A lookup written as the one-hop query that ``one_hop_query`` reads back."""
     near, far = ("h", "t") if lookup.direction == "head" else ("t", "h")
     filters = {"predicate": lookup.predicate, "source": lookup.source}
     conditions = [f"toLower({near}.name) CONTAINS '{lookup.term}'"]

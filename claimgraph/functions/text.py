@@ -38,7 +38,11 @@ _PIECE = f"{_PIECE_EDGE}(?:[^|]*{_PIECE_EDGE})?"
 
 def strip(text: Column | str) -> Column:
     """``text`` without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITESPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    # Most cells start and end with a visible ASCII character, which is far cheaper to check.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    unpadded = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 
 def fold(text: Column | str) -> Column:

@@ -16,6 +16,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def _type_of(rows: DataFrame, column: str) -> str:
+    return rows.schema[column].dataType.simpleString()
+
+
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -29,9 +33,11 @@ def skew_join(
 
     Whether a side is small enough to broadcast is left to Spark's size checks.
     """
-    route = F.xxhash64(*keys)
-    routed = left.withColumn("_route", route), right.withColumn("_route", route)
-    return routed[0].join(routed[1], ["_route", *keys], how).drop("_route")
+    # Equal values of different types hash differently, so such keys cannot take part in the hash.
+    alike = [key for key in keys if _type_of(left, key) == _type_of(right, key)]
+    route = F.xxhash64(*alike) if alike else F.lit(0)
+    left, right = left.withColumn("_route", route), right.withColumn("_route", route)
+    return left.join(right, ["_route", *keys], how).drop("_route")
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimgraph.catalog import ROLES, Dumps, Source, source_name
 from claimgraph.functions.text import fold, split_list, strip, tidy_list
 from claimgraph.model import CHEMICAL, DISEASE, NODE_TYPES, PHENOTYPE, PREDICATES
 from claimgraph.operators.joins import union_all
 from claimgraph.operators.ranking import first_wins
-from claimgraph.catalog import ROLES, Dumps, Source, source_name
+from claimgraph.scratch import materialize
 
 # What "first" means for rows of the dumps and for records of the feed.
 DUMP_ORDER = ("source_rank", "file_no", "line_no")
@@ -67,13 +68,21 @@ def raw_triplets(dumps: Dumps) -> DataFrame:
     return as_triplets(claims(dumps).where(is_sound()))
 
 
-def source_triplets(dumps: Dumps, within: Sequence[str] = ()) -> DataFrame:
-    """Each source's own triplets: the first row of every claim.
+def _first_claims(dumps: Dumps, within: Sequence[str] = ()) -> DataFrame:
+    return first_wins(claims(dumps).where(is_sound()), [*within, *CLAIM_KEY], DUMP_ORDER)
+
+
+def source_triplets(dumps: Dumps) -> DataFrame:
+    """Each source's own triplets: the first row of every claim."""
+    return as_triplets(_first_claims(dumps))
+
+
+def stored_source_triplets(dumps: Dumps, within: Sequence[str] = ()) -> DataFrame:
+    """``source_triplets``, computed now for jobs that read them more than once.
 
     With ``within=["file_no"]`` each file counts as a dump of its own.
     """
-    sound = claims(dumps).where(is_sound())
-    return as_triplets(first_wins(sound, [*within, *CLAIM_KEY], DUMP_ORDER))
+    return as_triplets(materialize(_first_claims(dumps, within)))
 
 
 def with_statement_key(triplets: DataFrame) -> DataFrame:

@@ -9,7 +9,12 @@ from claimgraph.catalog import EXPOSURE, SOURCES, Dumps
 from claimgraph.functions.predicates import ACTION_VERBS, CURATOR_LABELS
 from claimgraph.functions.text import decimal_number, sorted_list, split_list, whole_number
 from claimgraph.operators.ranking import top_rows
-from claimgraph.operators.triplets import DUMP_ORDER, STATEMENT_KEY, raw_triplets, with_statement_key
+from claimgraph.operators.triplets import (
+    DUMP_ORDER,
+    STATEMENT_KEY,
+    raw_triplets,
+    with_statement_key,
+)
 
 _SOURCE_BITS = "bit_or(shiftleft(1, source_rank))"
 

@@ -7,24 +7,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgraph.catalog import Dumps, Source
+from claimgraph.catalog import Source
 from claimgraph.model import TRIPLET_FIELDS
 from claimgraph.operators.graph import edges_of, nodes_of
-from claimgraph.operators.triplets import DUMP_ORDER, FEED_ORDER, source_triplets, validate
+from claimgraph.operators.triplets import DUMP_ORDER, FEED_ORDER, stored_source_triplets, validate
 from claimgraph.plans.loading.releases import count_by_source
-from claimgraph.scratch import materialize, materialize_measured, release
+from claimgraph.scratch import materialize, materialize_measured
 from claimgraph.sources.dumps import Locations, open_dumps, require_dump
 from claimgraph.sources.store import GraphStore
 
 log = logging.getLogger(__name__)
 
 
-def _cleaned(dumps: Dumps) -> DataFrame:
-    """Each source's triplets, computed once for both their nodes and their edges."""
-    triplets = source_triplets(dumps).select(*DUMP_ORDER, *TRIPLET_FIELDS)
-    return materialize(triplets.drop("direct_evidence"))
-
-
 def _report_totals(store: GraphStore) -> None:
     log.info("%s holds %d nodes and %d edges", store.location, *store.graph().summary().first())
 
@@ -35,9 +29,8 @@ def load_dumps(spark: SparkSession, locations: Locations, store_location: str) -
     The sources are not unified first, so a fact that two of them state becomes two edges.
     """
     store = GraphStore.create(spark, store_location)
-    triplets = _cleaned(open_dumps(spark, locations, rejects=store_location))
+    triplets = stored_source_triplets(open_dumps(spark, locations, rejects=store_location))
     store.merge(triplets, DUMP_ORDER)
-    release(triplets)
     _report_totals(store)
     return store
 
@@ -49,7 +42,7 @@ def resume_load(spark: SparkSession, locations: Locations, store_location: str)
     in one step, so a stopped run cannot leave a source looking complete when it is not.
     """
     store = GraphStore.open(spark, store_location)
-    triplets = _cleaned(open_dumps(spark, locations, rejects=store_location))
+    triplets = stored_source_triplets(open_dumps(spark, locations, rejects=store_location))
     edges = edges_of(triplets, DUMP_ORDER)
     before = materialize(count_by_source(expected_edges=edges, edges_before=store.edges.read()))
     incomplete = F.col("edges_before") < F.col("expected_edges")
@@ -61,7 +54,6 @@ def resume_load(spark: SparkSession, locations: Locations, store_location: str)
         nodes_added=store.add_nodes(nodes_of(to_load, DUMP_ORDER)),
         edges_added=store.add_edges(edges_of(to_load, DUMP_ORDER), pending),
     )
-    release(triplets)
     _report_totals(store)
     return before.join(added, "source").select(
         "source",
@@ -83,10 +75,9 @@ def replace_source(
     An absent dump is an error here, since it would withdraw everything.
     """
     store = GraphStore.open(spark, store_location)
-    triplets = _cleaned({source: require_dump(spark, folder, source, rejects=store_location)})
+    triplets = stored_source_triplets({source: require_dump(spark, folder, source, rejects=store_location)})
     store.add_nodes(nodes_of(triplets, DUMP_ORDER))
     store.edges.replace(edges_of(triplets, DUMP_ORDER), partition=source.name)
-    release(triplets)
     return store
 
 

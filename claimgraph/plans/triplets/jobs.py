@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgraph.catalog import SOURCE_NAMES, Source
-from claimgraph.model import FEED_SCHEMA, PREDICATES, TRIPLET_SCHEMA
+from claimgraph.model import FEED_SCHEMA, PREDICATES, TRIPLET_FIELDS, TRIPLET_SCHEMA
 from claimgraph.operators.ranking import first_wins
 from claimgraph.operators.tally import Tally
 from claimgraph.operators.triplets import (
@@ -22,6 +22,7 @@ from claimgraph.operators.triplets import (
     is_sound,
     source_triplets,
     unify,
+    valid_triplets,
     validate,
 )
 from claimgraph.plans.triplets.audits import counts_as_cleaned, ragged_records
@@ -123,6 +124,12 @@ def validate_feed(feed: DataFrame, output: str) -> JobResult:
     return JobResult(rejected.unionByName(accepted.withColumn("verdict", F.lit("ok"))), counts)
 
 
+def export_feed(feed: DataFrame, output: str) -> str:
+    """Export each valid submitted triplet once as JSON Lines, and return the export's path."""
+    triplets = valid_triplets(delivered_once(feed))
+    return exports.write_json(triplets.select("record_id", *TRIPLET_FIELDS), output)
+
+
 def report_ragged_records(records: DataFrame, output: str) -> DataFrame:
     """The raw records of irregular width. Those with too many cells go to the rejects table."""
     ragged = materialize(ragged_records(records))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimgraph.catalog import CHEM_DISEASE, EXPOSURE, PHENO, SOURCES, Source
 from claimgraph.functions.text import join_list
 from claimgraph.model import TRIPLET_FIELDS, TRIPLET_SCHEMA
-from claimgraph.operators.triplets import delivered_once, raw_triplets, unify, valid_triplets
+from claimgraph.operators.triplets import raw_triplets, unify
 from claimgraph.plans.triplets import audits, jobs
 from claimgraph.scratch import scratch_path
 from claimgraph.sources import exports
@@ -65,8 +65,7 @@ def export_triplets_csv(spark: SparkSession, folder: str) -> DataFrame:
 def export_triplets_json(spark: SparkSession, folder: str) -> DataFrame:
     """The valid submitted triplets exported as JSON Lines, as read back from the written files."""
     output = scratch_path(spark, "json")
-    triplets = valid_triplets(delivered_once(read_table(spark, folder, "triplet_feed")))
-    exports.write_json(triplets.select("record_id", *TRIPLET_FIELDS), output)
+    jobs.export_feed(read_table(spark, folder, "triplet_feed"), output)
     return exports.read_json(spark, output, f"record_id bigint, {TRIPLET_SCHEMA}")
 
 

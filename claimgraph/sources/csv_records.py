@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimgraph.functions.cells import QUOTED_TEXT
+from claimgraph.operators.joins import probe_join
+from claimgraph.scratch import materialize
 
 BLOCK_LINES = 2048
 
@@ -112,9 +114,10 @@ def csv_records(
     ``lines`` comes from ``with_file``, read with a line feed as the only line separator. Comments
     and empty lines are records too. With ``comments``, quotes in a ``#`` line open nothing.
     """
-    blocks = _blocks(lines, block_lines)
-    states = _block_states(blocks, comments).hint("shuffle_hash")
-    blocks = blocks.join(states, ["file", "split", "block"])
+    # Storing the blocks fixes how the files were split, which all later steps must agree on.
+    blocks = materialize(_blocks(lines, block_lines))
+    states = materialize(_block_states(blocks, comments))
+    blocks = probe_join(blocks, states, ["file", "split", "block"])
 
     whole = _pieces(blocks, comments).where(~F.col("partial"))
     partial = _pieces(blocks.where("starts_open OR ends_open"), comments).where("partial")

@@ -16,13 +16,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgraph.functions.cells import holds_data, split_cells
-from claimgraph.functions.text import null_if_missing
 from claimgraph import files
 from claimgraph.catalog import SOURCE_NAMES, SOURCES, Dumps, Source, source_attribute
+from claimgraph.functions.cells import count_cells, holds_data, split_cells
+from claimgraph.functions.text import null_if_missing
+from claimgraph.scratch import materialize_measured
 from claimgraph.sources.csv_records import csv_records, with_file
 from claimgraph.sources.ledger import Ledger
-from claimgraph.scratch import materialize_measured
 from claimgraph.sources.tables import SCHEMAS, empty_table, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -41,47 +41,46 @@ def rejected_records(spark: SparkSession, folder: str) -> Ledger:
 
 
 class DumpScan:
-    """The records of some dump files, parsed once for all that is taken from them."""
+    """The records of some dump files, found once for all that is taken from them."""
 
     def __init__(self, lines: DataFrame):
-        name, text = F.col("file.name"), F.col("record")
-        without_line_end = F.regexp_replace(text, r"\r\z", "")
+        text = F.col("record")
+        without_line_end = F.when(text.endswith("\r"), F.regexp_replace(text, r"\r\z", ""))
         records = (
             csv_records(lines)
-            .withColumn("record", F.when(text.endswith("\r"), without_line_end).otherwise(text))
+            .withColumn("record", without_line_end.otherwise(text))
             .where(holds_data(text))
-            .select(
-                F.substring_index(name, ".", 1).alias("source"),
-                F.coalesce(F.split_part(name, F.lit("."), F.lit(2)).try_cast("bigint"), F.lit(0))
-                .alias("file_no"),
-                F.col("file.modified").alias("arrived_at"),
+            .selectExpr(
+                "substring_index(file.name, '.', 1) AS source",
+                "bigint(coalesce(regexp_substr(file.name, '-?[0-9]+(?=[.]csv)'), 0)) AS file_no",
+                "file.modified AS arrived_at",
                 "line_no",
                 "record",
-                split_cells(text).alias("cells"),
             )
+            .withColumn("n_cells", count_cells(text))
         )
-        too_long = F.size("cells") > source_attribute(F.col("source"), "max_cells")
-        self._records, counts = materialize_measured(
-            records.withColumn("record", F.when(too_long, text)), rejected=F.count("record")
-        )
-        if counts["rejected"]:
-            log.warning("%d records have too many cells and are set aside", counts["rejected"])
+        self._too_long = F.col("n_cells") > source_attribute(F.col("source"), "max_cells")
+        self._records, found = materialize_measured(records, rejected=F.count_if(self._too_long))
+        if found["rejected"]:
+            log.warning("%d records have too many cells and are set aside", found["rejected"])
 
     def rows(self, source: Source) -> DataFrame:
         """The accepted records of one source as a dump; short ones are padded with nulls."""
-        accepted = self._records.where((F.col("source") == source.name) & F.isnull("record"))
+        accepted = self._records.where(f"source = '{source.name}' AND n_cells <= {source.max_cells}")
+        # Exploding a list of one keeps later filters from splitting the record again for each cell.
+        split = accepted.withColumn("cells", F.explode(F.array(split_cells(F.col("record")))))
         cells = (f"get(cells, {i}) AS {name}" for i, name in enumerate(source.columns))
-        return _without_tokens(accepted.selectExpr("arrived_at", "file_no", "line_no", *cells), source)
+        return _without_tokens(split.selectExpr("arrived_at", "file_no", "line_no", *cells), source)
 
     def rejects(self) -> DataFrame:
         """The records with too many cells; ``position`` is the line on which each starts."""
-        return self._records.where(F.isnotnull("record")).select(
+        return self._records.where(self._too_long).selectExpr(
             "source",
             "file_no",
-            F.col("line_no").alias("position"),
-            F.lit("too_long").alias("reason"),
-            F.size("cells").alias("n_cells"),
-            F.col("record").alias("raw_text"),
+            "line_no AS position",
+            "'too_long' AS reason",
+            "n_cells",
+            "record AS raw_text",
         )
 
 

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimgraph.catalog import SOURCES
-from claimgraph.model import TRIPLET_FIELDS
-from claimgraph.operators.triplets import DUMP_ORDER, source_triplets
-from claimgraph.scratch import materialize
+from claimgraph.operators.triplets import DUMP_ORDER, stored_source_triplets
 from claimgraph.sources.csv_records import with_file
 from claimgraph.sources.dumps import DUMP_FILE, DumpScan, rejected_records
 from claimgraph.sources.store import GraphStore
@@ -38,7 +36,7 @@ def merge_dump_files(
     def merge(batch: DataFrame, tag: str) -> None:
         scan = DumpScan(batch)
         rejected_records(spark, store_location).append(scan.rejects(), tag)
-        triplets = source_triplets({source: scan.rows(source) for source in SOURCES}, ["file_no"])
-        store.merge(materialize(triplets.select(*ARRIVAL_ORDER, *TRIPLET_FIELDS)), ARRIVAL_ORDER)
+        dumps = {source: scan.rows(source) for source in SOURCES}
+        store.merge(stored_source_triplets(dumps, within=["file_no"]), ARRIVAL_ORDER)
 
     return start(lines.where(F.col("file.name").rlike(DUMP_FILE)), merge, checkpoint, every)

@@ -1,0 +1,6 @@
+"""Makes the shared fixtures available to every test folder."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.tables")
+pytest_plugins = ["tests.support.fixtures"]

@@ -1,0 +1,64 @@
+"""The Spark session and the folders of input tables."""
+
+import os
+
+import pytest
+
+from claimgraph.session import build_session
+from claimgraph.sources.tables import SCHEMAS
+from tests.support.odd_tables import odd_tables
+from tests.support.tables import write_tables
+
+
+@pytest.fixture(scope="session")
+def spark():
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture
+def configure(spark):
+    """Change settings of the session for one test."""
+    changed = []
+
+    def apply(settings: dict[str, object]) -> None:
+        for key, value in settings.items():
+            changed.append((key, spark.conf.get(key)))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in reversed(changed):
+        spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def sample():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def folder(request):
+    """Each set of input tables in turn."""
+    return request.getfixturevalue(request.param)
