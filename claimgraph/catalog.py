@@ -58,9 +58,17 @@ CHEM_DISEASE = Source(
     name="CTD_chemicals_diseases",
     rank=0,
     table="chem_disease",
-    columns=tuple(
-        """chemicalname chemicalid casrn diseasename diseaseid directevidence inferencegenesymbol
-        inferencescore omimids pubmedids""".split()
+    columns=(
+        "chemicalname",
+        "chemicalid",
+        "casrn",
+        "diseasename",
+        "diseaseid",
+        "directevidence",
+        "inferencegenesymbol",
+        "inferencescore",
+        "omimids",
+        "pubmedids",
     ),
     roles={
         "chemical": "chemicalname",
@@ -78,16 +86,51 @@ EXPOSURE = Source(
     name="CTD_exposure_events",
     rank=1,
     table="exposure_events",
-    columns=tuple(
-        """exposurestressorname exposurestressorid stressorsourcecategory stressorsourcedetails
-        numberofstressorsamples stressornotes numberofreceptors receptors receptornotes
-        smokingstatus age ageunitsofmeasurement agequalifier sex race methods detectionlimit
-        detectionlimituom detectionfrequency medium exposuremarker exposuremarkerid markerlevel
-        markerunitsofmeasurement markermeasurementstatistic assaynotes studycountries
-        stateorprovince citytownregionarea exposureeventnotes outcomerelationship diseasename
-        diseaseid phenotypename phenotypeid phenotypeactiondegreetype anatomy exposureoutcomenotes
-        reference associatedstudytitles enrollmentstartyear enrollmentendyear studyfactors
-        extra""".split()
+    columns=(
+        "exposurestressorname",
+        "exposurestressorid",
+        "stressorsourcecategory",
+        "stressorsourcedetails",
+        "numberofstressorsamples",
+        "stressornotes",
+        "numberofreceptors",
+        "receptors",
+        "receptornotes",
+        "smokingstatus",
+        "age",
+        "ageunitsofmeasurement",
+        "agequalifier",
+        "sex",
+        "race",
+        "methods",
+        "detectionlimit",
+        "detectionlimituom",
+        "detectionfrequency",
+        "medium",
+        "exposuremarker",
+        "exposuremarkerid",
+        "markerlevel",
+        "markerunitsofmeasurement",
+        "markermeasurementstatistic",
+        "assaynotes",
+        "studycountries",
+        "stateorprovince",
+        "citytownregionarea",
+        "exposureeventnotes",
+        "outcomerelationship",
+        "diseasename",
+        "diseaseid",
+        "phenotypename",
+        "phenotypeid",
+        "phenotypeactiondegreetype",
+        "anatomy",
+        "exposureoutcomenotes",
+        "reference",
+        "associatedstudytitles",
+        "enrollmentstartyear",
+        "enrollmentendyear",
+        "studyfactors",
+        "extra",
     ),
     # Exposure phenotypes are identified by name alone, so ``phenotypeid`` plays no part.
     roles={
@@ -106,10 +149,21 @@ PHENO = Source(
     name="CTD_pheno_term_ixns",
     rank=2,
     table="pheno_interactions",
-    columns=tuple(
-        """chemicalname chemicalid casrn phenotypename phenotypeid comentionedterms organism
-        organismid interaction interactionactions anatomyterms inferencegenesymbols pubmedids
-        extra""".split()
+    columns=(
+        "chemicalname",
+        "chemicalid",
+        "casrn",
+        "phenotypename",
+        "phenotypeid",
+        "comentionedterms",
+        "organism",
+        "organismid",
+        "interaction",
+        "interactionactions",
+        "anatomyterms",
+        "inferencegenesymbols",
+        "pubmedids",
+        "extra",
     ),
     roles={
         "chemical": "chemicalname",

@@ -47,6 +47,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def make_empty_file(spark: SparkSession, path: str) -> None:
+    """Create ``path`` unless it exists."""
     system, resolved = _resolve(spark, path)
     system.createNewFile(resolved)
 

@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What stands between the quotes of a quoted cell. Backslashes are ordinary characters.
-QUOTED_TEXT = r'(?:[^"]++|"")*+'
+QUOTED_TEXT = r'(?:[^"]+|"")*+'
 
-_CELL = f'((?:"{QUOTED_TEXT}")?[^,]*+),'
+_CELL = f'((?:"{QUOTED_TEXT}")?[^,]*),'
 
 
 def holds_data(record: Column) -> Column:

@@ -39,7 +39,10 @@ QUERY_PREAMBLE = "\n\n".join(
         "relationship runs from a chemical h to an outcome t and carries predicate, pubmed_ids "
         f"and source. The predicate is one of {', '.join(PREDICATES)}.",
         "Keep to the shape of these examples, and write the search term in lower case.",
-        *(f"Question: {q}\nCypher: {lookup_as_query(found)}" for q, found in SAMPLE_LOOKUPS.items()),
+        *(
+            f"Question: {question}\nCypher: {lookup_as_query(lookup)}"
+            for question, lookup in SAMPLE_LOOKUPS.items()
+        ),
         "Reply with the query only, without explanation or markdown.",
     ]
 )

@@ -1,8 +1,11 @@
 """Communities of high modularity, by a parallel form of the Louvain method (Blondel et al., 2008).
 
 Vertices move to the neighbouring community that raises modularity most; then each community becomes
-one vertex, and the same is done on that smaller graph. At the end the single vertices may move once
-more, which undoes early mistakes. All choices come from hashes, so a rerun gives the same result.
+one vertex, and the same is done on that smaller graph. At the end the single vertices move again,
+which undoes early mistakes. All choices come from hashes, so a rerun gives the same result.
+
+``members`` is a table of ``vertex``, its ``degree``, its ``community`` and the ``volume`` of that,
+the sum of its degrees. ``links`` has ``src``, ``dst``, ``weight`` and the ``degree`` of ``src``.
 """
 
 from __future__ import annotations
@@ -13,33 +16,34 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimgraph.operators.joins import skew_join
+from claimgraph.operators.joins import probe_join, skew_join, spread
 from claimgraph.scratch import materialize, materialize_measured, release
 
 log = logging.getLogger(__name__)
 
-MIN_GAIN = 0.02
-_SWEEPS_PER_LEVEL = 5
-_FINAL_SWEEPS = 20
+# From this modularity on the communities are clear, and only a large gain is worth another move.
+# Below it, progress often starts slowly, so the search is more patient.
+CLEAR_MODULARITY = 0.4
+_LARGE_GAIN = 0.03
+_LEVEL_PATIENCE = {"moves": 5, "small_gain": 0.01}
+_FINAL_PATIENCE = {"moves": 60, "small_gain": 0.001}
 # If all vertices moved at once, neighbours would swap places for ever.
 _PERCENT_MOVING = 65
 
 
-def _sweep(links: DataFrame, members: DataFrame, total: int, turn: int) -> tuple[DataFrame, float]:
+def _move(links: DataFrame, members: DataFrame, total: int, turn: int) -> tuple[DataFrame, float]:
     """The members after one simultaneous move, and the modularity that they had before it."""
-    volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = skew_join(members, volumes, ["community"])
-    offers = skew_join(links, placed.selectExpr("vertex AS dst", "community", "volume"), ["dst"])
+    offers = probe_join(links, members.selectExpr("vertex AS dst", "community", "volume"), ["dst"])
     options = (
-        placed.selectExpr("vertex", "degree", "community", "volume", "0L AS weight", "true AS home")
+        members.selectExpr("vertex", "degree", "community", "volume", "0L weight", "true home")
         .union(offers.selectExpr("src", "degree", "community", "volume", "weight", "false"))
         .groupBy("vertex", "degree", "community", "volume")
-        .agg(F.sum("weight").alias("weight"), F.bool_or("home").alias("home"))
+        .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(home) AS home"))
     )
     may_move = f"pmod(xxhash64(vertex, degree, {turn}), 100) < {_PERCENT_MOVING}"
     gain = f"weight - double(degree) * (volume - if(home, degree, 0)) / {total}"
     preference = f"struct(home OR {may_move}, {gain}, home, xxhash64(community))"
-    moved, before = materialize_measured(
+    chosen, before = materialize_measured(
         options.groupBy("vertex", "degree").agg(
             F.expr(f"max_by(community, {preference}) AS community"),
             F.expr("sum(if(home, 0, weight)) AS outward"),
@@ -48,57 +52,61 @@ def _sweep(links: DataFrame, members: DataFrame, total: int, turn: int) -> tuple
         outward=F.sum("outward"),
         expected=F.expr("sum(CAST(degree AS decimal(19, 0)) * home_volume)"),
     )
+    volumes = chosen.groupBy("community").agg(F.expr("sum(degree) AS volume"))
+    moved = materialize(skew_join(chosen, volumes, ["community"]).select(*members.columns))
+    release(chosen)
     return moved, 1 - before["outward"] / total - int(before["expected"]) / total**2
 
 
 def _settle(
-    links: DataFrame, members: DataFrame, total: int, sweeps: int, min_gain: float
+    links: DataFrame, members: DataFrame, total: int, moves: int, small_gain: float
 ) -> tuple[DataFrame, bool]:
-    """The members after up to ``sweeps`` moves, and whether these were still paying off."""
+    """The members after up to ``moves`` moves, and whether any of these was worth making."""
     previous, reached = members, -math.inf
-    for turn in range(sweeps):
-        moved, modularity = _sweep(links, members, total, turn)
+    for turn in range(moves):
+        moved, modularity = _move(links, members, total, turn)
         log.debug("modularity %.3f after %d moves", modularity, turn)
-        if modularity < reached + min_gain:
+        if modularity - reached < (small_gain if modularity < CLEAR_MODULARITY else _LARGE_GAIN):
             release(moved)
             return (members if modularity > reached else previous), turn > 1
+        if turn > 1:
+            release(previous)
         previous, members, reached = members, moved, modularity
     return members, True
 
 
-def _weighted(links: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """The links to others with their source's ``degree``, each vertex on its own, the total weight."""
-    degrees, found = materialize_measured(
-        links.groupBy("src").agg(F.sum("weight").alias("degree")), total=F.sum("degree")
-    )
-    outward = materialize(skew_join(links.where("src != dst"), degrees, ["src"]))
-    return outward, degrees.selectExpr("src AS vertex", "degree", "src AS community"), found["total"]
+def _each_alone(sizes: DataFrame) -> DataFrame:
+    """Members from a table of vertices and their degrees."""
+    return sizes.toDF("vertex", "degree").selectExpr("*", "vertex community", "degree volume")
 
 
 def _contract(links: DataFrame, members: DataFrame) -> DataFrame:
+    """The links between communities."""
     for end in ("src", "dst"):
-        labels = members.selectExpr(f"vertex AS {end}", "community")
-        links = skew_join(links, labels, [end]).drop(end).withColumnRenamed("community", end)
-    return materialize(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-
+        labels = members.selectExpr(f"vertex {end}", f"community new_{end}", f"volume {end}_volume")
+        links = probe_join(links, labels, [end])
+    merged = links.where("new_src != new_dst").groupBy("new_src", "new_dst", "src_volume")
+    return materialize(merged.sum("weight").toDF("src", "dst", "degree", "weight"))
 
-def find_communities(links: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
-    """A ``community`` label for each ``vertex`` of ``links``, which run both ways.
 
-    Work stops where a move adds less than ``min_gain`` to the modularity.
-    """
-    level = links.selectExpr("src", "dst", "1L AS weight")
-    finest, alone, total = _weighted(level)
+def find_communities(links: DataFrame) -> DataFrame:
+    """A ``community`` label for each ``vertex`` of a network, given its links both ways."""
+    degrees, found = materialize_measured(
+        links.groupBy("src").agg(F.count("*").alias("degree")), total=F.sum("degree")
+    )
+    total = found["total"]
     if not total:
-        return alone.drop("degree")
-    members, gaining = _settle(finest, alone, total, _SWEEPS_PER_LEVEL, min_gain)
-    labels = members.select(*alone.columns)
+        return _each_alone(degrees).select("vertex", "community")
+    finest = materialize(spread(probe_join(links, degrees, ["src"]).selectExpr("*", "1L weight")))
+
+    members, gaining = _settle(finest, _each_alone(degrees), total, **_LEVEL_PATIENCE)
+    level, labels = finest, members
     while gaining:
         level = _contract(level, members)
-        members, gaining = _settle(*_weighted(level), _SWEEPS_PER_LEVEL, min_gain)
-        merged = members.selectExpr("vertex AS community", "community AS merged")
-        labels = skew_join(labels, merged, ["community"]).selectExpr(
-            "vertex", "degree", "merged AS community"
-        )
-    refined, _ = _settle(finest, materialize(labels), total, _FINAL_SWEEPS, min_gain)
+        alone = _each_alone(members.select("community", "volume").distinct())
+        members, gaining = _settle(level, alone, total, **_LEVEL_PATIENCE)
+        merged = members.selectExpr("vertex AS part", "community", "volume")
+        parts = labels.selectExpr("vertex", "degree", "community AS part")
+        labels = skew_join(parts, merged, ["part"]).drop("part")
+    refined, _ = _settle(finest, materialize(labels), total, **_FINAL_PATIENCE)
     return refined.select("vertex", "community")

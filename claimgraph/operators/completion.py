@@ -45,7 +45,9 @@ def chat_endpoint(base_url: str, name: str, timeout: float = 120, attempts: int
     return complete
 
 
-def with_replies(rows: DataFrame, prompt: Column, model: Model, calls_per_task: int = 4) -> DataFrame:
+def with_replies(
+    rows: DataFrame, prompt: Column, model: Model, calls_per_task: int = 4
+) -> DataFrame:
     """``rows`` with the model's ``reply`` to ``prompt``; null where the call failed.
 
     Calls are slow and need not repeat their result. So the replies are stored at once, and later

@@ -13,10 +13,10 @@ _MIN_JUMP_BUDGET = 5_000_000
 
 
 def _longer_jumps(links: DataFrame) -> tuple[DataFrame, int]:
-    """All pairs within some ``stride`` of steps, with their distance as ``length``, and the stride.
+    """All pairs within some stride, with their distance as ``length``; and that stride.
 
     The stride is doubled for as long as that takes a bounded multiple of the links in work. This
-    gets far on thin graphs, where a search is deep, and stops at once on dense ones, where it is not.
+    gets far on thin graphs, where a search is deep, and stops at once on dense ones.
     """
     jumps, found = materialize_measured(links.withColumn("length", F.lit(1)), n=F.count("*"))
     budget, stride = max(8 * found["n"], _MIN_JUMP_BUDGET), 1
@@ -29,21 +29,24 @@ def _longer_jumps(links: DataFrame) -> tuple[DataFrame, int]:
         if not found["work"] or found["work"] > budget:
             return jumps, stride
         joined = tiled_join(first, second, "via", sizes).where("src != dst").drop("via")
-        shortest = jumps.unionByName(joined).groupBy("src", "dst").agg(F.min("length").alias("length"))
-        shorter, jumps, stride = jumps, materialize(shortest), 2 * stride
-        release(shorter, sizes)
+        longer = materialize(
+            jumps.unionByName(joined).groupBy("src", "dst").agg(F.min("length").alias("length"))
+        )
+        release(jumps, sizes)
+        jumps, stride = longer, 2 * stride
 
 
 def _search(
     jumps: DataFrame, stride: int, frontier: DataFrame, level: int, steps: int
 ) -> tuple[list[DataFrame], int | None]:
-    """Take up to ``steps`` strides: the new layers, and the level reached unless the search ended."""
+    """The layers that up to ``steps`` strides add, and the level reached; none if that was all."""
     layers = [frontier]
     for _ in range(steps):
         outermost = layers[-1].where(F.col("hops") == level).withColumnRenamed("vertex", "src")
-        reached = skew_join(jumps, outermost, ["src"]).selectExpr("dst AS vertex", "hops + length AS hops")
+        reached = skew_join(jumps, outermost, ["src"]).selectExpr("dst", "hops + length")
         # Links run both ways, so whatever was seen before lies in the last two layers.
-        nearest = union_all([reached, *layers[-2:]]).groupBy("vertex").agg(F.min("hops").alias("hops"))
+        seen = union_all(layers[-2:]).union(reached)
+        nearest = seen.groupBy("vertex").agg(F.min("hops").alias("hops"))
         layer, found = materialize_measured(nearest.where(F.col("hops") > level), far=F.max("hops"))
         layers.append(layer)
         level += stride
@@ -62,8 +65,8 @@ def hop_counts(links: DataFrame, starts: DataFrame, plain_steps: int = PLAIN_STE
     layers, level = _search(links.withColumn("length", F.lit(1)), 1, frontier, 0, plain_steps)
     found = union_all([frontier, *layers])
     while level is not None:
-        earlier, found = found, materialize(found)
-        release(earlier, *layers)
+        found = materialize(found)
+        release(*layers)
         for end in ("src", "dst"):
             explored = found.where(F.col("hops") < level).selectExpr(f"vertex AS {end}")
             links = skew_join(links, explored, [end], "left_anti")

@@ -47,7 +47,7 @@ def _deletions(rows: DataFrame, column: str) -> DataFrame:
 
 
 def close_pairs(terms: DataFrame, texts: DataFrame) -> DataFrame:
-    """Every distinct ``term`` and ``text`` within two edits of code points, with their ``distance``.
+    """Every ``term`` and ``text`` within two edits of code points, with their ``distance``.
 
     Pairs are proposed by an intact third of the term, which misses none. A third such as
     " syndrome" can be shared by too many terms and texts to compare them all. Those are matched by

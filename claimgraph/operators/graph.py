@@ -24,7 +24,7 @@ def _ontology_id(end: str) -> Column:
 
 
 def mentions(triplets: DataFrame, *keep: str) -> DataFrame:
-    """Two rows per triplet with ``ontology_id``, ``name`` and ``node_type``; ``end`` 0 is the head."""
+    """Two rows per triplet with the fields of a node; ``end`` is 0 for the head, 1 for the tail."""
     ends = [
         F.struct(
             F.lit(number).alias("end"),
@@ -99,7 +99,7 @@ class Graph(NamedTuple):
         return join_ends(self.edges, self.nodes, self.nodes, "name", how=how)
 
     def chemical_edges(self, *outcome_types: str) -> DataFrame:
-        """The edges from a ``chemical`` to an ``outcome`` whose ``outcome_type`` is among those given."""
+        """The edges from a ``chemical`` to an ``outcome`` of one of the given types."""
         chemicals = self.nodes.where(F.col("node_type") == CHEMICAL)
         outcomes = self.nodes.where(F.col("node_type").isin(*outcome_types))
         return join_ends(self.edges, chemicals, outcomes, "node_type").selectExpr(

@@ -16,34 +16,35 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def _type_of(rows: DataFrame, column: str) -> str:
-    return rows.schema[column].dataType.simpleString()
-
-
-def skew_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An equi-join in which adaptive execution can always split the hot keys of ``left``.
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table, by the size of its files, is within the session's broadcast threshold."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
-    Spark splits a skewed join partition only if both sides come straight from a shuffle and the
-    next operator does not rely on the join's partitioning. Joining to an aggregate on the same
-    key, or grouping by that key afterwards, silently turns this off. Joining on a hash of the keys
-    as well gives the join a partitioning of its own, so both conditions always hold. The hash also
-    makes the sort cheap, where ids with a long common start would make it slow.
 
-    Whether a side is small enough to broadcast is left to Spark's size checks.
-    """
+def _shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     # Equal values of different types hash differently, so such keys cannot take part in the hash.
-    alike = [key for key in keys if _type_of(left, key) == _type_of(right, key)]
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    alike = [key for key in keys if left_types[key] == right_types[key]]
     route = F.xxhash64(*alike) if alike else F.lit(0)
     left, right = left.withColumn("_route", route), right.withColumn("_route", route)
     return left.join(right, ["_route", *keys], how).drop("_route")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+def skew_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left equi-join in which no task has to take all rows of a hot key of ``left``.
+
+    If ``right`` is small enough to broadcast, nothing is shuffled. Otherwise adaptive execution
+    splits the hot partitions. But it does so only if both sides come straight from a shuffle and
+    the next operator does not rely on the join's partitioning: joining to an aggregate on the same
+    key, or grouping by that key afterwards, silently turns it off. Joining on a hash of the keys as
+    well gives the join a partitioning of its own, so both conditions always hold.
+    """
+    if fits_broadcast(right):
+        return left.join(right, list(keys), how)
+    return _shuffle_join(left, right, keys, how)
 
 
 def probe_join(
@@ -54,7 +55,9 @@ def probe_join(
     The planner takes exploded rows for as small as their input and might broadcast them. Here only
     ``table`` is ever broadcast, if its measured size allows it; otherwise both sides are shuffled.
     """
-    return skew_join(probes, table.hint("broadcast" if fits_broadcast(table) else "merge"), keys, how)
+    if fits_broadcast(table):
+        return probes.join(F.broadcast(table), list(keys), how)
+    return _shuffle_join(probes, table.hint("merge"), keys, how)
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,21 +75,20 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
 def present_in(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``stored`` whose key occurs in ``rows``. Nulls in keys are equal."""
     key = F.struct(*keys).alias("_key")
-    return stored.select("*", key).join(rows.select(key).distinct(), "_key", "left_semi").drop("_key")
+    wanted = rows.select(key).distinct()
+    return stored.select("*", key).join(wanted, "_key", "left_semi").drop("_key")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all tasks before a step whose work is far larger than its input."""
     spark = rows.sparkSession
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
-    return rows.repartition(tasks, *keys)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
 def key_sizes(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """``n_left`` and ``n_right``, the rows on each side, for every key that both sides have."""
-    sides = union_all([left.selectExpr(key, "true AS left"), right.selectExpr(key, "false AS left")])
+    sides = left.selectExpr(key, "true AS left").union(right.selectExpr(key, "false"))
     return (
         sides.groupBy(key)
         .agg(F.count_if("left").alias("n_left"), F.count_if(~F.col("left")).alias("n_right"))

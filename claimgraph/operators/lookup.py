@@ -51,7 +51,8 @@ def match_edges(graph: Graph, lookup: Lookup) -> DataFrame:
     for name, value in {"predicate": lookup.predicate, "source": lookup.source}.items():
         if value is not None:
             edges = edges.where(F.col(name) == value)
-    for end, nodes in {near: graph.nodes.where(name_contains(lookup.term)), far: graph.nodes}.items():
+    hits = graph.nodes.where(name_contains(lookup.term))
+    for end, nodes in ((near, hits), (far, graph.nodes)):
         edges = skew_join(edges, node_as_end(nodes, end, "name"), [f"{end}_ontology_id"])
     matches = edges.withColumn("evidence", join_list("pubmed_ids")).select(*MATCH_FIELDS)
 
@@ -116,7 +117,7 @@ class LookupBatch:
         return rows.select(*self._passed_on, "row_no", *MATCH_FIELDS)
 
     def contexts(self) -> DataFrame:
-        """Every lookup with ``n_results``, its number of ``matches``, and the first 20 as ``context``."""
+        """Every lookup with ``n_results``, its number of matches, and the first as ``context``."""
         entry = F.struct("row_no", F.struct(*CONTEXT_FIELDS).alias("match"))
         first = (
             self._first_matches(min(self._deepest, CONTEXT_ROWS))
@@ -182,7 +183,7 @@ class LookupBatch:
         return self._by_search(per_node).groupBy("search").agg(F.sum("count").alias("n_matches"))
 
     def _first_matches(self, deepest: int) -> DataFrame:
-        """The first matches of each search. A hub is trimmed before its terms multiply its edges."""
+        """The first matches of each search. Hubs are trimmed before terms multiply their edges."""
         edges = self._edges_at_hits(deepest).withColumns(
             {
                 "head_name": F.expr("if(direction = 'head', name, far_name)"),

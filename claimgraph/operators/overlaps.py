@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.operators.joins import key_sizes, skew_join, spread, tiled_join
@@ -44,10 +44,11 @@ def count_paths(left: DataFrame, right: DataFrame) -> Paths:
         key_sizes(left, right, "via"), rows=F.expr("coalesce(sum(n_left + n_right), 0)")
     )
     heaviest = sizes.where(cost > found["rows"]).orderBy(cost.desc(), "via").limit(MAX_HUBS)
-    number = F.row_number().over(Window.orderBy("via"))
-    hubs = F.broadcast(materialize(heaviest.select("via", F.pow(2, number).cast("long").alias("bit"))))
+    own_bit = "shiftleft(1L, row_number() OVER (ORDER BY via)) AS bit"
+    hubs = F.broadcast(materialize(heaviest.selectExpr("via", own_bit)))
 
-    profiles = materialize(left.join(hubs, "via").groupBy("a").agg(F.bit_or("bit").alias("profile")))
+    touched = left.join(hubs, "via")
+    profiles = materialize(touched.groupBy("a").agg(F.bit_or("bit").alias("profile")))
     bits = F.expr(f"transform(sequence(1, {MAX_HUBS}), i -> profile & shiftleft(1L, i))")
     profile_bits = profiles.select("profile").distinct().withColumn("bit", F.explode(bits))
     over_hubs = materialize(
@@ -72,7 +73,7 @@ def count_paths(left: DataFrame, right: DataFrame) -> Paths:
 def strongest_paths(
     left: DataFrame, right: DataFrame, k: int, at_least: int = 1, barred: DataFrame | None = None
 ) -> DataFrame:
-    """For each ``a`` the ``k`` values of ``b`` with the most path weight ``n``, ties to the smallest.
+    """For each ``a`` the ``k`` values of ``b`` with the most weight ``n``, ties to the smallest.
 
     Pairs with less than ``at_least``, and those in ``barred`` (``a``, ``b``), are left out.
 

@@ -51,7 +51,11 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
         tiled_join(larger, smaller, "item", key_sizes(larger, smaller, "item"))
         .where(f"(y_size < x_size OR (y_size = x_size AND y < x)) AND y_size >= {needed}")
         .groupBy(*pair)
-        .agg(F.count("*").alias("seen"), F.expr("min(least(x_size - x_place, y_size - y_place)) AS rest"))
+        .agg(
+            F.count("*").alias("seen"),
+            F.expr("min(least(x_size - x_place, y_size - y_place)) AS rest"),
+        )
+        # What else they share lies behind the last shared item, and among the untried ones.
         .where(f"seen + least(rest, {untried}) >= {needed}")
     )
 

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 
 class Tally:
-    """Counters at several stages of one plan, read after the plan has been written out."""
+    """Counters at several stages of one plan, read after the plan has been written out.
+
+    They are meant for reports: a stage that has to be run again may count some rows twice.
+    """
 
     def __init__(self) -> None:
         self._stages: list[tuple[Observation, DataFrame, list[Column]]] = []

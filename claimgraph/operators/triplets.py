@@ -100,7 +100,7 @@ def unify(triplets: DataFrame, order: Sequence[str] = DUMP_ORDER) -> DataFrame:
 
 
 def validate(records: DataFrame) -> DataFrame:
-    """Submitted triplets with tidy names and evidence, and a ``verdict``: ``ok`` or the first fault."""
+    """Submitted triplets, tidied, with a ``verdict``: ``ok`` or the first fault that is found."""
 
     def outside(column: str, domain: Sequence[str]) -> Column:
         return F.isnull(column) | ~F.col(column).isin(*domain)

@@ -1,7 +1,8 @@
 WITH roles(predicate, kind, side) AS (
     VALUES ('TREATS', 'treats_vs_causes', 'a'), ('CAUSES', 'treats_vs_causes', 'b'),
            ('MARKER_MECHANISM', 'treats_vs_causes', 'b'),
-           ('INCREASES', 'increases_vs_decreases', 'a'), ('DECREASES', 'increases_vs_decreases', 'b')
+           ('INCREASES', 'increases_vs_decreases', 'a'),
+           ('DECREASES', 'increases_vs_decreases', 'b')
 ), sides AS (
     SELECT head_ontology_id, tail_ontology_id, kind, side,
            list_distinct(flatten(list(pubmed_ids))) AS papers

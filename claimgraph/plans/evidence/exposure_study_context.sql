@@ -1,5 +1,6 @@
 WITH studies AS (
-    SELECT line_no, string_split(if(studycountries IN $tokens, '', studycountries), '|').$tidy AS places,
+    SELECT line_no,
+           string_split(if(studycountries IN $tokens, '', studycountries), '|').$tidy AS places,
            list_transform(
                [enrollmentstartyear, enrollmentendyear, numberofreceptors],
                lambda cell: CASE WHEN regexp_full_match((cell).$strip, '[0-9]{1,9}')

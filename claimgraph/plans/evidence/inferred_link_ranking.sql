@@ -2,7 +2,8 @@ WITH pairs AS (
     SELECT chemicalid, diseaseid,
            max(CASE WHEN regexp_full_match((inferencescore).$strip, '[0-9]+(\.[0-9]+)?')
                     THEN (inferencescore).$strip::DOUBLE END) AS best_score,
-           count(DISTINCT inferencegenesymbol) FILTER (inferencegenesymbol NOT IN $tokens) AS n_genes
+           count(DISTINCT inferencegenesymbol) FILTER (inferencegenesymbol NOT IN $tokens)
+               AS n_genes
     FROM chem_disease
     WHERE chemicalid NOT IN $tokens AND diseaseid NOT IN $tokens
     GROUP BY ALL

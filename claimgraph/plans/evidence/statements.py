@@ -75,7 +75,8 @@ def inferred_links(chem_disease: DataFrame, k: int = 10) -> DataFrame:
         )
         .where("NOT curated AND best_score IS NOT NULL")
     )
-    best = top_rows(pairs, ["chemicalid"], [F.desc("best_score"), F.desc("n_genes"), "diseaseid"], k)
+    order = [F.desc("best_score"), F.desc("n_genes"), "diseaseid"]
+    best = top_rows(pairs, ["chemicalid"], order, k)
     return best.select("chemicalid", "place", "diseaseid", "best_score", "n_genes")
 
 
@@ -96,18 +97,13 @@ def study_context(exposures: DataFrame) -> DataFrame:
     )
     for gathered in (_gather(rows, "pubmed_ids", "papers"), _gather(rows, "places", "countries")):
         totals = totals.join(gathered, list(STATEMENT_KEY))
-    return totals.select(
-        *STATEMENT_KEY, "n_rows", "n_papers", "countries", "first_year", "last_year", "largest_study"
-    )
+    spans = ["first_year", "last_year", "largest_study"]
+    return totals.select(*STATEMENT_KEY, "n_rows", "n_papers", "countries", *spans)
 
 
 def action_agreement(interactions: DataFrame) -> DataFrame:
     """Per chemical and phenotype, the rows that report a rise, a fall, both or neither."""
-
-    def meaning(action: Column) -> Column:
-        return ACTION_VERBS.predicate(action)
-
-    actions = F.transform(split_list("interactionactions"), meaning)
+    actions = F.transform(split_list("interactionactions"), ACTION_VERBS.predicate)
     return (
         interactions.dropna(subset=["chemicalid", "phenotypeid"])
         .withColumn("actions", actions)

@@ -60,4 +60,5 @@ def resolve(dumps: Dumps) -> DataFrame:
         F.count("*").alias("n_ids"),
     )
     alone = labelled.where("component IS NULL").selectExpr(*_TYPED_ID, "ontology_id", "1L")
-    return skew_join(tied, entities, ["component"]).select(*_TYPED_ID, "entity_id", "n_ids").union(alone)
+    grouped = skew_join(tied, entities, ["component"]).select(*_TYPED_ID, "entity_id", "n_ids")
+    return grouped.union(alone)

@@ -23,8 +23,8 @@ def node_embeddings(graph: Graph, dimensions: int = 32, steps: int = 3) -> DataF
     """A unit vector for every node with a neighbour, such that close nodes have a high dot product.
 
     Each node starts at a random point and repeatedly moves to a blend of itself and its
-    neighbours. A neighbour counts by the inverse root of its degree, so that hubs do not draw all
-    vectors together. Every step is one join and one sum, and no model is held in one place.
+    neighbours. A neighbour counts less by the logarithm of its degree, so that hubs do not draw
+    all vectors together. Every step is one join and one sum, and no model is held in one place.
     """
     network = Network.of(graph)
     axes = [f"x{i}" for i in range(dimensions)]
@@ -32,7 +32,7 @@ def node_embeddings(graph: Graph, dimensions: int = 32, steps: int = 3) -> DataF
     random_point = (f"xxhash64(vertex, {i}) / 1e19 AS {x}" for i, x in enumerate(axes))
     vectors = materialize(_unit_length(degrees.selectExpr("*", *random_point), axes))
     for _ in range(steps):
-        sent = vectors.selectExpr("vertex AS src", *(f"{x} / sqrt(degree) AS {x}" for x in axes))
+        sent = vectors.selectExpr("vertex AS src", *(f"{x} / log1p(degree) AS {x}" for x in axes))
         received = skew_join(network.links, sent, ["src"]).selectExpr("dst", "0", *axes)
         blended = vectors.union(received).groupBy("vertex").sum("degree", *axes)
         earlier, vectors = vectors, materialize(_unit_length(blended.toDF(*vectors.columns), axes))

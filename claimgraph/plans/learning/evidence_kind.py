@@ -30,13 +30,13 @@ def _pairs(chem_disease: DataFrame) -> DataFrame:
             (F.min("line_no") % HOLD_OUT_EVERY == 0).alias("held_out"),
             F.max(decimal_number("inferencescore")).alias("score"),
         )
-        .selectExpr(*_PAIR, "CASE WHEN treats != marks THEN int(treats) END AS label", "held_out", "score")
+        .withColumn("label", F.expr("CASE WHEN treats != marks THEN int(treats) END"))
         .withColumn("target", F.expr("if(held_out, NULL, label)"))
     )
 
 
 def treatment_chances(chem_disease: DataFrame) -> DataFrame:
-    """Every chemical-disease pair with its curated ``label``, if any, and the estimate ``p_treats``.
+    """Every chemical-disease pair with its curated ``label``, if any, and ``p_treats``.
 
     A logistic regression weighs how often the chemical's other curated pairs are therapeutic, the
     same for the disease, and the pair's inference score. Every fifth pair is ``held_out`` for
@@ -62,8 +62,9 @@ def treatment_chances(chem_disease: DataFrame) -> DataFrame:
         features.append((treats + PRIOR_PAIRS * prior) / (known + PRIOR_PAIRS))
     described = materialize(described.select(*columns, "target", F.array(*features).alias("x")))
 
-    examples = described.where("target IS NOT NULL").withColumn("features", array_to_vector(F.col("x")))
-    model = LogisticRegression(labelCol="target", regParam=0.001, maxIter=25, tol=1e-4).fit(examples)
+    examples = described.where("target IS NOT NULL")
+    learner = LogisticRegression(labelCol="target", regParam=0.001, maxIter=25, tol=1e-4)
+    model = learner.fit(examples.withColumn("features", array_to_vector(F.col("x"))))
     terms = (F.col("x")[i] * float(weight) for i, weight in enumerate(model.coefficients))
     log_odds = sum(terms, F.lit(model.intercept))
     return described.select(*columns, (1 / (1 + F.exp(-log_odds))).alias("p_treats"))

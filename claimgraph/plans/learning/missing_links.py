@@ -15,32 +15,22 @@ from claimgraph.scratch import materialize, materialize_measured
 
 # A community's own links are weighed against this many chemicals that behave like the average.
 PRIOR_CHEMICALS = 50
-# Coarse communities are enough to rank by.
-_MIN_MODULARITY_GAIN = 0.03
 
 
-def likely_links(graph: Graph, k: int = 10) -> DataFrame:
-    """For each chemical with a disease link, the ``k`` best-scored diseases that it is not linked to.
-
-    The model is a block model: it finds the graph's communities, and scores a disease by the share
-    of the community's chemicals that are linked to it, drawn towards its share among all chemicals.
-    Every pair has a score, but pairs are never listed. A chemical's best diseases are among the
-    first of its community's ranking: ``k``, and one more for each link that it already has.
-    """
+def _chemicals(graph: Graph, links: DataFrame, k: int) -> DataFrame:
+    """Each linked chemical with its ``community``, and the ``depth`` that holds ``k`` new links."""
     network = Network.of(graph)
-    links = materialize(graph.chemical_edges(DISEASE).select("chemical", "outcome").distinct())
-    communities = find_communities(network.links, _MIN_MODULARITY_GAIN).join(network.vertices, "vertex")
-    chemicals, found = materialize_measured(
-        links.groupBy("chemical")
-        .agg((F.count("*") + k).alias("depth"))
-        .join(communities.selectExpr("ontology_id AS chemical", "community"), "chemical"),
-        n=F.count("*"),
-    )
-    groups = chemicals.groupBy("community").agg(F.count("*").alias("size"), F.max("depth").alias("depth"))
-    overall = materialize(
-        links.groupBy("outcome").agg((F.count("*") / max(found["n"], 1)).alias("share"))
-    )
+    communities = find_communities(network.links).join(network.vertices, "vertex")
+    depths = links.groupBy("chemical").agg((F.count("*") + k).alias("depth"))
+    return depths.join(communities.selectExpr("ontology_id AS chemical", "community"), "chemical")
+
 
+def _scores(links: DataFrame, chemicals: DataFrame, n_chemicals: int) -> DataFrame:
+    """The ``score`` of every disease that can be among a community's best."""
+    groups = chemicals.groupBy("community").agg(
+        F.count("*").alias("size"), F.max("depth").alias("depth")
+    )
+    overall = materialize(links.groupBy("outcome").agg((F.count("*") / n_chemicals).alias("share")))
     # Diseases without a link from a community rank by their overall share alone.
     everywhere = (rows.withColumn("all", F.lit(True)) for rows in (groups, overall))
     popular = top_rows_for_members(*everywhere, ["all"], [F.desc("share"), "outcome"])
@@ -51,12 +41,27 @@ def likely_links(graph: Graph, k: int = 10) -> DataFrame:
         .groupBy("community", "outcome")
         .agg(F.sum("n").alias("n"))
     )
-    scores = skew_join(skew_join(counts, overall, ["outcome"]), groups, ["community"]).selectExpr(
-        "community", "outcome", f"(n + {PRIOR_CHEMICALS} * share) / (size + {PRIOR_CHEMICALS}) AS score"
-    )
+    described = skew_join(skew_join(counts, overall, ["outcome"]), groups, ["community"])
+    score = f"(n + {PRIOR_CHEMICALS} * share) / (size + {PRIOR_CHEMICALS}) AS score"
+    return described.selectExpr("community", "outcome", score)
+
+
+def likely_links(graph: Graph, k: int = 10) -> DataFrame:
+    """For each chemical with a disease link, the ``k`` best-scored diseases that it has none to.
+
+    The model is a block model: it finds the graph's communities, and scores a disease by the share
+    of the community's chemicals that are linked to it, drawn towards its share among all chemicals.
+    Every pair has a score, but pairs are never listed. A chemical's best diseases are among the
+    first of its community's ranking: ``k``, and one more for each link that it already has.
+    """
+    links = materialize(graph.chemical_edges(DISEASE).select("chemical", "outcome").distinct())
+    chemicals, found = materialize_measured(_chemicals(graph, links, k), n=F.count("*"))
+    scores = _scores(links, chemicals, max(found["n"], 1))
+
     order = [F.desc("score"), "outcome"]
     offered = top_rows_for_members(chemicals, scores, ["community"], order)
-    best = top_rows(offered.join(links, ["chemical", "outcome"], "left_anti"), ["chemical"], order, k)
+    unlinked = offered.join(links, ["chemical", "outcome"], "left_anti")
+    best = top_rows(unlinked, ["chemical"], order, k)
     return best.selectExpr("chemical AS chemical_id", "place", "outcome AS disease_id", "score")
 
 

@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimgraph.catalog import CHEM_DISEASE
+from claimgraph.model import DEFAULT_MAX_ROWS
+from claimgraph.operators.lookup import LookupBatch
 from claimgraph.plans.learning.embeddings import node_embeddings
 from claimgraph.plans.learning.evidence_kind import treatment_chances
 from claimgraph.plans.learning.missing_links import likely_links, with_confirmation
 from claimgraph.plans.learning.question_intent import predicted_intents
+from claimgraph.plans.learning.question_terms import read_lookups
 from claimgraph.sources.dumps import require_dump
 from claimgraph.sources.store import open_graph
 from claimgraph.sources.tables import read_table
 
 
 def learn_missing_links(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten likely new diseases per chemical, from the stored graph, checked against the newer dump."""
+    """Ten likely new diseases per chemical, by the stored graph, checked against the new dump."""
     predictions = likely_links(open_graph(spark, folder))
     return with_confirmation(predictions, read_table(spark, folder, CHEM_DISEASE.table))
 
@@ -33,3 +36,16 @@ def learn_question_intent(spark: SparkSession, folder: str) -> DataFrame:
 def learn_node_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """A vector of 32 numbers per linked node, to retrieve related nodes by similarity."""
     return node_embeddings(open_graph(spark, folder))
+
+
+def free_text_contexts(spark: SparkSession, folder: str) -> DataFrame:
+    """The context of every question by the lookup that is read from its text, form or no form."""
+    read = read_lookups(read_table(spark, folder, "questions"))
+    lookups = read.selectExpr(
+        "*",
+        "struct(term, direction, predicate) AS lookup",
+        "string(NULL) AS source",
+        f"{DEFAULT_MAX_ROWS} AS max_rows",
+    )
+    contexts = LookupBatch(lookups, open_graph(spark, folder)).contexts()
+    return contexts.select("question_id", "held_out", "lookup.*", "n_results", "context")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimgraph.functions.text import fold
 from claimgraph.model import ENDS, PREDICATES
+from claimgraph.operators.joins import spread
 from claimgraph.scratch import materialize_measured
 
 HOLD_OUT_EVERY = 5
@@ -24,11 +25,11 @@ def _phrases(question: str) -> Column:
     """The words of a question and its pairs of neighbouring words, with marks for both ends."""
     found = F.regexp_extract_all(fold(question), F.lit(r"[\p{L}\p{N}]+|[?:]"), 0)
     before, after = F.array_prepend(found, "^"), F.array_append(found, "$")
-    return F.concat(found, F.zip_with(before, after, lambda a, b: F.concat_ws(" ", a, b)))
+    return F.concat(before, F.zip_with(before, after, lambda a, b: F.concat_ws(" ", a, b)))
 
 
 def _predict(rows: DataFrame, target: str, classes: Sequence[str], fallback: str) -> DataFrame:
-    """``rows`` with ``predicted_<target>``, by naive Bayes over the ``classes`` seen in training."""
+    """``rows`` with ``predicted_<target>``, by naive Bayes over the ``classes`` of the examples."""
     if len(classes) < 2:
         return rows.withColumn(f"predicted_{target}", F.lit(classes[0] if classes else fallback))
     names = F.lit(sorted(classes))
@@ -46,7 +47,7 @@ def predicted_intents(questions: DataFrame) -> DataFrame:
     """
     predicate = F.col("predicate")
     labelled = F.col("direction").isin(*ENDS) & (predicate.isNull() | predicate.isin(*PREDICATES))
-    prepared = questions.select(
+    prepared = spread(questions, "question_id").select(
         "question_id",
         F.coalesce(labelled, F.lit(False)).alias("labelled"),
         (F.col("question_id") % HOLD_OUT_EVERY == 0).alias("held_out"),

@@ -12,8 +12,8 @@ from claimgraph.model import TRIPLET_FIELDS
 from claimgraph.operators.graph import edges_of, nodes_of
 from claimgraph.operators.triplets import DUMP_ORDER, FEED_ORDER, stored_source_triplets, validate
 from claimgraph.plans.loading.releases import count_by_source
-from claimgraph.scratch import materialize, materialize_measured
-from claimgraph.sources.dumps import Locations, open_dumps, require_dump
+from claimgraph.scratch import materialize, materialize_measured, temporary_tables
+from claimgraph.sources.dumps import Locations, open_dumps, rejected_records, require_dump
 from claimgraph.sources.store import GraphStore
 
 log = logging.getLogger(__name__)
@@ -23,13 +23,15 @@ def _report_totals(store: GraphStore) -> None:
     log.info("%s holds %d nodes and %d edges", store.location, *store.graph().summary().first())
 
 
+@temporary_tables()
 def load_dumps(spark: SparkSession, locations: Locations, store_location: str) -> GraphStore:
     """Merge all dumps into the store, which is created if it is absent.
 
     The sources are not unified first, so a fact that two of them state becomes two edges.
     """
     store = GraphStore.create(spark, store_location)
-    triplets = stored_source_triplets(open_dumps(spark, locations, rejects=store_location))
+    dumps = open_dumps(spark, locations, rejected_records(spark, store_location))
+    triplets = stored_source_triplets(dumps)
     store.merge(triplets, DUMP_ORDER)
     _report_totals(store)
     return store
@@ -42,7 +44,8 @@ def resume_load(spark: SparkSession, locations: Locations, store_location: str)
     in one step, so a stopped run cannot leave a source looking complete when it is not.
     """
     store = GraphStore.open(spark, store_location)
-    triplets = stored_source_triplets(open_dumps(spark, locations, rejects=store_location))
+    dumps = open_dumps(spark, locations, rejected_records(spark, store_location))
+    triplets = stored_source_triplets(dumps)
     edges = edges_of(triplets, DUMP_ORDER)
     before = materialize(count_by_source(expected_edges=edges, edges_before=store.edges.read()))
     incomplete = F.col("edges_before") < F.col("expected_edges")
@@ -66,6 +69,7 @@ def resume_load(spark: SparkSession, locations: Locations, store_location: str)
     )
 
 
+@temporary_tables()
 def replace_source(
     spark: SparkSession, source: Source, folder: str, store_location: str
 ) -> GraphStore:
@@ -75,7 +79,8 @@ def replace_source(
     An absent dump is an error here, since it would withdraw everything.
     """
     store = GraphStore.open(spark, store_location)
-    triplets = stored_source_triplets({source: require_dump(spark, folder, source, rejects=store_location)})
+    dump = require_dump(spark, folder, source, rejected_records(spark, store_location, source.name))
+    triplets = stored_source_triplets({source: dump})
     store.add_nodes(nodes_of(triplets, DUMP_ORDER))
     store.edges.replace(edges_of(triplets, DUMP_ORDER), partition=source.name)
     return store
@@ -91,6 +96,7 @@ def accepted_records(feed: DataFrame) -> DataFrame:
     return checked.where(ok)
 
 
+@temporary_tables()
 def merge_feed(feed: DataFrame, store_location: str) -> GraphStore:
     """Add the nodes and edges of valid submitted triplets. What is stored stays as it is."""
     store = GraphStore.open(feed.sparkSession, store_location)

@@ -9,7 +9,7 @@ from claimgraph.catalog import SOURCE_NAMES, Dumps, source_name
 from claimgraph.functions.text import distinct_entries
 from claimgraph.model import EDGE_KEY
 from claimgraph.operators.graph import edges_of, mentions, proposed_edges
-from claimgraph.operators.joins import skew_join, union_all
+from claimgraph.operators.joins import union_all
 from claimgraph.operators.triplets import DUMP_ORDER, source_triplets
 from claimgraph.sources.tables import constants
 
@@ -88,7 +88,7 @@ def edge_differences(dumps: Dumps, stored_edges: DataFrame) -> DataFrame:
         .when(F.sort_array("new") != F.sort_array("old"), "evidence_changed")
     )
     return (
-        skew_join(new, papers(stored_edges, "old"), EDGE_KEY, "full")
+        new.join(papers(stored_edges, "old"), list(EDGE_KEY), "full")
         .select(
             *EDGE_KEY,
             difference.alias("difference"),

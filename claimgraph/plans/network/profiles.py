@@ -21,7 +21,11 @@ def node_profiles(graph: Graph) -> DataFrame:
 
     edges = (
         ends.groupBy("ontology_id", "predicate")
-        .agg(F.count_if("is_head").alias("out"), F.count_if("is_tail").alias("in"), F.count("*").alias("n"))
+        .agg(
+            F.count_if("is_head").alias("out"),
+            F.count_if("is_tail").alias("in"),
+            F.count("*").alias("n"),
+        )
         .groupBy("ontology_id")
         .agg(
             F.sum("out").alias("n_out"),
@@ -31,21 +35,24 @@ def node_profiles(graph: Graph) -> DataFrame:
     )
     others = ends.where("ontology_id != far_id").selectExpr("ontology_id", "far_id AS value")
     papers = ends.selectExpr("ontology_id", "explode(pubmed_ids) AS value")
-    profiles = graph.nodes
-    for facts in (edges, count_distinct(others, "n_neighbours"), count_distinct(papers, "n_papers")):
-        profiles = profiles.join(facts, "ontology_id", "left")
+    profiles = (
+        graph.nodes.join(edges, "ontology_id", "left")
+        .join(count_distinct(others, "n_neighbours"), "ontology_id", "left")
+        .join(count_distinct(papers, "n_papers"), "ontology_id", "left")
+    )
     counts = ["n_out", "n_in", "n_neighbours", "n_papers"]
     return profiles.fillna(0, counts).select(*graph.nodes.columns, *counts, "top_predicate")
 
 
 def best_supported_chemicals(graph: Graph, k: int = 10) -> DataFrame:
-    """Per disease and predicate, the ``k`` chemicals with the most papers, then the most sources."""
+    """Per disease and predicate, the ``k`` chemicals with the most papers, then sources."""
     support = (
         graph.chemical_edges(DISEASE)
-        .selectExpr("outcome", "predicate", "chemical", "posexplode_outer(pubmed_ids) AS (i, paper)")
+        .selectExpr("*", "posexplode_outer(pubmed_ids) AS (i, paper)")
         .groupBy("outcome", "predicate", "chemical")
         .agg(
             F.count_distinct("paper").alias("n_papers"),
+            # Within a group there is one edge per source.
             F.expr("int(count_if(coalesce(i, 0) = 0)) AS n_sources"),
         )
     )

@@ -59,7 +59,7 @@ def node_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def related_to_term(spark: SparkSession, folder: str, term: str = "diabet") -> DataFrame:
-    """A lookup widened beyond one hop: nodes scored by their closeness to those matching ``term``."""
+    """A lookup widened beyond one hop: nodes scored by their closeness to ``term``."""
     return structure.closeness_to_term(open_graph(spark, folder), term)
 
 

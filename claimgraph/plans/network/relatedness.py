@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimgraph.model import DISEASE, OUTCOME_TYPES, PHENOTYPE
+from claimgraph.model import DISEASE, OUTCOME_TYPES
 from claimgraph.operators.graph import Graph
 from claimgraph.operators.joins import skew_join
 from claimgraph.operators.overlaps import count_paths, strongest_paths
@@ -29,9 +29,8 @@ def similar_diseases(graph: Graph, threshold: float = 0.3, min_chemicals: int =
 
 def bridges(graph: Graph, k: int = 5, min_chemicals: int = 2) -> DataFrame:
     """For each disease, the ``k`` phenotypes that most of its chemicals also reach."""
-    reach = materialize(
-        graph.chemical_edges(*OUTCOME_TYPES).select("chemical", "outcome", "outcome_type").distinct()
-    )
+    edges = graph.chemical_edges(*OUTCOME_TYPES)
+    reach = materialize(edges.select("chemical", "outcome", "outcome_type").distinct())
     diseases, phenotypes = (reach.where(F.col("outcome_type") == kind) for kind in OUTCOME_TYPES)
     strongest = strongest_paths(
         diseases.selectExpr("outcome AS a", "chemical AS via"),
@@ -42,34 +41,45 @@ def bridges(graph: Graph, k: int = 5, min_chemicals: int = 2) -> DataFrame:
     return strongest.selectExpr("a AS disease_id", "place", "b AS phenotype_id", "n AS n_chemicals")
 
 
-def treatment_candidates(graph: Graph, k: int = 10, min_effects: int = 2) -> DataFrame:
-    """For each chemical, the ``k`` diseases without an edge from it that most of its peers treat.
+def _peer_votes(
+    effects: DataFrame, treats: DataFrame, min_effects: int
+) -> tuple[DataFrame, DataFrame]:
+    """Who votes for each chemical, and for which diseases: the two sides of ``strongest_paths``.
 
-    Peers move at least ``min_effects`` phenotypes in the same direction. Those that are peers by
-    hub effects alone are not paired up one by one: they vote as a group, once per hub profile.
+    Chemicals that are peers by hub effects alone are not paired up one by one. They vote as one
+    group per hub profile. A chemical may be in its own group, but it only votes for what it treats.
     """
-    edges = materialize(graph.chemical_edges(*OUTCOME_TYPES).drop("source", "pubmed_ids").distinct())
-    to_diseases = edges.where(F.col("outcome_type") == DISEASE)
-    treats = to_diseases.where("predicate = 'TREATS'").selectExpr("chemical AS peer", "outcome")
-    effects = edges.where(
-        (F.col("outcome_type") == PHENOTYPE) & F.col("predicate").isin("INCREASES", "DECREASES")
-    ).selectExpr("chemical", "concat(predicate, outcome) AS via")
-
-    of_treaters = skew_join(effects.toDF("peer", "via"), treats.select("peer").distinct(), ["peer"])
+    treaters = treats.selectExpr("peer AS chemical").distinct()
+    of_treaters = materialize(skew_join(effects, treaters, ["chemical"]))
     shared = count_paths(
-        effects.toDF("a", "via"), materialize(of_treaters.selectExpr("via", "peer AS b", "1L AS weight"))
+        effects.selectExpr("chemical AS a", "effect AS via"),
+        of_treaters.selectExpr("effect AS via", "chemical AS b", "1L AS weight"),
     )
     single_peers = shared.direct.where(f"n >= {min_effects} AND n_hubs < {min_effects} AND a != b")
     group_peers = shared.over_hubs.where(f"n_hubs >= {min_effects}").withColumnRenamed("b", "peer")
     group_votes = skew_join(treats, group_peers, ["peer"]).groupBy("profile", "outcome").count()
 
-    # A chemical may be in its own group, but what it treats itself is barred anyway.
     voters = single_peers.selectExpr("a", "concat('peer ', b) AS via").union(
         shared.profiles.selectExpr("a", "concat('group ', profile)")
     )
     votes = treats.selectExpr("concat('peer ', peer) AS via", "outcome AS b", "1L AS weight").union(
         group_votes.selectExpr("concat('group ', profile)", "outcome", "count")
     )
+    return materialize(voters), materialize(votes)
+
+
+def treatment_candidates(graph: Graph, k: int = 10, min_effects: int = 2) -> DataFrame:
+    """For each chemical, the ``k`` diseases without an edge from it that most of its peers treat.
+
+    Peers move at least ``min_effects`` phenotypes in the same direction.
+    """
+    edges = graph.chemical_edges(*OUTCOME_TYPES)
+    edges = materialize(edges.select("chemical", "outcome", "outcome_type", "predicate").distinct())
+    to_diseases, to_phenotypes = (edges.where(F.col("outcome_type") == t) for t in OUTCOME_TYPES)
+    treats = to_diseases.where("predicate = 'TREATS'").selectExpr("chemical AS peer", "outcome")
+    moves = to_phenotypes.where("predicate IN ('INCREASES', 'DECREASES')")
+    effects = moves.selectExpr("chemical", "concat(predicate, outcome) AS effect")
+
     barred = to_diseases.selectExpr("chemical AS a", "outcome AS b")
-    best = strongest_paths(materialize(voters), materialize(votes), k, barred=barred)
+    best = strongest_paths(*_peer_votes(effects, treats, min_effects), k, barred=barred)
     return best.selectExpr("a AS chemical_id", "place", "b AS disease_id", "n AS n_peers")

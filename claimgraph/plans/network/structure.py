@@ -22,13 +22,15 @@ _REACH_SKETCH_BITS = 11
 
 
 def _named_groups(network: Network, labels: DataFrame, group: str) -> DataFrame:
-    """Every node with the smallest id and the size of its ``group``; without a label it is alone."""
+    """Every node with the smallest id and size of its ``group``; without a label it is alone."""
     nodes = network.vertices.select("vertex", "ontology_id")
     labels = materialize(labels)
     groups = labels.groupBy(group).agg(F.min("vertex").alias("vertex"), F.count("*").alias("size"))
     named = groups.join(nodes, "vertex").selectExpr(group, "ontology_id AS smallest", "size")
     return nodes.join(skew_join(labels, named, [group]), "vertex", "left").selectExpr(
-        "ontology_id", f"coalesce(smallest, ontology_id) AS {group}_id", "coalesce(size, 1) AS n_nodes"
+        "ontology_id",
+        f"coalesce(smallest, ontology_id) AS {group}_id",
+        "coalesce(size, 1) AS n_nodes",
     )
 
 
@@ -67,7 +69,7 @@ def dense_core(graph: Graph, k: int = 5) -> DataFrame:
 
 
 def shortest_chains(graph: Graph, term: str) -> DataFrame:
-    """Each node that those with ``term`` in their name reach: how far, over whom, on what papers."""
+    """Each node within reach of those named by ``term``: how far, over whom, on what papers."""
     network = Network.of(graph)
     hops = hop_counts(network.links, network.vertices.where(name_contains(term)))
     reached = materialize(hops.join(network.vertices.select("vertex", "ontology_id"), "vertex"))
@@ -86,7 +88,8 @@ def shortest_chains(graph: Graph, term: str) -> DataFrame:
         .groupBy("ontology_id", "hops", "via_id")
         .agg(sorted_list("paper").alias("papers"))
     )
-    return supported.union(reached.where("hops = 0").selectExpr("ontology_id", "hops", "NULL", "''"))
+    starts = reached.where("hops = 0").selectExpr("ontology_id", "hops", "NULL", "''")
+    return supported.union(starts)
 
 
 def two_hop_reach(graph: Graph) -> DataFrame:
@@ -103,7 +106,7 @@ def two_hop_reach(graph: Graph) -> DataFrame:
     reach = (
         skew_join(network.links, sketches, ["src"])
         .groupBy(F.col("dst").alias("vertex"))
-        .agg(F.count("*").alias("n"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("reach"))
+        .agg(F.count("*").alias("n"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS reach"))
     )
     return network.vertices.join(reach, "vertex", "left").selectExpr(
         "ontology_id", "coalesce(n, 0) AS n_neighbours", "greatest(reach, n + 1, 1) AS reach"

@@ -1 +1 @@
-"""Answering questions from the graph: lookups, contexts, prompts, model replies and their checks."""
+"""Answering questions from the graph: lookups, contexts, prompts, replies and their checks."""

@@ -57,11 +57,11 @@ def run_one_hop_queries(queries: DataFrame, graph: Graph) -> DataFrame:
         .agg(F.min("query_id").alias("query_id"), F.count("*").alias("n_asked"))
     )
     lookups = LookupBatch(distinct.select("query_id", *LOOKUP_FIELDS), graph)
-    rows = skew_join(lookups.matches(), distinct.drop(*LOOKUP_FIELDS), ["query_id"])
-    found = lookups.match_counts().join(distinct, "query_id")
-    without_rows = found.where("n_matches = 0 OR max_rows = 0").selectExpr(
+    matches = materialize(lookups.matches())
+    with_rows = skew_join(matches, distinct.drop(*LOOKUP_FIELDS), ["query_id"]).selectExpr(
+        "query_id", "n_asked", "'ok' AS status", "bigint(row_no)", f"{_RETURNED_ROW} AS cells"
+    )
+    without_rows = distinct.join(matches.where("row_no = 1"), "query_id", "left_anti").selectExpr(
         "query_id", "n_asked", "if(supported, 'empty', 'failed') AS status"
     )
-    return rows.selectExpr(
-        "query_id", "n_asked", "'ok' AS status", "bigint(row_no)", f"{_RETURNED_ROW} AS cells"
-    ).unionByName(without_rows, allowMissingColumns=True)
+    return with_rows.unionByName(without_rows, allowMissingColumns=True)

@@ -25,4 +25,5 @@ SELECT question_id, question, query_text,
 FROM questions
 LEFT JOIN asked USING (question_id)
 LEFT JOIN gathered USING (question_id)
-LEFT JOIN (SELECT question_id, reply AS answer FROM latest WHERE kind = 'answer') USING (question_id)
+LEFT JOIN (SELECT question_id, reply AS answer FROM latest WHERE kind = 'answer')
+    USING (question_id)

@@ -6,7 +6,7 @@ WITH parsed AS (
                || '(?: (?i:LIMIT) ([0-9]{1,9}))?;?\z')
                .replace('<text>', '''([^''\\]+)''')
                .replace('<item>',
-                        '(?:h\.name|t\.name|r\.predicate|r\.source|r\.pubmed_ids)(?: [aA][sS] \w+)?')
+                        '(?:[ht]\.name|r\.predicate|r\.source|r\.pubmed_ids)(?: [aA][sS] \w+)?')
                .replace(' ', '[\x09-\x0d\x20]+'),
            ['side', 'term', 'predicate', 'source', 'max_rows']) AS found
     FROM $clean_replies

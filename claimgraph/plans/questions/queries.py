@@ -27,7 +27,7 @@ def chemicals_treating(spark: SparkSession, folder: str, term: str = "diabet") -
 
 
 def outcomes_of_chemical(spark: SparkSession, folder: str, term: str = "lead") -> DataFrame:
-    """The first ten outcomes of chemicals with ``term`` in their name, with relation and evidence."""
+    """The first ten outcomes of chemicals with ``term`` in their name, in any relation."""
     matches = match_edges(open_graph(spark, folder), Lookup(term, "head"))
     return matches.selectExpr(
         "row_no", "tail_name AS disease", "predicate AS relationship", "evidence"
@@ -99,7 +99,8 @@ def parse_query_replies(spark: SparkSession, folder: str) -> DataFrame:
 
 def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
     """Every question with the model's logged query, what it finds, and the logged answer."""
-    questions, replies = (read_table(spark, folder, name) for name in ("questions", "model_replies"))
+    questions = read_table(spark, folder, "questions")
+    replies = read_table(spark, folder, "model_replies")
     return answering.answer_from_log(questions, replies, open_graph(spark, folder))
 
 

@@ -23,6 +23,7 @@ from claimgraph.operators.triplets import (
     unify,
     with_statement_key,
 )
+from claimgraph.scratch import materialize
 
 _CELL_CLASSES = ("n_null", "n_token", "n_blank", "n_padded", "n_plain")
 
@@ -50,7 +51,7 @@ def ragged_records(records: DataFrame) -> DataFrame:
 
 
 def missing_value_profile(tables: Dumps) -> DataFrame:
-    """For each column of the raw tables, how many cells are null, a token, blank, padded or plain."""
+    """For each raw column, how many cells are null, a token, blank, padded or plain."""
     cell = F.col("cell")
     cell_class = (
         F.when(cell.isNull(), 0)
@@ -134,22 +135,24 @@ def stage_audit(dumps: Dumps) -> DataFrame:
 
 def row_lineage(dumps: Dumps) -> DataFrame:
     """The ``fate`` of every row, and the position of the unified triplet that stands for it."""
-    rows = claims(dumps).withColumns({"claim": F.struct(*CLAIM_KEY), "at": F.struct(*DUMP_ORDER)})
-    firsts = with_statement_key(as_triplets(first_wins(rows.where(is_sound()), CLAIM_KEY, ["at"])))
-    winners = first_wins(firsts, STATEMENT_KEY, ["at"]).selectExpr(*STATEMENT_KEY, "at AS winner")
-    outcomes = skew_join(firsts, winners, STATEMENT_KEY).selectExpr("claim", "at AS first", "winner")
-    fate = (
-        F.when(~is_named(), "missing_name")
-        .when(F.isnull("first"), "self_loop")
-        .when(F.expr("at != first"), "source_duplicate")
-        .when(F.expr("at != winner"), "unify_duplicate")
-        .otherwise("kept")
-    )
+    claim, at = F.struct(*CLAIM_KEY).alias("claim"), F.struct(*DUMP_ORDER)
+    triplets = with_statement_key(source_triplets(dumps))
+    firsts = materialize(triplets.select(*STATEMENT_KEY, claim, at.alias("first")))
+    winners = first_wins(firsts, STATEMENT_KEY, ["first"])
+    winners = winners.selectExpr(*STATEMENT_KEY, "first AS winner")
+    outcomes = skew_join(firsts, winners, STATEMENT_KEY).drop(*STATEMENT_KEY)
+
+    rows = claims(dumps).select(claim, at.alias("at"), is_named().alias("named"))
+    fate = """CASE WHEN NOT named THEN 'missing_name'
+                   WHEN first IS NULL THEN 'self_loop'
+                   WHEN at != first THEN 'source_duplicate'
+                   WHEN at != winner THEN 'unify_duplicate'
+                   ELSE 'kept' END AS fate"""
     return skew_join(rows, outcomes, ["claim"], "left").select(
-        source_name("source_rank").alias("source"),
-        "file_no",
-        "line_no",
-        fate.alias("fate"),
+        source_name("at.source_rank").alias("source"),
+        "at.file_no",
+        "at.line_no",
+        F.expr(fate),
         source_name("winner.source_rank").alias("winner_source"),
         F.col("winner.file_no").alias("winner_file_no"),
         F.col("winner.line_no").alias("winner_line_no"),
@@ -157,7 +160,7 @@ def row_lineage(dumps: Dumps) -> DataFrame:
 
 
 def unified_counts(dumps: Dumps) -> DataFrame:
-    """Unified triplets in total, by source and by predicate, placed by count, then by first seen."""
+    """Unified triplets in total, by source and by predicate; ties go to the first seen."""
     cells = (
         unify(raw_triplets(dumps))
         .groupBy("source_rank", "file_no", "predicate")

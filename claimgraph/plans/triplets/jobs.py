@@ -26,7 +26,7 @@ from claimgraph.operators.triplets import (
     validate,
 )
 from claimgraph.plans.triplets.audits import counts_as_cleaned, ragged_records
-from claimgraph.scratch import materialize, materialize_measured, release
+from claimgraph.scratch import materialize, materialize_measured, temporary_tables
 from claimgraph.sources import exports
 from claimgraph.sources.dumps import Locations, open_dumps, rejected_records
 from claimgraph.sources.ledger import Ledger
@@ -56,13 +56,15 @@ def rejected_submissions(spark: SparkSession, output: str) -> Ledger:
     return Ledger(spark, f"{output}/rejected_triplets", f"verdict string, {FEED_SCHEMA}")
 
 
+@temporary_tables()
 def extract_source(spark: SparkSession, source: Source, folder: str, output: str) -> JobResult:
     """Clean one dump and save its triplets under ``output``, in a table named after the source.
 
-    The counts are the rows ``loaded``, the rows left when ``cleaned`` and the triplets ``produced``.
+    The counts are the rows ``loaded``, those left when ``cleaned`` and the triplets ``produced``.
     """
     tally = Tally()
-    rows = tally.count(claims(open_dumps(spark, {source: folder}, rejects=output)), loaded=True)
+    dumps = open_dumps(spark, {source: folder}, rejected_records(spark, output, source.name))
+    rows = tally.count(claims(dumps), loaded=True)
     firsts = first_wins(rows.where(is_named()), CLAIM_KEY, DUMP_ORDER)
     firsts = firsts.withColumn("sound", is_sound())
     firsts = tally.count(firsts, cleaned=counts_as_cleaned(), produced=F.col("sound"))
@@ -72,6 +74,7 @@ def extract_source(spark: SparkSession, source: Source, folder: str, output: str
     return JobResult(saved, counts)
 
 
+@temporary_tables()
 def unify_dumps(spark: SparkSession, locations: Locations, output: str) -> JobResult:
     """The main batch job: clean all dumps, keep the first triplet of each statement, and save them.
 
@@ -80,7 +83,8 @@ def unify_dumps(spark: SparkSession, locations: Locations, output: str) -> JobRe
     ``before`` and ``after`` unifying, and the latter ``by_source`` and ``by_predicate``.
     """
     tally = Tally()
-    triplets = tally.count(source_triplets(open_dumps(spark, locations, output)), before=True)
+    dumps = open_dumps(spark, locations, rejected_records(spark, output))
+    triplets = tally.count(source_triplets(dumps), before=True)
     unified = tally.count(
         unify(triplets),
         after=True,
@@ -107,6 +111,7 @@ def unify_dumps(spark: SparkSession, locations: Locations, output: str) -> JobRe
     return JobResult(saved, counts)
 
 
+@temporary_tables()
 def validate_feed(feed: DataFrame, output: str) -> JobResult:
     """Sort submitted triplets into an accepted and a rejected table, each record once.
 
@@ -119,7 +124,6 @@ def validate_feed(feed: DataFrame, output: str) -> JobResult:
     )
     accepted = accepted_submissions(spark, output).replace(checked.where(ok))
     rejected = rejected_submissions(spark, output).replace(checked.where(~ok))
-    release(checked)
     log.info("submitted triplets: %s", counts)
     return JobResult(rejected.unionByName(accepted.withColumn("verdict", F.lit("ok"))), counts)
 
@@ -134,7 +138,7 @@ def report_ragged_records(records: DataFrame, output: str) -> DataFrame:
     """The raw records of irregular width. Those with too many cells go to the rejects table."""
     ragged = materialize(ragged_records(records))
     too_long = ragged.where("problem = 'too_long'")
-    rejected_records(records.sparkSession, output).replace(
+    rejected_records(records.sparkSession, output, "ragged").replace(
         too_long.withColumnsRenamed({"record_no": "position", "problem": "reason"})
     )
     return ragged

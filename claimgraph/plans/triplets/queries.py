@@ -26,7 +26,8 @@ def flat_triplets(triplets: DataFrame, position: str = "line_no") -> DataFrame:
 
 
 def _extract(spark: SparkSession, folder: str, source: Source) -> DataFrame:
-    return flat_triplets(jobs.extract_source(spark, source, folder, scratch_path(spark, "etl")).rows)
+    result = jobs.extract_source(spark, source, folder, scratch_path(spark, "triplets"))
+    return flat_triplets(result.rows)
 
 
 def chem_disease_etl(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from claimgraph.files import NewFolder
 
+_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 _run_folders: dict[tuple[str, str | None], str] = {}
 _tables: WeakKeyDictionary[DataFrame, NewFolder] = WeakKeyDictionary()
 _made_here: ContextVar[list[NewFolder]] = ContextVar("scratch tables of the enclosing block")
@@ -45,7 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = NewFolder(spark, scratch_path(spark, "table"))
     _made_here.get([]).append(folder)
-    rows.write.parquet(folder.path)
+    rows.write.option(_WRITE_SUCCESS_MARKER, False).parquet(folder.path)
     table = spark.read.schema(rows.schema).parquet(folder.path)
     _tables[table] = folder
     return table

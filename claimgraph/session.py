@@ -22,5 +22,6 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Cluster size, memory and folders are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("claimgraph").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("claimgraph")
+    builder = builder.config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

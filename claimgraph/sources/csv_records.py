@@ -26,8 +26,8 @@ _STRAY = r'(?<=[^,\n])"'
 
 def _record_pattern(comments: bool, closed: bool) -> str:
     closing = '"' if closed else '"?+'
-    data = rf'(?:[^"\n]++|{_OPENING}{QUOTED_TEXT}{closing}|{_STRAY})*+'
-    return rf"(?>#[^\n]*+|{data})" if comments else data
+    data = rf'(?:[^"\n]+|{_OPENING}{QUOTED_TEXT}{closing}|{_STRAY})*+'
+    return rf"(?>#[^\n]*|{data})" if comments else data
 
 
 def with_file(lines: DataFrame) -> DataFrame:
@@ -49,7 +49,9 @@ def _blocks(lines: DataFrame, block_lines: int) -> DataFrame:
     numbered = lines.withColumn("sequence", F.monotonically_increasing_id())
     block = F.expr(f"sequence div {block_lines}").alias("block")
     text = F.concat(F.array_join(_in_order("sequence", "value"), "\n"), F.lit("\n"))
-    return numbered.groupBy("file", "split", block).agg(text.alias("text"))
+    return numbered.groupBy("file", "split", block).agg(
+        text.alias("text"), F.count("*").alias("n_lines")
+    )
 
 
 def _block_states(blocks: DataFrame, comments: bool) -> DataFrame:
@@ -60,7 +62,7 @@ def _block_states(blocks: DataFrame, comments: bool) -> DataFrame:
         "file",
         "split",
         "block",
-        (F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))).alias("n_lines"),
+        "n_lines",
         (~text.rlike(whole_records)).alias("opens"),
         (~F.concat(F.lit('"'), text).rlike(whole_records)).alias("stays_open"),
     )

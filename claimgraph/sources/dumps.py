@@ -35,9 +35,9 @@ REJECT_SCHEMA = (
 )
 
 
-def rejected_records(spark: SparkSession, folder: str) -> Ledger:
-    """The table under ``folder`` that holds the records which were set aside."""
-    return Ledger(spark, f"{folder}/rejected_records", REJECT_SCHEMA)
+def rejected_records(spark: SparkSession, folder: str, job: str = "dumps") -> Ledger:
+    """The table under ``folder`` of the records that one kind of job has set aside."""
+    return Ledger(spark, f"{folder}/rejected_records/{job}", REJECT_SCHEMA)
 
 
 class DumpScan:
@@ -66,7 +66,8 @@ class DumpScan:
 
     def rows(self, source: Source) -> DataFrame:
         """The accepted records of one source as a dump; short ones are padded with nulls."""
-        accepted = self._records.where(f"source = '{source.name}' AND n_cells <= {source.max_cells}")
+        own = self._records.where(F.col("source") == source.name)
+        accepted = own.where(F.col("n_cells") <= source.max_cells)
         # Exploding a list of one keeps later filters from splitting the record again for each cell.
         split = accepted.withColumn("cells", F.explode(F.array(split_cells(F.col("record")))))
         cells = (f"get(cells, {i}) AS {name}" for i, name in enumerate(source.columns))
@@ -107,12 +108,12 @@ def scan_files(spark: SparkSession, paths: Sequence[str]) -> DumpScan:
     return DumpScan(with_file(spark.read.text(list(map(files.literal, paths)), lineSep="\n")))
 
 
-def open_dumps(spark: SparkSession, locations: Locations, rejects: str | None = None) -> Dumps:
+def open_dumps(spark: SparkSession, locations: Locations, rejects: Ledger | None = None) -> Dumps:
     """Read the dumps from one folder, or each from its own.
 
     A source is read from its Parquet table if the folder has one, otherwise from its CSV files.
     An absent source is reported and counts as empty. CSV records with too many cells are left
-    out; with ``rejects``, they are written to the table of rejected records in that folder.
+    out; with ``rejects``, they replace the content of that table.
     """
     if isinstance(locations, str):
         locations = dict.fromkeys(SOURCES, locations)
@@ -129,12 +130,12 @@ def open_dumps(spark: SparkSession, locations: Locations, rejects: str | None =
         scan = scan_files(spark, [path for paths in csv_paths.values() for path in paths])
         dumps.update({source: scan.rows(source).drop("arrived_at") for source in csv_paths})
         if rejects:
-            rejected_records(spark, rejects).replace(scan.rejects())
+            rejects.replace(scan.rejects())
     return dumps
 
 
 def require_dump(
-    spark: SparkSession, folder: str, source: Source, rejects: str | None = None
+    spark: SparkSession, folder: str, source: Source, rejects: Ledger | None = None
 ) -> DataFrame:
     """One source of ``open_dumps``, for jobs that make no sense without it."""
     is_table = files.exists(spark, table_path(folder, source.table))

@@ -12,7 +12,7 @@ from claimgraph import files
 from claimgraph.functions.text import join_list
 from claimgraph.model import TRIPLET_FIELDS, TRIPLET_SCHEMA
 from claimgraph.sources.csv_records import csv_records, with_file
-from claimgraph.sources.ledger import finished_parts, next_part
+from claimgraph.sources.ledger import finished_writes, mark_finished, next_write
 
 CSV_FIELDS = tuple(name for name in TRIPLET_FIELDS if name != "direct_evidence")
 
@@ -31,24 +31,26 @@ _CSV_OPTIONS = {
 
 def current_export(spark: SparkSession, folder: str) -> str:
     """The path of the export that is in force under ``folder``."""
-    parts = finished_parts(spark, folder)
-    if not parts:
+    writes = finished_writes(spark, folder)
+    if not writes:
         raise FileNotFoundError(f"no finished export under {folder}")
-    return parts[-1].path
+    return writes[-1].path
 
 
 def write_csv(triplets: DataFrame, folder: str) -> str:
     """Export nine flat fields with a header, quoting only the cells that need it."""
-    path = next_part(triplets.sparkSession, folder, "export").path
+    path = next_write(triplets.sparkSession, folder, "export").path
     flat = triplets.withColumn("pubmed_ids", join_list("pubmed_ids")).select(*CSV_FIELDS)
     flat.write.options(**_CSV_OPTIONS).csv(path)
+    mark_finished(triplets.sparkSession, path)
     return path
 
 
 def write_json(triplets: DataFrame, folder: str) -> str:
     """Export every column of ``triplets`` as JSON Lines, with nulls spelled out."""
-    path = next_part(triplets.sparkSession, folder, "export").path
+    path = next_write(triplets.sparkSession, folder, "export").path
     triplets.write.json(path, ignoreNullFields=False)
+    mark_finished(triplets.sparkSession, path)
     return path
 
 

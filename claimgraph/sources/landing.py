@@ -21,6 +21,8 @@ def land_files(spark: SparkSession, delivery: str, raw: str) -> dict[str, str]:
     Returns ``landed`` or ``skipped`` for each name. One Spark job unpacks all files, line by line,
     into a hidden folder, and a file gets its final name only when it is complete. A stopped run
     can therefore simply be repeated. The delivered files stay where they are.
+
+    The text is kept as it is, except that a byte order mark goes and the last line gets its end.
     """
     if not files.exists(spark, delivery):
         raise FileNotFoundError(f"no delivery folder at {delivery}")

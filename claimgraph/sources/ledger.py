@@ -16,15 +16,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimgraph import files
-from claimgraph.model import field_names
 from claimgraph.operators.ranking import first_wins
 from claimgraph.sources.tables import empty_table
 
 _DIGITS = 8
-_PART_PATTERN = "[0-9]" * _DIGITS + ".*"
+_WRITES = "[0-9]" * _DIGITS + ".*"
 
 
-class Part(NamedTuple):
+class Write(NamedTuple):
     """One finished write. ``tag`` names a stream's batch, or the partition that was replaced."""
 
     path: str
@@ -32,17 +31,23 @@ class Part(NamedTuple):
     tag: str = ""
 
 
-def finished_parts(spark: SparkSession, folder: str) -> list[Part]:
+def finished_writes(spark: SparkSession, folder: str) -> list[Write]:
     """The finished writes under ``folder``, oldest first."""
-    paths = map(files.parent, files.find(spark, folder, f"{_PART_PATTERN}/_SUCCESS"))
-    return [Part(path, *files.base_name(path).split(".", 2)[1:]) for path in paths]
+    paths = map(files.parent, files.find(spark, folder, f"{_WRITES}/_SUCCESS"))
+    return [Write(path, *files.base_name(path).split(".", 2)[1:]) for path in paths]
 
 
-def next_part(spark: SparkSession, folder: str, kind: str, tag: str = "") -> files.NewFolder:
+def next_write(spark: SparkSession, folder: str, kind: str, tag: str = "") -> files.NewFolder:
     """The folder for the next write, numbered past all others, unfinished ones too."""
-    taken = files.find(spark, folder, _PART_PATTERN)
+    taken = files.find(spark, folder, _WRITES)
     number = int(files.base_name(taken[-1])[:_DIGITS]) + 1 if taken else 1
-    return files.NewFolder(spark, f"{folder}/{number:0{_DIGITS}}.{kind}{tag and '.'}{tag}")
+    name = ".".join(filter(None, [f"{number:0{_DIGITS}}", kind, tag]))
+    return files.NewFolder(spark, f"{folder}/{name}")
+
+
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Put the marker on a complete write, in case the cluster has turned Spark's own off."""
+    files.make_empty_file(spark, f"{path}/_SUCCESS")
 
 
 @dataclass(frozen=True)
@@ -61,18 +66,15 @@ class Ledger:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now; later writes do not change the returned frame."""
-        live = [
-            (kind, path)
-            for kind, partition, path in self._live_folders()
-            if partitions is None or partition in partitions
-        ]
-        rows = self._scan([path for kind, path in live if kind != "upsert"])
-        upserts = [path for kind, path in live if kind == "upsert"]
+        kinds = self._live_folders(partitions)
+        rows = self._scan([path for path, kind in kinds.items() if kind != "upsert"])
+        upserts = [path for path, kind in kinds.items() if kind == "upsert"]
         if not upserts:
             return rows
         versions = self._scan(upserts).withColumn("file", F.col("_metadata.file_path"))
         newest = first_wins(versions, self.key, [F.desc("file")]).drop("file")
-        return newest.unionByName(rows.join(newest, self._same_key(rows, newest), "left_anti"))
+        same_key = [rows[name].eqNullSafe(versions[name]) for name in self.key]
+        return newest.unionByName(rows.join(versions, same_key, "left_anti"))
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add rows and return them as stored. A write with a ``tag`` takes place only once."""
@@ -91,41 +93,48 @@ class Ledger:
         self.replace(self.read().hint("rebalance"))
 
     def unused_folders(self) -> list[str]:
-        """Replaced and unfinished writes, which can be deleted while no job is running."""
-        live = [path for _, _, path in self._live_folders()]
-        used = {*live, *map(files.parent, live)}
-        used |= {p.path for p in finished_parts(self.spark, self.path) if p.kind == "replace"}
-        return [p for p in files.find(self.spark, self.path, _PART_PATTERN) if p not in used]
+        """Replaced and unfinished writes. They can be deleted once all jobs have ended cleanly."""
+        used = {write.path for write in self._current_writes()}
+        return [path for path in files.find(self.spark, self.path, _WRITES) if path not in used]
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
         if tag and kind != "replace":
-            for part in finished_parts(self.spark, self.path):
-                if part.tag == tag:
-                    return self._scan([part.path])
-        folder = next_part(self.spark, self.path, kind, tag)
-        shaped = self._scan([]).unionByName(rows, allowMissingColumns=True)
-        written = Observation()
-        shaped = shaped.select(*field_names(self.schema)).observe(written, F.count("*").alias("n"))
+            for write in finished_writes(self.spark, self.path):
+                if write.tag == tag:
+                    return self._scan([write.path])
+        folder = next_write(self.spark, self.path, kind, tag)
+        nothing, written = self._scan([]), Observation()
+        shaped = nothing.unionByName(rows, allowMissingColumns=True).select(nothing.columns)
+        shaped = shaped.observe(written, F.count("*").alias("n"))
         if self.partition is None:
             shaped.write.parquet(folder.path)
         else:
             shaped.withColumn("part", self.partition).write.parquet(folder.path, partitionBy="part")
         if kind != "replace" and written.get["n"] == 0:
             folder.remove()
-            return self._scan([])
+            return nothing
+        mark_finished(self.spark, folder.path)
         return self._scan([folder.path])
 
-    def _live_folders(self) -> list[tuple[str, str, str]]:
-        """The kind, partition and path of every folder that no later write has replaced."""
-        live = []
-        for part in finished_parts(self.spark, self.path):
-            if part.kind == "replace":
-                live = [folder for folder in live if part.tag not in ("", folder[1])]
-            if self.partition is None:
-                live.append((part.kind, "", part.path))
-            else:
-                paths = files.find(self.spark, part.path, "part=*")
-                live += [(part.kind, path.rpartition("=")[2], path) for path in paths]
+    def _current_writes(self) -> list[Write]:
+        """The finished writes since the table was last replaced as a whole."""
+        writes = finished_writes(self.spark, self.path)
+        whole = [i for i, write in enumerate(writes) if write.kind == "replace" and not write.tag]
+        return writes[max(whole, default=0) :]
+
+    def _live_folders(self, partitions: Collection[str] | None) -> dict[str, str]:
+        """The folders whose rows no later write has replaced, each with its kind of write."""
+        writes = self._current_writes()
+        kinds = {write.path: write.kind for write in writes}
+        if self.partition is None:
+            return kinds
+        replaced_by = {write.tag: write.path for write in writes if write.kind == "replace"}
+        live = {}
+        for folder in files.find(self.spark, self.path, f"{_WRITES}/part=*"):
+            write, _, partition = folder.rpartition("/part=")
+            wanted = partitions is None or partition in partitions
+            if wanted and write in kinds and write >= replaced_by.get(partition, write):
+                live[folder] = kinds[write]
         return live
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
@@ -133,6 +142,3 @@ class Ledger:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema)
         return reader.parquet(*map(files.literal, paths), recursiveFileLookup=True)
-
-    def _same_key(self, left: DataFrame, right: DataFrame) -> list[Column]:
-        return [left[name].eqNullSafe(right[name]) for name in self.key]

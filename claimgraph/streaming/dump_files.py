@@ -35,7 +35,7 @@ def merge_dump_files(
 
     def merge(batch: DataFrame, tag: str) -> None:
         scan = DumpScan(batch)
-        rejected_records(spark, store_location).append(scan.rejects(), tag)
+        rejected_records(spark, store_location, "arrivals").append(scan.rejects(), tag)
         dumps = {source: scan.rows(source) for source in SOURCES}
         store.merge(stored_source_triplets(dumps, within=["file_no"]), ARRIVAL_ORDER)
 

@@ -34,7 +34,8 @@ def first_seen_triplets(spark: SparkSession, output: str) -> Ledger:
 def hourly_counts(spark: SparkSession, output: str) -> Ledger:
     """The table that ``count_feed`` keeps up to date."""
     counts = ", ".join(f"{name} bigint" for name in _COUNTS)
-    return Ledger(spark, output, f"hour_start timestamp, source string, {counts}", ("hour_start", "source"))
+    schema = f"hour_start timestamp, source string, {counts}"
+    return Ledger(spark, output, schema, key=("hour_start", "source"))
 
 
 def merge_feed(
@@ -60,9 +61,11 @@ def unify_feed(
     triplets = with_statement_key(valid_triplets(feed).select(*FEED_ORDER, *TRIPLET_FIELDS))
 
     def pass_on(batch: DataFrame, tag: str) -> None:
+        # A replayed batch is not written again, but it must be computed for the state to be saved.
         table.append(materialize(batch), tag)
 
-    return start(first_arrivals(triplets, STATEMENT_KEY, FEED_ORDER), pass_on, checkpoint, every, "update")
+    first_seen = first_arrivals(triplets, STATEMENT_KEY, FEED_ORDER)
+    return start(first_seen, pass_on, checkpoint, every, mode="update")
 
 
 def count_feed(
@@ -91,7 +94,8 @@ def count_feed(
         both = present_in(table.read(), new, table.key).unionByName(new)
         table.upsert(both.groupBy(*table.key).agg(*(F.sum(n).alias(n) for n in _COUNTS)), tag)
 
-    return start(first_arrivals(records, FEED_ORDER, FEED_ORDER), add_up, checkpoint, every, "update")
+    once_each = first_arrivals(records, ["record_id"], FEED_ORDER)
+    return start(once_each, add_up, checkpoint, every, mode="update")
 
 
 def pool_evidence(

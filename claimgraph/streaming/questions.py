@@ -22,9 +22,9 @@ PATIENCE = timedelta(minutes=10)
 
 def saved_contexts(spark: SparkSession, output: str) -> Ledger:
     """The table that ``look_up_questions`` appends to."""
-    entry = ",".join(f"{name}:string" for name in CONTEXT_FIELDS)
-    schema = f"question_id bigint, asked_at timestamp, n_results bigint, context array<struct<{entry}>>"
-    return Ledger(spark, output, schema)
+    entry = ", ".join(f"{name} string" for name in CONTEXT_FIELDS)
+    question = "question_id bigint, asked_at timestamp"
+    return Ledger(spark, output, f"{question}, n_results bigint, context array<struct<{entry}>>")
 
 
 def waiting_times(spark: SparkSession, output: str) -> Ledger:
@@ -66,8 +66,9 @@ def pair_replies(
         "question_id", "reply_id", "unix_micros(replied_at) AS replied"
     )
     # The time slot in the join key spreads the replies of a much retried question over the tasks.
+    slots = f"sequence(asked div {span}, (asked + {span}) div {span})"
     in_time = (
-        asked.selectExpr("*", f"explode(sequence(asked div {span}, (asked + {span}) div {span})) AS slot")
+        asked.selectExpr("*", f"explode({slots}) AS slot")
         .join(answers.selectExpr("*", f"replied div {span} AS slot"), ["question_id", "slot"])
         .selectExpr("question_id", "reply_id", "replied - asked AS wait_micros")
         .where(f"wait_micros BETWEEN 0 AND {span}")
@@ -76,6 +77,8 @@ def pair_replies(
     def keep_earliest(batch: DataFrame, tag: str) -> None:
         offered = materialize(batch)
         both = present_in(table.read(), offered, table.key).unionByName(offered)
-        table.upsert(first_wins(both, table.key, [F.asc_nulls_last("wait_micros"), "reply_id"]), tag)
+        earliest_first = [F.asc_nulls_last("wait_micros"), "reply_id"]
+        table.upsert(first_wins(both, table.key, earliest_first), tag)
 
-    return start(union_all([in_time, asked.select("question_id")]), keep_earliest, checkpoint, every)
+    news = union_all([in_time, asked.select("question_id")])
+    return start(news, keep_earliest, checkpoint, every)

@@ -1 +1,5 @@
 """Small tables, comparisons and plain-Python solutions that the tests share."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.tables")

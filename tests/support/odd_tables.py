@@ -30,20 +30,26 @@ PAPERS = ["1000001", "1000002", "1000003", "01000001", "10000011", "7", "🧪",
 LABELS = [
     *(None, "", " ", "null", "marker/mechanism", " Therapeutic\t", "therapeutic|x", "Because"),
     *("associated cause", "positive Association", "linked to", "increases^phenotype", "inhibits"),
-    *(" Decreases ^x|increases^y", "affects^x|inhibits^y", "a|increases^x", "causes^x", "^x", "NA^x"),
+    *(" Decreases ^x|increases^y", "affects^x|inhibits^y", "a|increases^x"),
+    *("causes^x", "^x", "NA^x"),
 ]
 NUMBERS = [None, "NA", "3", " 3.20 ", "3,20", ">3", "3.", "1e3", "007", "1999", "1234567890", "٣"]
 SOURCE_CHOICES = [*SOURCE_NAMES * 3, "miner", "", "a/b=c", "other"]
 
 
 def _moment(random: Random, minutes: int = 240) -> datetime:
-    return START + timedelta(minutes=random.randrange(minutes), microseconds=random.choice([0, 0, 1]))
+    minute = timedelta(minutes=random.randrange(minutes))
+    return START + minute + timedelta(microseconds=random.choice([0, 0, 1]))
 
 
 def _papers(random: Random) -> list[str | None]:
     return random.choices([*PAPERS, None, "", " 1000001\u2003", "1|2"], k=random.randrange(4))
 
 
+def _few_or_all_names(random: Random) -> list[str]:
+    return random.choice([ODD_NAMES[:6], ODD_NAMES])
+
+
 def _id(random: Random, usual: list[str]) -> str | None:
     return random.choice(ODD_IDS if random.random() < 0.25 else usual)
 
@@ -54,7 +60,7 @@ def _cell(random: Random, source: Source, column: str) -> str | None:
     if column in (source.roles["evidence"], "studycountries"):
         return random.choice([None, "NaN", *["|".join(p or "" for p in _papers(random))] * 6])
     if column.endswith("name"):
-        return None if random.random() < 0.15 else random.choice(ODD_NAMES[: random.choice([6, 99])])
+        return None if random.random() < 0.15 else random.choice(_few_or_all_names(random))
     if column.endswith("id"):
         return _id(random, DISEASES if column == "diseaseid" else CHEMICALS)
     return random.choice(NUMBERS)
@@ -79,9 +85,10 @@ def _dump_records(random: Random) -> list[tuple]:
     for record_no in random.sample(range(5000), 700):
         name, source, file_no, delivered_at = random.choice(deliveries)
         cells = _cells(random, source)
-        cells = random.choice([cells] * 6 + [cells[:-1], cells[:5], [*cells, None], [*cells, "x,y"]])
+        ragged = [cells[:-1], cells[:5], [*cells, None], [*cells, "x,y"]]
+        record = csv_record(random.choice([cells] * 6 + ragged), random.random() < 0.1)
         skipped = ["", "   ", "#", '# an "odd quote', '# a,"b']
-        text = random.choice([csv_record(cells, random.random() < 0.1)] * 30 + [*skipped, "\t", '""'])
+        text = random.choice([record] * 30 + [*skipped, "\t", '""'])
         records.append((record_no, name, file_no, delivered_at, text))
     return records
 
@@ -91,7 +98,7 @@ def _feed(random: Random) -> list[tuple]:
         return random.choice(odd if random.random() < 0.05 else usual)
 
     def end(usual_ids: list[str]) -> tuple:
-        name = mostly(ODD_NAMES[: random.choice([6, 99])], [None])
+        name = mostly(_few_or_all_names(random), [None])
         return name, _id(random, usual_ids), mostly(NODE_TYPES, [None, "chemical", "Gene"])
 
     records = [
@@ -119,8 +126,8 @@ def _graph(random: Random) -> tuple[list[tuple], list[tuple]]:
     anything = [*nodes, "gone", "lost"]
     edges = {
         (
-            random.choice(random.choice([CHEMICALS, CHEMICALS, CHEMICALS, CHEMICALS[:2], anything])),
-            random.choice(random.choice([DISEASES, DISEASES, PHENOTYPES, PHENOTYPES[:2], anything])),
+            random.choice(random.choice([CHEMICALS] * 3 + [CHEMICALS[:2], anything])),
+            random.choice(random.choice([DISEASES] * 2 + [PHENOTYPES, PHENOTYPES[:2], anything])),
             random.choice([*PREDICATES, *["INCREASES", "DECREASES", "TREATS"] * 2, "treats"]),
             random.choice(SOURCE_CHOICES),
         ): _papers(random)
@@ -128,7 +135,8 @@ def _graph(random: Random) -> tuple[list[tuple], list[tuple]]:
     }
     nodes |= {f"island{i}": ("diabetic islet" if i == 3 else "islet", "Disease") for i in range(4)}
     edges |= {(f"island{i}", f"island{i + 1}", "LINKED_TO", "miner"): [] for i in range(2)}
-    return [(key, *node) for key, node in nodes.items()], [(*k, papers) for k, papers in edges.items()]
+    node_rows = [(key, *node) for key, node in nodes.items()]
+    return node_rows, [(*key, papers) for key, papers in edges.items()]
 
 
 def _term(random: Random) -> str:
@@ -164,17 +172,20 @@ def _query_reply(random: Random) -> str | None:
         random.choice(["RETURN h.name"] * 4 + ["return t.name as x_1,\tr.pubmed_ids", "RETURN h"]),
         *random.choice([[], [], ["LIMIT 0"], ["limit 003"], ["LIMIT 25"], ["LIMIT 1234567890"]]),
     ]
-    query = random.choice([" ", "\r\n", " \x0b"]).join(words) + random.choice(["", "", "", ";", " ;"])
+    query = random.choice([" ", "\r\n", " \x0b"]).join(words)
+    query += random.choice(["", "", "", ";", " ;"])
     wrappings = ["%s", "\u00a0%s\n", "```cypher\n%s\n```", "Sure: ```%s", "```%s``` or ```x```"] * 3
     wrappings += ["```Cypher %s```", "cypher %s", "````%s```", "``````%s"]
-    return random.choice([None, "", "MATCH (n) DETACH DELETE n", *[random.choice(wrappings) % query] * 15])
+    wrapped = random.choice(wrappings) % query
+    return random.choice([None, "", "MATCH (n) DETACH DELETE n", *[wrapped] * 15])
 
 
 def _replies(random: Random) -> list[tuple]:
     replies = []
     for reply_id in random.sample(range(5000), 700):
         kind = random.choice(["query", "query", "answer", "answer", "Query"])
-        answer = random.choice([None, "", *["PMID:".join(random.choices([*PAPERS, "9999999"], k=4))] * 5])
+        citing = "PMID:".join(random.choices([*PAPERS, "9999999"], k=4))
+        answer = random.choice([None, "", *[citing] * 5])
         text = answer if kind == "answer" else _query_reply(random)
         replies.append((reply_id, random.randrange(210), _moment(random, 40), kind, text))
     return replies

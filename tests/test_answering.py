@@ -35,7 +35,8 @@ def test_query_prompts_end_with_the_question_as_it_was_asked(spark, odd):
     questions = {row["question_id"]: row["question"] for row in read_rows(odd, "questions")}
     prompts = dict(queries.query_prompts(spark, odd).collect())
     assert prompts.keys() == questions.keys()
-    [preamble] = {prompts[n].removesuffix(f"\nQuestion: {questions[n]}\nCypher:") for n in questions}
+    endings = {n: f"\nQuestion: {question}\nCypher:" for n, question in questions.items()}
+    [preamble] = {prompts[n].removesuffix(ending) for n, ending in endings.items()}
     named = ["name", "node_type", "RELATES_TO", "predicate", "pubmed_ids", "source", *PREDICATES]
     examples = [*SAMPLE_LOOKUPS, *map(lookup_as_query, SAMPLE_LOOKUPS.values())]
     assert all(text in preamble for text in [*named, *examples, "markdown"])
@@ -62,7 +63,7 @@ def test_answer_prompts_hold_the_question_and_its_context(spark, odd):
 
 def test_one_lookup_honours_its_filters_and_limit(graph):
     def heads(*fields):
-        return [(row.row_no, row.head_name) for row in match_edges(graph, Lookup(*fields)).collect()]
+        return match_edges(graph, Lookup(*fields)).select("row_no", "head_name").collect()
 
     assert heads("pec", "tail") == [(1, "Lead"), (2, "Zinc")]
     assert heads("pec", "tail", "TREATS", "lab") == [(1, "Zinc")]
@@ -77,7 +78,8 @@ def test_a_model_is_asked_for_a_query_and_then_for_an_answer(spark, graph):
 
     def model(prompt):
         if not prompt.endswith("Cypher:"):
-            return "Lead (1000001)" if '"evidence":"1000001|1000002"' in prompt else "Nothing found."
+            has_evidence = '"evidence":"1000001|1000002"' in prompt
+            return "Lead (1000001)" if has_evidence else "Nothing found."
         question = prompt.splitlines()[-2].removeprefix("Question: ")
         return {"Hair loss?": f"```cypher\n{query}```", "Wipe it": "MATCH (n) DELETE n"}[question]
 
@@ -167,7 +169,8 @@ def test_logged_queries_find_what_question_answering_finds(spark, odd):
 
 
 def test_sql_can_follow_several_hops_but_cannot_write(spark, graph):
-    antidotes = """SELECT cure.head_name FROM relations harm JOIN relations cure USING (tail_ontology_id)
+    antidotes = """SELECT cure.head_name
+                   FROM relations harm JOIN relations cure USING (tail_ontology_id)
                    WHERE harm.head_name = :chemical AND cure.predicate = 'TREATS'"""
     assert bag(ad_hoc.run_sql(graph, antidotes, {"chemical": "Lead"})) == bag([("Zinc",)])
     assert ad_hoc.run_sql(graph, antidotes, {"chemical": "' OR true --"}).isEmpty()

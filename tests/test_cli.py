@@ -20,7 +20,7 @@ def run(spark, capsys):
 
 
 def test_from_a_delivery_to_an_answer(spark, tmp_path, run):
-    delivery, raw, store, found = (tmp_path / name for name in ("delivery", "raw", "store", "found"))
+    delivery, raw, store, found = map(tmp_path.joinpath, ("delivery", "raw", "store", "found"))
     delivery.mkdir()
     dump = b"# heading\nZinc,C1,,Alopecia,D1,therapeutic,,,,1|2\nZINC,C2,,alopecia,D1,therapeutic\n"
     (delivery / f"{CHEM_DISEASE.name}.csv.gz").write_bytes(gzip.compress(dump))

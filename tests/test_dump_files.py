@@ -19,7 +19,8 @@ MARKS = ['"', ",", "\n", "\n", "\n#", "\\", "#", " ", "a", "\r", "é", "\x00", "
 
 
 def random_cells(random):
-    return ["".join(random.choices(MARKS, k=random.randrange(7))) for _ in range(random.randint(1, 5))]
+    width = random.randint(1, 5)
+    return ["".join(random.choices(MARKS, k=random.randrange(7))) for _ in range(width)]
 
 
 def test_cells_survive_being_written_as_a_record(spark):
@@ -38,7 +39,8 @@ def test_records_do_not_depend_on_how_files_are_split(
     random, expected = Random(block_lines), []
     others = ["", '# an "odd quote', '#,"', 'a 5" nail,b', '"' + "\n" * 40 + '"']
     for name in ("a.csv", "b.csv"):
-        records = [random.choice([f"x,{csv_record(random_cells(random))}"] * 9 + others) for _ in range(300)]
+        ordinary = (f"x,{csv_record(random_cells(random))}" for _ in range(300))
+        records = [random.choice([record] * 9 + others) for record in ordinary]
         (tmp_path / name).write_bytes("".join(f"{record}\n" for record in records).encode())
         line_no = 1
         for record in records:
@@ -62,7 +64,8 @@ def test_a_dump_is_read_from_plain_and_gzip_files(spark, tmp_path, caplog):
     (raw / f"{CHEM_DISEASE.name}.notes.txt").write_text("not a dump\n")
     (raw / f"{PHENO.name}.csv").write_text("spare" + "," * 13 + "cell\n")
 
-    dumps = open_dumps(spark, str(raw), rejects=str(tmp_path))
+    rejects = rejected_records(spark, str(tmp_path))
+    dumps = open_dumps(spark, str(raw), rejects)
 
     columns = ["file_no", "line_no", *CHEM_DISEASE.columns[:4], "pubmedids"]
     assert bag(dumps[CHEM_DISEASE].select(columns)) == bag(
@@ -74,7 +77,7 @@ def test_a_dump_is_read_from_plain_and_gzip_files(spark, tmp_path, caplog):
     )
     assert bag(dumps[PHENO].select("chemicalname", "extra")) == bag([("spare", "cell")])
     assert dumps[EXPOSURE].isEmpty() and f"no dump of {EXPOSURE.name}" in caplog.text
-    assert bag(rejected_records(spark, str(tmp_path)).read()) == bag(
+    assert bag(rejects.read()) == bag(
         [(CHEM_DISEASE.name, 0, 6, "too_long", 11, "long,,,,,,,,,,")]
     )
 

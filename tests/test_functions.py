@@ -51,7 +51,8 @@ def test_a_list_keeps_order_and_repeats_but_no_blanks(spark):
 
 
 def test_numbers_are_plain_ascii_digits(spark):
-    decimals = {" 3.20\n": 3.2, "007": 7.0} | dict.fromkeys(["3,20", ">3", "3.", ".5", "1e3", "٣", ""])
+    decimals = dict.fromkeys(["3,20", ">3", "3.", ".5", "1e3", "٣", ""])
+    decimals |= {" 3.20\n": 3.2, "007": 7.0}
     assert evaluate(spark, text.decimal_number(CELL), decimals) == decimals
     wholes = {" 1999 ": 1999, "000000001": 1} | dict.fromkeys(["1234567890", "-1", "1.0", None])
     assert evaluate(spark, text.whole_number(CELL), wholes) == wholes

@@ -32,7 +32,7 @@ def stop_before_edges(monkeypatch):
 
 def test_nodes_and_edges_go_by_id(spark, tmp_path):
     def row(line_no, chemical, chemical_id, outcome, outcome_id, papers):
-        return line_no, chemical, chemical_id, None, outcome, outcome_id, None, None, None, None, papers
+        return line_no, chemical, chemical_id, None, outcome, outcome_id, *[None] * 4, papers
 
     folder = write_tables(
         tmp_path / "tables",
@@ -76,10 +76,13 @@ def test_a_resumed_load_ends_like_one_that_never_stopped(spark, odd, tmp_path, m
         stop_before_edges(patch)
         jobs.resume_load(spark, odd, store.location)
 
-    assert {row.action for row in jobs.resume_load(spark, odd, store.location).collect()} == {"loaded"}
+    def actions():
+        return {row.action for row in jobs.resume_load(spark, odd, store.location).collect()}
+
+    assert actions() == {"loaded"}
     assert content(store) == content(unbroken)
     before = listing(tmp_path)
-    assert {row.action for row in jobs.resume_load(spark, odd, store.location).collect()} == {"skipped"}
+    assert actions() == {"skipped"}
     assert listing(tmp_path) == before
 
 
@@ -96,7 +99,7 @@ def test_replacing_a_source_can_be_stopped_and_repeated(spark, odd, monkeypatch)
         assert content(jobs.replace_source(spark, PHENO, odd, store.location)) == expected
 
 
-def test_an_empty_dump_withdraws_its_edges_but_an_absent_one_is_an_error(spark, odd, empty, tmp_path):
+def test_an_empty_dump_withdraws_edges_but_an_absent_one_is_an_error(spark, odd, empty, tmp_path):
     graph = open_graph(spark, odd)
     store = scratch_store(spark, graph)
     with pytest.raises(FileNotFoundError, match=PHENO.name):

@@ -15,8 +15,8 @@ from tests.support.tables import read_rows, run_sql, write_tables
 
 
 def disease_links(folder):
-    sql = f"SELECT chemical, outcome FROM ({load_sql('chemical_reach')}) WHERE tail_type = 'Disease'"
-    return set(run_sql(sql, folder)[1])
+    _, reach = run_sql(load_sql("chemical_reach"), folder)
+    return {(chemical, outcome) for chemical, outcome, kind in reach if kind == "Disease"}
 
 
 def checked_missing_links(spark, folder):
@@ -67,8 +67,8 @@ def test_held_out_labels_do_not_move_any_estimate(spark, tmp_path):
             (n, None, f"C{n % 13}", None, None, f"D{n % 17}", label if n % 5 else held_out_label)
             for n, label in enumerate(labels)
         ]
-        result = queries.learn_evidence_kind(spark, write_tables(tmp_path / name, chem_disease=rows))
-        return sorted(result.collect())
+        folder = write_tables(tmp_path / name, chem_disease=rows)
+        return sorted(queries.learn_evidence_kind(spark, folder).collect())
 
     first, second = estimates("a", " Therapeutic"), estimates("b", None)
     assert [row.p_treats for row in first] == pytest.approx([row.p_treats for row in second])
@@ -96,7 +96,8 @@ def checked_intents(spark, folder):
     by_text = {}
     for row in rows:
         form = questions[row.question_id]
-        assert row.labelled == (form["direction"] in ENDS and form["predicate"] in (None, *PREDICATES))
+        valid = form["direction"] in ENDS and form["predicate"] in (None, *PREDICATES)
+        assert row.labelled == valid
         assert row.held_out == (row.question_id % 5 == 0)
         assert row.predicted_direction in ENDS and row.predicted_predicate in ("ANY", *PREDICATES)
         assert by_text.setdefault(form["question"].strip().lower(), row[3:]) == row[3:]
@@ -106,7 +107,9 @@ def checked_intents(spark, folder):
 def test_the_intent_of_held_out_questions_is_recognised(spark, large_sample):
     held_out = checked_intents(spark, large_sample)
     directions = sum(row.predicted_direction == form["direction"] for row, form in held_out)
-    predicates = sum(row.predicted_predicate == (form["predicate"] or "ANY") for row, form in held_out)
+    predicates = sum(
+        row.predicted_predicate == (form["predicate"] or "ANY") for row, form in held_out
+    )
     assert directions > 0.9 * len(held_out) and predicates > 0.75 * len(held_out)
 
 
@@ -121,11 +124,37 @@ def test_a_single_example_decides_every_intent(spark, tmp_path):
     assert (row.predicted_direction, row.predicted_predicate) == ("tail", "TREATS")
 
 
+def test_lookups_that_are_read_from_the_text_agree_with_the_forms(spark, sample):
+    forms = {row["question_id"]: row for row in read_rows(sample, "questions")}
+    contexts = {row[0]: row[3] for row in run_sql(load_sql("question_contexts"), sample)[1]}
+    rows = queries.free_text_contexts(spark, sample).toArrow().to_pylist()
+    assert sorted(row["question_id"] for row in rows) == sorted(forms)
+
+    held_out = [row for row in rows if row["held_out"] and forms[row["question_id"]]["term"]]
+    same_term = same_lookup = 0
+    for row in held_out:
+        form = forms[row["question_id"]]
+        asked = form["term"].strip().lower(), form["direction"], form["predicate"]
+        same_term += row["term"] == asked[0]
+        if (row["term"], row["direction"], row["predicate"]) == asked:
+            if form["source"] is None and form["max_rows"] in (None, 10):
+                same_lookup += 1
+                assert row["context"] == contexts[row["question_id"]]
+    assert same_term > 0.85 * len(held_out) and same_lookup > 0.4 * len(held_out)
+
+
+@pytest.mark.parametrize("folder", ["odd", "empty"], indirect=True)
+def test_every_text_gets_a_context(spark, folder):
+    found = queries.free_text_contexts(spark, folder).where("size(context) = n_results")
+    assert found.count() == len(read_rows(folder, "questions"))
+
+
 def checked_embeddings(spark, folder):
     around = by_hand.stored_neighbours(folder)
     rows = queries.learn_node_embeddings(spark, folder).collect()
-    assert sorted(row.ontology_id for row in rows) == sorted(node for node in around if around[node])
-    assert all(len(row.embedding) == 32 and math.isclose(math.hypot(*row.embedding), 1) for row in rows)
+    assert sorted(row.ontology_id for row in rows) == sorted(filter(around.get, around))
+    assert all(len(row.embedding) == 32 for row in rows)
+    assert all(math.isclose(math.hypot(*row.embedding), 1) for row in rows)
     return around, {row.ontology_id: row.embedding for row in rows}
 
 

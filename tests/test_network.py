@@ -104,7 +104,7 @@ def test_communities_have_a_high_modularity(spark, sample):
 
 def test_communities_do_not_depend_on_the_partitioning(spark, odd, configure):
     first = checked_communities(spark, odd)
-    configure({"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.enabled": False})
     assert checked_communities(spark, odd) == first
 
 

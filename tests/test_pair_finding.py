@@ -2,7 +2,7 @@
 
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import pytest
@@ -61,8 +61,9 @@ def test_unknown_terms_get_their_three_closest_names(spark, folder):
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
 def test_every_pair_of_similar_sets_is_found(spark, threshold):
     random = Random(7)
-    sets = {n: {int(40 * random.random() ** 2) for _ in range(random.randint(1, 25))} for n in range(250)}
-    members = frame(spark, "set int, item int", [(n, item) for n in sets for item in [*sets[n]] * 2])
+    sizes = (random.randint(1, 25) for _ in range(250))
+    sets = dict(enumerate({int(40 * random.random() ** 2) for _ in range(n)} for n in sizes))
+    members = frame(spark, "set int, item int", [(n, item) for n in sets for item in sets[n]] * 2)
     expected = [
         (a, b, len(x & y), len(x & y) / len(x | y))
         for (a, x), (b, y) in combinations(sets.items(), 2)
@@ -78,14 +79,17 @@ def test_paths_over_hubs_are_counted_without_listing_their_pairs(spark):
         return random.random() < (0.6 if via < 3 else 0.01)
 
     left = [(a, via) for a in range(200) for via in range(60) if touches(via)]
-    right = [(via, b, random.randint(1, 2)) for b in range(200) for via in range(60) if touches(via)]
-    barred = {(a, b) for a in range(200) for b in range(200) if random.random() < (0.9 if a < 3 else 0.05)}
+    reached = ((via, b) for b in range(200) for via in range(60) if touches(via))
+    right = [(via, b, random.randint(1, 2)) for via, b in reached]
+    pairs = product(range(200), repeat=2)
+    barred = {(a, b) for a, b in pairs if random.random() < (0.9 if a < 3 else 0.05)}
     totals = Counter()
     for a, via in left:
         totals.update({(a, b): weight for other, b, weight in right if other == via})
     expected = []
     for a in range(200):
-        open_to = sorted((-totals[a, b], b) for b in range(200) if totals[a, b] >= 2 and (a, b) not in barred)
+        allowed = (b for b in range(200) if totals[a, b] >= 2 and (a, b) not in barred)
+        open_to = sorted((-totals[a, b], b) for b in allowed)
         expected += [(a, b, -n, place) for place, (n, b) in enumerate(open_to[:4], 1)]
 
     sides = frame(spark, "a int, via int", left), frame(spark, "via int, b int, weight int", right)

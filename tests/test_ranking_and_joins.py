@@ -56,7 +56,8 @@ def test_rows_are_numbered_across_partitions(spark, configure, grouped):
 def test_each_group_is_cut_at_its_own_depth(spark, configure, grouped):
     configure({"spark.sql.optimizer.windowGroupLimitThreshold": 10})
     depths = {"hot": 200, "a": 3, "": 0, None: 11}
-    rows = frame(spark, "key string, value int, depth int", [(k, v, depths[k]) for k, v, _ in grouped])
+    with_depth = [(key, value, depths[key]) for key, value, _ in grouped]
+    rows = frame(spark, "key string, value int, depth int", with_depth)
     found = ranking.top_rows_to_depth(rows, ["key"], ["value"], 200).drop("depth")
     assert bag(found) == bag(row for row in grouped if row[2] <= depths[row[0]])
 
@@ -69,12 +70,18 @@ def test_each_member_reads_its_group_to_its_own_depth(spark, grouped):
         ["key"],
         ["value"],
     )
-    expected = [(k, depth, v) for key, depth in members for k, v, n in grouped if k == key and n <= depth]
+    expected = [
+        (key, depth, value)
+        for wanted, depth in members
+        for key, value, place in grouped
+        if key == wanted and place <= depth
+    ]
     assert bag(found) == bag(expected)
 
 
 def test_first_wins_trims_groups_before_its_only_shuffle(hot):
-    after_shuffle, before_shuffle = final_plan(ranking.first_wins(hot, ["key"], ["value"])).split("Exchange")
+    plan = final_plan(ranking.first_wins(hot, ["key"], ["value"]))
+    after_shuffle, before_shuffle = plan.split("Exchange")
     assert "WindowGroupLimit" in before_shuffle and "WindowGroupLimit" in after_shuffle
 
 

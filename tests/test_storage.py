@@ -49,7 +49,8 @@ def test_an_unfinished_write_is_invisible(spark, tmp_path, rows):
     table = Ledger(spark, str(tmp_path), SCHEMA)
     table.append(rows(("a", 1)))
     stopped = str(tmp_path / "00000002.append.batch-1")
-    rows(("half", 0)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(stopped)
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    rows(("half", 0)).write.options(**unmarked).parquet(stopped)
     table.append(rows(("b", 2)), "batch-1")
     assert bag(table.read()) == bag([("a", 1), ("b", 2)])
     assert table.unused_folders() == [f"file:{stopped}"]

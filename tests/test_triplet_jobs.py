@@ -47,7 +47,10 @@ def test_the_first_row_wins_within_a_source_and_then_across_sources(spark, tmp_p
     triplets = source_triplets(open_dumps(spark, folder))
     columns = ["source", "line_no", "head", "head_id", "pubmed_ids"]
     kept = [(CHEM_DISEASE.name, 5, "Lead", None, ["5"]), (CHEM_DISEASE.name, 3, "", None, [])]
-    repeats = [(CHEM_DISEASE.name, 7, "lead", "other case", []), (EXPOSURE.name, 1, "LEAD", None, [])]
+    repeats = [
+        (CHEM_DISEASE.name, 7, "lead", "other case", []),
+        (EXPOSURE.name, 1, "LEAD", None, []),
+    ]
     assert bag(triplets.select(columns)) == bag(kept + repeats)
     assert bag(unify(triplets.repartition(5)).select(columns)) == bag(kept)
 
@@ -81,7 +84,7 @@ def test_rows_are_counted_even_if_none_survives(spark, tmp_path):
     assert counts == {"loaded": 2, "cleaned": 0, "produced": 0}
 
 
-def test_all_outputs_hold_the_unified_triplets_and_a_rerun_replaces_them(spark, odd, tmp_path, caplog):
+def test_all_outputs_hold_the_same_triplets_and_a_rerun_replaces_them(spark, odd, tmp_path, caplog):
     result = jobs.unify_dumps(spark, odd, str(tmp_path))
     triplets = [row.asDict() for row in result.rows.select(*TRIPLET_FIELDS).collect()]
 
@@ -123,7 +126,8 @@ def test_there_is_no_current_export_before_the_first(spark, tmp_path):
 def test_validation_fills_an_accepted_and_a_rejected_table(spark, odd, tmp_path):
     counts = jobs.validate_feed(read_table(spark, odd, "triplet_feed"), str(tmp_path)).counts
     verdicts = {row[0]: row[1] for row in run_sql(load_sql("validate_triplets"), odd)[1]}
-    accepted = jobs.accepted_submissions(spark, str(tmp_path)).read().selectExpr("record_id", "'ok'")
+    accepted = jobs.accepted_submissions(spark, str(tmp_path)).read()
+    accepted = accepted.selectExpr("record_id", "'ok'")
     rejected = jobs.rejected_submissions(spark, str(tmp_path)).read().select("record_id", "verdict")
     assert bag(accepted) + bag(rejected) == bag(verdicts.items())
     assert counts == {"accepted": accepted.count(), "skipped": rejected.count()}
@@ -132,6 +136,6 @@ def test_validation_fills_an_accepted_and_a_rejected_table(spark, odd, tmp_path)
 
 def test_only_over_long_ragged_records_are_rejected(spark, odd, tmp_path):
     ragged = jobs.report_ragged_records(read_table(spark, odd, "dump_records"), str(tmp_path))
-    rejects = rejected_records(spark, str(tmp_path)).read().select("position", "reason")
+    rejects = rejected_records(spark, str(tmp_path), "ragged").read().select("position", "reason")
     assert bag(rejects) == bag(ragged.where("problem = 'too_long'").select("record_no", "problem"))
     assert 0 < rejects.count() < ragged.count()
