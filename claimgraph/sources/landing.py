@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgraph import files
@@ -39,6 +39,17 @@ def land_files(spark: SparkSession, delivery: str, raw: str) -> dict[str, str]:
     return {name: "landed" if name in pending else "skipped" for name in delivered}
 
 
+def measure_files(spark: SparkSession, raw: str) -> DataFrame:
+    """The ``name``, ``n_lines`` and ``n_bytes`` of each landed file that is not empty."""
+    name = F.expr("url_decode(replace(name, '+', '%2B'))")
+    return (
+        spark.read.text(files.literal(raw), lineSep="\n")
+        .groupBy(F.col("_metadata.file_name").alias("name"))
+        .agg(F.count("*").alias("n_lines"), F.max("_metadata.file_size").alias("n_bytes"))
+        .withColumn("name", name)
+    )
+
+
 def _unpack(spark: SparkSession, pending: Mapping[str, str], raw: str) -> None:
     staging = files.NewFolder(spark, f"{raw}/_landing-{uuid4().hex}")
     lines = spark.read.text(list(map(files.literal, pending.values())), lineSep="\n").select(

@@ -56,10 +56,15 @@ class GraphStore:
                 raise FileNotFoundError(f"no graph store at {location}: {table.path} is missing")
         return store
 
+    def with_origins(self) -> Graph:
+        """The graph as it is now, with the dump line or feed record that each row came from."""
+        edges = self.edges.read()
+        return Graph(self.nodes.read(), edges)
+
     def graph(self) -> Graph:
         """The graph as it is now."""
-        edges = self.edges.read().select(*field_names(EDGE_SCHEMA))
-        return Graph(self.nodes.read().select(*field_names(NODE_SCHEMA)), edges)
+        nodes, edges = self.with_origins()
+        return Graph(nodes.select(field_names(NODE_SCHEMA)), edges.select(field_names(EDGE_SCHEMA)))
 
     def restore(self, graph: Graph) -> None:
         """Make the store hold exactly ``graph``."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from claimgraph.functions.text import distinct_entries, join_list
 from claimgraph.model import EDGE_KEY, TRIPLET_FIELDS, TRIPLET_SCHEMA
 from claimgraph.operators.graph import proposed_edges
 from claimgraph.operators.joins import present_in, union_all
@@ -124,3 +125,16 @@ def pool_evidence(
         edges.upsert(pooled, tag)
 
     return start(proposed_edges(valid_triplets(feed), "record_id"), upsert, checkpoint, every)
+
+
+def evidence_gains(store: GraphStore, earlier_edges: DataFrame) -> DataFrame:
+    """The edges that ``pool_evidence`` has touched, with their papers and how many are new."""
+    n_earlier = F.size(distinct_entries("pubmed_ids")).alias("n_earlier")
+    touched = store.edges.read().where("record_id IS NOT NULL")
+    return touched.join(earlier_edges.select(*EDGE_KEY, n_earlier), list(EDGE_KEY), "left").select(
+        *EDGE_KEY,
+        F.isnotnull("n_earlier").alias("was_stored"),
+        F.expr("bigint(size(pubmed_ids)) AS n_papers"),
+        F.expr("size(pubmed_ids) - coalesce(n_earlier, 0L) AS n_new_papers"),
+        join_list("pubmed_ids").alias("papers"),
+    )

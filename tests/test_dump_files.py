@@ -11,7 +11,7 @@ from claimgraph.catalog import CHEM_DISEASE, EXPOSURE, PHENO
 from claimgraph.functions.cells import count_cells, split_cells
 from claimgraph.sources.csv_records import csv_records, with_file
 from claimgraph.sources.dumps import open_dumps, rejected_records
-from claimgraph.sources.landing import land_files
+from claimgraph.sources.landing import land_files, measure_files
 from tests.support.odd_tables import csv_record
 from tests.support.tables import bag, frame
 
@@ -108,6 +108,8 @@ def test_landing_keeps_every_byte_and_skips_what_is_there(spark, tmp_path, deliv
     assert landed(raw) == texts
     assert {path: path.stat().st_mtime_ns for path in raw.iterdir()} == stamps
     assert len(list(folder.iterdir())) == len(texts)
+    sizes = [(name, text.count("\n"), len(text.encode())) for name, text in texts.items() if text]
+    assert bag(measure_files(spark, str(raw))) == bag(sizes)
 
 
 def test_a_file_that_breaks_off_does_not_count_as_landed(spark, tmp_path, delivery):
