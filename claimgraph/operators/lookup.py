@@ -11,7 +11,7 @@ from claimgraph.functions.text import join_list
 from claimgraph.model import ENDS, Lookup
 from claimgraph.operators.containment import containment_join
 from claimgraph.operators.graph import Graph, node_as_end
-from claimgraph.operators.joins import probe_join, skew_join
+from claimgraph.operators.joins import fits_broadcast, probe_join, skew_join
 from claimgraph.operators.ranking import number_rows, top_rows_to_depth
 from claimgraph.scratch import materialize, materialize_measured
 
@@ -36,7 +36,10 @@ MATCH_ORDER = (
 )
 
 _NO_LIMIT = 2**63 - 1
+# Up to this limit the first matches of a single lookup are numbered in one task.
 _SMALL_LIMIT = 10_000
+# Up to this limit it is cheaper to rank all results of a lookup than to count them separately.
+_RANKED_RESULTS = 200
 
 
 def name_contains(term: str) -> Column:
@@ -51,10 +54,13 @@ def match_edges(graph: Graph, lookup: Lookup) -> DataFrame:
     for name, value in {"predicate": lookup.predicate, "source": lookup.source}.items():
         if value is not None:
             edges = edges.where(F.col(name) == value)
-    hits = graph.nodes.where(name_contains(lookup.term))
-    for end, nodes in ((near, hits), (far, graph.nodes)):
-        edges = skew_join(edges, node_as_end(nodes, end, "name"), [f"{end}_ontology_id"])
-    matches = edges.withColumn("evidence", join_list("pubmed_ids")).select(*MATCH_FIELDS)
+    # The planner cannot know how few rows a term leaves. On a large graph, storing them tells it,
+    # and then the edges and the nodes are only scanned, not shuffled.
+    measured = (lambda rows: rows) if fits_broadcast(graph.nodes) else materialize
+    hits = measured(node_as_end(graph.nodes.where(name_contains(lookup.term)), near, "name"))
+    at_hits = measured(skew_join(edges, hits, [f"{near}_ontology_id"]))
+    named = skew_join(at_hits, node_as_end(graph.nodes, far, "name"), [f"{far}_ontology_id"])
+    matches = named.withColumn("evidence", join_list("pubmed_ids")).select(*MATCH_FIELDS)
 
     limit = _NO_LIMIT if lookup.max_rows is None else max(lookup.max_rows, 0)
     if limit > _SMALL_LIMIT:
@@ -70,6 +76,11 @@ def _search(predicate: str = "predicate", source: str = "source") -> str:
     return f"struct(term, direction, string({predicate}) AS predicate, string({source}) AS source)"
 
 
+def _by_direction(from_head: str, from_tail: str, name: str) -> str:
+    """SQL for a column that depends on the end from which an edge is seen."""
+    return f"if(direction = 'head', {from_head}, {from_tail}) AS {name}"
+
+
 def _with_searches(matches: DataFrame) -> DataFrame:
     """Each row under the four searches that find it: with or without either filter."""
     searches = ", ".join(_search(p, s) for p in ("predicate", "NULL") for s in ("source", "NULL"))
@@ -105,10 +116,7 @@ class LookupBatch:
 
     def within(self, part: Graph) -> LookupBatch:
         """The same lookups on a part of the graph, without matching the terms again."""
-        narrowed = copy(self)
-        narrowed._graph = part
-        narrowed._hits = skew_join(self._hits, part.nodes, ["ontology_id"], "left_semi")
-        return narrowed
+        return self._narrowed(part, skew_join(self._hits, part.nodes, ["ontology_id"], "left_semi"))
 
     def matches(self) -> DataFrame:
         """For each lookup its first ``max_rows`` matches in name order, numbered by ``row_no``."""
@@ -119,15 +127,19 @@ class LookupBatch:
     def contexts(self) -> DataFrame:
         """Every lookup with ``n_results``, its number of matches, and the first as ``context``."""
         entry = F.struct("row_no", F.struct(*CONTEXT_FIELDS).alias("match"))
-        first = (
-            self._first_matches(min(self._deepest, CONTEXT_ROWS))
+        first = F.sort_array(F.collect_list(F.when(F.col("row_no") <= CONTEXT_ROWS, entry)))
+        found = (
+            self._first_matches(min(self._deepest, _RANKED_RESULTS))
             .groupBy("search")
-            .agg(F.sort_array(F.collect_list(entry))["match"].alias("context"))
+            .agg(first["match"].alias("context"), F.count("*").alias("n_found"))
         )
-        found = first.join(self._search_counts(), "search")
+        if self._deepest > _RANKED_RESULTS:
+            deep = self._narrowed(self._graph, self._hits.where(F.col("depth") > _RANKED_RESULTS))
+            found = found.join(deep._search_counts(), "search", "left")
+            found = found.withColumn("n_found", F.coalesce("n_matches", "n_found"))
         return skew_join(self._lookups, found, ["search"], "left").selectExpr(
             *self._passed_on,
-            "least(coalesce(n_matches, 0), depth) AS n_results",
+            "least(coalesce(n_found, 0), depth) AS n_results",
             f"slice(coalesce(context, array()), 1, int(least(depth, {CONTEXT_ROWS}))) AS context",
         )
 
@@ -156,6 +168,11 @@ class LookupBatch:
             *(f"coalesce({n}, 0) AS {n}" for n in ("n_nodes", "n_edges", "n_matches")),
         )
 
+    def _narrowed(self, graph: Graph, hits: DataFrame) -> LookupBatch:
+        narrowed = copy(self)
+        narrowed._graph, narrowed._hits = graph, hits
+        return narrowed
+
     @staticmethod
     def _max_depth(at_most: int = _NO_LIMIT) -> Column:
         return F.expr(f"least(max(depth), {at_most}) AS depth")
@@ -163,11 +180,14 @@ class LookupBatch:
     def _edges_at_hits(self, deepest: int = _NO_LIMIT) -> DataFrame:
         """The edges at each node that holds a term, once per node however many terms it holds."""
         near = self._hits.groupBy("ontology_id", "direction", "name").agg(self._max_depth(deepest))
-        both_ways = self._graph.edges.selectExpr(
-            """inline(array(('head', head_ontology_id AS near, tail_ontology_id AS far),
-                            ('tail', tail_ontology_id AS near, head_ontology_id AS far)))
-               AS (direction, ontology_id, far_ontology_id)""",
-            "*",
+        edges = self._graph.edges.withColumn("evidence", join_list("pubmed_ids"))
+        both_ways = edges.withColumn("direction", F.explode(F.lit(list(ENDS)))).selectExpr(
+            "direction",
+            _by_direction("head_ontology_id", "tail_ontology_id", "ontology_id"),
+            _by_direction("tail_ontology_id", "head_ontology_id", "far_ontology_id"),
+            "predicate",
+            "source",
+            "evidence",
         )
         at_near = skew_join(both_ways, near, ["ontology_id", "direction"])
         far = node_as_end(self._graph.nodes, "far", "name")
@@ -184,16 +204,19 @@ class LookupBatch:
 
     def _first_matches(self, deepest: int) -> DataFrame:
         """The first matches of each search. Hubs are trimmed before terms multiply their edges."""
-        edges = self._edges_at_hits(deepest).withColumns(
-            {
-                "head_name": F.expr("if(direction = 'head', name, far_name)"),
-                "tail_name": F.expr("if(direction = 'tail', name, far_name)"),
-                "evidence": join_list("pubmed_ids"),
-            }
-        )
         node_key = ["ontology_id", "direction", "predicate", "source"]
-        per_node = top_rows_to_depth(edges, node_key, MATCH_ORDER, deepest)
-        per_node = per_node.select("ontology_id", "direction", *MATCH_FIELDS)
+        # Within one of these groups, the order of matches comes down to that of the far ends.
+        trimmed = top_rows_to_depth(
+            self._edges_at_hits(deepest), node_key, ["far_name", "far_ontology_id"], deepest
+        )
+        per_node = trimmed.selectExpr(
+            *node_key,
+            _by_direction("ontology_id", "far_ontology_id", "head_ontology_id"),
+            _by_direction("far_ontology_id", "ontology_id", "tail_ontology_id"),
+            _by_direction("name", "far_name", "head_name"),
+            _by_direction("far_name", "name", "tail_name"),
+            "evidence",
+        )
 
         searches = self._valid.groupBy("search").agg(self._max_depth(deepest))
         wanted = probe_join(self._by_search(per_node), searches, ["search"])
