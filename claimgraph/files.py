@@ -34,10 +34,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(resolved)
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    system, resolved = _resolve(spark, f"{literal(folder)}/{pattern}")
+    return system.globStatus(resolved) or ()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match a glob; none if the folder is absent."""
-    system, resolved = _resolve(spark, f"{literal(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in system.globStatus(resolved) or ())
+    return sorted(status.getPath().toString() for status in _glob(spark, folder, pattern))
+
+
+def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The paths of ``find``, each with its size in bytes."""
+    return {file.getPath().toString(): file.getLen() for file in _glob(spark, folder, pattern)}
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -1,7 +1,7 @@
 """The cells of a CSV record.
 
 Spark's own CSV parser gives null both for an empty cell and for an absent one, so it cannot tell
-a record with surplus empty cells from a regular one. These expressions keep the exact width.
+a record with surplus empty cells from a short one. These expressions keep the exact width.
 """
 
 from __future__ import annotations

@@ -17,7 +17,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from claimgraph.files import NewFolder
 
-_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    # A reader holds thousands of rows at a time, but never more than one row group. Small groups
+    # keep that affordable for tables with very wide rows.
+    "parquet.block.size": 16 * 2**20,
+    "parquet.page.size.row.check.min": 10,
+}
 
 _run_folders: dict[tuple[str, str | None], str] = {}
 _tables: WeakKeyDictionary[DataFrame, NewFolder] = WeakKeyDictionary()
@@ -47,7 +53,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = NewFolder(spark, scratch_path(spark, "table"))
     _made_here.get([]).append(folder)
-    rows.write.option(_WRITE_SUCCESS_MARKER, False).parquet(folder.path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
     table = spark.read.schema(rows.schema).parquet(folder.path)
     _tables[table] = folder
     return table

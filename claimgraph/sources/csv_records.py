@@ -1,16 +1,19 @@
-"""From the lines of CSV files to their records, without reading a file in one piece.
-
-A quoted cell may hold line feeds, so a reader that starts in the middle of a file cannot know
-whether it is inside quotes. Spark's ``multiLine`` option solves that by giving each file to one
-task, however large the file is. Here files are read as splittable lines and packed into blocks.
-Each block reports whether it would end inside quotes, for both ways in which it could start;
-a window over these few flags settles the true start of every block; and then all blocks are cut
-into records side by side. Only records that run across a block boundary are shuffled again.
+"""Two ways to read CSV files whose quoted cells may hold line feeds.
+
+A reader that starts in the middle of such a file cannot know whether it is inside quotes. Spark's
+own parser, ``csv_reader``, solves that by giving each file to one task, which is cheapest.
+
+For files that are too large for one task, ``split_records`` reads splittable lines and packs them
+into blocks. Each block reports whether it would end inside quotes, for both ways in which it could
+start; a window over these few flags settles the true start of every block; and then all blocks are
+cut into records side by side. Only records that run across a block boundary are shuffled again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimgraph.functions.cells import QUOTED_TEXT
@@ -18,27 +21,38 @@ from claimgraph.operators.joins import probe_join
 from claimgraph.scratch import materialize
 
 BLOCK_LINES = 2048
-
-# A quote opens a cell only at the start of one; anywhere else it is an ordinary character.
-_OPENING = r'(?<![^,\n])"'
-_STRAY = r'(?<=[^,\n])"'
-
-
-def _record_pattern(comments: bool, closed: bool) -> str:
-    closing = '"' if closed else '"?+'
-    data = rf'(?:[^"\n]+|{_OPENING}{QUOTED_TEXT}{closing}|{_STRAY})*+'
-    return rf"(?>#[^\n]*|{data})" if comments else data
-
-
-def with_file(lines: DataFrame) -> DataFrame:
-    """Tag the rows of a batch or streaming ``text`` reader with their file and its split."""
-    file = F.struct(
+IRREGULAR = "irregular_record"
+
+_READ_OPTIONS = {
+    "multiLine": True,
+    "lineSep": "\n",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "maxColumns": 10**6,
+    "columnNameOfCorruptRecord": IRREGULAR,
+    # A parser that skips cells does not notice how many there are.
+    "columnPruning": False,
+}
+
+# A comment, or data in which a quote opens a cell only at the start of one.
+_RECORD = rf'(?>#[^\n]*|(?:[^"\n]+|(?<![^,\n])"{QUOTED_TEXT}{{closing}}|(?<=[^,\n])")*+)'
+_WHOLE_RECORD = _RECORD.format(closing='"')
+_RECORD_SO_FAR = _RECORD.format(closing='"?+')
+
+
+def csv_reader(spark: SparkSession, columns: Sequence[str]) -> DataFrameReader:
+    """A reader of text cells. For a record of another width, ``IRREGULAR`` holds its whole text."""
+    schema = ", ".join(f"{name} string" for name in (*columns, IRREGULAR))
+    return spark.read.schema(schema).options(**_READ_OPTIONS)
+
+
+def file_details() -> Column:
+    """The ``file`` that a row was read from: its ``path``, ``name`` and time ``modified``."""
+    return F.struct(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_name").alias("name"),
         F.col("_metadata.file_modification_time").alias("modified"),
-    )
-    split = F.col("_metadata.file_block_start")
-    return lines.select(file.alias("file"), split.alias("split"), "value")
+    ).alias("file")
 
 
 def _in_order(position: str, text: str) -> Column:
@@ -54,9 +68,9 @@ def _blocks(lines: DataFrame, block_lines: int) -> DataFrame:
     )
 
 
-def _block_states(blocks: DataFrame, comments: bool) -> DataFrame:
+def _block_states(blocks: DataFrame) -> DataFrame:
     """For each block: its first line number, and whether it starts and ends inside quotes."""
-    whole_records = rf"\A(?:{_record_pattern(comments, closed=True)}\n)*+\z"
+    whole_records = rf"\A(?:{_WHOLE_RECORD}\n)*+\z"
     text = F.col("text")
     summaries = blocks.select(
         "file",
@@ -86,10 +100,10 @@ def _block_states(blocks: DataFrame, comments: bool) -> DataFrame:
     )
 
 
-def _pieces(blocks: DataFrame, comments: bool) -> DataFrame:
+def _pieces(blocks: DataFrame) -> DataFrame:
     """The records of each block. The first may lack its start and the last its end."""
     text = F.when(F.col("starts_open"), F.concat(F.lit('"'), "text")).otherwise(F.col("text"))
-    pattern = rf"(?!\z)({_record_pattern(comments, closed=False)})\n?"
+    pattern = rf"(?!\z)({_RECORD_SO_FAR})\n?"
     # Repeating a record's place once per line makes its position in the list its line number.
     by_line = F.transform(
         F.regexp_extract_all(text, F.lit(pattern), 1),
@@ -108,21 +122,22 @@ def _pieces(blocks: DataFrame, comments: bool) -> DataFrame:
     )
 
 
-def csv_records(
-    lines: DataFrame, comments: bool = True, block_lines: int = BLOCK_LINES
+def split_records(
+    spark: SparkSession, paths: Sequence[str], block_lines: int = BLOCK_LINES
 ) -> DataFrame:
     """One row per record: ``file``, the ``line_no`` where it starts, and its text as ``record``.
 
-    ``lines`` comes from ``with_file``, read with a line feed as the only line separator. Comments
-    and empty lines are records too. With ``comments``, quotes in a ``#`` line open nothing.
+    Comments and empty lines are records too.
     """
+    split = F.col("_metadata.file_block_start").alias("split")
+    lines = spark.read.text(paths, lineSep="\n").select(file_details(), split, "value")
     # Storing the blocks fixes how the files were split, which all later steps must agree on.
     blocks = materialize(_blocks(lines, block_lines))
-    states = materialize(_block_states(blocks, comments))
+    states = materialize(_block_states(blocks))
     blocks = probe_join(blocks, states, ["file", "split", "block"])
 
-    whole = _pieces(blocks, comments).where(~F.col("partial"))
-    partial = _pieces(blocks.where("starts_open OR ends_open"), comments).where("partial")
+    whole = _pieces(blocks).where(~F.col("partial"))
+    partial = _pieces(blocks.where("starts_open OR ends_open")).where("partial")
     in_file = Window.partitionBy("file").orderBy("line_no")
     start = F.max(F.when(~F.col("continues"), F.col("line_no"))).over(in_file)
     stitched = (

@@ -1,27 +1,20 @@
-"""Reading the dumps, from CSV files or from Parquet tables.
+"""Opening the dumps, whether they are CSV files or Parquet tables.
 
 Either way a dump is a frame with ``file_no`` and ``line_no``, which give its rows their order, and
 one text column per cell, in which missing-value tokens have become null.
-
-A dump file is named ``<source>.csv`` or, as one of several, ``<source>.<file_no>.csv``, with
-``.gz`` added if it is compressed.
 """
 
 from __future__ import annotations
 
 import logging
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimgraph import files
-from claimgraph.catalog import SOURCE_NAMES, SOURCES, Dumps, Source, source_attribute
-from claimgraph.functions.cells import count_cells, holds_data, split_cells
+from claimgraph.catalog import SOURCES, Dumps, Source
 from claimgraph.functions.text import null_if_missing
-from claimgraph.scratch import materialize_measured
-from claimgraph.sources.csv_records import csv_records, with_file
+from claimgraph.sources.dump_files import DumpScan, find_dump_files
 from claimgraph.sources.ledger import Ledger
 from claimgraph.sources.tables import SCHEMAS, empty_table, read_table, table_path
 
@@ -29,7 +22,6 @@ log = logging.getLogger(__name__)
 
 Locations = str | Mapping[Source, str]
 
-DUMP_FILE = rf"^({'|'.join(SOURCE_NAMES)})(?:\.(-?[0-9]+))?\.csv(?:\.gz)?$"
 REJECT_SCHEMA = (
     "source string, file_no bigint, position bigint, reason string, n_cells int, raw_text string"
 )
@@ -40,72 +32,16 @@ def rejected_records(spark: SparkSession, folder: str, job: str = "dumps") -> Le
     return Ledger(spark, f"{folder}/rejected_records/{job}", REJECT_SCHEMA)
 
 
-class DumpScan:
-    """The records of some dump files, found once for all that is taken from them."""
-
-    def __init__(self, lines: DataFrame):
-        text = F.col("record")
-        without_line_end = F.when(text.endswith("\r"), F.regexp_replace(text, r"\r\z", ""))
-        records = (
-            csv_records(lines)
-            .withColumn("record", without_line_end.otherwise(text))
-            .where(holds_data(text))
-            .selectExpr(
-                "substring_index(file.name, '.', 1) AS source",
-                "bigint(coalesce(regexp_substr(file.name, '-?[0-9]+(?=[.]csv)'), 0)) AS file_no",
-                "file.modified AS arrived_at",
-                "line_no",
-                "record",
-            )
-            .withColumn("n_cells", count_cells(text))
-        )
-        self._too_long = F.col("n_cells") > source_attribute(F.col("source"), "max_cells")
-        self._records, found = materialize_measured(records, rejected=F.count_if(self._too_long))
-        if found["rejected"]:
-            log.warning("%d records have too many cells and are set aside", found["rejected"])
-
-    def rows(self, source: Source) -> DataFrame:
-        """The accepted records of one source as a dump; short ones are padded with nulls."""
-        own = self._records.where(F.col("source") == source.name)
-        accepted = own.where(F.col("n_cells") <= source.max_cells)
-        # Exploding a list of one keeps later filters from splitting the record again for each cell.
-        split = accepted.withColumn("cells", F.explode(F.array(split_cells(F.col("record")))))
-        cells = (f"get(cells, {i}) AS {name}" for i, name in enumerate(source.columns))
-        return _without_tokens(split.selectExpr("arrived_at", "file_no", "line_no", *cells), source)
-
-    def rejects(self) -> DataFrame:
-        """The records with too many cells; ``position`` is the line on which each starts."""
-        return self._records.where(self._too_long).selectExpr(
-            "source",
-            "file_no",
-            "line_no AS position",
-            "'too_long' AS reason",
-            "n_cells",
-            "record AS raw_text",
-        )
-
-
-def _without_tokens(rows: DataFrame, source: Source) -> DataFrame:
-    return rows.selectExpr(
-        *(f"{null_if_missing(c)} AS {c}" if c in source.columns else c for c in rows.columns)
-    )
-
-
-def as_dump(table: DataFrame, source: Source) -> DataFrame:
-    """A frame of ``line_no`` and raw cells as a dump, which counts as file number 0."""
-    return _without_tokens(table.selectExpr("0L AS file_no", "*"), source)
-
-
-def dump_files(spark: SparkSession, folder: str, source: Source) -> list[str]:
-    """The CSV files of a source in ``folder``. A plain file hides its compressed twin."""
-    found = files.find(spark, folder, f"{source.name}.*")
-    paths = {path for path in found if re.match(DUMP_FILE, files.base_name(path))}
-    return sorted(paths - {f"{path}.gz" for path in paths})
-
-
-def scan_files(spark: SparkSession, paths: Sequence[str]) -> DumpScan:
-    """Parse plain or gzip dump files."""
-    return DumpScan(with_file(spark.read.text(list(map(files.literal, paths)), lineSep="\n")))
+def as_dump(rows: DataFrame, source: Source) -> DataFrame:
+    """Rows of ``line_no`` and raw cells as a dump. Without a ``file_no`` they are file 0."""
+    file_no = [] if "file_no" in rows.columns else ["0L AS file_no"]
+    columns = (f"{null_if_missing(c)} AS {c}" if c in source.columns else c for c in rows.columns)
+    return rows.selectExpr(*file_no, *columns)
+
+
+def scanned_dumps(scan: DumpScan) -> Dumps:
+    """The dumps of the sources that have files in a scan."""
+    return {source: as_dump(scan.accepted(source), source) for source in scan.sources}
 
 
 def open_dumps(spark: SparkSession, locations: Locations, rejects: Ledger | None = None) -> Dumps:
@@ -117,18 +53,18 @@ def open_dumps(spark: SparkSession, locations: Locations, rejects: Ledger | None
     """
     if isinstance(locations, str):
         locations = dict.fromkeys(SOURCES, locations)
-    dumps, csv_paths = {}, {}
+    dumps, csv_files = {}, {}
     for source, folder in locations.items():
         if files.exists(spark, table_path(folder, source.table)):
             dumps[source] = as_dump(read_table(spark, folder, source.table), source)
-        elif paths := dump_files(spark, folder, source):
-            csv_paths[source] = paths
+        elif found := find_dump_files(spark, folder, source):
+            csv_files |= found
         else:
             log.warning("no dump of %s in %s; going on without it", source.name, folder)
             dumps[source] = as_dump(empty_table(spark, SCHEMAS[source.table]), source)
-    if csv_paths:
-        scan = scan_files(spark, [path for paths in csv_paths.values() for path in paths])
-        dumps.update({source: scan.rows(source).drop("arrived_at") for source in csv_paths})
+    if csv_files:
+        scan = DumpScan(spark, csv_files)
+        dumps |= {source: rows.drop("arrived_at") for source, rows in scanned_dumps(scan).items()}
         if rejects:
             rejects.replace(scan.rejects())
     return dumps
@@ -139,6 +75,6 @@ def require_dump(
 ) -> DataFrame:
     """One source of ``open_dumps``, for jobs that make no sense without it."""
     is_table = files.exists(spark, table_path(folder, source.table))
-    if not is_table and not dump_files(spark, folder, source):
+    if not is_table and not find_dump_files(spark, folder, source):
         raise FileNotFoundError(f"no dump of {source.name} in {folder}")
     return open_dumps(spark, {source: folder}, rejects)[source]

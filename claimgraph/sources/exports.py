@@ -7,11 +7,12 @@ that fails halfway thus leaves the earlier export in force.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimgraph import files
 from claimgraph.functions.text import join_list
 from claimgraph.model import TRIPLET_FIELDS, TRIPLET_SCHEMA
-from claimgraph.sources.csv_records import csv_records, with_file
+from claimgraph.sources.csv_records import IRREGULAR, csv_reader
 from claimgraph.sources.ledger import finished_writes, mark_finished, next_write
 
 CSV_FIELDS = tuple(name for name in TRIPLET_FIELDS if name != "direct_evidence")
@@ -61,6 +62,7 @@ def read_json(spark: SparkSession, folder: str, schema: str = TRIPLET_SCHEMA) ->
 
 def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     """The exact text of each data record of the current CSV export, as ``csv_record``."""
-    lines = spark.read.text(files.literal(current_export(spark, folder)), lineSep="\n")
-    records = csv_records(with_file(lines), comments=False)
-    return records.where("line_no > 1").selectExpr("record AS csv_record")
+    # No record has just one cell, so the reader hands over the text of every one.
+    rows = csv_reader(spark, ["head"]).csv(files.literal(current_export(spark, folder)))
+    records = rows.select(F.coalesce(IRREGULAR, "head").alias("csv_record"))
+    return records.where(F.col("csv_record") != ",".join(CSV_FIELDS))

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimgraph.catalog import SOURCES
 from claimgraph.operators.triplets import DUMP_ORDER, stored_source_triplets
-from claimgraph.sources.csv_records import with_file
-from claimgraph.sources.dumps import DUMP_FILE, DumpScan, rejected_records
+from claimgraph.sources.dump_files import DUMP_FILE, DumpScan
+from claimgraph.sources.dumps import rejected_records, scanned_dumps
 from claimgraph.sources.store import GraphStore
 from claimgraph.streaming.runner import file_reader, start
 
 ARRIVAL_ORDER = ("arrived_at", *DUMP_ORDER)
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def merge_dump_files(
@@ -28,15 +28,24 @@ def merge_dump_files(
 
     "First" goes by arrival, which is a file's modification time, and only then by source and file
     number: a late file never displaces what is stored. Records with too many cells go to the
-    store's table of rejected records. Files must be moved into the folder whole.
+    store's table of rejected records. Files must be moved into the folder whole, and with
+    ``files_per_batch`` their times must differ, since Spark cuts the batches by time alone.
     """
     store = GraphStore.create(spark, store_location)
-    lines = with_file(file_reader(spark, files_per_batch).text(landing, lineSep="\n"))
+    rejects = rejected_records(spark, store_location, "arrivals")
+    # The stream only tracks which files are new. Each is then parsed with its source's schema.
+    arrivals = (
+        file_reader(spark, files_per_batch)
+        .load(landing, "binaryFile", _BINARY_FILE_SCHEMA)
+        .where(F.substring_index("path", "/", -1).rlike(DUMP_FILE))
+        .select("path", "length")
+    )
 
     def merge(batch: DataFrame, tag: str) -> None:
-        scan = DumpScan(batch)
-        rejected_records(spark, store_location, "arrivals").append(scan.rejects(), tag)
-        dumps = {source: scan.rows(source) for source in SOURCES}
-        store.merge(stored_source_triplets(dumps, within=["file_no"]), ARRIVAL_ORDER)
+        if sizes := dict(batch.collect()):
+            scan = DumpScan(spark, sizes)
+            rejects.append(scan.rejects(), tag)
+            triplets = stored_source_triplets(scanned_dumps(scan), within=["file_no"])
+            store.merge(triplets, ARRIVAL_ORDER)
 
-    return start(lines.where(F.col("file.name").rlike(DUMP_FILE)), merge, checkpoint, every)
+    return start(arrivals, merge, checkpoint, every)

@@ -72,7 +72,7 @@ def _cells(random: Random, source: Source) -> list[str | None]:
 
 def csv_record(cells: list[str | None], quote_all: bool = False) -> str:
     def written(cell: str) -> str:
-        needs_quotes = quote_all or any(mark in cell for mark in ',"\r\n')
+        needs_quotes = quote_all or cell.startswith("#") or any(mark in cell for mark in ',"\r\n')
         return '"' + cell.replace('"', '""') + '"' if needs_quotes else cell
 
     return ",".join(written(cell or "") for cell in cells)

@@ -81,4 +81,4 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     columns, rows = run_sql(sql, folder)
     found, expected = bag(result), bag(rows)
     assert result.columns == columns
-    assert (list(found - expected)[:3], list(expected - found)[:3]) == ([], [])
+    assert (list(found - expected)[:3], list(expected - found)[:3]) == ([], []), folder

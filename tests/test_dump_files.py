@@ -9,8 +9,9 @@ from py4j.protocol import Py4JJavaError
 from claimgraph import files
 from claimgraph.catalog import CHEM_DISEASE, EXPOSURE, PHENO
 from claimgraph.functions.cells import count_cells, split_cells
-from claimgraph.sources.csv_records import csv_records, with_file
-from claimgraph.sources.dumps import open_dumps, rejected_records
+from claimgraph.sources.csv_records import split_records
+from claimgraph.sources.dump_files import SPLIT_ABOVE, DumpScan, find_dump_files
+from claimgraph.sources.dumps import open_dumps, rejected_records, scanned_dumps
 from claimgraph.sources.landing import land_files, measure_files
 from tests.support.odd_tables import csv_record
 from tests.support.tables import bag, frame
@@ -48,9 +49,27 @@ def test_records_do_not_depend_on_how_files_are_split(
             line_no += record.count("\n") + 1
 
     configure({"spark.sql.files.maxPartitionBytes": split_bytes})
-    lines = with_file(spark.read.text(str(tmp_path), lineSep="\n"))
-    found = csv_records(lines, block_lines=block_lines).select("file.name", "line_no", "record")
-    assert bag(found) == bag(expected)
+    found = split_records(spark, [str(tmp_path)], block_lines)
+    assert bag(found.select("file.name", "line_no", "record")) == bag(expected)
+
+
+@pytest.mark.parametrize("split_above", [SPLIT_ABOVE, 0])
+def test_whole_and_split_files_give_the_cells_that_were_written(spark, tmp_path, split_above):
+    random, records, accepted, rejected = Random(2), [], [], []
+    for _ in range(4000):
+        cells = [random_cells(random)[0] for _ in range(random.choice([1, 2, 13, 13, 14, 15, 16]))]
+        record = csv_record(cells, quote_all=random.random() < 0.2)
+        records += [record, *random.choice([[]] * 9 + [[""], ["  "], ['# a,"b']])]
+        if record.strip(" "):
+            padded = [cell or None for cell in cells] + [None] * (14 - len(cells))
+            accepted += [padded] if len(cells) <= 14 else []
+            rejected += [(len(cells), record)] if len(cells) > 14 else []
+    (tmp_path / f"{PHENO.name}.csv").write_bytes("\n".join(records).encode())
+
+    scan = DumpScan(spark, find_dump_files(spark, str(tmp_path), PHENO), split_above)
+    rows = scanned_dumps(scan)[PHENO].orderBy("line_no").select(*PHENO.columns).collect()
+    assert list(map(list, rows)) == accepted
+    assert scan.rejects().orderBy("position").select("n_cells", "raw_text").collect() == rejected
 
 
 def test_a_dump_is_read_from_plain_and_gzip_files(spark, tmp_path, caplog):
@@ -70,15 +89,15 @@ def test_a_dump_is_read_from_plain_and_gzip_files(spark, tmp_path, caplog):
     columns = ["file_no", "line_no", *CHEM_DISEASE.columns[:4], "pubmedids"]
     assert bag(dumps[CHEM_DISEASE].select(columns)) == bag(
         [
-            (0, 4, "b#x", " 007", None, "two\n# lines", None),
-            (0, 7, "full", None, None, None, "1|2"),
+            (0, 1, "b#x", " 007", None, "two\n# lines", None),
+            (0, 3, "full", None, None, None, "1|2"),
             (12, 1, 'a "q" \\', "none", None, None, None),
         ]
     )
     assert bag(dumps[PHENO].select("chemicalname", "extra")) == bag([("spare", "cell")])
     assert dumps[EXPOSURE].isEmpty() and f"no dump of {EXPOSURE.name}" in caplog.text
     assert bag(rejects.read()) == bag(
-        [(CHEM_DISEASE.name, 0, 6, "too_long", 11, "long,,,,,,,,,,")]
+        [(CHEM_DISEASE.name, 0, 2, "too_long", 11, "long,,,,,,,,,,")]
     )
 
 

@@ -1,5 +1,7 @@
 """Every query that has a SQL file gives exactly its rows, on ordinary, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from claimgraph.plans.registry import all_queries
@@ -10,11 +12,17 @@ QUERIES = all_queries()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & sql_files().keys()))
-def test_query_matches_its_sql(spark, folder, name):
-    assert_matches_sql(QUERIES[name](spark, folder), load_sql(name), folder)
+def test_query_matches_its_sql(spark, sample, odd, empty, name):
+    def check(folder):
+        assert_matches_sql(QUERIES[name](spark, folder), load_sql(name), folder)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [sample, odd, empty]))
 
 
-@pytest.mark.parametrize("name", ["match_questions", "export_triplets_csv", "similar_chemicals"])
+@pytest.mark.parametrize(
+    "name", ["chemicals_causing", "match_questions", "row_lineage", "similar_chemicals"]
+)
 def test_the_plans_for_large_data_give_the_same_rows(spark, odd, configure, name):
     configure(
         {
