@@ -51,8 +51,8 @@ def open_dumps(spark: SparkSession, locations: Locations, rejects: Ledger | None
     An absent source is reported and counts as empty. CSV records with too many cells are left
     out; with ``rejects``, they replace the content of that table.
     """
-    if isinstance(locations, str):
-        locations = dict.fromkeys(SOURCES, locations)
+    if not isinstance(locations, Mapping):
+        locations = dict.fromkeys(SOURCES, str(locations))
     dumps, csv_files = {}, {}
     for source, folder in locations.items():
         if files.exists(spark, table_path(folder, source.table)):

@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from claimgraph.functions.text import distinct_entries, join_list
 from claimgraph.model import EDGE_KEY, TRIPLET_FIELDS, TRIPLET_SCHEMA
 from claimgraph.operators.graph import proposed_edges
-from claimgraph.operators.joins import present_in, union_all
+from claimgraph.operators.joins import absent_from, present_in, union_all
 from claimgraph.operators.triplets import (
     FEED_ORDER,
     STATEMENT_KEY,
+    delivered_once,
     valid_triplets,
     validate,
     with_statement_key,
@@ -42,13 +43,14 @@ def hourly_counts(spark: SparkSession, output: str) -> Ledger:
 def merge_feed(
     feed: DataFrame, store_location: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Merge each batch into the store. Invalid deliveries go to its table of rejected triplets."""
+    """Merge each batch into the store. Invalid records go to its rejected triplets, once each."""
     store = GraphStore.open(feed.sparkSession, store_location)
     rejects = rejected_submissions(feed.sparkSession, store_location)
 
     def merge(batch: DataFrame, tag: str) -> None:
         checked = materialize(batch)
-        rejects.append(checked.where("verdict != 'ok'"), tag)
+        invalid = delivered_once(checked.where("verdict != 'ok'"))
+        rejects.append(absent_from(invalid, rejects.read(), ["record_id"]), tag)
         store.merge(checked.where("verdict = 'ok'"), FEED_ORDER)
 
     return start(validate(feed), merge, checkpoint, every)

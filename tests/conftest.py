@@ -20,6 +20,8 @@ def spark():
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         ),
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.buffer.pageSize": "1m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -60,9 +62,3 @@ def odd(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
-
-
-@pytest.fixture(params=["sample", "odd", "empty"])
-def folder(request):
-    """Each set of input tables in turn."""
-    return request.getfixturevalue(request.param)

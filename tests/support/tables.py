@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from inspect import Parameter, Signature, signature
 from pathlib import Path
 
 import duckdb
@@ -82,3 +84,22 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     found, expected = bag(result), bag(rows)
     assert result.columns == columns
     assert (list(found - expected)[:3], list(expected - found)[:3]) == ([], []), folder
+
+
+def on_tables(*sets: str) -> Callable:
+    """Run a test with each of the named table fixtures as its ``folder``, side by side.
+
+    Small jobs mostly wait for planning, so running them together saves much of their time.
+    """
+
+    def decorate(test: Callable) -> Callable:
+        def run(**fixtures) -> None:
+            folders = [fixtures.pop(name) for name in sets]
+            with ThreadPoolExecutor() as pool:
+                list(pool.map(lambda folder: test(folder=folder, **fixtures), folders))
+
+        names = [name for name in signature(test).parameters if name != "folder"] + list(sets)
+        run.__signature__ = Signature([Parameter(name, Parameter.KEYWORD_ONLY) for name in names])
+        return run
+
+    return decorate

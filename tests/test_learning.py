@@ -11,7 +11,7 @@ from claimgraph.model import ENDS, PREDICATES
 from claimgraph.plans.learning import queries
 from claimgraph.plans.sql import load_sql
 from tests.support import by_hand
-from tests.support.tables import read_rows, run_sql, write_tables
+from tests.support.tables import on_tables, read_rows, run_sql, write_tables
 
 
 def disease_links(folder):
@@ -48,7 +48,7 @@ def test_missing_links_beat_popularity(spark, large_sample):
     assert confirmed > 1.5 * baseline
 
 
-@pytest.mark.parametrize("folder", ["odd", "empty"], indirect=True)
+@on_tables("odd", "empty")
 def test_missing_links_are_eligible_pairs(spark, folder):
     checked_missing_links(spark, folder)
 
@@ -75,7 +75,7 @@ def test_held_out_labels_do_not_move_any_estimate(spark, tmp_path):
     assert [row.label for row in first if row.held_out] == [1] * 40
 
 
-@pytest.mark.parametrize("folder", ["odd", "empty"], indirect=True)
+@on_tables("odd", "empty")
 def test_every_pair_gets_a_label_and_a_chance(spark, folder):
     sql = f"""SELECT head_id, tail_id,
                      CASE WHEN bool_or(predicate = 'TREATS') <> bool_or(predicate LIKE 'MARKER%')
@@ -113,7 +113,7 @@ def test_the_intent_of_held_out_questions_is_recognised(spark, large_sample):
     assert directions > 0.9 * len(held_out) and predicates > 0.75 * len(held_out)
 
 
-@pytest.mark.parametrize("folder", ["odd", "empty"], indirect=True)
+@on_tables("odd", "empty")
 def test_every_question_gets_an_intent(spark, folder):
     checked_intents(spark, folder)
 
@@ -143,7 +143,7 @@ def test_lookups_that_are_read_from_the_text_agree_with_the_forms(spark, sample)
     assert same_term > 0.85 * len(held_out) and same_lookup > 0.4 * len(held_out)
 
 
-@pytest.mark.parametrize("folder", ["odd", "empty"], indirect=True)
+@on_tables("odd", "empty")
 def test_every_text_gets_a_context(spark, folder):
     found = queries.free_text_contexts(spark, folder).where("size(context) = n_results")
     assert found.count() == len(read_rows(folder, "questions"))
@@ -167,6 +167,6 @@ def test_neighbours_have_more_similar_embeddings_than_strangers(spark, sample):
     assert by_hand.chance_of_outscoring(neighbours, strangers) > 0.9
 
 
-@pytest.mark.parametrize("folder", ["odd", "empty"], indirect=True)
+@on_tables("odd", "empty")
 def test_every_linked_node_gets_a_unit_vector(spark, folder):
     checked_embeddings(spark, folder)

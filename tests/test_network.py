@@ -13,7 +13,7 @@ from claimgraph.plans.identity.queries import resolve_entities
 from claimgraph.plans.network import queries
 from claimgraph.plans.sql import load_sql
 from tests.support import by_hand
-from tests.support.tables import bag, frame, read_rows, run_sql
+from tests.support.tables import bag, frame, on_tables, read_rows, run_sql
 
 PAIRS = "low bigint, high bigint"
 
@@ -22,6 +22,7 @@ def chain(start, end):
     return [(n, n + 1) for n in range(start, end)]
 
 
+@on_tables("sample", "odd", "empty")
 def test_components(spark, folder):
     pieces = by_hand.components(by_hand.stored_neighbours(folder))
     labelled = [(piece, min(piece), len(piece)) for piece in pieces]
@@ -35,6 +36,7 @@ def test_long_chains_are_one_component_each(spark):
     assert found == {frozenset(range(1501)), frozenset(range(2000, 2004))}
 
 
+@on_tables("sample", "odd", "empty")
 def test_entities(spark, folder):
     sql = f"SELECT node_type, ontology_id, name_key FROM ({load_sql('dump_mentions')})"
     _, mentions = run_sql(sql, folder)
@@ -48,12 +50,14 @@ def test_entities(spark, folder):
     assert bag(resolve_entities(spark, folder)) == bag(expected)
 
 
+@on_tables("sample", "odd", "empty")
 def test_pagerank(spark, folder):
     around = by_hand.stored_neighbours(folder)
     found = {row.ontology_id: row.score for row in queries.node_pagerank(spark, folder).collect()}
     assert found == pytest.approx(by_hand.walk_scores(around, set(around), 20), rel=1e-9, abs=0)
 
 
+@on_tables("sample", "odd", "empty")
 def test_closeness_to_a_term(spark, folder):
     starts = by_hand.ids_with_term(folder, "diabet")
     expected = by_hand.walk_scores(by_hand.stored_neighbours(folder), starts, 10)
@@ -62,11 +66,13 @@ def test_closeness_to_a_term(spark, folder):
     assert {row.ontology_id for row in rows if row.is_start} == starts
 
 
+@on_tables("sample", "odd", "empty")
 def test_dense_core(spark, folder):
     found = queries.graph_dense_core(spark, folder).select("ontology_id", "n_core_neighbours")
     assert bag(found) == bag(by_hand.core(by_hand.stored_neighbours(folder), 5).items())
 
 
+@on_tables("sample", "odd", "empty")
 def test_shortest_chains(spark, folder):
     around, papers = by_hand.stored_neighbours(folder), defaultdict(set)
     for edge in read_rows(folder, "stored_edges"):
@@ -104,7 +110,8 @@ def test_communities_have_a_high_modularity(spark, sample):
 
 def test_communities_do_not_depend_on_the_partitioning(spark, odd, configure):
     first = checked_communities(spark, odd)
-    configure({"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.enabled": False})
+    configure({"spark.sql.shuffle.partitions": 3})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     assert checked_communities(spark, odd) == first
 
 
@@ -120,6 +127,7 @@ def test_cliques_in_a_ring_are_communities(spark):
     assert set(by_hand.groups(labels.collect()).values()) == set(map(frozenset, cliques))
 
 
+@on_tables("sample", "odd", "empty")
 def test_two_hop_reach_is_close(spark, folder):
     around = by_hand.stored_neighbours(folder)
     rows = queries.approx_two_hop_reach(spark, folder).collect()

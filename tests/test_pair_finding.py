@@ -16,7 +16,7 @@ from claimgraph.plans.network import queries as network
 from claimgraph.plans.questions.queries import suggest_terms
 from claimgraph.plans.sql import load_sql
 from tests.support import by_hand
-from tests.support.tables import assert_matches_sql, bag, frame, read_rows, write_tables
+from tests.support.tables import assert_matches_sql, bag, frame, on_tables, read_rows, write_tables
 
 
 def words(random, count, longest, letters="ab🧪"):
@@ -46,6 +46,7 @@ def test_every_pair_within_two_edits_is_found(spark, shared_end):
     assert bag(found) == bag(by_hand.close_pairs(terms, texts))
 
 
+@on_tables("sample", "odd", "empty")
 def test_unknown_terms_get_their_three_closest_names(spark, folder):
     def folded(table, name):
         return {(row[name] or "").strip().lower() for row in read_rows(folder, table)} - {""}

@@ -1,23 +1,18 @@
 """Every query that has a SQL file gives exactly its rows, on ordinary, odd and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from claimgraph.plans.registry import all_queries
 from claimgraph.plans.sql import load_sql, sql_files
-from tests.support.tables import assert_matches_sql
+from tests.support.tables import assert_matches_sql, on_tables
 
 QUERIES = all_queries()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & sql_files().keys()))
-def test_query_matches_its_sql(spark, sample, odd, empty, name):
-    def check(folder):
-        assert_matches_sql(QUERIES[name](spark, folder), load_sql(name), folder)
-
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(check, [sample, odd, empty]))
+@on_tables("sample", "odd", "empty")
+def test_query_matches_its_sql(spark, folder, name):
+    assert_matches_sql(QUERIES[name](spark, folder), load_sql(name), folder)
 
 
 @pytest.mark.parametrize(
