@@ -20,6 +20,7 @@ from claimgraph.plans.questions import ad_hoc, answering
 from claimgraph.plans.registry import all_queries
 from claimgraph.plans.triplets import jobs as triplets
 from claimgraph.session import build_session
+from claimgraph.sources.exports import write_graph_csv
 from claimgraph.sources.landing import land_files
 from claimgraph.sources.store import GraphStore, open_graph
 from claimgraph.streaming import dump_files
@@ -122,6 +123,12 @@ def compact(spark: SparkSession, store: str) -> list:
     return opened.nodes.unused_folders() + opened.edges.unused_folders()
 
 
+@command
+def export_graph(spark: SparkSession, store: str, output: str) -> dict:
+    """Export a store as CSV files for the bulk importer of a graph database."""
+    return write_graph_csv(open_graph(spark, store), output)
+
+
 @command
 def summary(spark: SparkSession, store: str) -> DataFrame:
     """Count the nodes and edges of a store."""

@@ -56,10 +56,8 @@ def top_rows_to_depth(
     return ranked.where(F.col(place) <= F.col("depth"))
 
 
-def top_rows_for_members(
-    members: DataFrame, rows: DataFrame, keys: Sequence[str], order: Order
-) -> DataFrame:
-    """Each member of a group joined to the group's first rows, as many as the member's ``depth``.
+def join_to_depth(members: DataFrame, ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each member of a group joined to the group's rows whose ``place`` is within its ``depth``.
 
     The ranking is cut into pages of doubling size, and a member joins only the pages that it needs.
     So one member that reads far down does not make the others pay for it.
@@ -68,13 +66,20 @@ def top_rows_for_members(
     def page(place: str) -> str:
         return f"length(bin({place} div 16))"
 
+    paged = ranked.withColumn("page", F.expr(page("place")))
+    needed = members.selectExpr("*", f"explode(sequence(1, {page('depth')})) AS page")
+    return skew_join(needed, paged, [*keys, "page"]).where("place <= depth").drop("page", "place")
+
+
+def top_rows_for_members(
+    members: DataFrame, rows: DataFrame, keys: Sequence[str], order: Order
+) -> DataFrame:
+    """``join_to_depth`` with each group ranked only as far as its deepest member reads."""
     depths, found = materialize_measured(
         members.groupBy(*keys).agg(F.max("depth").alias("depth")), deepest=F.max("depth")
     )
     ranked = top_rows_to_depth(skew_join(rows, depths, keys), keys, order, found["deepest"] or 0)
-    paged = ranked.drop("depth").withColumn("page", F.expr(page("place")))
-    needed = members.selectExpr("*", f"explode(sequence(1, {page('depth')})) AS page")
-    return skew_join(needed, paged, [*keys, "page"]).where("place <= depth").drop("page", "place")
+    return join_to_depth(members, ranked.drop("depth"), keys)
 
 
 def number_rows(

@@ -10,7 +10,7 @@ from claimgraph.operators.communities import find_communities
 from claimgraph.operators.graph import Graph
 from claimgraph.operators.joins import skew_join
 from claimgraph.operators.network import Network
-from claimgraph.operators.ranking import top_rows, top_rows_for_members
+from claimgraph.operators.ranking import join_to_depth, number_rows, top_rows, top_rows_for_members
 from claimgraph.scratch import materialize, materialize_measured
 
 # A community's own links are weighed against this many chemicals that behave like the average.
@@ -32,8 +32,7 @@ def _scores(links: DataFrame, chemicals: DataFrame, n_chemicals: int) -> DataFra
     )
     overall = materialize(links.groupBy("outcome").agg((F.count("*") / n_chemicals).alias("share")))
     # Diseases without a link from a community rank by their overall share alone.
-    everywhere = (rows.withColumn("all", F.lit(True)) for rows in (groups, overall))
-    popular = top_rows_for_members(*everywhere, ["all"], [F.desc("share"), "outcome"])
+    popular = join_to_depth(groups, number_rows(overall, [], [F.desc("share"), "outcome"]), [])
     counts = (
         skew_join(links, chemicals, ["chemical"])
         .selectExpr("community", "outcome", "1 AS n")

@@ -1,4 +1,4 @@
-"""Triplets as CSV and JSON Lines for other tools.
+"""Triplets and graphs as CSV and JSON Lines for other tools.
 
 Each export is a new numbered folder, and the newest finished one replaces those before it. A run
 that fails halfway thus leaves the earlier export in force.
@@ -6,12 +6,15 @@ that fails halfway thus leaves the earlier export in force.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgraph import files
 from claimgraph.functions.text import join_list
 from claimgraph.model import TRIPLET_FIELDS, TRIPLET_SCHEMA
+from claimgraph.operators.graph import Graph
 from claimgraph.sources.csv_records import IRREGULAR, csv_reader
 from claimgraph.sources.ledger import finished_writes, mark_finished, next_write
 
@@ -38,21 +41,43 @@ def current_export(spark: SparkSession, folder: str) -> str:
     return writes[-1].path
 
 
+def _export(rows: DataFrame, folder: str, file_format: str, options: Mapping[str, object]) -> str:
+    path = next_write(rows.sparkSession, folder, "export").path
+    rows.write.options(**options).save(path, file_format)
+    mark_finished(rows.sparkSession, path)
+    return path
+
+
 def write_csv(triplets: DataFrame, folder: str) -> str:
     """Export nine flat fields with a header, quoting only the cells that need it."""
-    path = next_write(triplets.sparkSession, folder, "export").path
     flat = triplets.withColumn("pubmed_ids", join_list("pubmed_ids")).select(*CSV_FIELDS)
-    flat.write.options(**_CSV_OPTIONS).csv(path)
-    mark_finished(triplets.sparkSession, path)
-    return path
+    return _export(flat, folder, "csv", _CSV_OPTIONS)
 
 
 def write_json(triplets: DataFrame, folder: str) -> str:
     """Export every column of ``triplets`` as JSON Lines, with nulls spelled out."""
-    path = next_write(triplets.sparkSession, folder, "export").path
-    triplets.write.json(path, ignoreNullFields=False)
-    mark_finished(triplets.sparkSession, path)
-    return path
+    return _export(triplets, folder, "json", {"ignoreNullFields": False})
+
+
+def write_graph_csv(graph: Graph, folder: str) -> dict[str, str]:
+    """Export ``nodes`` and ``relationships`` in the CSV layout of graph databases' bulk importers.
+
+    Papers are separated by ``|``. Edges without a node at both ends are left out, since an importer
+    refuses them and no lookup finds them.
+    """
+    relationships = graph.whole_edges().select(
+        F.col("head_ontology_id").alias(":START_ID"),
+        F.col("tail_ontology_id").alias(":END_ID"),
+        F.lit("RELATES_TO").alias(":TYPE"),
+        "predicate",
+        "source",
+        join_list("pubmed_ids").alias("pubmed_ids:string[]"),
+    )
+    nodes = graph.nodes.withColumnRenamed("ontology_id", "ontology_id:ID")
+    return {
+        name: _export(rows, f"{folder}/{name}", "csv", _CSV_OPTIONS)
+        for name, rows in {"nodes": nodes, "relationships": relationships}.items()
+    }
 
 
 def read_json(spark: SparkSession, folder: str, schema: str = TRIPLET_SCHEMA) -> DataFrame:

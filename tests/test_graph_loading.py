@@ -1,10 +1,14 @@
 """Loads into the graph store: identity by id, repeated runs, and runs that stop midway."""
 
+import csv
+from pathlib import Path
+
 import pytest
 
 from claimgraph.catalog import CHEM_DISEASE, PHENO
 from claimgraph.plans.loading import jobs
 from claimgraph.plans.loading.queries import graph_summary
+from claimgraph.sources.exports import write_graph_csv
 from claimgraph.sources.ledger import Ledger
 from claimgraph.sources.store import GraphStore, open_graph, scratch_store
 from claimgraph.sources.tables import read_table
@@ -119,6 +123,30 @@ def test_a_small_feed_merges_into_a_large_store_once(spark, sample, configure):
         assert content(jobs.merge_feed(small, store.location)) == expected
 
 
+def test_the_export_for_graph_databases_holds_all_nodes_and_whole_edges(spark, odd, tmp_path):
+    def read(path):
+        headers, records = set(), []
+        for part in Path(path).glob("part-*"):
+            with part.open(encoding="utf-8", newline="") as file:
+                header, *rest = csv.reader(file)
+            headers.add(",".join(header))
+            records += rest
+        return headers, bag(records)
+
+    graph = open_graph(spark, odd)
+    paths = write_graph_csv(graph, str(tmp_path))
+    assert read(paths["nodes"]) == ({"ontology_id:ID,name,node_type"}, bag(graph.nodes))
+
+    ids = {node.ontology_id for node in graph.nodes.collect()}
+    whole = [
+        (head, tail, "RELATES_TO", predicate, source, "|".join(p for p in papers if p is not None))
+        for head, tail, predicate, source, papers in graph.edges.collect()
+        if head in ids and tail in ids
+    ]
+    header = ":START_ID,:END_ID,:TYPE,predicate,source,pubmed_ids:string[]"
+    assert read(paths["relationships"]) == ({header}, bag(whole))
+
+
 def test_a_missing_store_is_a_clear_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no graph store"):
         graph_summary(spark, str(tmp_path))

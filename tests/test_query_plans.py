@@ -52,6 +52,6 @@ def test_a_lookup_on_a_graph_too_large_to_broadcast_shuffles_nothing(configure,
     assert "EqualTo(predicate,CAUSES)" in plans and "hashpartitioning" not in plans
 
 
-@pytest.mark.parametrize("name", ["load_graph", "answer_citation_check", "suggest_terms"])
+@pytest.mark.parametrize("name", ["answer_citation_check", "suggest_terms", "learn_missing_links"])
 def test_no_step_compares_all_pairs_or_leaves_the_jvm(plans_of, name):
     assert not UNSCALABLE.search(plans_of(name))
