@@ -50,6 +50,11 @@ class Source:
         """The width of a regular record that leaves out the spare last cell."""
         return self.max_cells - (self.columns[-1] == SPARE_CELL)
 
+    def cells(self, every_cell: bool) -> list[str]:
+        """All cell names, or only those that a triplet is made from."""
+        used = {*self.roles.values(), self.label_column}
+        return [name for name in self.columns if every_cell or name in used]
+
 
 Dumps = Mapping[Source, DataFrame]
 

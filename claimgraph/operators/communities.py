@@ -4,8 +4,8 @@ Vertices move to the neighbouring community that raises modularity most; then ea
 one vertex, and the same is done on that smaller graph. At the end the single vertices move again,
 which undoes early mistakes. All choices come from hashes, so a rerun gives the same result.
 
-``members`` is a table of ``vertex``, its ``degree``, its ``community`` and the ``volume`` of that,
-the sum of its degrees. ``links`` has ``src``, ``dst``, ``weight`` and the ``degree`` of ``src``.
+``members`` is a stored table of ``vertex``, its ``degree`` and its ``community``. ``links`` has
+``src``, ``dst``, ``weight`` and the ``degree`` of ``src``.
 """
 
 from __future__ import annotations
@@ -31,11 +31,17 @@ _FINAL_PATIENCE = {"moves": 60, "small_gain": 0.001}
 _PERCENT_MOVING = 65
 
 
+def _volumes(members: DataFrame) -> DataFrame:
+    return members.groupBy("community").agg(F.expr("sum(degree) AS volume"))
+
+
 def _move(links: DataFrame, members: DataFrame, total: int, turn: int) -> tuple[DataFrame, float]:
     """The members after one simultaneous move, and the modularity that they had before it."""
-    offers = probe_join(links, members.selectExpr("vertex AS dst", "community", "volume"), ["dst"])
+    placed = skew_join(members, _volumes(members), ["community"])
+    targets = placed.selectExpr("vertex AS dst", "community", "volume")
+    offers = probe_join(links, targets, ["dst"], sized_like=members)
     options = (
-        members.selectExpr("vertex", "degree", "community", "volume", "0L weight", "true home")
+        placed.selectExpr("vertex", "degree", "community", "volume", "0L weight", "true home")
         .union(offers.selectExpr("src", "degree", "community", "volume", "weight", "false"))
         .groupBy("vertex", "degree", "community", "volume")
         .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(home) AS home"))
@@ -43,7 +49,7 @@ def _move(links: DataFrame, members: DataFrame, total: int, turn: int) -> tuple[
     may_move = f"pmod(xxhash64(vertex, degree, {turn}), 100) < {_PERCENT_MOVING}"
     gain = f"weight - double(degree) * (volume - if(home, degree, 0)) / {total}"
     preference = f"struct(home OR {may_move}, {gain}, home, xxhash64(community))"
-    chosen, before = materialize_measured(
+    moved, before = materialize_measured(
         options.groupBy("vertex", "degree").agg(
             F.expr(f"max_by(community, {preference}) AS community"),
             F.expr("sum(if(home, 0, weight)) AS outward"),
@@ -52,9 +58,6 @@ def _move(links: DataFrame, members: DataFrame, total: int, turn: int) -> tuple[
         outward=F.sum("outward"),
         expected=F.expr("sum(CAST(degree AS decimal(19, 0)) * home_volume)"),
     )
-    volumes = chosen.groupBy("community").agg(F.expr("sum(degree) AS volume"))
-    moved = materialize(skew_join(chosen, volumes, ["community"]).select(*members.columns))
-    release(chosen)
     return moved, 1 - before["outward"] / total - int(before["expected"]) / total**2
 
 
@@ -77,16 +80,18 @@ def _settle(
 
 def _each_alone(sizes: DataFrame) -> DataFrame:
     """Members from a table of vertices and their degrees."""
-    return sizes.toDF("vertex", "degree").selectExpr("*", "vertex community", "degree volume")
+    return sizes.toDF("vertex", "degree").selectExpr("*", "vertex AS community")
 
 
 def _contract(links: DataFrame, members: DataFrame) -> DataFrame:
     """The links between communities."""
     for end in ("src", "dst"):
-        labels = members.selectExpr(f"vertex {end}", f"community new_{end}", f"volume {end}_volume")
+        labels = members.selectExpr(f"vertex AS {end}", f"community AS {end}_community")
         links = probe_join(links, labels, [end])
-    merged = links.where("new_src != new_dst").groupBy("new_src", "new_dst", "src_volume")
-    return materialize(merged.sum("weight").toDF("src", "dst", "degree", "weight"))
+    between = links.where("src_community != dst_community")
+    merged = between.groupBy("src_community", "dst_community").sum("weight")
+    degrees = _volumes(members).toDF("src", "degree")
+    return materialize(skew_join(merged.toDF("src", "dst", "weight"), degrees, ["src"]))
 
 
 def find_communities(links: DataFrame) -> DataFrame:
@@ -103,9 +108,9 @@ def find_communities(links: DataFrame) -> DataFrame:
     level, labels = finest, members
     while gaining:
         level = _contract(level, members)
-        alone = _each_alone(members.select("community", "volume").distinct())
+        alone = _each_alone(_volumes(members))
         members, gaining = _settle(level, alone, total, **_LEVEL_PATIENCE)
-        merged = members.selectExpr("vertex AS part", "community", "volume")
+        merged = members.selectExpr("vertex AS part", "community")
         parts = labels.selectExpr("vertex", "degree", "community AS part")
         labels = skew_join(parts, merged, ["part"]).drop("part")
     refined, _ = _settle(finest, materialize(labels), total, **_FINAL_PATIENCE)

@@ -48,14 +48,18 @@ def skew_join(
 
 
 def probe_join(
-    probes: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    probes: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
-    """``skew_join`` of exploded rows to a stored table.
+    """``skew_join`` of exploded rows to a stored table, or to one that is ``sized_like`` one.
 
     The planner takes exploded rows for as small as their input and might broadcast them. Here only
     ``table`` is ever broadcast, if its measured size allows it; otherwise both sides are shuffled.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table if sized_like is None else sized_like):
         return probes.join(F.broadcast(table), list(keys), how)
     return _shuffle_join(probes, table.hint("merge"), keys, how)
 

@@ -24,7 +24,7 @@ from claimgraph.sources.csv_records import IRREGULAR, csv_reader, file_details,
 log = logging.getLogger(__name__)
 
 DUMP_FILE = rf"^({'|'.join(SOURCE_NAMES)})(?:\.(-?[0-9]+))?\.csv(?:\.gz)?$"
-# One task parses this many bytes in a minute or two. Splitting a file costs ten times the work.
+# One task parses this many bytes in a few minutes. Splitting a file takes several times the work.
 SPLIT_ABOVE = 2**31
 
 
@@ -71,13 +71,12 @@ def _parse(
         paths[_parse_split if splits else _parse_whole].append(files.literal(path))
     records = union_all(parse(spark, source, some) for parse, some in paths.items())
 
-    text, number = F.col("record"), F.regexp_extract("file.name", DUMP_FILE, 2)
-    return records.where(text.isNull() | holds_data(text)).select(
-        F.lit(source.name).alias("source"),
-        F.coalesce(number.try_cast("bigint"), F.lit(0)).alias("file_no"),
-        F.col("file.modified").alias("arrived_at"),
-        F.when(F.col("n_cells") > source.max_cells, text).alias("rejected"),
-        "*",
+    text = F.col("record")
+    return records.where(text.isNull() | holds_data(text)).withColumns(
+        {
+            "source": F.lit(source.name),
+            "rejected": F.when(F.col("n_cells") > source.max_cells, text),
+        }
     )
 
 
@@ -86,30 +85,42 @@ class DumpScan:
 
     Records are numbered within their file as ``line_no``. Comments and empty lines get no number,
     except in a file so large that it is split, where every line from the first record on counts.
+    Unless ``every_cell`` is wanted, only the cells that triplets are made from are kept.
     """
 
     def __init__(
-        self, spark: SparkSession, sizes: Mapping[str, int], split_above: int = SPLIT_ABOVE
+        self,
+        spark: SparkSession,
+        sizes: Mapping[str, int],
+        every_cell: bool = False,
+        split_above: int = SPLIT_ABOVE,
     ):
         by_name = defaultdict(dict)
         for path, size in sizes.items():
             by_name[files.base_name(path).partition(".")[0]][path] = size
         self.sources = [source for source in SOURCES if source.name in by_name]
-        parsed = union_all(_parse(spark, s, by_name[s.name], split_above) for s in self.sources)
-        records, found = materialize_measured(
-            parsed.drop("file", "record"), rejected=F.count("rejected")
+        self._every_cell = every_cell
+        details = ("source", "file.name", "file.modified", "sequence", "n_cells", "rejected")
+        parsed = union_all(
+            _parse(spark, s, by_name[s.name], split_above).select(*details, *s.cells(every_cell))
+            for s in self.sources
         )
+        records, found = materialize_measured(parsed, rejected=F.count("rejected"))
         if found["rejected"]:
             log.warning("%d records have too many cells and are set aside", found["rejected"])
 
-        starts = records.groupBy("source", "file_no").agg(F.min("sequence").alias("start"))
-        numbered = skew_join(records, materialize(starts), ["source", "file_no"])
+        number = F.regexp_extract("name", DUMP_FILE, 2).try_cast("bigint")
+        per_file = records.groupBy("name", "modified").agg(
+            F.min("sequence").alias("start"), F.coalesce(number, F.lit(0)).alias("file_no")
+        )
+        numbered = skew_join(records, materialize(per_file), ["name", "modified"])
         self._records = numbered.withColumn("line_no", F.expr("sequence - start + 1"))
 
     def accepted(self, source: Source) -> DataFrame:
         """The raw cells of one source's records, padded with nulls, after the place of each."""
         own = self._records.where((F.col("source") == source.name) & F.isnull("rejected"))
-        return own.select("arrived_at", "file_no", "line_no", *source.columns)
+        cells = source.cells(self._every_cell)
+        return own.selectExpr("modified AS arrived_at", "file_no", "line_no", *cells)
 
     def rejects(self) -> DataFrame:
         """The records with too many cells."""

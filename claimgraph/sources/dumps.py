@@ -44,26 +44,34 @@ def scanned_dumps(scan: DumpScan) -> Dumps:
     return {source: as_dump(scan.accepted(source), source) for source in scan.sources}
 
 
-def open_dumps(spark: SparkSession, locations: Locations, rejects: Ledger | None = None) -> Dumps:
+def open_dumps(
+    spark: SparkSession,
+    locations: Locations,
+    rejects: Ledger | None = None,
+    every_cell: bool = False,
+) -> Dumps:
     """Read the dumps from one folder, or each from its own.
 
     A source is read from its Parquet table if the folder has one, otherwise from its CSV files.
     An absent source is reported and counts as empty. CSV records with too many cells are left
-    out; with ``rejects``, they replace the content of that table.
+    out; with ``rejects``, they replace the content of that table. Without ``every_cell``, a dump
+    has only the cells that triplets are made from.
     """
     if not isinstance(locations, Mapping):
         locations = dict.fromkeys(SOURCES, str(locations))
     dumps, csv_files = {}, {}
     for source, folder in locations.items():
         if files.exists(spark, table_path(folder, source.table)):
-            dumps[source] = as_dump(read_table(spark, folder, source.table), source)
+            table = read_table(spark, folder, source.table)
         elif found := find_dump_files(spark, folder, source):
             csv_files |= found
+            continue
         else:
             log.warning("no dump of %s in %s; going on without it", source.name, folder)
-            dumps[source] = as_dump(empty_table(spark, SCHEMAS[source.table]), source)
+            table = empty_table(spark, SCHEMAS[source.table])
+        dumps[source] = as_dump(table.select("line_no", *source.cells(every_cell)), source)
     if csv_files:
-        scan = DumpScan(spark, csv_files)
+        scan = DumpScan(spark, csv_files, every_cell)
         dumps |= {source: rows.drop("arrived_at") for source, rows in scanned_dumps(scan).items()}
         if rejects:
             rejects.replace(scan.rejects())
@@ -73,8 +81,8 @@ def open_dumps(spark: SparkSession, locations: Locations, rejects: Ledger | None
 def require_dump(
     spark: SparkSession, folder: str, source: Source, rejects: Ledger | None = None
 ) -> DataFrame:
-    """One source of ``open_dumps``, for jobs that make no sense without it."""
+    """One source of ``open_dumps`` with every cell, for jobs that make no sense without it."""
     is_table = files.exists(spark, table_path(folder, source.table))
     if not is_table and not find_dump_files(spark, folder, source):
         raise FileNotFoundError(f"no dump of {source.name} in {folder}")
-    return open_dumps(spark, {source: folder}, rejects)[source]
+    return open_dumps(spark, {source: folder}, rejects, every_cell=True)[source]

@@ -66,7 +66,8 @@ def test_whole_and_split_files_give_the_cells_that_were_written(spark, tmp_path,
             rejected += [(len(cells), record)] if len(cells) > 14 else []
     (tmp_path / f"{PHENO.name}.csv").write_bytes("\n".join(records).encode())
 
-    scan = DumpScan(spark, find_dump_files(spark, str(tmp_path), PHENO), split_above)
+    sizes = find_dump_files(spark, str(tmp_path), PHENO)
+    scan = DumpScan(spark, sizes, every_cell=True, split_above=split_above)
     rows = scanned_dumps(scan)[PHENO].orderBy("line_no").select(*PHENO.columns).collect()
     assert list(map(list, rows)) == accepted
     assert scan.rejects().orderBy("position").select("n_cells", "raw_text").collect() == rejected
@@ -84,7 +85,7 @@ def test_a_dump_is_read_from_plain_and_gzip_files(spark, tmp_path, caplog):
     (raw / f"{PHENO.name}.csv").write_text("spare" + "," * 13 + "cell\n")
 
     rejects = rejected_records(spark, str(tmp_path))
-    dumps = open_dumps(spark, str(raw), rejects)
+    dumps = open_dumps(spark, str(raw), rejects, every_cell=True)
 
     columns = ["file_no", "line_no", *CHEM_DISEASE.columns[:4], "pubmedids"]
     assert bag(dumps[CHEM_DISEASE].select(columns)) == bag(
