@@ -6,14 +6,7 @@ import re
 
 from pyspark.sql import SparkSession
 
-
-def _path(spark: SparkSession, path: str):
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-
-
-def _resolve(spark: SparkSession, path: str):
-    resolved = _path(spark, path)
-    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
+from claimgraph.jvm import hadoop_path
 
 
 def base_name(path: str) -> str:
@@ -30,41 +23,43 @@ def literal(path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, resolved = _resolve(spark, path)
+    system, resolved = hadoop_path(spark, path)
     return system.exists(resolved)
 
 
-def _glob(spark: SparkSession, folder: str, pattern: str):
-    system, resolved = _resolve(spark, f"{literal(folder)}/{pattern}")
-    return system.globStatus(resolved) or ()
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and all its folders, so that it means the same on every machine."""
+    system, resolved = hadoop_path(spark, path)
+    return system.makeQualified(resolved).toString()
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match a glob; none if the folder is absent."""
-    return sorted(status.getPath().toString() for status in _glob(spark, folder, pattern))
+    system, resolved = hadoop_path(spark, f"{literal(folder)}/{pattern}")
+    return sorted(status.getPath().toString() for status in system.globStatus(resolved) or ())
 
 
-def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
-    """The paths of ``find``, each with its size in bytes."""
-    return {file.getPath().toString(): file.getLen() for file in _glob(spark, folder, pattern)}
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    system, resolved = hadoop_path(spark, folder)
+    return system.getContentSummary(resolved).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    system, resolved = _resolve(spark, path)
+    system, resolved = hadoop_path(spark, path)
     if not system.mkdirs(resolved):
         raise OSError(f"cannot create the folder {path}")
 
 
 def make_empty_file(spark: SparkSession, path: str) -> None:
     """Create ``path`` unless it exists."""
-    system, resolved = _resolve(spark, path)
+    system, resolved = hadoop_path(spark, path)
     system.createNewFile(resolved)
 
 
 def move(spark: SparkSession, path: str, target: str) -> None:
     """Rename ``path`` to ``target``, which must not exist."""
-    system, resolved = _resolve(spark, path)
-    destination = _path(spark, target)
+    system, resolved = hadoop_path(spark, path)
+    _, destination = hadoop_path(spark, target)
     if system.exists(destination) or not system.rename(resolved, destination):
         raise OSError(f"cannot move {path} to {target}")
 
@@ -74,7 +69,7 @@ class NewFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._system, self._resolved = _resolve(spark, path)
+        self._system, self._resolved = hadoop_path(spark, path)
         if self._system.exists(self._resolved):
             raise FileExistsError(path)
 

@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimgraph.jvm import broadcast_threshold, estimated_bytes
+from claimgraph.scratch import materialize
+
 TILE_SIDE = 512
 
 
@@ -18,8 +21,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table, by the size of its files, is within the session's broadcast threshold."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(table) <= broadcast_threshold(table.sparkSession)
 
 
 def _shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -127,3 +129,14 @@ def tiled_join(
         .join(tiles(right, "_columns", "_rows").hint("merge"), [key, "_rows", "_columns"])
         .drop("_rows", "_columns")
     )
+
+
+def many_to_many_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner join to a stored table that deals out the matches of every key to all tasks.
+
+    A table within the broadcast threshold meets evenly spread rows. A larger one is tiled.
+    """
+    if fits_broadcast(table):
+        return spread(rows).join(F.broadcast(table), key)
+    rows = materialize(rows)
+    return tiled_join(rows, table, key, materialize(key_sizes(rows, table, key)))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from claimgraph.jvm import was_dropped
+
 
 class Tally:
     """Counters at several stages of one plan, read after the plan has been written out.
@@ -27,6 +29,6 @@ class Tally:
         counts = {}
         for observation, rows, counters in self._stages:
             # Spark drops a stage that yields no rows from the plan, and its counters with it.
-            dropped = observation._jo.getRow().size() == 0
+            dropped = was_dropped(observation)
             counts.update(rows.agg(*counters).first().asDict() if dropped else observation.get)
         return counts

@@ -48,11 +48,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(spark)}/{label}-{uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> NewFolder:
+    """A scratch folder that goes when the enclosing ``temporary_tables`` block ends, if any."""
+    folder = NewFolder(spark, scratch_path(spark, label))
+    _made_here.get([]).append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and return them as read from a scratch table."""
     spark = rows.sparkSession
-    folder = NewFolder(spark, scratch_path(spark, "table"))
-    _made_here.get([]).append(folder)
+    folder = temporary_folder(spark, "table")
     rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
     table = spark.read.schema(rows.schema).parquet(folder.path)
     _tables[table] = folder

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +27,14 @@ def build_session(
     builder = SparkSession.builder.appName("claimgraph")
     builder = builder.config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers look for this package where the application found it.
+
+    That is enough on one machine. A cluster needs the package installed or in ``--py-files``.
+    """
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])

@@ -36,12 +36,15 @@ def configure(spark):
 
     def apply(settings: dict[str, object]) -> None:
         for key, value in settings.items():
-            changed.append((key, spark.conf.get(key)))
+            changed.append((key, spark.conf.get(key, None)))
             spark.conf.set(key, value)
 
     yield apply
     for key, value in reversed(changed):
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture(scope="session")
