@@ -1,149 +1,124 @@
-"""Two ways to read CSV files whose quoted cells may hold line feeds.
+"""Reading CSV files in many tasks, although their quoted cells may hold line feeds.
 
-A reader that starts in the middle of such a file cannot know whether it is inside quotes. Spark's
-own parser, ``csv_reader``, solves that by giving each file to one task, which is cheapest.
-
-For files that are too large for one task, ``split_records`` reads splittable lines and packs them
-into blocks. Each block reports whether it would end inside quotes, for both ways in which it could
-start; a window over these few flags settles the true start of every block; and then all blocks are
-cut into records side by side. Only records that run across a block boundary are shuffled again.
+A task that starts in the middle of a file cannot know whether it is inside quotes. So it follows
+its lines under both assumptions and stores both outcomes. One row per split then settles which was
+true. Only the lines of records that have several are ever shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimgraph.functions.cells import QUOTED_TEXT
 from claimgraph.operators.joins import probe_join
-from claimgraph.scratch import materialize
-
-BLOCK_LINES = 2048
-IRREGULAR = "irregular_record"
-
-_READ_OPTIONS = {
-    "multiLine": True,
-    "lineSep": "\n",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "maxColumns": 10**6,
-    "columnNameOfCorruptRecord": IRREGULAR,
-    # A parser that skips cells does not notice how many there are.
-    "columnPruning": False,
-}
+from claimgraph.scratch import materialize, materialize_measured
+from claimgraph.session import share_package
 
-# A comment, or data in which a quote opens a cell only at the start of one.
-_RECORD = rf'(?>#[^\n]*|(?:[^"\n]+|(?<![^,\n])"{QUOTED_TEXT}{{closing}}|(?<=[^,\n])")*+)'
-_WHOLE_RECORD = _RECORD.format(closing='"')
-_RECORD_SO_FAR = _RECORD.format(closing='"?+')
+# A line that closes all its quotes. A quote opens a cell only at the start of one.
+_CLOSED_LINE = rf'\A(?:[^"]+|(?<![^,])"{QUOTED_TEXT}"|(?<=[^,])")*+\z'
+_ASSUMPTIONS = {"if_closed": False, "if_open": True}
+_STATE = {"starts_open": "boolean", "ends_open": "boolean", "n_records": "bigint"}
+_STATES = {f"{name}_{case}": kind for case in _ASSUMPTIONS for name, kind in _STATE.items()}
 
 
-def csv_reader(spark: SparkSession, columns: Sequence[str]) -> DataFrameReader:
-    """A reader of text cells. For a record of another width, ``IRREGULAR`` holds its whole text."""
-    schema = ", ".join(f"{name} string" for name in (*columns, IRREGULAR))
-    return spark.read.schema(schema).options(**_READ_OPTIONS)
+def _follow(
+    opens: np.ndarray, stays_open: np.ndarray, has_data: np.ndarray, is_open: bool, n_records: int
+) -> list[np.ndarray]:
+    """The state at each of some consecutive lines, given the state before the first.
 
-
-def file_details() -> Column:
-    """The ``file`` that a row was read from: its ``path``, ``name`` and time ``modified``."""
-    return F.struct(
+    A line passes the quote state on, flips it, or ends the same way whatever its start was.
+    """
+    flipped = np.logical_xor.accumulate(opens & ~stays_open)
+    last_settled = np.maximum.accumulate((opens == stays_open) * np.arange(1, len(opens) + 1))
+    ends_open = np.append(is_open, opens ^ flipped)[last_settled] ^ flipped
+    starts_open = np.append(is_open, ends_open[:-1])
+    return [starts_open, ends_open, n_records + np.cumsum(has_data & ~starts_open)]
+
+
+def _follow_splits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    current, before = None, []
+    for batch in batches:
+        splits, *flags = (field.to_numpy(zero_copy_only=False) for field in batch.flatten())
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(splits)) + 1), len(splits)]):
+            if splits[start] != current:
+                current, before = splits[start], [(case, 0) for case in _ASSUMPTIONS.values()]
+            cases = [_follow(*(flag[start:end] for flag in flags), *state) for state in before]
+            before = [(ends_open[-1], n_records[-1]) for _, ends_open, n_records in cases]
+            yield pa.StructArray.from_arrays([*cases[0], *cases[1]], list(_STATES))
+
+
+def _has_data(line: Column, comments: bool) -> Column:
+    """Whether a line that starts outside quotes starts a record."""
+    return ~(line.startswith("#") & F.lit(comments)) & ~F.ltrim(line).isin("", "\r")
+
+
+def _lines(spark: SparkSession, paths: Sequence[str], comments: bool) -> DataFrame:
+    share_package(spark)
+    line, quoted = F.col("value"), F.col("value").contains('"')
+    has_data = _has_data(line, comments)
+    flags = F.struct(
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start"),
+        quoted & has_data & ~line.rlike(_CLOSED_LINE),
+        ~quoted | ~F.concat(F.lit('"'), line).rlike(_CLOSED_LINE),
+        has_data,
+    )
+    follow = F.arrow_udf(_follow_splits, ", ".join(map(" ".join, _STATES.items())))
+    lines = spark.read.text(list(paths), lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_name").alias("name"),
         F.col("_metadata.file_modification_time").alias("modified"),
-    ).alias("file")
-
+        F.col("_metadata.file_block_start").alias("split"),
+        "value",
+        follow(flags).alias("states"),
+    )
+    sequence = F.monotonically_increasing_id().alias("sequence")
+    return lines.select("*", sequence, "states.*").drop("states")
 
-def _in_order(position: str, text: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct(position, text)))[text]
 
+def _true_state(name: str) -> str:
+    return f"if(split_open, {name}_if_open, {name}_if_closed)"
 
-def _blocks(lines: DataFrame, block_lines: int) -> DataFrame:
-    numbered = lines.withColumn("sequence", F.monotonically_increasing_id())
-    block = F.expr(f"sequence div {block_lines}").alias("block")
-    text = F.concat(F.array_join(_in_order("sequence", "value"), "\n"), F.lit("\n"))
-    return numbered.groupBy("file", "split", block).agg(
-        text.alias("text"), F.count("*").alias("n_lines")
-    )
 
-
-def _block_states(blocks: DataFrame) -> DataFrame:
-    """For each block: its first line number, and whether it starts and ends inside quotes."""
-    whole_records = rf"\A(?:{_WHOLE_RECORD}\n)*+\z"
-    text = F.col("text")
-    summaries = blocks.select(
-        "file",
-        "split",
-        "block",
-        "n_lines",
-        (~text.rlike(whole_records)).alias("opens"),
-        (~F.concat(F.lit('"'), text).rlike(whole_records)).alias("stays_open"),
-    )
-    so_far = Window.partitionBy("file").orderBy("split", "block")
-    opens, stays_open = F.col("opens"), F.col("stays_open")
-    # A block passes the state on, flips it, or ends the same way whatever its start was.
-    flipped = F.count_if(opens & ~stays_open).over(so_far) % 2 == 1
+def _split_starts(lines: DataFrame) -> DataFrame:
+    """For each split, whether it starts inside quotes and how many records start before it."""
+    last = (F.max_by(name, "sequence").alias(name) for name in _STATES)
+    splits = lines.groupBy("path", "split").agg(*last)
+    so_far = Window.partitionBy("path").orderBy("split")
+    opens, stays_open = F.col("ends_open_if_closed"), F.col("ends_open_if_open")
     settled = F.when(opens == stays_open, opens != F.col("flipped"))
     last_settled = F.coalesce(F.last(settled, ignorenulls=True).over(so_far), F.lit(False))
+    n_records = F.expr(_true_state("n_records"))
     return (
-        summaries.withColumn("flipped", flipped)
+        splits.withColumn("flipped", F.count_if(opens & ~stays_open).over(so_far) % 2 == 1)
         .withColumn("ends_open", last_settled != F.col("flipped"))
-        .select(
-            "file",
-            "split",
-            "block",
-            (F.sum("n_lines").over(so_far) - F.col("n_lines") + 1).alias("first_line"),
-            F.lag("ends_open", 1, False).over(so_far).alias("starts_open"),
-            "ends_open",
-        )
-    )
-
-
-def _pieces(blocks: DataFrame) -> DataFrame:
-    """The records of each block. The first may lack its start and the last its end."""
-    text = F.when(F.col("starts_open"), F.concat(F.lit('"'), "text")).otherwise(F.col("text"))
-    pattern = rf"(?!\z)({_RECORD_SO_FAR})\n?"
-    # Repeating a record's place once per line makes its position in the list its line number.
-    by_line = F.transform(
-        F.regexp_extract_all(text, F.lit(pattern), 1),
-        lambda record: F.transform(F.split(record, "\n"), lambda _, i: F.when(i == 0, record)),
-    )
-    lines = blocks.select(
-        "file", "first_line", "starts_open", F.posexplode(F.flatten(by_line)).alias("i", "piece")
-    )
-    continues = F.col("starts_open") & (F.col("i") == 0)
-    return lines.where(F.col("piece").isNotNull()).select(
-        "file",
-        (F.col("first_line") + F.col("i")).alias("line_no"),
-        F.when(continues, F.substr("piece", F.lit(2))).otherwise(F.col("piece")).alias("record"),
-        continues.alias("continues"),
-        (continues | F.col("piece").endswith("\n")).alias("partial"),
+        .withColumn("split_open", F.lag("ends_open", 1, False).over(so_far))
+        .withColumn("n_before", F.sum(n_records).over(so_far) - n_records)
+        .select("path", "split", "split_open", "n_before")
     )
 
 
-def split_records(
-    spark: SparkSession, paths: Sequence[str], block_lines: int = BLOCK_LINES
-) -> DataFrame:
-    """One row per record: ``file``, the ``line_no`` where it starts, and its text as ``record``.
+def split_records(spark: SparkSession, paths: Sequence[str], comments: bool = True) -> DataFrame:
+    """Each ``record`` without its line end, with its ``record_no``, ``path`` and time ``modified``.
 
-    Comments and empty lines are records too.
+    Records end in LF or CRLF and are numbered from 1 within their file. Blank lines are no records,
+    and with ``comments`` neither are lines that start with ``#``.
     """
-    split = F.col("_metadata.file_block_start").alias("split")
-    lines = spark.read.text(paths, lineSep="\n").select(file_details(), split, "value")
-    # Storing the blocks fixes how the files were split, which all later steps must agree on.
-    blocks = materialize(_blocks(lines, block_lines))
-    states = materialize(_block_states(blocks))
-    blocks = probe_join(blocks, states, ["file", "split", "block"])
-
-    whole = _pieces(blocks).where(~F.col("partial"))
-    partial = _pieces(blocks.where("starts_open OR ends_open")).where("partial")
-    in_file = Window.partitionBy("file").orderBy("line_no")
-    start = F.max(F.when(~F.col("continues"), F.col("line_no"))).over(in_file)
-    stitched = (
-        partial.withColumn("start", start)
-        .groupBy("file", "start")
-        .agg(F.array_join(_in_order("line_no", "record"), "").alias("record"))
-        .withColumnRenamed("start", "line_no")
-    )
-    return whole.select(*stitched.columns).unionByName(stitched)
+    lines, found = materialize_measured(_lines(spark, paths, comments), last_split=F.max("split"))
+    if found["last_split"]:
+        lines = probe_join(lines, materialize(_split_starts(lines)), ["path", "split"])
+    else:
+        lines = lines.selectExpr("*", "false AS split_open", "0L AS n_before")
+    lines = lines.withColumn("record_no", F.expr(f"n_before + {_true_state('n_records')}"))
+
+    line, place = F.col("value"), ["path", "modified", "record_no"]
+    partial = F.expr(f"{_true_state('starts_open')} OR {_true_state('ends_open')}")
+    whole = lines.where(~partial & _has_data(line, comments)).select(*place, line)
+    in_order = F.sort_array(F.collect_list(F.struct("sequence", line)))["value"]
+    stitched = lines.where(partial).groupBy(*place).agg(F.array_join(in_order, "\n"))
+    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return whole.union(stitched).select(*place, record.alias("record"))

@@ -1,134 +1,80 @@
 """Parsing the CSV files of the dumps.
 
 A dump file is named ``<source>.csv`` or, as one of several, ``<source>.<file_no>.csv``, with
-``.gz`` added if it is compressed. It has no header, and its lines end with a line feed.
+``.gz`` added if it is compressed. It has no header, and its records end with LF or CRLF.
 """
 
 from __future__ import annotations
 
-import logging
 import re
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgraph import files
-from claimgraph.catalog import SOURCE_NAMES, SOURCES, Source
-from claimgraph.functions.cells import count_cells, holds_data, split_cells
-from claimgraph.operators.joins import skew_join, union_all
-from claimgraph.scratch import materialize, materialize_measured
-from claimgraph.sources.csv_records import IRREGULAR, csv_reader, file_details, split_records
-
-log = logging.getLogger(__name__)
+from claimgraph.catalog import SOURCE_NAMES, SOURCES, Source, source_attribute
+from claimgraph.functions.cells import count_cells, split_cells
+from claimgraph.sources.csv_records import split_records
 
 DUMP_FILE = rf"^({'|'.join(SOURCE_NAMES)})(?:\.(-?[0-9]+))?\.csv(?:\.gz)?$"
-# One task parses this many bytes in a few minutes. Splitting a file takes several times the work.
-SPLIT_ABOVE = 2**31
-
-
-def find_dump_files(spark: SparkSession, folder: str, source: Source) -> dict[str, int]:
-    """The paths and sizes of a source's files in ``folder``. A plain file hides its gzip twin."""
-    found = files.sizes(spark, folder, f"{source.name}.*")
-    hidden = {f"{path}.gz" for path in found}
-    return {
-        path: size
-        for path, size in found.items()
-        if re.match(DUMP_FILE, files.base_name(path)) and path not in hidden
-    }
-
-
-def _parse_whole(spark: SparkSession, source: Source, paths: Sequence[str]) -> DataFrame:
-    """Each file in one task. Records with the spare cell count as irregular, since few have it."""
-    usual, spare = source.columns[: source.min_cells], source.columns[source.min_cells :]
-    rows = csv_reader(spark, usual).csv(paths, comment="#")
-    text = F.col(IRREGULAR)
-    return rows.select(
-        file_details(),
-        F.monotonically_increasing_id().alias("sequence"),
-        text.alias("record"),
-        F.when(text.isNull(), len(usual)).otherwise(count_cells(text)).alias("n_cells"),
-        *usual,
-        *(F.get(split_cells(text), len(usual)).alias(name) for name in spare),
-    )
-
-
-def _parse_split(spark: SparkSession, source: Source, paths: Sequence[str]) -> DataFrame:
-    """Each file in many tasks."""
-    records = split_records(spark, paths).withColumn("cells", split_cells(F.col("record")))
-    cells = (f"get(cells, {i}) AS {name}" for i, name in enumerate(source.columns))
-    return records.selectExpr("file", "line_no sequence", "record", "size(cells) n_cells", *cells)
-
-
-def _parse(
-    spark: SparkSession, source: Source, sizes: Mapping[str, int], split_above: int
-) -> DataFrame:
-    """The data records of a source's files. Of those with too many cells, the text is kept."""
-    paths = defaultdict(list)
-    for path, size in sizes.items():
-        splits = size > split_above and not path.endswith(".gz")
-        paths[_parse_split if splits else _parse_whole].append(files.literal(path))
-    records = union_all(parse(spark, source, some) for parse, some in paths.items())
-
-    text = F.col("record")
-    return records.where(text.isNull() | holds_data(text)).withColumns(
-        {
-            "source": F.lit(source.name),
-            "rejected": F.when(F.col("n_cells") > source.max_cells, text),
-        }
-    )
+
+
+def find_dump_files(spark: SparkSession, folder: str, source: Source) -> list[str]:
+    """The paths of a source's files in ``folder``. A plain file hides its gzip twin."""
+    found = files.find(spark, folder, f"{source.name}.*")
+    visible = sorted(set(found) - {f"{path}.gz" for path in found})
+    return [path for path in visible if re.match(DUMP_FILE, files.base_name(path))]
+
+
+def file_source(path: str) -> Column:
+    """The name of the source that a dump file belongs to."""
+    return F.substring_index(F.substring_index(path, "/", -1), ".", 1)
+
+
+def file_number(path: str) -> Column:
+    """The number of a dump file; 0 if its name has none."""
+    number = F.regexp_extract(F.substring_index(path, "/", -1), r"\.(-?[0-9]+)\.", 1)
+    return F.coalesce(F.when(number != "", number.try_cast("bigint")), F.lit(0))
 
 
 class DumpScan:
-    """Some dump files, given by path and size, parsed once for all that is taken from them.
+    """Some dump files, cut into records once for all that is taken from them.
 
-    Records are numbered within their file as ``line_no``. Comments and empty lines get no number,
-    except in a file so large that it is split, where every line from the first record on counts.
+    Records are numbered within their file as ``line_no``; comments and empty lines get no number.
     Unless ``every_cell`` is wanted, only the cells that triplets are made from are kept.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        sizes: Mapping[str, int],
-        every_cell: bool = False,
-        split_above: int = SPLIT_ABOVE,
-    ):
-        by_name = defaultdict(dict)
-        for path, size in sizes.items():
-            by_name[files.base_name(path).partition(".")[0]][path] = size
-        self.sources = [source for source in SOURCES if source.name in by_name]
+    def __init__(self, spark: SparkSession, paths: Sequence[str], every_cell: bool = False):
+        names = {files.base_name(path).partition(".")[0] for path in paths}
+        self.sources = [source for source in SOURCES if source.name in names]
         self._every_cell = every_cell
-        details = ("source", "file.name", "file.modified", "sequence", "n_cells", "rejected")
-        parsed = union_all(
-            _parse(spark, s, by_name[s.name], split_above).select(*details, *s.cells(every_cell))
-            for s in self.sources
-        )
-        records, found = materialize_measured(parsed, rejected=F.count("rejected"))
-        if found["rejected"]:
-            log.warning("%d records have too many cells and are set aside", found["rejected"])
-
-        number = F.regexp_extract("name", DUMP_FILE, 2).try_cast("bigint")
-        per_file = records.groupBy("name", "modified").agg(
-            F.min("sequence").alias("start"), F.coalesce(number, F.lit(0)).alias("file_no")
+        self._records = split_records(spark, list(map(files.literal, paths))).withColumns(
+            {"source": file_source("path"), "file_no": file_number("path")}
         )
-        numbered = skew_join(records, materialize(per_file), ["name", "modified"])
-        self._records = numbered.withColumn("line_no", F.expr("sequence - start + 1"))
 
     def accepted(self, source: Source) -> DataFrame:
         """The raw cells of one source's records, padded with nulls, after the place of each."""
-        own = self._records.where((F.col("source") == source.name) & F.isnull("rejected"))
-        cells = source.cells(self._every_cell)
-        return own.selectExpr("modified AS arrived_at", "file_no", "line_no", *cells)
+        own = self._records.where(F.col("source") == source.name)
+        # A generator keeps later filters from splitting the record again for each cell they test.
+        split = own.select("*", F.explode(F.array(split_cells(F.col("record")))).alias("cells"))
+        wanted = source.cells(self._every_cell)
+        return split.where(F.size("cells") <= source.max_cells).selectExpr(
+            "modified AS arrived_at",
+            "file_no",
+            "record_no AS line_no",
+            *(f"get(cells, {source.columns.index(name)}) AS {name}" for name in wanted),
+        )
 
     def rejects(self) -> DataFrame:
         """The records with too many cells."""
-        return self._records.where("rejected IS NOT NULL").selectExpr(
+        counted = self._records.withColumn("n_cells", count_cells(F.col("record")))
+        too_long = F.col("n_cells") > source_attribute(F.col("source"), "max_cells")
+        return counted.where(too_long).selectExpr(
             "source",
             "file_no",
-            "line_no AS position",
+            "record_no AS position",
             "'too_long' AS reason",
             "n_cells",
-            "rejected AS raw_text",
+            "record AS raw_text",
         )

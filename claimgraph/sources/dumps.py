@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimgraph import files
 from claimgraph.catalog import SOURCES, Dumps, Source
 from claimgraph.functions.text import null_if_missing
+from claimgraph.operators.tally import Tally
 from claimgraph.sources.dump_files import DumpScan, find_dump_files
 from claimgraph.sources.ledger import Ledger
 from claimgraph.sources.tables import SCHEMAS, empty_table, read_table, table_path
@@ -49,23 +50,26 @@ def open_dumps(
     locations: Locations,
     rejects: Ledger | None = None,
     every_cell: bool = False,
+    required: bool = False,
 ) -> Dumps:
     """Read the dumps from one folder, or each from its own.
 
     A source is read from its Parquet table if the folder has one, otherwise from its CSV files.
-    An absent source is reported and counts as empty. CSV records with too many cells are left
-    out; with ``rejects``, they replace the content of that table. Without ``every_cell``, a dump
-    has only the cells that triplets are made from.
+    An absent source is an error if ``required``; otherwise it is reported and counts as empty. CSV
+    records with too many cells are left out; with ``rejects``, they replace the content of that
+    table. Without ``every_cell``, a dump has only the cells that triplets are made from.
     """
     if not isinstance(locations, Mapping):
         locations = dict.fromkeys(SOURCES, str(locations))
-    dumps, csv_files = {}, {}
+    dumps, csv_files = {}, []
     for source, folder in locations.items():
         if files.exists(spark, table_path(folder, source.table)):
             table = read_table(spark, folder, source.table)
         elif found := find_dump_files(spark, folder, source):
-            csv_files |= found
+            csv_files += found
             continue
+        elif required:
+            raise FileNotFoundError(f"no dump of {source.name} in {folder}")
         else:
             log.warning("no dump of %s in %s; going on without it", source.name, folder)
             table = empty_table(spark, SCHEMAS[source.table])
@@ -74,7 +78,10 @@ def open_dumps(
         scan = DumpScan(spark, csv_files, every_cell)
         dumps |= {source: rows.drop("arrived_at") for source, rows in scanned_dumps(scan).items()}
         if rejects:
-            rejects.replace(scan.rejects())
+            tally = Tally()
+            rejects.replace(tally.count(scan.rejects(), too_long=True))
+            if too_long := tally.result()["too_long"]:
+                log.warning("%d records have too many cells and are set aside", too_long)
     return dumps
 
 
@@ -82,7 +89,4 @@ def require_dump(
     spark: SparkSession, folder: str, source: Source, rejects: Ledger | None = None
 ) -> DataFrame:
     """One source of ``open_dumps`` with every cell, for jobs that make no sense without it."""
-    is_table = files.exists(spark, table_path(folder, source.table))
-    if not is_table and not find_dump_files(spark, folder, source):
-        raise FileNotFoundError(f"no dump of {source.name} in {folder}")
-    return open_dumps(spark, {source: folder}, rejects, every_cell=True)[source]
+    return open_dumps(spark, {source: folder}, rejects, every_cell=True, required=True)[source]

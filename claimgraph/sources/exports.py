@@ -6,6 +6,7 @@ that fails halfway thus leaves the earlier export in force.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,14 @@ from pyspark.sql import functions as F
 from claimgraph import files
 from claimgraph.functions.text import join_list
 from claimgraph.model import TRIPLET_FIELDS, TRIPLET_SCHEMA
-from claimgraph.operators.graph import Graph
-from claimgraph.sources.csv_records import IRREGULAR, csv_reader
+from claimgraph.operators.graph import Graph, join_ends
+from claimgraph.operators.tally import Tally
+from claimgraph.scratch import materialize, release
+from claimgraph.sources.csv_records import split_records
 from claimgraph.sources.ledger import finished_writes, mark_finished, next_write
 
+log = logging.getLogger(__name__)
+
 CSV_FIELDS = tuple(name for name in TRIPLET_FIELDS if name != "direct_evidence")
 
 _CSV_OPTIONS = {
@@ -31,6 +36,13 @@ _CSV_OPTIONS = {
     # A cell with a carriage return is quoted anyway.
     "comment": "\r",
 }
+_TYPED_HEADERS = {
+    "ontology_id": "ontology_id:ID",
+    "head_ontology_id": ":START_ID",
+    "tail_ontology_id": ":END_ID",
+    "type": ":TYPE",
+    "pubmed_ids": "pubmed_ids:string[]",
+}
 
 
 def current_export(spark: SparkSession, folder: str) -> str:
@@ -48,9 +60,9 @@ def _export(rows: DataFrame, folder: str, file_format: str, options: Mapping[str
     return path
 
 
-def write_csv(triplets: DataFrame, folder: str) -> str:
-    """Export nine flat fields with a header, quoting only the cells that need it."""
-    flat = triplets.withColumn("pubmed_ids", join_list("pubmed_ids")).select(*CSV_FIELDS)
+def write_csv(triplets: DataFrame, folder: str, *more: str) -> str:
+    """Export nine flat fields and any ``more`` with a header, quoting only where needed."""
+    flat = triplets.withColumn("pubmed_ids", join_list("pubmed_ids")).select(*CSV_FIELDS, *more)
     return _export(flat, folder, "csv", _CSV_OPTIONS)
 
 
@@ -59,25 +71,49 @@ def write_json(triplets: DataFrame, folder: str) -> str:
     return _export(triplets, folder, "json", {"ignoreNullFields": False})
 
 
-def write_graph_csv(graph: Graph, folder: str) -> dict[str, str]:
-    """Export ``nodes`` and ``relationships`` in the CSV layout of graph databases' bulk importers.
+def _with_quoted_cells(rows: DataFrame) -> DataFrame:
+    """Lines of CSV in which every data cell is quoted. Each partition starts with a bare header."""
+    quote = F.lit('"')
+    cells = (F.replace(rows[name], quote, F.lit('""')) for name in rows.columns)
+    records = rows.select(F.concat(quote, F.array_join(F.array(*cells), '","', ""), quote))
+    # A row without a record gives even an empty table a file with its header.
+    records = records.union(rows.sparkSession.sql("SELECT NULL")).toDF("record")
+    header = F.when(F.col("row") % 2**33 == 0, ",".join(rows.columns))
+    numbered = records.withColumn("row", F.monotonically_increasing_id())
+    return numbered.select(F.concat_ws("\n", header, "record"))
+
+
+def write_graph_csv(graph: Graph, folder: str, typed_headers: bool = False) -> dict[str, str]:
+    """Export ``nodes`` and ``relationships`` for bulk import into a graph database.
 
-    Papers are separated by ``|``. Edges without a node at both ends are left out, since an importer
-    refuses them and no lookup finds them.
+    Papers are separated by ``|``. An importer refuses edges that lack a node at either end, so
+    these go to ``rejects``. ``typed_headers`` names the columns by their roles, as some importers
+    expect. Returns the paths of the three parts, and reports their sizes.
     """
-    relationships = graph.whole_edges().select(
-        F.col("head_ontology_id").alias(":START_ID"),
-        F.col("tail_ontology_id").alias(":END_ID"),
-        F.lit("RELATES_TO").alias(":TYPE"),
+    known = graph.nodes.withColumn("is_node", F.lit(True))
+    edges = join_ends(graph.edges, known, known, "is_node", how="left").select(
+        "head_ontology_id",
+        "tail_ontology_id",
+        F.lit("RELATES_TO").alias("type"),
         "predicate",
         "source",
-        join_list("pubmed_ids").alias("pubmed_ids:string[]"),
+        join_list("pubmed_ids").alias("pubmed_ids"),
+        F.expr("coalesce(head_is_node AND tail_is_node, false) AS whole"),
     )
-    nodes = graph.nodes.withColumnRenamed("ontology_id", "ontology_id:ID")
-    return {
-        name: _export(rows, f"{folder}/{name}", "csv", _CSV_OPTIONS)
-        for name, rows in {"nodes": nodes, "relationships": relationships}.items()
+    edges = materialize(edges)
+    parts = {
+        "nodes": graph.nodes,
+        "relationships": edges.where("whole").drop("whole"),
+        "rejects": edges.where("NOT whole").drop("whole"),
     }
+    tally, paths = Tally(), {}
+    for name, rows in parts.items():
+        rows = rows.withColumnsRenamed(_TYPED_HEADERS if typed_headers else {})
+        lines = _with_quoted_cells(tally.count(rows, **{name: True}))
+        paths[name] = _export(lines, f"{folder}/{name}", "text", {"maxRecordsPerFile": 0})
+    log.info("exported to %s: %s", folder, tally.result())
+    release(edges)
+    return paths
 
 
 def read_json(spark: SparkSession, folder: str, schema: str = TRIPLET_SCHEMA) -> DataFrame:
@@ -87,7 +123,5 @@ def read_json(spark: SparkSession, folder: str, schema: str = TRIPLET_SCHEMA) ->
 
 def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     """The exact text of each data record of the current CSV export, as ``csv_record``."""
-    # No record has just one cell, so the reader hands over the text of every one.
-    rows = csv_reader(spark, ["head"]).csv(files.literal(current_export(spark, folder)))
-    records = rows.select(F.coalesce(IRREGULAR, "head").alias("csv_record"))
-    return records.where(F.col("csv_record") != ",".join(CSV_FIELDS))
+    records = split_records(spark, [files.literal(current_export(spark, folder))], comments=False)
+    return records.where("record_no > 1").selectExpr("record AS csv_record")

@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from urllib.parse import unquote
+import re
+import shutil
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from urllib.parse import quote
 from uuid import uuid4
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgraph import files
+from claimgraph.operators.joins import spread
+from claimgraph.session import share_package
 
 log = logging.getLogger(__name__)
 
@@ -18,25 +25,28 @@ log = logging.getLogger(__name__)
 def land_files(spark: SparkSession, delivery: str, raw: str) -> dict[str, str]:
     """Unpack every ``<name>.gz`` of ``delivery`` to ``<name>`` in ``raw``, unless it is there.
 
-    Returns ``landed`` or ``skipped`` for each name. One Spark job unpacks all files, line by line,
-    into a hidden folder, and a file gets its final name only when it is complete. A stopped run
+    Returns ``landed`` or ``skipped`` for each name. The executors stream the bytes, unchanged, into
+    a hidden folder, and the files get their final names only when all are complete. A stopped run
     can therefore simply be repeated. The delivered files stay where they are.
-
-    The text is kept as it is, except that a byte order mark goes and the last line gets its end.
     """
     if not files.exists(spark, delivery):
         raise FileNotFoundError(f"no delivery folder at {delivery}")
     files.make_folder(spark, raw)
     present = set(map(files.base_name, files.find(spark, raw, "*")))
-    delivered = {
-        files.base_name(path).removesuffix(".gz"): path
-        for path in files.find(spark, delivery, "[^._]*.gz")
-    }
-    pending = {name: path for name, path in delivered.items() if name not in present}
+    packed = map(files.base_name, files.find(spark, delivery, "[^._]*.gz"))
+    delivered = [name.removesuffix(".gz") for name in packed]
+    pending = [name for name in delivered if name not in present]
     if pending:
-        _unpack(spark, pending, raw)
+        delivery, raw = files.qualified(spark, delivery), files.qualified(spark, raw)
+        staging = files.NewFolder(spark, f"{raw}/_landing-{uuid4().hex}")
+        try:
+            files.make_folder(spark, staging.path)
+            _for_each(spark, pending, partial(_unpack, delivery, staging.path))
+            _for_each(spark, pending, partial(_publish, staging.path, raw))
+        finally:
+            staging.remove()
     log.info("landed %d files, skipped %d", len(pending), len(delivered) - len(pending))
-    return {name: "landed" if name in pending else "skipped" for name in delivered}
+    return {name: "skipped" if name in present else "landed" for name in delivered}
 
 
 def measure_files(spark: SparkSession, raw: str) -> DataFrame:
@@ -50,27 +60,37 @@ def measure_files(spark: SparkSession, raw: str) -> DataFrame:
     )
 
 
-def _unpack(spark: SparkSession, pending: Mapping[str, str], raw: str) -> None:
-    staging = files.NewFolder(spark, f"{raw}/_landing-{uuid4().hex}")
-    lines = spark.read.text(list(map(files.literal, pending.values())), lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file"),
-        F.monotonically_increasing_id().alias("line"),
-        "value",
-    )
-    try:
-        in_order = lines.sortWithinPartitions("file", "line").drop("line")
-        in_order.write.partitionBy("file").option("maxRecordsPerFile", 0).text(
-            staging.path, compression="none"
-        )
-        # A name is escaped twice: as part of a URI, and as the value of a partition.
-        unpacked = {
-            unquote(unquote(files.base_name(files.parent(path)))).removeprefix("file="): path
-            for path in files.find(spark, staging.path, "file=*/part-*")
-        }
-        for name in pending:
-            if f"{name}.gz" in unpacked:
-                files.move(spark, unpacked[f"{name}.gz"], f"{raw}/{name}")
-            else:
-                files.make_empty_file(spark, f"{raw}/{name}")
-    finally:
-        staging.remove()
+def _for_each(spark: SparkSession, names: Sequence[str], action: Callable[[str], None]) -> None:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch["name"].to_pylist():
+                action(name)
+            yield batch
+
+    share_package(spark)
+    listed = spread(spark.createDataFrame(pa.table({"name": names})))
+    listed.mapInArrow(apply, listed.schema).write.save(format="noop", mode="append")
+
+
+def _on_executor(path: str) -> tuple[FileSystem, str]:
+    """Arrow's way to a Hadoop path. Spark's text reader and writer would not keep every byte."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
+
+
+def _unpack(delivery: str, staging: str, name: str) -> None:
+    source_system, source = _on_executor(f"{delivery}/{name}.gz")
+    system, folder = _on_executor(staging)
+    # Two attempts of one task may run at the same time.
+    attempt = f"{folder}/_{uuid4().hex}"
+    with (
+        source_system.open_input_stream(source, compression="gzip") as packed,
+        system.open_output_stream(attempt, compression=None) as plain,
+    ):
+        shutil.copyfileobj(packed, plain, 2**20)
+    system.move(attempt, f"{folder}/{name}")
+
+
+def _publish(staging: str, raw: str, name: str) -> None:
+    system, target = _on_executor(f"{raw}/{name}")
+    if not system.get_file_info(target).is_file:
+        system.move(_on_executor(f"{staging}/{name}")[1], target)

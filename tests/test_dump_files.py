@@ -4,13 +4,13 @@ import gzip
 from random import Random
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import PythonException
 
 from claimgraph import files
 from claimgraph.catalog import CHEM_DISEASE, EXPOSURE, PHENO
 from claimgraph.functions.cells import count_cells, split_cells
 from claimgraph.sources.csv_records import split_records
-from claimgraph.sources.dump_files import SPLIT_ABOVE, DumpScan, find_dump_files
+from claimgraph.sources.dump_files import DumpScan, find_dump_files
 from claimgraph.sources.dumps import open_dumps, rejected_records, scanned_dumps
 from claimgraph.sources.landing import land_files, measure_files
 from tests.support.odd_tables import csv_record
@@ -33,44 +33,65 @@ def test_cells_survive_being_written_as_a_record(spark):
     assert {record: (cells, n) for record, cells, n in found.collect()} == expected
 
 
-@pytest.mark.parametrize(("block_lines", "split_bytes"), [(1, 10**6), (7, 900), (2048, 300)])
-def test_records_do_not_depend_on_how_files_are_split(
-    spark, configure, tmp_path, block_lines, split_bytes
-):
-    random, expected = Random(block_lines), []
-    others = ["", '# an "odd quote', '#,"', 'a 5" nail,b', '"' + "\n" * 40 + '"']
+@pytest.mark.parametrize("split_bytes", [10**6, 900, 300])
+def test_records_do_not_depend_on_how_files_are_split(spark, configure, tmp_path, split_bytes):
+    random, expected = Random(split_bytes), []
+    skipped = ["", '# an "odd quote', '#,"']
+    others = [*skipped, 'a 5" nail,b', '"' + "\n" * 40 + '"']
     for name in ("a.csv", "b.csv"):
         ordinary = (f"x,{csv_record(random_cells(random))}" for _ in range(300))
         records = [random.choice([record] * 9 + others) for record in ordinary]
+        records.insert(150, '"' + "longer than a split\n" * 60 + '"')
         (tmp_path / name).write_bytes("".join(f"{record}\n" for record in records).encode())
-        line_no = 1
-        for record in records:
-            expected.append((name, line_no, record))
-            line_no += record.count("\n") + 1
+        data = (record for record in records if record not in skipped)
+        expected += [(f"file:{tmp_path / name}", *numbered) for numbered in enumerate(data, 1)]
 
     configure({"spark.sql.files.maxPartitionBytes": split_bytes})
-    found = split_records(spark, [str(tmp_path)], block_lines)
-    assert bag(found.select("file.name", "line_no", "record")) == bag(expected)
-
-
-@pytest.mark.parametrize("split_above", [SPLIT_ABOVE, 0])
-def test_whole_and_split_files_give_the_cells_that_were_written(spark, tmp_path, split_above):
+    configure({"spark.sql.files.openCostInBytes": 0, "spark.sql.files.minPartitionNum": 1})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    assert bag(split_records(spark, [str(tmp_path)]).drop("modified")) == bag(expected)
+
+
+@pytest.mark.parametrize(
+    ("ending", "line_ends", "split_bytes"),
+    [
+        ("csv", ["\n"], 10**7),
+        ("csv", ["\n"], 20_000),
+        ("csv", ["\r\n"], 17_000),
+        ("csv.gz", ["\n", "\r\n"], 20_000),
+    ],
+)
+def test_any_layout_gives_the_cells_and_places_that_were_written(
+    spark, configure, tmp_path, ending, line_ends, split_bytes
+):
     random, records, accepted, rejected = Random(2), [], [], []
     for _ in range(4000):
         cells = [random_cells(random)[0] for _ in range(random.choice([1, 2, 13, 13, 14, 15, 16]))]
         record = csv_record(cells, quote_all=random.random() < 0.2)
         records += [record, *random.choice([[]] * 9 + [[""], ["  "], ['# a,"b']])]
         if record.strip(" "):
+            place = len(accepted) + len(rejected) + 1
             padded = [cell or None for cell in cells] + [None] * (14 - len(cells))
-            accepted += [padded] if len(cells) <= 14 else []
-            rejected += [(len(cells), record)] if len(cells) > 14 else []
-    (tmp_path / f"{PHENO.name}.csv").write_bytes("\n".join(records).encode())
+            accepted += [(place, *padded)] if len(cells) <= 14 else []
+            rejected += [(place, len(cells), record)] if len(cells) > 14 else []
+    text = ("".join(one + random.choice(line_ends) for one in records[:-1]) + records[-1]).encode()
+    content = gzip.compress(text) if ending.endswith("gz") else text
+    (tmp_path / f"{PHENO.name}.{ending}").write_bytes(content)
+
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    scan = DumpScan(spark, find_dump_files(spark, str(tmp_path), PHENO), every_cell=True)
+    rows = scanned_dumps(scan)[PHENO].select("line_no", *PHENO.columns)
+    assert bag(rows) == bag(accepted)
+    assert bag(scan.rejects().select("position", "n_cells", "raw_text")) == bag(rejected)
+    if ending == "csv":
+        assert len(rows.inputFiles()) >= len(text) // split_bytes
+
 
-    sizes = find_dump_files(spark, str(tmp_path), PHENO)
-    scan = DumpScan(spark, sizes, every_cell=True, split_above=split_above)
-    rows = scanned_dumps(scan)[PHENO].orderBy("line_no").select(*PHENO.columns).collect()
-    assert list(map(list, rows)) == accepted
-    assert scan.rejects().orderBy("position").select("n_cells", "raw_text").collect() == rejected
+def test_a_line_end_is_never_part_of_a_cell(spark, tmp_path):
+    (tmp_path / f"{CHEM_DISEASE.name}.csv").write_bytes(b'a,,,b,D1,,,,,NA\r\n"c\r\nd",,,e,D2\r\n')
+    dump = open_dumps(spark, {CHEM_DISEASE: str(tmp_path)})[CHEM_DISEASE]
+    found = dump.select("chemicalname", "diseaseid", "pubmedids")
+    assert bag(found) == bag([("a", "D1", None), ("c\r\nd", "D2", None)])
 
 
 def test_a_dump_is_read_from_plain_and_gzip_files(spark, tmp_path, caplog):
@@ -108,6 +129,8 @@ def delivery(tmp_path):
         "big.csv": "".join(f"{n * 7919 % 5000}\n" for n in range(5000)),
         "odd 100%+[x]=é.csv": '# comment\n\n \r\nsame\nsame\n"two\nlines"\n',
         "empty.csv": "",
+        "marked.csv": "\ufeffa byte order mark\r\n",
+        "open.csv": "one\nwithout an end",
     }
     folder = tmp_path / "delivery"
     folder.mkdir()
@@ -128,7 +151,7 @@ def test_landing_keeps_every_byte_and_skips_what_is_there(spark, tmp_path, deliv
     assert landed(raw) == texts
     assert {path: path.stat().st_mtime_ns for path in raw.iterdir()} == stamps
     assert len(list(folder.iterdir())) == len(texts)
-    sizes = [(name, text.count("\n"), len(text.encode())) for name, text in texts.items() if text]
+    sizes = [(name, len(t.splitlines()), len(t.encode())) for name, t in texts.items() if t]
     assert bag(measure_files(spark, str(raw))) == bag(sizes)
 
 
@@ -136,7 +159,7 @@ def test_a_file_that_breaks_off_does_not_count_as_landed(spark, tmp_path, delive
     (folder, texts), raw = delivery, tmp_path / "raw"
     whole = (folder / "big.csv.gz").read_bytes()
     (folder / "big.csv.gz").write_bytes(whole[: len(whole) // 2])
-    with pytest.raises(Py4JJavaError):
+    with pytest.raises(PythonException):
         land_files(spark, str(folder), str(raw))
     assert landed(raw) == {}
 
