@@ -3,12 +3,13 @@
 Every write goes to a new folder such as ``00000007.append``, and a folder counts once Spark has
 put its ``_SUCCESS`` marker there. A job that stops midway therefore leaves nothing that a reader
 can see, on any file system, and nothing that an earlier run wrote is overwritten or removed.
-A table has one writer at a time.
+A table has one writer at a time. As small writes pile up they are folded into one, so that the
+number of folders to read grows only with the logarithm of the table's size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,20 +17,31 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimgraph import files
+from claimgraph.operators.joins import present_in, union_all
 from claimgraph.operators.ranking import first_wins
 from claimgraph.sources.tables import empty_table
 
 _DIGITS = 8
 _WRITES = "[0-9]" * _DIGITS + ".*"
+_FOLD_AT = 8
+_FOLDS_FROM = "from-"
 
 
 class Write(NamedTuple):
-    """One finished write. ``tag`` names a stream's batch, or the partition that was replaced."""
+    """One finished write.
+
+    ``tag`` names a stream's batch, the partition that was replaced, or the first of the earlier
+    writes of its kind that this one was folded from.
+    """
 
     path: str
     kind: str
     tag: str = ""
 
+    @property
+    def number(self) -> str:
+        return files.base_name(self.path)[:_DIGITS]
+
 
 def finished_writes(spark: SparkSession, folder: str) -> list[Write]:
     """The finished writes under ``folder``, oldest first."""
@@ -66,15 +78,11 @@ class Ledger:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now; later writes do not change the returned frame."""
-        kinds = self._live_folders(partitions)
-        rows = self._scan([path for path, kind in kinds.items() if kind != "upsert"])
-        upserts = [path for path, kind in kinds.items() if kind == "upsert"]
-        if not upserts:
-            return rows
-        versions = self._scan(upserts).withColumn("file", F.col("_metadata.file_path"))
-        newest = first_wins(versions, self.key, [F.desc("file")]).drop("file")
-        same_key = [rows[name].eqNullSafe(versions[name]) for name in self.key]
-        return newest.unionByName(rows.join(versions, same_key, "left_anti"))
+        return self._resolve(self._live_folders(self._current_writes(), partitions))
+
+    def read_keys(self, keys: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows whose key occurs in ``keys``. Only their versions are compared."""
+        return self._resolve(self._live_folders(self._current_writes(), partitions), keys)
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add rows and return them as stored. A write with a ``tag`` takes place only once."""
@@ -97,11 +105,37 @@ class Ledger:
         used = {write.path for write in self._current_writes()}
         return [path for path in files.find(self.spark, self.path, _WRITES) if path not in used]
 
+    def foreign_entries(self) -> list[str]:
+        """What lies in the table's folder but is no write, so that reading would pass over it."""
+        writes = set(files.find(self.spark, self.path, _WRITES))
+        return [path for path in files.find(self.spark, self.path, "[^._]*") if path not in writes]
+
     def _write(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
         if tag and kind != "replace":
             for write in finished_writes(self.spark, self.path):
                 if write.tag == tag:
                     return self._scan([write.path])
+        # A tag that is new shows that the batches before it will not be replayed any more.
+        if kind != "replace":
+            self._fold(kind)
+        return self._store(rows, kind, tag)
+
+    def _fold(self, kind: str) -> None:
+        """Fold the latest writes of a kind, if they are many and none is most of their size.
+
+        A row is thus only rewritten into a folder of at least twice the size.
+        """
+        writes = [write for write in self._current_writes() if write.kind == kind]
+        if len(writes) < _FOLD_AT:
+            return
+        sizes = [files.total_bytes(self.spark, write.path) for write in writes]
+        for first in range(len(writes) - _FOLD_AT + 1):
+            if 2 * max(sizes[first:]) <= sum(sizes[first:]):
+                rows = self._resolve(self._live_folders(writes[first:], None))
+                self._store(rows.hint("rebalance"), kind, _FOLDS_FROM + writes[first].number)
+                return
+
+    def _store(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
         folder = next_write(self.spark, self.path, kind, tag)
         nothing, written = self._scan([]), Observation()
         shaped = nothing.unionByName(rows, allowMissingColumns=True).select(nothing.columns)
@@ -117,18 +151,42 @@ class Ledger:
         return self._scan([folder.path])
 
     def _current_writes(self) -> list[Write]:
-        """The finished writes since the table was last replaced as a whole."""
-        writes = finished_writes(self.spark, self.path)
-        whole = [i for i, write in enumerate(writes) if write.kind == "replace" and not write.tag]
-        return writes[max(whole, default=0) :]
-
-    def _live_folders(self, partitions: Collection[str] | None) -> dict[str, str]:
-        """The folders whose rows no later write has replaced, each with its kind of write."""
-        writes = self._current_writes()
+        """The finished writes that have been neither replaced as a whole nor folded."""
+        current: list[Write] = []
+        for write in finished_writes(self.spark, self.path):
+            if write.kind == "replace" and not write.tag:
+                current = []
+            elif write.kind != "replace" and write.tag.startswith(_FOLDS_FROM):
+                first = write.tag.removeprefix(_FOLDS_FROM)
+                current = [old for old in current if old.kind != write.kind or old.number < first]
+            current.append(write)
+        return current
+
+    def _resolve(self, kinds: Mapping[str, str], keys: DataFrame | None = None) -> DataFrame:
+        """The newest version of each row in some folders, optionally only for some ``keys``."""
+        upserts = [path for path, kind in kinds.items() if kind == "upsert"]
+        rows = self._scan([path for path, kind in kinds.items() if kind != "upsert"])
+        rows = rows if keys is None else present_in(rows, keys, self.key)
+        if not upserts:
+            return rows
+        versions = self._scan(upserts).withColumn("file", F.col("_metadata.file_path"))
+        if keys is not None:
+            versions = union_all([present_in(versions, keys, self.key), rows])
+        newest = first_wins(versions, self.key, [F.desc_nulls_last("file")]).drop("file")
+        if keys is not None:
+            return newest
+        same_key = [rows[name].eqNullSafe(versions[name]) for name in self.key]
+        return newest.unionByName(rows.join(versions, same_key, "left_anti"))
+
+    def _live_folders(
+        self, writes: Sequence[Write], partitions: Collection[str] | None
+    ) -> dict[str, str]:
+        """The folders of ``writes`` whose rows no later write has replaced, each with its kind."""
         kinds = {write.path: write.kind for write in writes}
         if self.partition is None:
             return kinds
-        replaced_by = {write.tag: write.path for write in writes if write.kind == "replace"}
+        replacements = (write for write in self._current_writes() if write.kind == "replace")
+        replaced_by = {write.tag: write.path for write in replacements}
         live = {}
         for folder in files.find(self.spark, self.path, f"{_WRITES}/part=*"):
             write, _, partition = folder.rpartition("/part=")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgraph import files
@@ -13,11 +13,17 @@ from claimgraph.model import EDGE_KEY, EDGE_SCHEMA, NODE_KEY, NODE_SCHEMA, field
 from claimgraph.operators.graph import Graph, edges_of, nodes_of
 from claimgraph.operators.joins import absent_from
 from claimgraph.scratch import scratch_path
-from claimgraph.sources.ledger import Ledger
+from claimgraph.sources.ledger import Ledger, finished_writes
 from claimgraph.sources.tables import read_table, table_path
 
 # Where a stored row came from: a line of a dump file, or a record of the feed.
 _ORIGIN = "file_no bigint, line_no bigint, record_id bigint"
+_MARKER = "_GRAPH_STORE"
+
+
+def edge_partition() -> Column:
+    """The partition that holds the edges of a row's ``source``."""
+    return F.when(F.col("source").isin(*SOURCE_NAMES), F.col("source")).otherwise("other")
 
 
 class GraphStore:
@@ -30,14 +36,11 @@ class GraphStore:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location
-        source = F.col("source")
-        by_dump = F.when(source.isin(*SOURCE_NAMES), source).otherwise("other")
         self.nodes = Ledger(
             spark, f"{location}/nodes", f"{NODE_SCHEMA}, source string, {_ORIGIN}", NODE_KEY
         )
-        self.edges = Ledger(
-            spark, f"{location}/edges", f"{EDGE_SCHEMA}, {_ORIGIN}", EDGE_KEY, by_dump
-        )
+        edge_schema = f"{EDGE_SCHEMA}, {_ORIGIN}, pooled boolean"
+        self.edges = Ledger(spark, f"{location}/edges", edge_schema, EDGE_KEY, edge_partition())
 
     @classmethod
     def create(cls, spark: SparkSession, location: str) -> GraphStore:
@@ -45,6 +48,8 @@ class GraphStore:
         store = cls(spark, location)
         for table in (store.nodes, store.edges):
             files.make_folder(spark, table.path)
+            store._require_readable(table)
+        files.make_empty_file(spark, f"{location}/{_MARKER}")
         return store
 
     @classmethod
@@ -54,8 +59,18 @@ class GraphStore:
         for table in (store.nodes, store.edges):
             if not files.exists(spark, table.path):
                 raise FileNotFoundError(f"no graph store at {location}: {table.path} is missing")
+            store._require_readable(table)
         return store
 
+    def _require_readable(self, table: Ledger) -> None:
+        """Refuse content that would otherwise be read as an empty table."""
+        spark = table.spark
+        if foreign := table.foreign_entries():
+            raise ValueError(f"cannot read the store at {self.location}: {foreign[0]} is unknown")
+        if not files.exists(spark, f"{self.location}/{_MARKER}"):
+            if table.unused_folders() and not finished_writes(spark, table.path):
+                raise ValueError(f"cannot read the store at {self.location}: its markers are lost")
+
     def with_origins(self) -> Graph:
         """The graph as it is now, with the dump line or feed record that each row came from."""
         edges = self.edges.read()
@@ -82,13 +97,15 @@ class GraphStore:
         """
         return self.edges.append(absent_from(edges, self.edges.read(dumps), EDGE_KEY))
 
-    def merge(self, triplets: DataFrame, order: Sequence[str]) -> None:
+    def merge(
+        self, triplets: DataFrame, order: Sequence[str], dumps: Collection[str] | None = None
+    ) -> None:
         """Add the nodes and edges of ``triplets``, which is read more than once.
 
         What is stored stays as it is; among the triplets, the first by ``order`` wins.
         """
         self.add_nodes(nodes_of(triplets, order))
-        self.add_edges(edges_of(triplets, order))
+        self.add_edges(edges_of(triplets, order), dumps)
 
 
 def _open(spark: SparkSession, location: str, part: str, schema: str) -> DataFrame:

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from claimgraph.catalog import source_attribute
 from claimgraph.operators.triplets import DUMP_ORDER, stored_source_triplets
-from claimgraph.sources.dump_files import DUMP_FILE, DumpScan
+from claimgraph.scratch import temporary_folder, temporary_tables
+from claimgraph.sources.dump_files import DUMP_FILE, DumpScan, file_number, file_source
 from claimgraph.sources.dumps import rejected_records, scanned_dumps
 from claimgraph.sources.store import GraphStore
 from claimgraph.streaming.runner import file_reader, start
 
 ARRIVAL_ORDER = ("arrived_at", *DUMP_ORDER)
+FILES_PER_BATCH = 10_000
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -28,24 +33,30 @@ def merge_dump_files(
 
     "First" goes by arrival, which is a file's modification time, and only then by source and file
     number: a late file never displaces what is stored. Records with too many cells go to the
-    store's table of rejected records. Files must be moved into the folder whole, and with
-    ``files_per_batch`` their times must differ, since Spark cuts the batches by time alone.
+    store's table of rejected records. Files must be moved into the folder whole.
+
+    Spark would cut batches by time alone. So the stream only reports which files are new, and these
+    are merged in the full order, ``files_per_batch`` at a time.
     """
     store = GraphStore.create(spark, store_location)
     rejects = rejected_records(spark, store_location, "arrivals")
-    # The stream only tracks which files are new. Each is then parsed with its source's schema.
     arrivals = (
-        file_reader(spark, files_per_batch)
+        file_reader(spark)
         .load(landing, "binaryFile", _BINARY_FILE_SCHEMA)
         .where(F.substring_index("path", "/", -1).rlike(DUMP_FILE))
-        .select("path", "length")
+        .select("path", "modificationTime")
     )
+    order = ("modificationTime", source_attribute(file_source("path"), "rank"), file_number("path"))
 
     def merge(batch: DataFrame, tag: str) -> None:
-        if sizes := dict(batch.collect()):
-            scan = DumpScan(spark, sizes)
-            rejects.append(scan.rejects(), tag)
-            triplets = stored_source_triplets(scanned_dumps(scan), within=["file_no"])
-            store.merge(triplets, ARRIVAL_ORDER)
+        set_aside = rejected_records(spark, temporary_folder(spark, "rejects").path)
+        paths = (file.path for file in batch.orderBy(*order).toLocalIterator())
+        for some in batched(paths, files_per_batch or FILES_PER_BATCH):
+            with temporary_tables():
+                scan = DumpScan(spark, some)
+                set_aside.append(scan.rejects())
+                triplets = stored_source_triplets(scanned_dumps(scan), within=["file_no"])
+                store.merge(triplets, ARRIVAL_ORDER, [source.name for source in scan.sources])
+        rejects.append(set_aside.read(), tag)
 
     return start(arrivals, merge, checkpoint, every)

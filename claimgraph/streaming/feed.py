@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimgraph.functions.text import distinct_entries, join_list
 from claimgraph.model import EDGE_KEY, TRIPLET_FIELDS, TRIPLET_SCHEMA
 from claimgraph.operators.graph import proposed_edges
-from claimgraph.operators.joins import absent_from, present_in, union_all
+from claimgraph.operators.joins import absent_from, union_all
 from claimgraph.operators.triplets import (
     FEED_ORDER,
     STATEMENT_KEY,
@@ -19,9 +19,9 @@ from claimgraph.operators.triplets import (
     with_statement_key,
 )
 from claimgraph.plans.triplets.jobs import rejected_submissions
-from claimgraph.scratch import materialize
+from claimgraph.scratch import materialize, materialize_measured
 from claimgraph.sources.ledger import Ledger
-from claimgraph.sources.store import GraphStore
+from claimgraph.sources.store import GraphStore, edge_partition
 from claimgraph.streaming.runner import first_arrivals, start
 
 _COUNTS = ("n_records", "n_ok", "n_rejected", "n_late")
@@ -48,10 +48,17 @@ def merge_feed(
     rejects = rejected_submissions(feed.sparkSession, store_location)
 
     def merge(batch: DataFrame, tag: str) -> None:
-        checked = materialize(batch)
-        invalid = delivered_once(checked.where("verdict != 'ok'"))
-        rejects.append(absent_from(invalid, rejects.read(), ["record_id"]), tag)
-        store.merge(checked.where("verdict = 'ok'"), FEED_ORDER)
+        ok = F.col("verdict") == "ok"
+        checked, found = materialize_measured(
+            batch,
+            partitions=F.collect_set(F.when(ok, edge_partition())),
+            lowest=F.min(F.when(~ok, F.col("record_id"))),
+        )
+        if found["lowest"] is not None:
+            recent = rejects.read().where(F.col("record_id") >= found["lowest"])
+            invalid = delivered_once(checked.where(~ok))
+            rejects.append(absent_from(invalid, recent, ["record_id"]), tag)
+        store.merge(checked.where(ok), FEED_ORDER, found["partitions"])
 
     return start(validate(feed), merge, checkpoint, every)
 
@@ -94,7 +101,7 @@ def count_feed(
         new = materialize(
             batch.groupBy(*table.key).agg(*(F.expr(f"count_if({c}) AS {n}") for n, c in counted))
         )
-        both = present_in(table.read(), new, table.key).unionByName(new)
+        both = table.read_keys(new).unionByName(new)
         table.upsert(both.groupBy(*table.key).agg(*(F.sum(n).alias(n) for n in _COUNTS)), tag)
 
     once_each = first_arrivals(records, ["record_id"], FEED_ORDER)
@@ -106,25 +113,26 @@ def pool_evidence(
 ) -> StreamingQuery:
     """Give each edge the papers of all its valid records, adding the edge if it is absent.
 
-    A touched edge gets its distinct papers in order and the lowest ``record_id`` that touched it.
-    Other edges are not rewritten. Nodes are left to ``merge_feed``.
+    A touched edge gets its distinct papers in order and is marked as ``pooled``. It keeps its
+    origin, which for a new edge is its lowest ``record_id``. Other edges are not rewritten, and
+    nodes are left to ``merge_feed``.
     """
     edges = GraphStore.open(feed.sparkSession, store_location).edges
 
     def upsert(batch: DataFrame, tag: str) -> None:
-        offered = materialize(batch)
+        offered, found = materialize_measured(batch, partitions=F.collect_set(edge_partition()))
+        stored = edges.read_keys(offered, found["partitions"])
+        origin = F.min("origin").alias("origin")
         pooled = (
-            union_all([present_in(edges.read(), offered, EDGE_KEY), offered])
+            union_all([stored, offered.withColumn("is_new", F.lit(True))])
+            .withColumn("origin", F.struct("is_new", "file_no", "line_no", "record_id"))
             .withColumn("paper", F.explode_outer("pubmed_ids"))
             .groupBy(*EDGE_KEY, "paper")
-            .agg(F.min("record_id").alias("record_id"))
+            .agg(origin)
             .groupBy(*EDGE_KEY)
-            .agg(
-                F.sort_array(F.collect_list("paper")).alias("pubmed_ids"),
-                F.min("record_id").alias("record_id"),
-            )
+            .agg(F.sort_array(F.collect_list("paper")).alias("pubmed_ids"), origin)
         )
-        edges.upsert(pooled, tag)
+        edges.upsert(pooled.selectExpr("*", "origin.*", "true AS pooled"), tag)
 
     return start(proposed_edges(valid_triplets(feed), "record_id"), upsert, checkpoint, every)
 
@@ -132,7 +140,7 @@ def pool_evidence(
 def evidence_gains(store: GraphStore, earlier_edges: DataFrame) -> DataFrame:
     """The edges that ``pool_evidence`` has touched, with their papers and how many are new."""
     n_earlier = F.size(distinct_entries("pubmed_ids")).alias("n_earlier")
-    touched = store.edges.read().where("record_id IS NOT NULL")
+    touched = store.edges.read().where("pooled")
     return touched.join(earlier_edges.select(*EDGE_KEY, n_earlier), list(EDGE_KEY), "left").select(
         *EDGE_KEY,
         F.isnotnull("n_earlier").alias("was_stored"),

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimgraph.operators.graph import Graph
-from claimgraph.operators.joins import present_in, union_all
-from claimgraph.operators.lookup import CONTEXT_FIELDS
+from claimgraph.operators.joins import absent_from, union_all
+from claimgraph.operators.lookup import CONTEXT_FIELDS, nodes_with_terms
 from claimgraph.operators.ranking import first_wins
 from claimgraph.plans.questions.forms import form_lookups
-from claimgraph.scratch import materialize
+from claimgraph.scratch import materialize, scratch_path
 from claimgraph.sources.ledger import Ledger
 from claimgraph.streaming.runner import start
 
@@ -33,14 +33,30 @@ def waiting_times(spark: SparkSession, output: str) -> Ledger:
     return Ledger(spark, output, schema, ("question_id",))
 
 
+class _RememberedTerms:
+    """Matches terms to nodes that do not change, and searches the names only for unseen terms."""
+
+    def __init__(self, spark: SparkSession):
+        hit = "term string, ontology_id string, name string"
+        self._seen = Ledger(spark, scratch_path(spark, "terms"), "term string")
+        self._hits = Ledger(spark, scratch_path(spark, "hits"), hit, ("term",))
+
+    def __call__(self, nodes: DataFrame, terms: DataFrame) -> DataFrame:
+        unseen = self._seen.append(absent_from(terms, self._seen.read(), ["term"]))
+        if unseen.inputFiles():
+            self._hits.append(nodes_with_terms(nodes, unseen))
+        return self._hits.read_keys(terms)
+
+
 def look_up_questions(
     questions: DataFrame, graph: Graph, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Write the context of each arriving question, for the answering model to pick up."""
     table = saved_contexts(questions.sparkSession, output)
+    match = _RememberedTerms(questions.sparkSession)
 
     def look_up(batch: DataFrame, tag: str) -> None:
-        table.append(form_lookups(batch, graph, "asked_at").contexts(), tag)
+        table.append(form_lookups(batch, graph, "asked_at", match=match).contexts(), tag)
 
     return start(questions, look_up, checkpoint, every)
 
@@ -52,12 +68,16 @@ def pair_replies(
     checkpoint: str,
     every: str | None = None,
     patience: timedelta = PATIENCE,
+    lanes: int = 4,
 ) -> StreamingQuery:
     """Keep each question's earliest answer within ``patience`` and the wait for it; null if none.
 
     Only timestamps decide, so either side may arrive at any time and no watermark is set. An outer
     join could then never give up on a question. Instead a question is written unanswered when it
     arrives, and its row is replaced whenever the inner join finds a better answer.
+
+    The replies to one question are spread over time slots and, within each, over ``lanes`` tasks.
+    The state holds each question once per lane, and a checkpoint is tied to its number of lanes.
     """
     table = waiting_times(questions.sparkSession, output)
     span = patience // timedelta(microseconds=1)
@@ -65,18 +85,20 @@ def pair_replies(
     answers = replies.where("kind = 'answer' AND reply IS NOT NULL").selectExpr(
         "question_id", "reply_id", "unix_micros(replied_at) AS replied"
     )
-    # The time slot in the join key spreads the replies of a much retried question over the tasks.
+    lane = f"pmod(hash(reply_id), {lanes}) AS lane"
+    placed = answers.selectExpr("*", f"replied div {span} AS slot", lane)
     slots = f"sequence(asked div {span}, (asked + {span}) div {span})"
     in_time = (
         asked.selectExpr("*", f"explode({slots}) AS slot")
-        .join(answers.selectExpr("*", f"replied div {span} AS slot"), ["question_id", "slot"])
+        .selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+        .join(placed, ["question_id", "slot", "lane"])
         .selectExpr("question_id", "reply_id", "replied - asked AS wait_micros")
         .where(f"wait_micros BETWEEN 0 AND {span}")
     )
 
     def keep_earliest(batch: DataFrame, tag: str) -> None:
         offered = materialize(batch)
-        both = present_in(table.read(), offered, table.key).unionByName(offered)
+        both = table.read_keys(offered).unionByName(offered)
         earliest_first = [F.asc_nulls_last("wait_micros"), "reply_id"]
         table.upsert(first_wins(both, table.key, earliest_first), tag)
 

@@ -66,6 +66,43 @@ def test_one_partition_is_read_and_replaced_alone(spark, tmp_path, rows):
     assert table.unused_folders() == []
 
 
+def test_keys_are_narrowed_before_versions_are_compared(spark, tmp_path, rows):
+    table = Ledger(spark, str(tmp_path), SCHEMA, key=["key"])
+    table.append(rows(("a", 1), ("b", 1), (None, 1)))
+    table.upsert(rows(("a", 2), ("c", 2)))
+    wanted = table.read_keys(rows(("a", 0), (None, 0), ("absent", 0)))
+    assert bag(wanted) == bag([("a", 2), (None, 1)])
+    plan = wanted._jdf.queryExecution().optimizedPlan().toString()
+    above_window, _, below_window = plan.rpartition("Window")
+    assert "Join" not in above_window and below_window.count("Join LeftSemi") == 2
+
+
+def test_many_batches_leave_few_folders_to_read_and_can_still_be_replayed(spark, tmp_path, rows):
+    table = Ledger(spark, str(tmp_path), SCHEMA, key=["key"])
+    table.append(rows(("base", 0), ("0", -1)))
+    expected = {"base": 0}
+    for batch in range(50):
+        changes = {str(batch % 7): batch, f"own {batch}": batch}
+        table.upsert(rows(*changes.items()).coalesce(1), f"batch-{batch}")
+        expected |= changes
+        assert len(list(tmp_path.iterdir())) - len(table.unused_folders()) <= 10
+    for batch in (3, 49):
+        table.upsert(rows(("replayed", 0)), f"batch-{batch}")
+    assert bag(table.read()) == bag(expected.items())
+
+
+def test_folding_spares_a_large_write_and_revives_no_replaced_partition(spark, tmp_path, rows):
+    table = Ledger(spark, str(tmp_path), SCHEMA, partition=F.col("key"))
+    large = table.append(spark.range(50_000).selectExpr("'large' AS key", "hash(id) AS value"))
+    table.append(rows(("a", 0), ("b", 0)))
+    table.replace(rows(("a", 1)), partition="a")
+    for value in range(1, 10):
+        table.append(rows(("b", value)))
+    assert len(table.unused_folders()) == 8
+    assert set(large.inputFiles()) <= set(table.read().inputFiles())
+    assert bag(table.read(["a", "b"])) == bag([("a", 1), *(("b", value) for value in range(10))])
+
+
 def folder_of(table):
     return Path(urlparse(table.inputFiles()[0]).path).parent
 
