@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,61 +22,80 @@ from claimgraph.scratch import materialize, materialize_measured, release
 
 log = logging.getLogger(__name__)
 
-# From this modularity on the communities are clear, and only a large gain is worth another move.
-# Below it, progress often starts slowly, so the search is more patient.
-CLEAR_MODULARITY = 0.4
-_LARGE_GAIN = 0.03
-_LEVEL_PATIENCE = {"moves": 5, "small_gain": 0.01}
-_FINAL_PATIENCE = {"moves": 60, "small_gain": 0.001}
+# A pass has converged when a move of all its vertices raises modularity by less than this.
+TOLERANCE = 0.001
 # If all vertices moved at once, neighbours would swap places for ever.
 _PERCENT_MOVING = 65
+# While a larger share moves, nearly every vertex has a moving neighbour, and all are weighed anew.
+_FEW_MOVING = 0.05
 
 
 def _volumes(members: DataFrame) -> DataFrame:
     return members.groupBy("community").agg(F.expr("sum(degree) AS volume"))
 
 
-def _move(links: DataFrame, members: DataFrame, total: int, turn: int) -> tuple[DataFrame, float]:
-    """The members after one simultaneous move, and the modularity that they had before it."""
+def _stirred_links(links: DataFrame, members: DataFrame) -> DataFrame:
+    """The links of the vertices that wanted to move in the last turn, or saw a neighbour move."""
+    movers = members.where("moved").selectExpr("vertex AS dst")
+    neighbours = probe_join(links, movers, ["dst"], "left_semi").select("src")
+    stirred = neighbours.union(members.where("restless").select("vertex")).distinct()
+    return probe_join(links, stirred, ["src"], "left_semi", sized_like=members)
+
+
+def _move(links: DataFrame, members: DataFrame, total: int) -> tuple[DataFrame, float, float]:
+    """One simultaneous move: the new members, the old modularity, and the share that moved.
+
+    A vertex whose links are not among ``links`` stays, with the ``outward`` weight that it had.
+    """
     placed = skew_join(members, _volumes(members), ["community"])
-    targets = placed.selectExpr("vertex AS dst", "community", "volume")
+    targets = placed.selectExpr("vertex AS dst", "community", "volume", "turn")
     offers = probe_join(links, targets, ["dst"], sized_like=members)
+    option = ("degree", "turn", "community", "volume")
     options = (
-        placed.selectExpr("vertex", "degree", "community", "volume", "0L weight", "true home")
-        .union(offers.selectExpr("src", "degree", "community", "volume", "weight", "false"))
-        .groupBy("vertex", "degree", "community", "volume")
-        .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(home) AS home"))
+        placed.selectExpr("vertex", *option, "0L weight", "true home", "outward")
+        .union(offers.selectExpr("src", *option, "weight", "false", "0L"))
+        .groupBy("vertex", *option)
+        .agg(*map(F.expr, ("sum(weight) weight", "bool_or(home) home", "sum(outward) outward")))
     )
-    may_move = f"pmod(xxhash64(vertex, degree, {turn}), 100) < {_PERCENT_MOVING}"
     gain = f"weight - double(degree) * (volume - if(home, degree, 0)) / {total}"
-    preference = f"struct(home OR {may_move}, {gain}, home, xxhash64(community))"
+    preference = f"struct({gain}, home, xxhash64(community))"
+    weighed = options.groupBy("vertex", "degree", "turn").agg(
+        F.expr(f"max_by(community, {preference}) AS best"),
+        F.expr("max(if(home, community, NULL)) AS own"),
+        F.expr("if(sum(weight) > 0, sum(if(home, 0, weight)), sum(outward)) AS outward"),
+        F.expr("sum(if(home, volume, 0)) AS home_volume"),
+    )
+    moves = f"best != own AND pmod(xxhash64(vertex, degree, turn), 100) < {_PERCENT_MOVING}"
     moved, before = materialize_measured(
-        options.groupBy("vertex", "degree").agg(
-            F.expr(f"max_by(community, {preference}) AS community"),
-            F.expr("sum(if(home, 0, weight)) AS outward"),
-            F.expr("sum(if(home, volume, 0)) AS home_volume"),
+        weighed.selectExpr(
+            *("vertex", "degree", "outward", "home_volume", "turn + 1 AS turn"),
+            f"if({moves}, best, own) AS community",
+            f"{moves} AS moved",
+            "best != own AS restless",
         ),
         outward=F.sum("outward"),
         expected=F.expr("sum(CAST(degree AS decimal(19, 0)) * home_volume)"),
+        moving=F.expr("sum(if(moved, degree, 0))"),
     )
-    return moved, 1 - before["outward"] / total - int(before["expected"]) / total**2
+    modularity = 1 - before["outward"] / total - int(before["expected"]) / total**2
+    return moved, modularity, before["moving"] / total
 
 
 def _settle(
-    links: DataFrame, members: DataFrame, total: int, moves: int, small_gain: float
+    links: DataFrame, start: DataFrame, total: int, tolerance: float
 ) -> tuple[DataFrame, bool]:
-    """The members after up to ``moves`` moves, and whether any of these was worth making."""
-    previous, reached = members, -math.inf
-    for turn in range(moves):
-        moved, modularity = _move(links, members, total, turn)
+    """The members once a move gains less than ``tolerance``, and whether any gained more."""
+    members = start.selectExpr("vertex", "degree", "community", "0 AS turn", "0L AS outward")
+    previous, reached, moving = members, -math.inf, 1.0
+    for turn in count():
+        weighed = _stirred_links(links, members) if moving < _FEW_MOVING else links
+        moved, modularity, moving = _move(weighed, members, total)
         log.debug("modularity %.3f after %d moves", modularity, turn)
-        if modularity - reached < (small_gain if modularity < CLEAR_MODULARITY else _LARGE_GAIN):
+        if modularity - reached < tolerance:
             release(moved)
             return (members if modularity > reached else previous), turn > 1
-        if turn > 1:
-            release(previous)
+        release(previous)
         previous, members, reached = members, moved, modularity
-    return members, True
 
 
 def _each_alone(sizes: DataFrame) -> DataFrame:
@@ -94,7 +114,7 @@ def _contract(links: DataFrame, members: DataFrame) -> DataFrame:
     return materialize(skew_join(merged.toDF("src", "dst", "weight"), degrees, ["src"]))
 
 
-def find_communities(links: DataFrame) -> DataFrame:
+def find_communities(links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """A ``community`` label for each ``vertex`` of a network, given its links both ways."""
     degrees, found = materialize_measured(
         links.groupBy("src").agg(F.count("*").alias("degree")), total=F.sum("degree")
@@ -104,14 +124,14 @@ def find_communities(links: DataFrame) -> DataFrame:
         return _each_alone(degrees).select("vertex", "community")
     finest = materialize(spread(probe_join(links, degrees, ["src"]).selectExpr("*", "1L weight")))
 
-    members, gaining = _settle(finest, _each_alone(degrees), total, **_LEVEL_PATIENCE)
+    members, gaining = _settle(finest, _each_alone(degrees), total, tolerance)
     level, labels = finest, members
     while gaining:
         level = _contract(level, members)
         alone = _each_alone(_volumes(members))
-        members, gaining = _settle(level, alone, total, **_LEVEL_PATIENCE)
+        members, gaining = _settle(level, alone, total, tolerance)
         merged = members.selectExpr("vertex AS part", "community")
         parts = labels.selectExpr("vertex", "degree", "community AS part")
         labels = skew_join(parts, merged, ["part"]).drop("part")
-    refined, _ = _settle(finest, materialize(labels), total, **_FINAL_PATIENCE)
+    refined, _ = _settle(finest, materialize(labels), total, tolerance)
     return refined.select("vertex", "community")

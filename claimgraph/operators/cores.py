@@ -2,35 +2,62 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.operators.joins import skew_join
-from claimgraph.scratch import materialize_measured, release
+from claimgraph.scratch import materialize, materialize_measured, release
+from claimgraph.session import share_package
 
+BLOCK_VERTICES = 4096
 
-def k_core(links: DataFrame, k: int) -> DataFrame:
+
+def _peel(degrees: pa.Table, inner_links: pa.Table, k: int) -> pa.Table:
+    """The vertices of one block that must go even if all vertices outside it stay."""
+    degree = dict(zip(degrees["src"].to_pylist(), degrees["degree"].to_pylist()))
+    gone = [vertex for vertex, n in degree.items() if n < k]
+    by_source = inner_links.sort_by("src")
+    sources, targets = by_source["src"].to_numpy(), by_source["dst"].to_numpy()
+    for vertex in gone:
+        start, end = np.searchsorted(sources, [vertex, vertex + 1])
+        for neighbour in targets[start:end].tolist():
+            degree[neighbour] -= 1
+            if degree[neighbour] == k - 1:
+                gone.append(neighbour)
+    return pa.table({"vertex": pa.array(gone, pa.int64())})
+
+
+def k_core(links: DataFrame, k: int, block_vertices: int = BLOCK_VERTICES) -> DataFrame:
     """The largest set in which each ``vertex`` has ``k`` neighbours or more, with that ``degree``.
 
-    Weak vertices are peeled off until none is left. Only the degrees are rewritten in each step;
-    the links stay as they are.
+    Weak vertices are peeled off until none is left, and their links leave with them. In each step,
+    every block of consecutive vertices follows its own cascade to the end. So a cascade takes a
+    step only when it crosses to another block, and no task sees more than the links inside one.
     """
-    weak = F.col("degree") < k
-    counted = links.groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("degree"))
-    degrees, found = materialize_measured(counted, weak=F.count_if(weak))
-    while found["weak"]:
-        leaving = degrees.where(weak).selectExpr("vertex AS src")
-        losses = skew_join(links, leaving, ["src"], "left_semi").selectExpr("dst", "-1", "false")
-        remaining = (
-            degrees.where(~weak)
-            .withColumn("member", F.lit(True))
-            .union(losses)
-            .groupBy("vertex")
-            .agg(F.sum("degree").alias("degree"), F.bool_or("member").alias("member"))
-            .where("member")
-            .drop("member")
+
+    def peel(degrees: pa.Table, inner_links: pa.Table) -> pa.Table:
+        return _peel(degrees, inner_links, k)
+
+    share_package(links.sparkSession)
+    block = f"src div {block_vertices}"
+    remaining = links.select("src", "dst")
+    while True:
+        degrees, found = materialize_measured(
+            remaining.groupBy("src").agg(F.count("*").alias("degree")),
+            weak=F.count_if(F.col("degree") < k),
+        )
+        if not found["weak"]:
+            release(remaining)
+            return degrees.toDF("vertex", "degree")
+        inner = remaining.where(f"{block} = dst div {block_vertices}")
+        vertex_blocks, link_blocks = (
+            rows.selectExpr("*", f"{block} AS block").groupBy("block") for rows in (degrees, inner)
         )
-        earlier = degrees
-        degrees, found = materialize_measured(remaining, weak=F.count_if(weak))
-        release(earlier)
-    return degrees
+        gone = materialize(vertex_blocks.cogroup(link_blocks).applyInArrow(peel, "vertex bigint"))
+        earlier = remaining
+        for end in ("src", "dst"):
+            remaining = skew_join(remaining, gone.toDF(end), [end], "left_anti")
+        remaining = materialize(remaining)
+        release(earlier, degrees, gone)

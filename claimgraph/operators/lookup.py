@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from copy import copy
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimgraph.functions.text import join_list
-from claimgraph.model import ENDS, Lookup
+from claimgraph.model import EDGE_KEY, ENDS, Lookup
 from claimgraph.operators.containment import containment_join
 from claimgraph.operators.graph import Graph, node_as_end
-from claimgraph.operators.joins import fits_broadcast, probe_join, skew_join
+from claimgraph.operators.joins import fits_broadcast, many_to_many_join, probe_join, skew_join
 from claimgraph.operators.ranking import number_rows, top_rows_to_depth
 from claimgraph.scratch import materialize, materialize_measured
 
@@ -41,12 +42,20 @@ _SMALL_LIMIT = 10_000
 # Up to this limit it is cheaper to rank all results of a lookup than to count them separately.
 _RANKED_RESULTS = 200
 
+TermMatcher = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def name_contains(term: str) -> Column:
     """Whether a node's lower-cased name holds ``term`` as it is written."""
     return F.lower("name").contains(term)
 
 
+def nodes_with_terms(nodes: DataFrame, terms: DataFrame) -> DataFrame:
+    """The ``ontology_id`` and ``name`` of the nodes that hold each distinct ``term``."""
+    names = nodes.select("ontology_id", "name", F.lower("name").alias("text"))
+    return containment_join(names, terms, "ontology_id").drop("text")
+
+
 def match_edges(graph: Graph, lookup: Lookup) -> DataFrame:
     """The matches of one lookup in name order, numbered by ``row_no``."""
     near, far = ENDS if lookup.direction == "head" else reversed(ENDS)
@@ -68,7 +77,7 @@ def match_edges(graph: Graph, lookup: Lookup) -> DataFrame:
     else:
         first = matches.orderBy(*MATCH_ORDER).limit(limit)
         numbered = first.withColumn("row_no", F.row_number().over(Window.orderBy(*MATCH_ORDER)))
-    return numbered.select("row_no", *MATCH_FIELDS)
+    return numbered.selectExpr("bigint(row_no)", *MATCH_FIELDS)
 
 
 def _search(predicate: str = "predicate", source: str = "source") -> str:
@@ -96,7 +105,7 @@ class LookupBatch:
     the nodes once for all that is asked of the batch.
     """
 
-    def __init__(self, lookups: DataFrame, graph: Graph):
+    def __init__(self, lookups: DataFrame, graph: Graph, match: TermMatcher = nodes_with_terms):
         self._graph = graph
         asked = ("term", "direction", "predicate", "source", "max_rows")
         self._passed_on = [name for name in lookups.columns if name not in asked]
@@ -110,9 +119,8 @@ class LookupBatch:
 
         self._valid = self._lookups.where("search IS NOT NULL")
         terms = self._valid.groupBy("search.term", "search.direction").agg(self._max_depth())
-        names = graph.nodes.select("ontology_id", "name", F.lower("name").alias("text"))
-        hits = containment_join(names, self._valid.select("search.term").distinct(), "ontology_id")
-        self._hits = materialize(skew_join(hits.drop("text"), terms, ["term"]))
+        hits = match(graph.nodes, self._valid.select("search.term").distinct())
+        self._hits = materialize(skew_join(hits, terms, ["term"]))
 
     def within(self, part: Graph) -> LookupBatch:
         """The same lookups on a part of the graph, without matching the terms again."""
@@ -121,7 +129,7 @@ class LookupBatch:
     def matches(self) -> DataFrame:
         """For each lookup its first ``max_rows`` matches in name order, numbered by ``row_no``."""
         found = self._first_matches(self._deepest)
-        rows = skew_join(self._valid, found, ["search"]).where("row_no <= depth")
+        rows = many_to_many_join(found, self._valid, "search").where("row_no <= depth")
         return rows.select(*self._passed_on, "row_no", *MATCH_FIELDS)
 
     def contexts(self) -> DataFrame:
@@ -180,22 +188,22 @@ class LookupBatch:
     def _edges_at_hits(self, deepest: int = _NO_LIMIT) -> DataFrame:
         """The edges at each node that holds a term, once per node however many terms it holds."""
         near = self._hits.groupBy("ontology_id", "direction", "name").agg(self._max_depth(deepest))
-        edges = self._graph.edges.withColumn("evidence", join_list("pubmed_ids"))
+        edges = self._graph.edges
         both_ways = edges.withColumn("direction", F.explode(F.lit(list(ENDS)))).selectExpr(
             "direction",
             _by_direction("head_ontology_id", "tail_ontology_id", "ontology_id"),
             _by_direction("tail_ontology_id", "head_ontology_id", "far_ontology_id"),
             "predicate",
             "source",
-            "evidence",
         )
         at_near = skew_join(both_ways, near, ["ontology_id", "direction"])
         far = node_as_end(self._graph.nodes, "far", "name")
         return skew_join(at_near, far, ["far_ontology_id"])
 
     def _by_search(self, per_node: DataFrame) -> DataFrame:
-        terms = self._hits.select("ontology_id", "direction", "term")
-        return _with_searches(skew_join(per_node, terms, ["ontology_id", "direction"]))
+        end = F.struct("ontology_id", "direction").alias("end")
+        terms = self._hits.select(end, "term")
+        return _with_searches(many_to_many_join(per_node.select("*", end), terms, "end"))
 
     def _search_counts(self) -> DataFrame:
         edges = self._edges_at_hits()
@@ -203,7 +211,10 @@ class LookupBatch:
         return self._by_search(per_node).groupBy("search").agg(F.sum("count").alias("n_matches"))
 
     def _first_matches(self, deepest: int) -> DataFrame:
-        """The first matches of each search. Hubs are trimmed before terms multiply their edges."""
+        """The first matches of each search.
+
+        Hubs are trimmed before terms multiply their edges, and only the winners get their evidence.
+        """
         node_key = ["ontology_id", "direction", "predicate", "source"]
         # Within one of these groups, the order of matches comes down to that of the far ends.
         trimmed = top_rows_to_depth(
@@ -215,10 +226,13 @@ class LookupBatch:
             _by_direction("far_ontology_id", "ontology_id", "tail_ontology_id"),
             _by_direction("name", "far_name", "head_name"),
             _by_direction("far_name", "name", "tail_name"),
-            "evidence",
         )
 
         searches = self._valid.groupBy("search").agg(self._max_depth(deepest))
         wanted = probe_join(self._by_search(per_node), searches, ["search"])
-        wanted = wanted.select("search", "depth", *MATCH_FIELDS)
-        return top_rows_to_depth(wanted, ["search"], MATCH_ORDER, deepest, "row_no").drop("depth")
+        wanted = wanted.select("search", "depth", *MATCH_ORDER)
+        first = top_rows_to_depth(wanted, ["search"], MATCH_ORDER, deepest, "row_no").drop("depth")
+        evidence = self._graph.edges.select(*EDGE_KEY, join_list("pubmed_ids").alias("evidence"))
+        # Stored winners have a known size. If they are few, large edges are only scanned for them.
+        winners = first if fits_broadcast(evidence) else materialize(first)
+        return skew_join(winners, evidence, EDGE_KEY)

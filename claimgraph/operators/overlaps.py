@@ -1,8 +1,8 @@
 """Counting the two-step paths from ``a`` over ``via`` to ``b``, exactly, in spite of hubs.
 
 A hub that touches a tenth of either side would put a hundredth of all possible pairs through a
-join. So the hubs are never joined row by row. Rows of ``a`` that touch the same hubs share a
-``profile``, and the paths over hubs are counted once per profile.
+join. So the hubs, however many, are never joined row by row. On each side, the rows that touch the
+same hubs share a *profile*, and the paths over hubs are counted once per pair of profiles.
 """
 
 from __future__ import annotations
@@ -12,62 +12,67 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimgraph.operators.joins import key_sizes, skew_join, spread, tiled_join
+from claimgraph.operators.joins import key_sizes, many_to_many_join, skew_join, tiled_join
 from claimgraph.operators.ranking import top_rows, top_rows_for_members
-from claimgraph.scratch import materialize, materialize_measured
-
-# At most 2 ** 16 profiles, which bounds what is broadcast. Further hubs go through the tiled join.
-MAX_HUBS = 16
+from claimgraph.scratch import materialize
 
 
 class Paths(NamedTuple):
-    """The summed weight of all paths, in three parts.
+    """The summed weight of all paths, in parts.
 
     ``direct`` has ``a``, ``b``, ``n`` and, included in that, ``n_hubs``, for each pair with a path
-    that avoids the hubs. Any other pair has the weight ``n_hubs`` that ``over_hubs`` gives to ``b``
-    and the profile of ``a``. ``profiles`` lists each ``a`` that touches a hub.
+    that avoids the hubs. Any other pair has the weight ``n_hubs`` that ``over_hubs`` gives to its
+    ``a_profile`` and ``b_profile``. The tables of profiles list the rows that touch a hub.
     """
 
     direct: DataFrame
-    profiles: DataFrame
+    a_profiles: DataFrame
+    b_profiles: DataFrame
     over_hubs: DataFrame
 
 
+def _profiles(at_hubs: DataFrame, side: str, *contact: str) -> tuple[DataFrame, DataFrame]:
+    """The profile of each row of one side, and the hub contacts of each profile.
+
+    A profile is named by a 128-bit digest of its contacts, so that no list of them is ever built.
+    """
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), *contact))) for seed in (1, 2))
+    name = f"{side}_profile"
+    profiles = materialize(at_hubs.groupBy(side).agg(F.concat_ws("-", *halves).alias(name)))
+    return profiles, skew_join(at_hubs, profiles, [side]).select(name, *contact).distinct()
+
+
 def count_paths(left: DataFrame, right: DataFrame) -> Paths:
     """The paths of ``left`` (``a``, ``via``) and ``right`` (``via``, ``b``, ``weight``).
 
-    Both are stored tables without repeated pairs. A ``via`` is a hub if its paths alone outnumber
-    all the rows that take part in the join.
+    Both are stored tables without repeated pairs. A ``via`` is a hub if its paths outnumber the
+    distinct values of ``a`` and ``b``, a bar that does not rise with the number of hubs.
     """
-    cost = F.expr("double(n_left) * n_right")
-    sizes, found = materialize_measured(
-        key_sizes(left, right, "via"), rows=F.expr("coalesce(sum(n_left + n_right), 0)")
-    )
-    heaviest = sizes.where(cost > found["rows"]).orderBy(cost.desc(), "via").limit(MAX_HUBS)
-    own_bit = "shiftleft(1L, row_number() OVER (ORDER BY via)) AS bit"
-    hubs = F.broadcast(materialize(heaviest.selectExpr("via", own_bit)))
-
-    touched = left.join(hubs, "via")
-    profiles = materialize(touched.groupBy("a").agg(F.bit_or("bit").alias("profile")))
-    bits = F.expr(f"transform(sequence(1, {MAX_HUBS}), i -> profile & shiftleft(1L, i))")
-    profile_bits = profiles.select("profile").distinct().withColumn("bit", F.explode(bits))
+    ends = left.select(F.xxhash64("a").alias("end")).union(right.select(F.xxhash64("b", F.lit(0))))
+    n_ends = ends.agg(F.approx_count_distinct("end")).first()[0]
+    sizes = materialize(key_sizes(left, right, "via"))
+    is_hub = F.expr("double(n_left) * n_right") > n_ends
+    hubs = sizes.where(is_hub).select("via")
+
+    a_profiles, a_contacts = _profiles(skew_join(left, hubs, ["via"]), "a", "via")
+    b_profiles, b_contacts = _profiles(skew_join(right, hubs, ["via"]), "b", "via", "weight")
     over_hubs = materialize(
-        spread(right.join(hubs, "via"), "b")
-        .join(F.broadcast(profile_bits.where("bit > 0")), "bit")
-        .groupBy("profile", "b")
+        many_to_many_join(a_contacts, materialize(b_contacts), "via")
+        .groupBy("a_profile", "b_profile")
         .agg(F.sum("weight").alias("n_hubs"))
     )
 
-    profiled = skew_join(left, profiles, ["a"], "left")
+    left = skew_join(left, a_profiles, ["a"], "left")
+    right = skew_join(right, b_profiles, ["b"], "left")
     pairs = (
-        tiled_join(profiled, right, "via", sizes.join(hubs, "via", "left_anti"))
-        .groupBy("a", "profile", "b")
+        tiled_join(left, right, "via", sizes.where(~is_hub))
+        .groupBy("a", "a_profile", "b", "b_profile")
         .agg(F.sum("weight").alias("n"))
     )
-    direct = skew_join(pairs, over_hubs, ["profile", "b"], "left").selectExpr(
+    direct = skew_join(pairs, over_hubs, ["a_profile", "b_profile"], "left").selectExpr(
         "a", "b", "n + coalesce(n_hubs, 0) AS n", "coalesce(n_hubs, 0) AS n_hubs"
     )
-    return Paths(direct, profiles, over_hubs)
+    return Paths(direct, a_profiles, b_profiles, over_hubs)
 
 
 def strongest_paths(
@@ -78,16 +83,19 @@ def strongest_paths(
     Pairs with less than ``at_least``, and those in ``barred`` (``a``, ``b``), are left out.
 
     Direct paths only ever add weight. So a ``b`` without one can be among the best only if it is
-    among the first of its profile: ``k`` of them, and one more for each barred pair.
+    among the first for the profile of ``a``: ``k`` of them, and one more for each barred pair. No
+    more than that many members of any ``b_profile`` are listed either.
     """
     paths = count_paths(left, right)
-    members = paths.profiles.withColumn("depth", F.lit(k))
+    members = paths.a_profiles.withColumn("depth", F.lit(k))
     if barred is not None:
         members = members.join(barred.groupBy("a").count(), "a", "left").selectExpr(
-            "a", "profile", "depth + coalesce(count, 0) AS depth"
+            "a", "a_profile", "depth + coalesce(count, 0) AS depth"
         )
-    strong = paths.over_hubs.where(F.col("n_hubs") >= at_least)
-    leaders = top_rows_for_members(members, strong, ["profile"], [F.desc("n_hubs"), "b"])
+    depths = members.groupBy("a_profile").agg(F.max("depth").alias("depth"))
+    strong = skew_join(paths.over_hubs.where(F.col("n_hubs") >= at_least), depths, ["a_profile"])
+    listed = top_rows_for_members(strong, paths.b_profiles, ["b_profile"], ["b"]).drop("depth")
+    leaders = top_rows_for_members(members, listed, ["a_profile"], [F.desc("n_hubs"), "b"])
     pairs = (
         paths.direct.where(F.col("n") >= at_least)
         .select("a", "b", "n")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimgraph.operators.joins import skew_join
+from claimgraph.operators.joins import many_to_many_join, skew_join
 from claimgraph.scratch import materialize, materialize_measured
 
 Order = Sequence[Column | str]
@@ -21,7 +21,7 @@ def _group_limit(rows: DataFrame) -> int:
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Order, k: int, place: str = "place"
 ) -> DataFrame:
-    """The first ``k`` rows of each group, numbered from 1 in the column ``place``.
+    """The first ``k`` rows of each group, numbered from 1 in the bigint column ``place``.
 
     Every task trims its groups before the shuffle, so a hot group sends at most ``k`` rows per
     task. Null keys are equal. A ``k`` too large for trimming is handled by ``number_rows``.
@@ -30,7 +30,8 @@ def top_rows(
         return number_rows(rows, keys, order, place).where(F.col(place) <= k)
     # Leading with a hash lets the sort tell groups apart without comparing their strings.
     window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
-    return rows.withColumn(place, F.row_number().over(window)).where(F.col(place) <= k)
+    first = rows.withColumn(place, F.row_number().over(window)).where(F.col(place) <= k)
+    return first.withColumn(place, F.col(place).cast("bigint"))
 
 
 def first_wins(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -66,9 +67,11 @@ def join_to_depth(members: DataFrame, ranked: DataFrame, keys: Sequence[str]) ->
     def page(place: str) -> str:
         return f"length(bin({place} div 16))"
 
-    paged = ranked.withColumn("page", F.expr(page("place")))
+    key = F.struct(*keys, F.col("page").cast("int").alias("page")).alias("_page")
+    paged = ranked.withColumn("page", F.expr(page("place"))).select("*", key).drop(*keys, "page")
     needed = members.selectExpr("*", f"explode(sequence(1, {page('depth')})) AS page")
-    return skew_join(needed, paged, [*keys, "page"]).where("place <= depth").drop("page", "place")
+    met = many_to_many_join(needed.select("*", key), materialize(paged), "_page")
+    return met.where("place <= depth").drop("_page", "page", "place")
 
 
 def top_rows_for_members(

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimgraph.operators.joins import key_sizes, skew_join, tiled_join
+from claimgraph.operators.joins import key_sizes, many_to_many_join, skew_join, tiled_join
 from claimgraph.operators.ranking import top_rows_to_depth
 from claimgraph.scratch import materialize, materialize_measured
 
@@ -59,7 +59,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
         .where(f"seen + least(rest, {untried}) >= {needed}")
     )
 
-    items = skew_join(proposed, members.toDF("y", "item"), ["y"])
+    items = many_to_many_join(proposed, members.toDF("y", "item"), "y")
     shared = skew_join(items, members.toDF("x", "item"), ["x", "item"], "left_semi")
     return (
         shared.groupBy(*pair)

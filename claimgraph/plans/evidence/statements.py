@@ -77,7 +77,7 @@ def inferred_links(chem_disease: DataFrame, k: int = 10) -> DataFrame:
     )
     order = [F.desc("best_score"), F.desc("n_genes"), "diseaseid"]
     best = top_rows(pairs, ["chemicalid"], order, k)
-    return best.select("chemicalid", "place", "diseaseid", "best_score", "n_genes")
+    return best.selectExpr("chemicalid", "int(place)", "diseaseid", "best_score", "n_genes")
 
 
 def study_context(exposures: DataFrame) -> DataFrame:

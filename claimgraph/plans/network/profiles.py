@@ -62,7 +62,7 @@ def best_supported_chemicals(graph: Graph, k: int = 10) -> DataFrame:
     return skew_join(best, names, ["chemical"]).selectExpr(
         "outcome AS disease_id",
         "predicate",
-        "place",
+        "int(place)",
         "chemical AS chemical_id",
         "name AS chemical",
         "n_papers",

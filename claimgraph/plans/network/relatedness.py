@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimgraph.model import DISEASE, OUTCOME_TYPES
 from claimgraph.operators.graph import Graph
-from claimgraph.operators.joins import skew_join
+from claimgraph.operators.joins import many_to_many_join, skew_join
 from claimgraph.operators.overlaps import count_paths, strongest_paths
 from claimgraph.operators.set_similarity import similar_sets
 from claimgraph.scratch import materialize
@@ -38,7 +38,9 @@ def bridges(graph: Graph, k: int = 5, min_chemicals: int = 2) -> DataFrame:
         k,
         at_least=min_chemicals,
     )
-    return strongest.selectExpr("a AS disease_id", "place", "b AS phenotype_id", "n AS n_chemicals")
+    return strongest.selectExpr(
+        "a AS disease_id", "int(place)", "b AS phenotype_id", "n AS n_chemicals"
+    )
 
 
 def _peer_votes(
@@ -56,14 +58,20 @@ def _peer_votes(
         of_treaters.selectExpr("effect AS via", "chemical AS b", "1L AS weight"),
     )
     single_peers = shared.direct.where(f"n >= {min_effects} AND n_hubs < {min_effects} AND a != b")
-    group_peers = shared.over_hubs.where(f"n_hubs >= {min_effects}").withColumnRenamed("b", "peer")
-    group_votes = skew_join(treats, group_peers, ["peer"]).groupBy("profile", "outcome").count()
+    group_peers = shared.over_hubs.where(f"n_hubs >= {min_effects}")
+    profiled = skew_join(treats, shared.b_profiles.withColumnRenamed("b", "peer"), ["peer"])
+    treated = materialize(profiled.groupBy("b_profile", "outcome").count())
+    group_votes = (
+        many_to_many_join(group_peers, treated, "b_profile")
+        .groupBy("a_profile", "outcome")
+        .agg(F.sum("count").alias("count"))
+    )
 
     voters = single_peers.selectExpr("a", "concat('peer ', b) AS via").union(
-        shared.profiles.selectExpr("a", "concat('group ', profile)")
+        shared.a_profiles.selectExpr("a", "concat('group ', a_profile)")
     )
     votes = treats.selectExpr("concat('peer ', peer) AS via", "outcome AS b", "1L AS weight").union(
-        group_votes.selectExpr("concat('group ', profile)", "outcome", "count")
+        group_votes.selectExpr("concat('group ', a_profile)", "outcome", "count")
     )
     return materialize(voters), materialize(votes)
 
@@ -82,4 +90,4 @@ def treatment_candidates(graph: Graph, k: int = 10, min_effects: int = 2) -> Dat
 
     barred = to_diseases.selectExpr("chemical AS a", "outcome AS b")
     best = strongest_paths(*_peer_votes(effects, treats, min_effects), k, barred=barred)
-    return best.selectExpr("a AS chemical_id", "place", "b AS disease_id", "n AS n_peers")
+    return best.selectExpr("a AS chemical_id", "int(place)", "b AS disease_id", "n AS n_peers")

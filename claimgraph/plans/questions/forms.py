@@ -10,13 +10,15 @@ from claimgraph.model import DEFAULT_MAX_ROWS
 from claimgraph.operators.containment import containment_join
 from claimgraph.operators.edit_distance import close_pairs
 from claimgraph.operators.graph import Graph
-from claimgraph.operators.lookup import LookupBatch
+from claimgraph.operators.lookup import LookupBatch, TermMatcher, nodes_with_terms
 from claimgraph.operators.ranking import top_rows
 from claimgraph.operators.triplets import FEED_ORDER, valid_triplets
 from claimgraph.scratch import materialize
 
 
-def form_lookups(questions: DataFrame, graph: Graph, *keep: str) -> LookupBatch:
+def form_lookups(
+    questions: DataFrame, graph: Graph, *keep: str, match: TermMatcher = nodes_with_terms
+) -> LookupBatch:
     """The lookups of ``questions``, passing on ``question_id`` and the columns in ``keep``.
 
     Terms are stripped and lower-cased, and a question without a limit gets the default one.
@@ -30,7 +32,7 @@ def form_lookups(questions: DataFrame, graph: Graph, *keep: str) -> LookupBatch:
         "source",
         F.coalesce("max_rows", F.lit(DEFAULT_MAX_ROWS)).alias("max_rows"),
     )
-    return LookupBatch(lookups, graph)
+    return LookupBatch(lookups, graph, match)
 
 
 def coverage(questions: DataFrame, graph: Graph) -> DataFrame:
@@ -63,4 +65,4 @@ def suggestions(questions: DataFrame, nodes: DataFrame, per_term: int = 3) -> Da
     known = containment_join(names, terms, "text").select("term").distinct()
     close = close_pairs(terms.join(known, "term", "left_anti"), names)
     closest = top_rows(close, ["term"], ["distance", "text"], per_term)
-    return closest.selectExpr("term", "place", "text AS suggestion", "distance")
+    return closest.selectExpr("term", "int(place)", "text AS suggestion", "distance")

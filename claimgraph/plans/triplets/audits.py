@@ -183,6 +183,6 @@ def preview(dumps: Dumps, rows: int = 3) -> DataFrame:
     triplets = source_triplets(dumps)
     totals = triplets.groupBy("source_rank").agg(F.count("line_no").alias("n_triplets"))
     first = top_rows(triplets, ["source_rank"], DUMP_ORDER, rows, "row_no")
-    return first.join(totals, "source_rank").select(
-        "source", "row_no", "head", "predicate", "tail", "tail_type", "n_triplets"
+    return first.join(totals, "source_rank").selectExpr(
+        "source", "int(row_no)", "head", "predicate", "tail", "tail_type", "n_triplets"
     )

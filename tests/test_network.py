@@ -2,9 +2,11 @@
 
 from collections import Counter, defaultdict
 from itertools import combinations
+from random import Random
 
 import pytest
 
+from claimgraph.operators import cores
 from claimgraph.operators.communities import find_communities
 from claimgraph.operators.components import connected_components
 from claimgraph.operators.distances import hop_counts
@@ -12,6 +14,7 @@ from claimgraph.operators.network import both_ways
 from claimgraph.plans.identity.queries import resolve_entities
 from claimgraph.plans.network import queries
 from claimgraph.plans.sql import load_sql
+from claimgraph.scratch import materialize
 from tests.support import by_hand
 from tests.support.tables import bag, frame, on_tables, read_rows, run_sql
 
@@ -72,6 +75,18 @@ def test_dense_core(spark, folder):
     assert bag(found) == bag(by_hand.core(by_hand.stored_neighbours(folder), 5).items())
 
 
+def test_a_long_cascade_is_peeled_in_few_steps(spark, monkeypatch):
+    steps, measure = [], cores.materialize_measured
+    monkeypatch.setattr(
+        cores, "materialize_measured", lambda rows, **of: steps.append(rows) or measure(rows, **of)
+    )
+    pairs = [(n, n + step) for n in range(5000) for step in (1, 2, 3) if n + step < 5000]
+    pairs += [*combinations(range(4999, 5006), 2)]
+    found = cores.k_core(both_ways(frame(spark, PAIRS, pairs)), 5, block_vertices=1000)
+    assert bag(found) == bag(by_hand.core(by_hand.neighbours_of(range(5006), pairs), 5).items())
+    assert found.count() == 7 and len(steps) <= 6
+
+
 @on_tables("sample", "odd", "empty")
 def test_shortest_chains(spark, folder):
     around, papers = by_hand.stored_neighbours(folder), defaultdict(set)
@@ -108,6 +123,19 @@ def test_communities_have_a_high_modularity(spark, sample):
     assert by_hand.modularity(*checked_communities(spark, sample)) > 0.5
 
 
+def test_large_sparse_planted_groups_are_found(spark):
+    random, pairs = Random(1), set()
+    while len(pairs) < 100_000:
+        one = random.randrange(20_000)
+        group = (one + (0 if random.random() < 0.62 else random.randrange(1, 10))) % 10
+        other = random.randrange(group, 20_000, 10)
+        if one != other:
+            pairs.add((min(one, other), max(one, other)))
+    labels = find_communities(both_ways(materialize(frame(spark, PAIRS, pairs)))).collect()
+    around = by_hand.neighbours_of(range(20_000), pairs)
+    assert by_hand.modularity(around, by_hand.groups(labels).values()) > 0.45
+
+
 def test_communities_do_not_depend_on_the_partitioning(spark, odd, configure):
     first = checked_communities(spark, odd)
     configure({"spark.sql.shuffle.partitions": 3})

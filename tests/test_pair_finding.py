@@ -98,6 +98,22 @@ def test_paths_over_hubs_are_counted_without_listing_their_pairs(spark):
     assert sum(part.count() for part in count_paths(*sides)) < len(totals) / 10
 
 
+def test_forty_hubs_are_not_joined_pair_by_pair(spark):
+    def touched(row):
+        return {(row + step) % 40 for step in range(1 + row % 3)}
+
+    left = [(a, via) for a in range(4000) for via in touched(a)]
+    right = [(via, b, 1) for b in range(4000) for via in touched(b)]
+    best = {
+        a: sorted((-len(touched(a) & touched(b)), b) for b in range(4000))[:3] for a in range(120)
+    }
+    expected = [(a, b, -n, at) for a in range(4000) for at, (n, b) in enumerate(best[a % 120], 1)]
+    sides = frame(spark, "a int, via int", left), frame(spark, "via int, b int, weight int", right)
+    assert bag(strongest_paths(*sides, 3)) == bag(expected)
+    paths = count_paths(*sides)
+    assert paths.direct.isEmpty() and paths.over_hubs.count() < len(left)
+
+
 @pytest.mark.parametrize("query", [network.treatment_candidates, network.phenotype_disease_bridges])
 def test_hub_chemicals_and_hub_effects_count_like_any_other(spark, tmp_path, query):
     random = Random(9)

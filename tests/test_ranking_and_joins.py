@@ -62,6 +62,11 @@ def test_each_group_is_cut_at_its_own_depth(spark, configure, grouped):
     assert bag(found) == bag(row for row in grouped if row[2] <= depths[row[0]])
 
 
+def test_places_have_one_type_whatever_the_limit(spark):
+    ranked = (ranking.top_rows(spark.range(3), ["id"], ["id"], k) for k in (2, 10**6))
+    assert {dict(rows.dtypes)["place"] for rows in ranked} == {"bigint"}
+
+
 def test_each_member_reads_its_group_to_its_own_depth(spark, grouped):
     members = [("hot", 1), ("hot", 32), ("hot", 300), ("a", 31), ("absent", 5)]
     found = ranking.top_rows_for_members(
@@ -111,3 +116,11 @@ def test_a_tiled_join_spreads_the_matches_of_one_key(spark):
     tiled = joins.tiled_join(left, right, "key", joins.key_sizes(left, right, "key"), side=16)
     assert bag(tiled) == bag(left.join(right, "key"))
     assert largest_task_share(tiled) < 1 / 4
+
+
+@pytest.mark.parametrize("threshold", ["10m", -1])
+def test_a_small_key_with_a_large_product_is_spread(spark, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    rows = materialize(spark.range(3000, numPartitions=1).selectExpr("0 AS key", "id"))
+    matches = joins.many_to_many_join(rows, rows.toDF("key", "other"), "key")
+    assert matches.count() == 3000**2 and largest_task_share(matches) < 1 / 3
