@@ -25,14 +25,15 @@ def _chemicals(graph: Graph, links: DataFrame, k: int) -> DataFrame:
     return depths.join(communities.selectExpr("ontology_id AS chemical", "community"), "chemical")
 
 
-def _scores(links: DataFrame, chemicals: DataFrame, n_chemicals: int) -> DataFrame:
+def _scores(links: DataFrame, chemicals: DataFrame, n_chemicals: int, deepest: int) -> DataFrame:
     """The ``score`` of every disease that can be among a community's best."""
     groups = chemicals.groupBy("community").agg(
         F.count("*").alias("size"), F.max("depth").alias("depth")
     )
     overall = materialize(links.groupBy("outcome").agg((F.count("*") / n_chemicals).alias("share")))
     # Diseases without a link from a community rank by their overall share alone.
-    popular = join_to_depth(groups, number_rows(overall, [], [F.desc("share"), "outcome"]), [])
+    ranking = number_rows(overall, [], [F.desc("share"), "outcome"])
+    popular = join_to_depth(groups, ranking.where(F.col("place") <= deepest), [])
     counts = (
         skew_join(links, chemicals, ["chemical"])
         .selectExpr("community", "outcome", "1 AS n")
@@ -54,14 +55,18 @@ def likely_links(graph: Graph, k: int = 10) -> DataFrame:
     first of its community's ranking: ``k``, and one more for each link that it already has.
     """
     links = materialize(graph.chemical_edges(DISEASE).select("chemical", "outcome").distinct())
-    chemicals, found = materialize_measured(_chemicals(graph, links, k), n=F.count("*"))
-    scores = _scores(links, chemicals, max(found["n"], 1))
+    chemicals, found = materialize_measured(
+        _chemicals(graph, links, k), n=F.count("*"), deepest=F.max("depth")
+    )
+    scores = _scores(links, chemicals, max(found["n"], 1), found["deepest"] or 0)
 
     order = [F.desc("score"), "outcome"]
     offered = top_rows_for_members(chemicals, scores, ["community"], order)
     unlinked = offered.join(links, ["chemical", "outcome"], "left_anti")
     best = top_rows(unlinked, ["chemical"], order, k)
-    return best.selectExpr("chemical AS chemical_id", "place", "outcome AS disease_id", "score")
+    return best.selectExpr(
+        "chemical AS chemical_id", "int(place)", "outcome AS disease_id", "score"
+    )
 
 
 def with_confirmation(predictions: DataFrame, chem_disease: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from claimgraph.operators.lookup import LookupBatch
 from claimgraph.plans.learning.embeddings import node_embeddings
 from claimgraph.plans.learning.evidence_kind import treatment_chances
 from claimgraph.plans.learning.missing_links import likely_links, with_confirmation
-from claimgraph.plans.learning.question_intent import predicted_intents
-from claimgraph.plans.learning.question_terms import read_lookups
+from claimgraph.plans.learning.question_intent import ANY_PREDICATE, predicted_intents
+from claimgraph.plans.learning.question_terms import predicted_lookups
 from claimgraph.sources.dumps import require_dump
 from claimgraph.sources.store import open_graph
 from claimgraph.sources.tables import read_table
@@ -33,6 +33,11 @@ def learn_question_intent(spark: SparkSession, folder: str) -> DataFrame:
     return predicted_intents(read_table(spark, folder, "questions"))
 
 
+def learn_question_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """The term, direction and predicate in each question's text, and whether its form agrees."""
+    return predicted_lookups(read_table(spark, folder, "questions"))
+
+
 def learn_node_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """A vector of 32 numbers per linked node, to retrieve related nodes by similarity."""
     return node_embeddings(open_graph(spark, folder))
@@ -40,7 +45,13 @@ def learn_node_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def free_text_contexts(spark: SparkSession, folder: str) -> DataFrame:
     """The context of every question by the lookup that is read from its text, form or no form."""
-    read = read_lookups(read_table(spark, folder, "questions"))
+    read = learn_question_lookups(spark, folder).selectExpr(
+        "question_id",
+        "held_out",
+        "predicted_term AS term",
+        "predicted_direction AS direction",
+        f"nullif(predicted_predicate, '{ANY_PREDICATE}') AS predicate",
+    )
     lookups = read.selectExpr(
         "*",
         "struct(term, direction, predicate) AS lookup",

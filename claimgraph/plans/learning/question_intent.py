@@ -1,76 +1,99 @@
-"""Which direction and predicate a free-text question asks for, learned from the filled-in forms."""
+"""Which direction and predicate a free-text question asks for, learned from the filled-in forms.
+
+The model is naive Bayes over all phrases of the examples. It is a table with one row per phrase.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import log
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.functions.text import fold
 from claimgraph.model import ENDS, PREDICATES
-from claimgraph.operators.joins import spread
-from claimgraph.scratch import materialize_measured
+from claimgraph.operators.joins import probe_join, spread
+from claimgraph.scratch import materialize, materialize_measured
 
 HOLD_OUT_EVERY = 5
 ANY_PREDICATE = "ANY"
-_VOCABULARY_SIZE = 1 << 16
-# Rarer phrases are mostly the names asked about, which say nothing about the intent.
-_MIN_PHRASE_SHARE = 0.002
+_CLASSES = {"direction": ENDS, "predicate": (ANY_PREDICATE, *PREDICATES)}
+# A phrase is weighed against this many examples of the average mix. Rare phrases are mostly the
+# names asked about, and so they come to say next to nothing about the intent.
+_PRIOR_EXAMPLES = 10
+# Scores are whole numbers of this unit, so that their sums do not depend on the order of the rows.
+_UNIT = 1e-6
+
+
+def has_intent() -> Column:
+    """Whether a question's form names a valid direction, and a valid predicate or none."""
+    predicate = F.col("predicate")
+    valid = F.col("direction").isin(*ENDS) & (predicate.isNull() | predicate.isin(*PREDICATES))
+    return F.coalesce(valid, F.lit(False))
+
+
+def is_held_out() -> Column:
+    return F.col("question_id") % HOLD_OUT_EVERY == 0
 
 
 def _phrases(question: str) -> Column:
     """The words of a question and its pairs of neighbouring words, with marks for both ends."""
     found = F.regexp_extract_all(fold(question), F.lit(r"[\p{L}\p{N}]+|[?:]"), 0)
     before, after = F.array_prepend(found, "^"), F.array_append(found, "$")
-    return F.concat(before, F.zip_with(before, after, lambda a, b: F.concat_ws(" ", a, b)))
+    return F.array_union(before, F.zip_with(before, after, lambda a, b: F.concat_ws(" ", a, b)))
 
 
-def _predict(rows: DataFrame, target: str, classes: Sequence[str], fallback: str) -> DataFrame:
-    """``rows`` with ``predicted_<target>``, by naive Bayes over the ``classes`` of the examples."""
-    if len(classes) < 2:
-        return rows.withColumn(f"predicted_{target}", F.lit(classes[0] if classes else fallback))
-    names = F.lit(sorted(classes))
-    examples = rows.where("trains").withColumn("label", F.array_position(names, F.col(target)) - 1)
-    model = NaiveBayes(smoothing=0.1, probabilityCol="", rawPredictionCol="").fit(examples)
-    predicted = F.get(names, F.col("prediction").cast("int"))
-    return model.transform(rows).withColumn(f"predicted_{target}", predicted).drop("prediction")
+def _class_counts() -> dict[str, Column]:
+    return {
+        name: F.count_if(F.col("trains") & (F.col(target) == name))
+        for target, classes in _CLASSES.items()
+        for name in classes
+    }
 
 
-def predicted_intents(questions: DataFrame) -> DataFrame:
+def _likeliest(classes: Sequence[str], priors: Mapping[str, float]) -> Column:
+    """The class with the highest score; the first one if there were no examples."""
+    options = [
+        F.struct((F.col(name) + round(log(priors[name]) / _UNIT)).alias("score"), F.lit(name))
+        for name in classes
+        if name in priors
+    ]
+    return F.array_max(F.array(*options))["col2"] if options else F.lit(classes[0])
+
+
+def predicted_intents(questions: DataFrame, labelled: Column | None = None) -> DataFrame:
     """Every question with the direction and predicate that its text alone suggests.
 
-    The examples are the questions with valid form fields, where no predicate means ``ANY``. Every
-    fifth question is ``held_out`` for checking.
+    The examples are the ``labelled`` questions, by default all with valid form fields; no predicate
+    means ``ANY``. Every fifth question is ``held_out`` for checking.
     """
-    predicate = F.col("predicate")
-    labelled = F.col("direction").isin(*ENDS) & (predicate.isNull() | predicate.isin(*PREDICATES))
     prepared = spread(questions, "question_id").select(
         "question_id",
-        F.coalesce(labelled, F.lit(False)).alias("labelled"),
-        (F.col("question_id") % HOLD_OUT_EVERY == 0).alias("held_out"),
+        (has_intent() if labelled is None else labelled).alias("labelled"),
+        is_held_out().alias("held_out"),
         "direction",
-        F.coalesce(predicate, F.lit(ANY_PREDICATE)).alias("predicate"),
+        F.coalesce("predicate", F.lit(ANY_PREDICATE)).alias("predicate"),
         _phrases("question").alias("phrases"),
     )
+    counts = _class_counts()
     rows, seen = materialize_measured(
-        prepared.withColumn("trains", F.expr("labelled AND NOT held_out")),
-        direction=F.expr("collect_set(if(trains, direction, NULL))"),
-        predicate=F.expr("collect_set(if(trains, predicate, NULL))"),
+        prepared.withColumn("trains", F.expr("labelled AND NOT held_out")), **counts
     )
-    if seen["direction"]:
-        counter = CountVectorizer(
-            inputCol="phrases",
-            outputCol="features",
-            vocabSize=_VOCABULARY_SIZE,
-            minDF=_MIN_PHRASE_SHARE,
-            binary=True,
-        )
-        rows = counter.fit(rows.where("trains")).transform(rows)
-    rows = _predict(rows, "direction", seen["direction"], fallback=ENDS[0])
-    rows = _predict(rows, "predicate", seen["predicate"], fallback=ANY_PREDICATE)
-    return rows.select(
-        "question_id", "labelled", "held_out", "predicted_direction", "predicted_predicate"
+    n_examples = sum(seen[end] for end in ENDS)
+    priors = {name: n / n_examples for name, n in seen.items() if n}
+
+    def evidence(name: str) -> Column:
+        lift = (counts[name] / priors[name] + _PRIOR_EXAMPLES) / (F.count("*") + _PRIOR_EXAMPLES)
+        return (F.ln(lift) / _UNIT).cast("bigint").alias(name)
+
+    uses = rows.withColumn("phrase", F.explode_outer("phrases")).drop("phrases")
+    model = uses.where("trains").groupBy("phrase").agg(F.count("*"), *map(evidence, priors))
+    key = ["question_id", "labelled", "held_out"]
+    scores = (
+        probe_join(uses.select(*key, "phrase"), materialize(model), ["phrase"], "left")
+        .groupBy(*key)
+        .agg(F.count("*"), *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in priors))
     )
+    predictions = (_likeliest(c, priors).alias(f"predicted_{t}") for t, c in _CLASSES.items())
+    return scores.select(*key, *predictions)

@@ -5,51 +5,65 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimgraph.functions.text import fold
+from claimgraph.functions.text import fold, strip
+from claimgraph.operators.joins import probe_join
 from claimgraph.plans.learning.question_intent import (
     ANY_PREDICATE,
-    HOLD_OUT_EVERY,
+    has_intent,
+    is_held_out,
     predicted_intents,
 )
+from claimgraph.scratch import materialize
 
-_LETTER = r"[\p{L}\p{N}\p{M}]"
-_FRAME_VOCABULARY_SIZE = 2000
+_PAUSE = r"[\s,.:;!?]+"
 
 
-def _frame_words(questions: DataFrame) -> list[str]:
-    """The commonest words that askers put around a term more often than into one."""
-    forms = (
-        questions.where(F.col("question_id") % HOLD_OUT_EVERY != 0)
-        .select(fold("question").alias("text"), fold("term").alias("term"))
-        .where("term != '' AND contains(text, term)")
+def _tokens(text: Column | str) -> Column:
+    """All of a text, cut into words, pauses and single other signs."""
+    return F.regexp_extract_all(text, F.lit(rf"(?s)[\p{{L}}\p{{N}}\p{{M}}]+|{_PAUSE}|."), 0)
+
+
+def _frame_words(examples: DataFrame) -> DataFrame:
+    """Each ``word`` that askers put around a term more often than into one."""
+    parts = (
+        examples.select(fold("question").alias("text"), fold("term").alias("term"))
+        .where("contains(text, term)")
         .selectExpr("stack(2, replace(text, term, ' '), 1, term, -1) AS (part, vote)")
     )
-    words = F.regexp_extract_all("part", F.lit(f"{_LETTER}+"), 0)
-    votes = forms.withColumn("word", F.explode(words)).groupBy("word").agg(F.sum("vote").alias("n"))
-    frame = votes.where("n > 1").orderBy(F.desc("n"), "word").limit(_FRAME_VOCABULARY_SIZE)
-    return [row.word for row in frame.collect()]
+    votes = parts.withColumn("word", F.explode(_tokens("part"))).groupBy("word")
+    return materialize(votes.agg(F.sum("vote").alias("n")).where("n > 1").select("word"))
 
 
-def _without_frame(question: str, words: list[str]) -> Column:
-    """The question without the frame words and the punctuation at its two ends."""
-    frame = rf"(?:[\s,.:;!?]+|(?<!{_LETTER})(?:{'|'.join(words)})(?!{_LETTER}))"
-    return F.regexp_replace(fold(question), rf"\A{frame}*+|({frame}++)(?!\z)|{frame}++", "$1")
+def _terms(questions: DataFrame, frame_words: DataFrame) -> DataFrame:
+    """Each question without the frame words and the pauses at its two ends."""
+    cut = questions.select("question_id", _tokens(fold("question")).alias("tokens"))
+    words = cut.select("question_id", F.posexplode("tokens").alias("position", "word"))
+    words = words.where(~F.col("word").rlike(_PAUSE))
+    extents = (
+        probe_join(words, frame_words, ["word"], "left_anti")
+        .groupBy("question_id")
+        .agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    )
+    term = strip(F.expr("array_join(slice(tokens, first + 1, last - first + 1), '')"))
+    return cut.join(extents, "question_id", "left").select(
+        "question_id", F.nullif(term, F.lit("")).alias("predicted_term")
+    )
 
 
-def read_lookups(questions: DataFrame) -> DataFrame:
+def predicted_lookups(questions: DataFrame) -> DataFrame:
     """Every question with the form fields that its text alone suggests, without an outside model.
 
     The term is what is left when the usual wording of a question is peeled off from both ends.
+    Questions with a complete form are ``labelled``, and ``recovered`` if all predictions match it.
     """
-    terms = _without_frame("question", _frame_words(questions))
+    labelled = has_intent() & F.coalesce(fold("term") != "", F.lit(False))
+    terms = _terms(questions, _frame_words(questions.where(labelled & ~is_held_out())))
+    form = F.struct(fold("term"), "direction", F.coalesce("predicate", F.lit(ANY_PREDICATE)))
+    predicted = [f"predicted_{name}" for name in ("term", "direction", "predicate")]
+    recovered = F.when(F.col("labelled"), F.col("form") == F.struct(*predicted))
     return (
-        questions.select("question_id", terms.alias("term"))
-        .join(predicted_intents(questions), "question_id")
-        .selectExpr(
-            "question_id",
-            "held_out",
-            "term",
-            "predicted_direction AS direction",
-            f"nullif(predicted_predicate, '{ANY_PREDICATE}') AS predicate",
-        )
+        questions.select("question_id", form.alias("form"))
+        .join(terms, "question_id")
+        .join(predicted_intents(questions, labelled), "question_id")
+        .select("question_id", "labelled", "held_out", *predicted, recovered.alias("recovered"))
     )

@@ -143,6 +143,31 @@ def test_lookups_that_are_read_from_the_text_agree_with_the_forms(spark, sample)
     assert same_term > 0.85 * len(held_out) and same_lookup > 0.4 * len(held_out)
 
 
+def test_whole_lookups_of_held_out_questions_are_recovered(spark, large_sample):
+    forms = {row["question_id"]: row for row in read_rows(large_sample, "questions")}
+    scores = []
+    for row in queries.learn_question_lookups(spark, large_sample).collect():
+        form = forms.pop(row.question_id)
+        asked = (form["term"] or "").strip().lower(), form["direction"], form["predicate"] or "ANY"
+        valid = form["direction"] in ENDS and form["predicate"] in (None, *PREDICATES)
+        assert row.labelled == (valid and asked[0] != "")
+        assert row.recovered == (row[3:6] == asked if row.labelled else None)
+        assert (row.predicted_term or "") in form["question"].lower()
+        if row.labelled and row.held_out:
+            scores.append((row.predicted_term == asked[0], row.recovered))
+    terms, lookups = map(sum, zip(*scores))
+    assert not forms and terms >= 0.9 * len(scores) and lookups >= 0.8 * len(scores)
+
+
+def test_a_frame_word_counts_however_many_there_are(spark, tmp_path):
+    def question(question_id):
+        term = f"name{question_id}"
+        return question_id, None, f"Word{question_id // 5}: {term}?", term, "tail"
+
+    folder = write_tables(tmp_path, questions=map(question, range(5 * 2500)))
+    assert queries.learn_question_lookups(spark, folder).where("recovered").count() == 5 * 2500
+
+
 @on_tables("odd", "empty")
 def test_every_text_gets_a_context(spark, folder):
     found = queries.free_text_contexts(spark, folder).where("size(context) = n_results")
