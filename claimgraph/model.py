@@ -45,6 +45,9 @@ QUESTION_SCHEMA = (
 REPLY_SCHEMA = (
     "reply_id bigint, question_id bigint, replied_at timestamp, kind string, reply string"
 )
+GRAPH_QUERY_SCHEMA = (
+    "query_id bigint, query_text string, parameters array<struct<name:string,value:string>>"
+)
 
 
 def field_names(schema: str) -> list[str]:

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimgraph.jvm import require_query
 from claimgraph.operators.graph import Graph
 from claimgraph.operators.joins import skew_join
 from claimgraph.operators.lookup import LookupBatch
@@ -31,35 +32,33 @@ def run_sql(graph: Graph, query: str, parameters: Mapping[str, object] | None =
     and ``tail_name``; longer paths are joins of these. Anything but a query is a parse error.
     """
     spark = graph.nodes.sparkSession
-    spark._jsparkSession.sessionState().sqlParser().parseQuery(query)
+    require_query(spark, query)
     views = {"nodes": graph.nodes, "edges": graph.edges, "relations": graph.named_edges()}
-    created = []
-    try:
-        for name, rows in views.items():
-            rows.createTempView(name)
-            created.append(name)
-        return spark.sql(query, args=dict(parameters or {}))
-    finally:
-        for name in created:
-            spark.catalog.dropTempView(name)
+    definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in views)
+    body = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {definitions} (\n{body}\n)", args=dict(parameters or {}), **views)
 
 
 def run_one_hop_queries(queries: DataFrame, graph: Graph) -> DataFrame:
     """The result rows of a table of ``query_id`` and ``query_text``, each by its own RETURN list.
 
+    A column ``parameters`` may give the values of a query's ``$name`` marks; an empty term finds
+    nothing. Any query outside the one-hop shape fails: those are for ``run_sql``.
+
     Queries that ask the same are run once, under their lowest id; ``n_asked`` counts them. A query
     without results has one row with a null ``row_no`` and the ``status`` ``empty`` or ``failed``.
     """
     unread = F.when(~F.col("supported"), F.col("query_text"))
+    parameters = F.col("parameters") if "parameters" in queries.columns else None
     distinct = materialize(
-        with_lookup(queries)
+        with_lookup(queries, parameters)
         .groupBy("supported", *LOOKUP_FIELDS, "returns", unread.alias("unread"))
         .agg(F.min("query_id").alias("query_id"), F.count("*").alias("n_asked"))
     )
     lookups = LookupBatch(distinct.select("query_id", *LOOKUP_FIELDS), graph)
     matches = materialize(lookups.matches())
     with_rows = skew_join(matches, distinct.drop(*LOOKUP_FIELDS), ["query_id"]).selectExpr(
-        "query_id", "n_asked", "'ok' AS status", "bigint(row_no)", f"{_RETURNED_ROW} AS cells"
+        "query_id", "n_asked", "'ok' AS status", "row_no", f"{_RETURNED_ROW} AS cells"
     )
     without_rows = distinct.join(matches.where("row_no = 1"), "query_id", "left_anti").selectExpr(
         "query_id", "n_asked", "if(supported, 'empty', 'failed') AS status"

@@ -7,30 +7,44 @@ from pyspark.sql import functions as F
 
 from claimgraph.catalog import EXPOSURE
 from claimgraph.functions.prompts import answer_prompt, query_prompt
+from claimgraph.functions.text import strip
 from claimgraph.model import Lookup
+from claimgraph.operators.joins import union_all
 from claimgraph.operators.lookup import CONTEXT_ROWS, match_edges
 from claimgraph.plans.questions import ad_hoc, answering, forms
+from claimgraph.scratch import scratch_path
 from claimgraph.sources.store import open_edges, open_graph, open_nodes
 from claimgraph.sources.tables import read_table
 
+_COUNTERACTING = """
+    SELECT cure.head_ontology_id AS chemical_id, cure.head_name AS chemical,
+           count(DISTINCT cure.tail_ontology_id) AS n_outcomes
+    FROM relations cure
+    SEMI JOIN relations harm
+        ON harm.tail_ontology_id = cure.tail_ontology_id
+        AND contains(lower(harm.head_name), :term)
+        AND harm.predicate IN ('CAUSES', 'MARKER_MECHANISM')
+    WHERE cure.predicate = 'TREATS'
+    GROUP BY ALL"""
+
 
 def chemicals_causing(spark: SparkSession, folder: str, term: str = "alopecia") -> DataFrame:
     """The first ten chemicals that cause an outcome with ``term`` in its name, with evidence."""
     matches = match_edges(open_graph(spark, folder), Lookup(term, "tail", "CAUSES"))
-    return matches.selectExpr("row_no", "head_name AS chemical", "evidence")
+    return matches.selectExpr("int(row_no)", "head_name AS chemical", "evidence")
 
 
 def chemicals_treating(spark: SparkSession, folder: str, term: str = "diabet") -> DataFrame:
     """The first ten chemicals that treat an outcome with ``term`` in its name, with evidence."""
     matches = match_edges(open_graph(spark, folder), Lookup(term, "tail", "TREATS"))
-    return matches.selectExpr("row_no", "head_name AS chemical", "evidence")
+    return matches.selectExpr("int(row_no)", "head_name AS chemical", "evidence")
 
 
 def outcomes_of_chemical(spark: SparkSession, folder: str, term: str = "lead") -> DataFrame:
     """The first ten outcomes of chemicals with ``term`` in their name, in any relation."""
     matches = match_edges(open_graph(spark, folder), Lookup(term, "head"))
     return matches.selectExpr(
-        "row_no", "tail_name AS disease", "predicate AS relationship", "evidence"
+        "int(row_no)", "tail_name AS disease", "predicate AS relationship", "evidence"
     )
 
 
@@ -104,14 +118,33 @@ def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
     return answering.answer_from_log(questions, replies, open_graph(spark, folder))
 
 
+def answer_result_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows behind the answered questions, once for each distinct query."""
+    answers, output = answer_questions(spark, folder), scratch_path(spark, "answers")
+    return answering.save_answers(answers, open_graph(spark, folder), output)["result_rows"]
+
+
 def answer_citation_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the papers that the answers cite were given to the model, exist, or are made up."""
     return answering.citation_verdicts(answer_questions(spark, folder), open_edges(spark, folder))
 
 
 def run_any_graph_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The result rows of every distinct logged query, with the columns and limit that it names."""
-    queries = clean_replies(spark, folder).where("query_text IS NOT NULL")
-    return ad_hoc.run_one_hop_queries(
-        queries.withColumnRenamed("reply_id", "query_id"), open_graph(spark, folder)
+    """The result rows of every distinct one-hop query of the model and of users.
+
+    Each has the columns and limit that it names, and its parameters bound. ``origin`` says whether
+    ``query_id`` is that of a logged ``model`` reply or of a logged ``user`` query.
+    """
+    written = clean_replies(spark, folder).selectExpr(
+        "struct('model' AS origin, reply_id AS query_id) AS query_id", "query_text"
     )
+    sent = read_table(spark, folder, "graph_queries").withColumn("query_text", strip("query_text"))
+    sent = sent.withColumn("query_id", F.expr("struct('user' AS origin, query_id)"))
+    queries = union_all([written, sent]).where("query_text IS NOT NULL")
+    rows = ad_hoc.run_one_hop_queries(queries, open_graph(spark, folder))
+    return rows.select("query_id.*", *rows.columns[1:])
+
+
+def counteracting_chemicals(spark: SparkSession, folder: str, term: str = "lead") -> DataFrame:
+    """Two hops: the chemicals that treat outcomes which those named by ``term`` cause or mark."""
+    return ad_hoc.run_sql(open_graph(spark, folder), _COUNTERACTING, {"term": term})

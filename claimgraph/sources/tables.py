@@ -23,6 +23,7 @@ SCHEMAS = {
     "stored_edges": model.EDGE_SCHEMA,
     "questions": model.QUESTION_SCHEMA,
     "model_replies": model.REPLY_SCHEMA,
+    "graph_queries": model.GRAPH_QUERY_SCHEMA,
 }
 
 

@@ -191,6 +191,18 @@ def _replies(random: Random) -> list[tuple]:
     return replies
 
 
+def _graph_queries(random: Random) -> list[tuple]:
+    lookup = "MATCH (h)-[r:RELATES_TO]->(t) WHERE toLower(h.name) CONTAINS $term RETURN t.name"
+    return [
+        (
+            query_id,
+            random.choice([None, "", "MATCH (n) RETURN n", *[f" {lookup}\n"] * 6]),
+            random.choice([None, [], [("term", None)], *[[("term", _term(random).lower())]] * 6]),
+        )
+        for query_id in range(40)
+    ]
+
+
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """The rows of every input table, by table name."""
     random = Random(seed)
@@ -204,4 +216,5 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "triplet_feed": _feed(random),
         "questions": _questions(random),
         "model_replies": _replies(random),
+        "graph_queries": _graph_queries(random),
     }

@@ -24,6 +24,9 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<string>": pa.list_(pa.string()),
+    "array<struct<name:string,value:string>>": pa.list_(
+        pa.struct({"name": pa.string(), "value": pa.string()})
+    ),
 }
 
 Rows = Iterable[Mapping | Sequence]

@@ -10,11 +10,12 @@ from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from claimgraph.functions.prompts import lookup_as_query
-from claimgraph.model import PREDICATES, SAMPLE_LOOKUPS, Lookup
+from claimgraph.model import GRAPH_QUERY_SCHEMA, PREDICATES, SAMPLE_LOOKUPS, Lookup
 from claimgraph.operators.completion import chat_endpoint, with_replies
 from claimgraph.operators.lookup import match_edges
 from claimgraph.plans.questions import ad_hoc, answering, queries
 from claimgraph.plans.sql import load_sql
+from claimgraph.sources.store import open_graph
 from tests.support.tables import bag, frame, graph_of, read_rows, run_sql
 
 
@@ -156,13 +157,51 @@ def test_one_hop_queries_return_the_columns_that_they_name(spark, graph):
     )
 
 
+def test_parameters_are_bound_as_values(spark, graph):
+    text = (
+        "MATCH (h)-[r:RELATES_TO]->(t) WHERE toLower(t.name) CONTAINS $term "
+        "AND r.predicate = $predicate AND r.source = $source RETURN h.name AS who LIMIT $n"
+    )
+    usual = [("term", "pec"), ("predicate", "TREATS"), ("source", "lab"), ("n", "5")]
+    changes = [
+        ("unused", "1"),
+        ("predicate", "CAUSES"),
+        ("term", "pec' OR '$source\\"),
+        ("n", "ten"),
+        ("source", None),
+    ]
+    rows = [(n, text, [*usual, change]) for n, change in enumerate(changes)]
+    rows += [(5, text.replace("$term", "'$term'"), usual), (6, text.replace("$n", "$N"), usual)]
+    assert bag(ad_hoc.run_one_hop_queries(frame(spark, GRAPH_QUERY_SCHEMA, rows), graph)) == bag(
+        [
+            (0, 1, "ok", 1, [("who", "Zinc")]),
+            (1, 1, "ok", 1, [("who", "Lead")]),
+            (2, 1, "empty", None, None),
+            (3, 2, "failed", None, None),
+            (5, 1, "empty", None, None),
+            (6, 1, "failed", None, None),
+        ]
+    )
+    assert not answering.with_lookup(frame(spark, "query_text string", [[text]])).first().supported
+
+
+def test_saved_answers_point_to_all_their_rows(spark, odd, tmp_path):
+    answers = queries.answer_questions(spark, odd)
+    saved = answering.save_answers(answers, open_graph(spark, odd), str(tmp_path))
+    n_rows = dict(saved["result_rows"].groupBy("result_id").count().collect())
+    assert bag(saved["answers"].drop("result_id")) == bag(answers) and max(n_rows.values()) > 20
+    for answer in saved["answers"].collect():
+        assert (answer.result_id is not None) == (answer.status == "ok")
+        assert n_rows.get(answer.result_id, 0) == answer.n_results
+
+
 def test_logged_queries_find_what_question_answering_finds(spark, odd):
     _, answered = run_sql(
         f"""SELECT DISTINCT reply_id, n_results FROM ({load_sql("answer_questions")})
             JOIN ({load_sql("clean_replies")}) USING (query_text)""",
         odd,
     )
-    rows = queries.run_any_graph_query(spark, odd)
+    rows = queries.run_any_graph_query(spark, odd).where("origin = 'model'")
     counts = dict(rows.groupBy("query_id").agg(F.count("row_no")).collect())
     expected = {reply_id: n for reply_id, n in answered if reply_id in counts}
     assert sum(expected.values()) > 100 and expected.items() <= counts.items()
