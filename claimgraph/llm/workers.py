@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -12,19 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-_IMPORT_ROOT = str(Path(__file__).resolve().parents[2])
-_ROWS_AT_ONCE = 128
-
-
-def share_package(spark: SparkSession) -> None:
-    """Let Python workers look for this package where the application found it.
+from claimgraph.session import share_package
 
-    That is enough on one machine. A cluster needs the package installed or in ``--py-files``.
-    """
-    environment = spark.sparkContext.environment
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if _IMPORT_ROOT not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, _IMPORT_ROOT])
+_ROWS_AT_ONCE = 128
 
 
 def in_python(function: Callable, result: str, *columns: Column | str) -> Column:
