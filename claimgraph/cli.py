@@ -15,6 +15,7 @@ from claimgraph.catalog import SOURCES
 from claimgraph.model import ENDS, FEED_SCHEMA, QUESTION_SCHEMA, REPLY_SCHEMA, Lookup
 from claimgraph.operators.completion import chat_endpoint
 from claimgraph.operators.lookup import match_edges
+from claimgraph.plans.identity.repair import reunite_edges
 from claimgraph.plans.loading import jobs as loading
 from claimgraph.plans.questions import ad_hoc, answering
 from claimgraph.plans.registry import all_queries
@@ -22,6 +23,7 @@ from claimgraph.plans.triplets import jobs as triplets
 from claimgraph.session import build_session
 from claimgraph.sources.exports import write_graph_csv
 from claimgraph.sources.landing import land_files
+from claimgraph.sources.ledger import Ledger, finished_writes
 from claimgraph.sources.store import GraphStore, open_graph
 from claimgraph.streaming import dump_files
 from claimgraph.streaming import feed as feed_streams, questions as question_streams
@@ -43,6 +45,8 @@ _ARGUMENTS = {
     "parameters": {"type": json.loads, "metavar": "JSON"},
     "name": {"choices": sorted(all_queries())},
     "question": {"nargs": "+"},
+    "submitted": {"nargs": "+"},
+    "typed_headers": {"action": "store_true"},
 }
 _COMMANDS: list[Callable] = []
 
@@ -77,6 +81,12 @@ def validate(spark: SparkSession, feed: str, output: str) -> dict:
     return triplets.validate_feed(spark.read.schema(FEED_SCHEMA).parquet(feed), output).counts
 
 
+@command
+def import_triplets(spark: SparkSession, submitted: list, output: str) -> dict:
+    """Validate the triplets in CSV or JSON Lines files, folders or saved exports."""
+    return triplets.import_files(spark, submitted, output).counts
+
+
 @command
 def export_feed(spark: SparkSession, feed: str, output: str) -> str:
     """Export the valid submitted triplets as JSON Lines."""
@@ -89,6 +99,12 @@ def load(spark: SparkSession, raw: str, store: str) -> None:
     loading.load_dumps(spark, raw, store)
 
 
+@command
+def load_delivery(spark: SparkSession, delivery: str, raw: str, store: str) -> None:
+    """Land the delivered gzip files and merge all dumps into a graph store."""
+    loading.load_delivery(spark, delivery, raw, store)
+
+
 @command
 def resume(spark: SparkSession, raw: str, store: str) -> DataFrame:
     """Load only the dumps that are not yet complete in the store."""
@@ -103,8 +119,17 @@ def refresh(spark: SparkSession, dump: str, raw: str, store: str) -> None:
 
 @command
 def merge(spark: SparkSession, feed: str, store: str) -> None:
-    """Merge valid submitted triplets into the store."""
-    loading.merge_feed(spark.read.schema(FEED_SCHEMA).parquet(feed), store)
+    """Merge valid submitted triplets, in Parquet or a table of accepted ones, into the store."""
+    if finished_writes(spark, feed):
+        loading.merge_feed(Ledger(spark, feed, FEED_SCHEMA).read(), store)
+    else:
+        loading.merge_feed(spark.read.schema(FEED_SCHEMA).parquet(feed), store)
+
+
+@command
+def reunite(spark: SparkSession, store: str) -> DataFrame:
+    """Move the edges of nodes under a bare name to their proper id, and list what moved."""
+    return reunite_edges(spark, store).where("n_moved > 0")
 
 
 @command
@@ -124,9 +149,11 @@ def compact(spark: SparkSession, store: str) -> list:
 
 
 @command
-def export_graph(spark: SparkSession, store: str, output: str) -> dict:
+def export_graph(
+    spark: SparkSession, store: str, output: str, *, typed_headers: bool = False
+) -> dict:
     """Export a store as CSV files for the bulk importer of a graph database."""
-    return write_graph_csv(open_graph(spark, store), output)
+    return write_graph_csv(open_graph(spark, store), output, typed_headers)
 
 
 @command
@@ -158,19 +185,26 @@ def sql(spark: SparkSession, store: str, text: str, *, parameters: dict | None =
 
 
 @command
-def ask(spark: SparkSession, store: str, question: list, *, url: str, model: str) -> DataFrame:
-    """Answer free-text questions with a language model."""
+def ask(
+    spark: SparkSession, store: str, question: list, *, url: str, model: str, output: str = ""
+) -> DataFrame:
+    """Answer free-text questions with a language model; --output keeps all result rows too."""
     questions = spark.createDataFrame(enumerate(question, 1), "question_id bigint, question string")
     graph = open_graph(spark, store)
-    return answering.answer_with_model(questions, graph, chat_endpoint(url, model))
+    answers = answering.answer_with_model(questions, graph, chat_endpoint(url, model))
+    return answering.save_answers(answers, graph, output)["answers"] if output else answers
 
 
 @command
-def answer(spark: SparkSession, store: str, questions: str, replies: str) -> DataFrame:
-    """Answer a table of questions from a table of logged model replies."""
+def answer(
+    spark: SparkSession, store: str, questions: str, replies: str, *, output: str = ""
+) -> DataFrame:
+    """Answer questions from logged model replies; --output keeps all result rows too."""
     asked = spark.read.schema(QUESTION_SCHEMA).parquet(questions)
     logged = spark.read.schema(REPLY_SCHEMA).parquet(replies)
-    return answering.answer_from_log(asked, logged, open_graph(spark, store))
+    graph = open_graph(spark, store)
+    answers = answering.answer_from_log(asked, logged, graph)
+    return answering.save_answers(answers, graph, output)["answers"] if output else answers
 
 
 @command
@@ -241,12 +275,13 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(function=function)
         for parameter in list(signature.parameters.values())[1:]:
             details = _ARGUMENTS.get(parameter.name, {})
+            option = f"--{parameter.name.replace('_', '-')}"
             if parameter.kind is not parameter.KEYWORD_ONLY:
                 options.add_argument(parameter.name, **details)
             elif parameter.default is parameter.empty:
-                options.add_argument(f"--{parameter.name}", required=True, **details)
+                options.add_argument(option, required=True, **details)
             else:
-                options.add_argument(f"--{parameter.name}", default=parameter.default, **details)
+                options.add_argument(option, default=parameter.default, **details)
         if signature.return_annotation == "DataFrame":
             options.add_argument("--save", help="write all rows to this new Parquet folder")
     return parser

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimgraph.plans.identity import entities, integrity
+from claimgraph.plans.identity import entities, integrity, repair
+from claimgraph.plans.loading.queries import flat_edges
 from claimgraph.sources.dumps import open_dumps
-from claimgraph.sources.store import open_graph
+from claimgraph.sources.store import open_graph, scratch_store
 
 
 def identity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,6 +25,12 @@ def link_name_keyed_nodes(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.proposed_ids(open_graph(spark, folder))
 
 
+def reunite_name_keyed_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """The edges of a copy of the store after those of such nodes have moved to the proper id."""
+    store = scratch_store(spark, open_graph(spark, folder))
+    return flat_edges(repair.reunite_edges(spark, store.location), "n_edges", "n_moved")
+
+
 def graph_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     """Edges without nodes, nodes without edges, self-edges, empty names and misplaced types."""
     return integrity.problems(open_graph(spark, folder))

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgraph.catalog import Source
-from claimgraph.model import TRIPLET_FIELDS
-from claimgraph.operators.graph import edges_of, nodes_of
+from claimgraph.model import EDGE_KEY, TRIPLET_FIELDS
+from claimgraph.operators.graph import edges_of, nodes_of, proposed_edges
 from claimgraph.operators.triplets import DUMP_ORDER, FEED_ORDER, stored_source_triplets, validate
 from claimgraph.plans.loading.releases import count_by_source
 from claimgraph.scratch import materialize, materialize_measured, temporary_tables
 from claimgraph.sources.dumps import Locations, open_dumps, rejected_records, require_dump
+from claimgraph.sources.landing import land_files
 from claimgraph.sources.store import GraphStore
 
 log = logging.getLogger(__name__)
@@ -37,6 +38,12 @@ def load_dumps(spark: SparkSession, locations: Locations, store_location: str) -
     return store
 
 
+def load_delivery(spark: SparkSession, delivery: str, raw: str, store_location: str) -> GraphStore:
+    """Land the delivered gzip files that are not yet in ``raw``, and load all dumps from there."""
+    land_files(spark, delivery, raw)
+    return load_dumps(spark, raw, store_location)
+
+
 def resume_load(spark: SparkSession, locations: Locations, store_location: str) -> DataFrame:
     """Load only the sources that have fewer edges in the store than in their dump.
 
@@ -46,8 +53,8 @@ def resume_load(spark: SparkSession, locations: Locations, store_location: str)
     store = GraphStore.open(spark, store_location)
     dumps = open_dumps(spark, locations, rejected_records(spark, store_location))
     triplets = stored_source_triplets(dumps)
-    edges = edges_of(triplets, DUMP_ORDER)
-    before = materialize(count_by_source(expected_edges=edges, edges_before=store.edges.read()))
+    keys = proposed_edges(triplets).select(*EDGE_KEY).distinct()
+    before = materialize(count_by_source(expected_edges=keys, edges_before=store.edges.read()))
     incomplete = F.col("edges_before") < F.col("expected_edges")
     pending = [row.source for row in before.where(incomplete).collect()]
     log.info("sources to load: %s", ", ".join(pending) or "none")

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from claimgraph.catalog import PHENO
 from claimgraph.functions.text import join_list
 from claimgraph.model import EDGE_KEY
-from claimgraph.operators.graph import edges_of, join_ends, nodes_of
+from claimgraph.operators.graph import Graph, edges_of, join_ends, nodes_of
+from claimgraph.operators.joins import union_all
 from claimgraph.operators.triplets import FEED_ORDER
 from claimgraph.plans.loading import jobs, releases
 from claimgraph.scratch import scratch_path
+from claimgraph.sources import exports
 from claimgraph.sources.dumps import open_dumps
 from claimgraph.sources.store import open_edges, open_graph, open_nodes, scratch_store
 from claimgraph.sources.tables import read_table
@@ -24,13 +26,18 @@ def flat_edges(edges: DataFrame, *columns: str) -> DataFrame:
     return edges.select(*EDGE_KEY, join_list("pubmed_ids").alias("pubmed_ids"), *columns)
 
 
-def load_graph(spark: SparkSession, folder: str) -> DataFrame:
-    """The edges of a new store that is loaded from the dumps, with the nodes at their ends."""
-    nodes, edges = jobs.load_dumps(spark, folder, scratch_path(spark, "store")).graph()
+def described_edges(graph: Graph, *columns: str) -> DataFrame:
+    """``flat_edges``, followed by the names and types of the nodes at their ends."""
+    nodes, edges = graph
     described = join_ends(edges, nodes, nodes, "name", "node_type").withColumnsRenamed(
         {"head_node_type": "head_type", "tail_node_type": "tail_type"}
     )
-    return flat_edges(described, "head_name", "head_type", "tail_name", "tail_type")
+    return flat_edges(described, *columns, "head_name", "head_type", "tail_name", "tail_type")
+
+
+def load_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """The edges of a new store that is loaded from the dumps, with the nodes at their ends."""
+    return described_edges(jobs.load_dumps(spark, folder, scratch_path(spark, "store")).graph())
 
 
 def resume_graph_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,9 +83,20 @@ def graph_nodes(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each dump is fully in the store, by the count of its edges and by their keys."""
-    return releases.completeness(open_dumps(spark, folder), open_edges(spark, folder))
+    dumps = open_dumps(spark, folder, required=True)
+    return releases.completeness(dumps, open_edges(spark, folder))
 
 
 def release_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The edges in which the present dumps and the stored graph differ."""
-    return releases.edge_differences(open_dumps(spark, folder), open_edges(spark, folder))
+    dumps = open_dumps(spark, folder, required=True)
+    return releases.edge_differences(dumps, open_edges(spark, folder))
+
+
+def export_graph_for_import(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored graph as files for a graph database: each written record, with its ``folder``."""
+    output = scratch_path(spark, "graph")
+    return union_all(
+        exports.read_csv_records(spark, f"{output}/{name}").selectExpr(f"'{name}' AS folder", "*")
+        for name in exports.write_graph_csv(open_graph(spark, folder), output)
+    )

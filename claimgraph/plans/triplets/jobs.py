@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgraph.catalog import SOURCE_NAMES, Source
-from claimgraph.model import FEED_SCHEMA, PREDICATES, TRIPLET_FIELDS, TRIPLET_SCHEMA
+from claimgraph.catalog import Source, source_attribute
+from claimgraph.model import FEED_SCHEMA, TRIPLET_FIELDS, TRIPLET_SCHEMA
 from claimgraph.operators.ranking import first_wins
 from claimgraph.operators.tally import Tally
 from claimgraph.operators.triplets import (
@@ -30,6 +32,7 @@ from claimgraph.scratch import materialize, materialize_measured, temporary_tabl
 from claimgraph.sources import exports
 from claimgraph.sources.dumps import Locations, open_dumps, rejected_records
 from claimgraph.sources.ledger import Ledger
+from claimgraph.sources.submissions import read_submissions
 
 log = logging.getLogger(__name__)
 
@@ -80,32 +83,30 @@ def unify_dumps(spark: SparkSession, locations: Locations, output: str) -> JobRe
 
     Under ``output`` it writes ``unified`` (Parquet), ``unified_json``, ``unified_csv`` and, for
     CSV input, ``rejected_records``. A rerun replaces all of them. The counts are the triplets
-    ``before`` and ``after`` unifying, and the latter ``by_source`` and ``by_predicate``.
+    ``before`` and ``after`` unifying, and the latter ``by_source`` and ``by_predicate``, most
+    frequent first and then in the order in which they were first seen.
     """
     tally = Tally()
     dumps = open_dumps(spark, locations, rejected_records(spark, output))
     triplets = tally.count(source_triplets(dumps), before=True)
-    unified = tally.count(
-        unify(triplets),
-        after=True,
-        **{name: F.col("source") == name for name in SOURCE_NAMES},
-        **{name: F.col("predicate") == name for name in PREDICATES},
-    )
-    saved = saved_triplets(spark, output).replace(unified)
+    saved = saved_triplets(spark, output).replace(unify(triplets))
     exports.write_json(saved.drop("file_no", "line_no"), f"{output}/unified_json")
     exports.write_csv(saved, f"{output}/unified_csv")
 
-    found = tally.result()
-
-    def most_frequent_first(labels: tuple[str, ...]) -> dict[str, int]:
-        ranked = sorted(labels, key=found.get, reverse=True)
-        return {label: found[label] for label in ranked if found[label]}
-
+    first = F.min(F.struct(source_attribute(F.col("source"), "rank"), "file_no", "line_no"))
+    per_file = saved.groupBy("source", "predicate", "file_no").agg(
+        F.count("*").alias("n"), F.min("line_no").alias("line_no")
+    )
+    cells = per_file.groupBy("source", "predicate").agg(first.alias("first"), F.sum("n").alias("n"))
+    by_source, by_predicate = Counter(), Counter()
+    for cell in sorted(cells.collect(), key=lambda cell: cell.first):
+        by_source[cell.source] += cell.n
+        by_predicate[cell.predicate] += cell.n
     counts = {
-        "before": found["before"],
-        "after": found["after"],
-        "by_source": most_frequent_first(SOURCE_NAMES),
-        "by_predicate": most_frequent_first(PREDICATES),
+        **tally.result(),
+        "after": by_source.total(),
+        "by_source": dict(by_source.most_common()),
+        "by_predicate": dict(by_predicate.most_common()),
     }
     log.info("unified triplets: %s", counts)
     return JobResult(saved, counts)
@@ -128,6 +129,12 @@ def validate_feed(feed: DataFrame, output: str) -> JobResult:
     return JobResult(rejected.unionByName(accepted.withColumn("verdict", F.lit("ok"))), counts)
 
 
+@temporary_tables()
+def import_files(spark: SparkSession, locations: Sequence[str], output: str) -> JobResult:
+    """``validate_feed`` for triplets in CSV or JSON Lines files, such as this library's exports."""
+    return validate_feed(read_submissions(spark, locations), output)
+
+
 def export_feed(feed: DataFrame, output: str) -> str:
     """Export each valid submitted triplet once as JSON Lines, and return the export's path."""
     triplets = valid_triplets(delivered_once(feed))

@@ -1,13 +1,15 @@
 """Loads into the graph store: identity by id, repeated runs, and runs that stop midway."""
 
 import csv
+import gzip
+import shutil
 from pathlib import Path
 
 import pytest
 
 from claimgraph.catalog import CHEM_DISEASE, PHENO
 from claimgraph.plans.loading import jobs
-from claimgraph.plans.loading.queries import graph_summary
+from claimgraph.plans.loading.queries import graph_summary, release_diff, source_completeness
 from claimgraph.sources.exports import write_graph_csv
 from claimgraph.sources.ledger import Ledger
 from claimgraph.sources.store import GraphStore, open_graph, scratch_store
@@ -134,7 +136,7 @@ def test_the_export_for_graph_databases_holds_all_nodes_and_whole_edges(spark, o
         return headers, bag(records)
 
     graph = open_graph(spark, odd)
-    paths = write_graph_csv(graph, str(tmp_path))
+    paths = write_graph_csv(graph, str(tmp_path), typed_headers=True)
     assert read(paths["nodes"]) == ({"ontology_id:ID,name,node_type"}, bag(graph.nodes))
 
     ids = {node.ontology_id for node in graph.nodes.collect()}
@@ -145,8 +147,39 @@ def test_the_export_for_graph_databases_holds_all_nodes_and_whole_edges(spark, o
     ]
     header = ":START_ID,:END_ID,:TYPE,predicate,source,pubmed_ids:string[]"
     assert read(paths["relationships"]) == ({header}, bag(whole))
+    assert read(paths["rejects"])[1].total() == graph.edges.count() - len(whole) > 0
 
 
 def test_a_missing_store_is_a_clear_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no graph store"):
         graph_summary(spark, str(tmp_path))
+
+
+def test_a_store_that_cannot_be_read_is_not_taken_for_empty(spark, odd, tmp_path):
+    graph = open_graph(spark, odd)
+    for name, rows in graph._asdict().items():
+        rows.write.parquet(str(tmp_path / "plain" / name))
+    GraphStore.create(spark, str(tmp_path / "store")).restore(graph)
+    shutil.copytree(tmp_path / "store", tmp_path / "unmarked", ignore=shutil.ignore_patterns("_*"))
+    for name in ("plain", "unmarked"):
+        for opening in (graph_summary, GraphStore.create):
+            with pytest.raises(ValueError, match="cannot read the store"):
+                opening(spark, str(tmp_path / name))
+
+
+@pytest.mark.parametrize("query", [source_completeness, release_diff])
+def test_a_release_is_not_checked_without_its_dumps(spark, query):
+    with pytest.raises(FileNotFoundError, match="no dump"):
+        query(spark, scratch_store(spark).location)
+
+
+def test_a_delivery_is_loaded_once(spark, tmp_path):
+    delivery, raw, location = (tmp_path / name for name in ("delivery", "raw", "store"))
+    delivery.mkdir()
+    for number, text in {2: b"Lead,C1,,Gout,D1\r\n", 10: b"Pb,C1,,Gout,D1,,,,,1\n"}.items():
+        (delivery / f"{CHEM_DISEASE.name}.{number}.csv.gz").write_bytes(gzip.compress(text))
+    nodes = [("C1", "Lead", "Chemical"), ("D1", "Gout", "Disease")]
+    edges = [("C1", "D1", "ASSOCIATED_WITH", CHEM_DISEASE.name, [])]
+    for _ in range(2):
+        store = jobs.load_delivery(spark, str(delivery), str(raw), str(location))
+        assert content(store) == (bag(nodes), bag(edges))

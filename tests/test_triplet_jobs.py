@@ -139,3 +139,29 @@ def test_only_over_long_ragged_records_are_rejected(spark, odd, tmp_path):
     rejects = rejected_records(spark, str(tmp_path), "ragged").read().select("position", "reason")
     assert bag(rejects) == bag(ragged.where("problem = 'too_long'").select("record_no", "problem"))
     assert 0 < rejects.count() < ragged.count()
+
+
+def test_equal_counts_are_reported_in_the_order_of_first_appearance(spark, tmp_path):
+    rows = [disease_row(1, "a", "b"), disease_row(2, "c", "d", directevidence="therapeutic")]
+    folder = write_tables(tmp_path / "tables", chem_disease=rows)
+    counts = jobs.unify_dumps(spark, folder, str(tmp_path / "output")).counts
+    assert list(counts["by_predicate"]) == ["ASSOCIATED_WITH", "TREATS"]
+
+
+def test_saved_exports_can_be_submitted_again(spark, odd, tmp_path):
+    unified = jobs.unify_dumps(spark, odd, str(tmp_path)).rows
+    for name, fields in {"json": TRIPLET_FIELDS, "csv": exports.CSV_FIELDS}.items():
+        export, output = str(tmp_path / f"unified_{name}"), str(tmp_path / name)
+        imported = jobs.import_files(spark, [export], output).rows
+        expected = unified.replace("", None) if name == "csv" else unified
+        assert bag(imported.select(*fields)) == bag(expected.select(*fields))
+
+
+def test_submitted_evidence_is_a_list_or_text_or_a_number(spark, tmp_path):
+    evidence = [["1|2", None, " 3"], "4| 5||4", 123456789012345678, None, '["6"]']
+    lines = [json.dumps({"record_id": n, "pubmed_ids": value}) for n, value in enumerate(evidence)]
+    # The last line is damaged for the test.
+    (tmp_path / "feed.jsonl").write_text("\n".join([*lines, "", '{"head": ']))
+    rows = jobs.import_files(spark, [str(tmp_path / "feed.jsonl")], str(tmp_path / "output")).rows
+    expected = [["1|2", "3"], ["4", "5", "4"], ["123456789012345678"], [], ['["6"]'], []]
+    assert bag(rows.select("record_id", "pubmed_ids")) == bag(enumerate(expected))
