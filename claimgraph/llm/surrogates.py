@@ -13,7 +13,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimgraph.llm.documents import bind, document_key, keyed, unpacked, whole_text
+from claimgraph.llm.documents import bind, document_key, keyed, unpacked
 from claimgraph.llm.personal_data import (
     GIVEN_NAMES,
     has_mention,
@@ -200,16 +200,13 @@ def replace_personal_data(docs: DataFrame, key: str, report: str | None = None)
     test guesses at the originals. If ``report`` is given, a column of that name lists the
     ``place``, ``kind`` and ``surrogate`` of each mention, but never the original.
 
-    Texts without a mention, null ones too, stay as they are and are not shuffled. Null ids and
-    repeated rows are treated like any others.
+    Texts without a mention, null ones too, stay as they are. Null ids and repeated rows are treated
+    like any others, and an empty table gives an empty one.
     """
-    affected = docs.where(has_mention(whole_text()))
+    found = materialize(_replacements(docs.where(has_mention(F.col("text"))), key))
     text, replacements = F.col("row.text"), F.col("replacements")
     gaps = F.split(text, mention_pattern(text))
     parts = F.zip_with(gaps, replacements["surrogate"], lambda gap, new: F.concat_ws("", gap, new))
-    rewritten = skew_join(keyed(affected), _replacements(affected, key), ["key"]).select(
-        F.col("row").withField("text", F.array_join(parts, "")).alias("row"), "replacements"
-    )
-    rows = union_all([rewritten, keyed(docs.where(~has_mention(whole_text()))).drop("key")])
+    rewritten = F.when(replacements.isNotNull(), F.array_join(parts, "")).otherwise(text)
     listed = {report: F.coalesce(replacements, F.array())} if report else {}
-    return unpacked(rows, **listed)
+    return unpacked(skew_join(keyed(docs), found, ["key"], "left"), text=rewritten, **listed)
