@@ -6,12 +6,12 @@ under at least one of its masks.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from functools import partial
 from itertools import cycle, repeat
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
@@ -52,11 +52,10 @@ def covering_masks(radius: int, agreed: int = 0) -> list[int]:
 
 
 def _bucket_by_finer_masks(members: DataFrame, masks: Iterable[int], radius: int) -> DataFrame:
-    steps = [{"mask": m, "finer": finer} for m in masks for finer in covering_masks(radius, m)]
-    family = members.sparkSession.createDataFrame(pa.Table.from_pylist(steps))
-    return probe_join(members, family, ["mask"]).selectExpr(
-        "finer AS mask", "fingerprint & finer AS masked", "fingerprint"
-    )
+    families = F.lit(json.dumps({mask: covering_masks(radius, mask) for mask in masks}))
+    finer = F.from_json(families, "map<string,array<bigint>>")[F.col("mask").cast("string")]
+    spread_out = members.select(F.explode(finer).alias("mask"), "fingerprint")
+    return spread_out.selectExpr("*", "fingerprint & mask AS masked")
 
 
 def _buckets(prints: DataFrame, radius: int, bucket_size: int) -> DataFrame:

@@ -28,8 +28,9 @@ def _n_labels() -> Column:
     return F.size(F.split("host", r"\."))
 
 
-def _hashed(rows: DataFrame, expression: Column, prefix_bytes: int) -> DataFrame:
-    rows = rows.withColumn("digest", F.unhex(F.sha2(expression, 256)))
+def _hashed(rows: DataFrame, host: Column, path: Column, prefix_bytes: int) -> DataFrame:
+    # Neither part of a URL can hold a "#", so it marks where the host ends.
+    rows = rows.withColumn("digest", F.unhex(F.sha2(F.concat_ws("#", host, path), 256)))
     return rows.withColumn("prefix", F.substring("digest", 1, prefix_bytes))
 
 
@@ -41,7 +42,7 @@ def _index(rules: DataFrame, prefix_bytes: int) -> tuple[DataFrame, dict]:
     strictest = tidy.where(F.col("verdict").isin(*VERDICTS)).groupBy("host", "path")
     distinct = strictest.agg(F.max("verdict").alias("verdict"))
     return materialize_measured(
-        _hashed(distinct, F.concat("host", "path"), prefix_bytes),
+        _hashed(distinct, F.col("host"), F.col("path"), prefix_bytes),
         labels=F.collect_set(_n_labels()),
         chars=F.collect_set(F.length("path")),
     )
@@ -56,8 +57,8 @@ def _expressions(urls: DataFrame, shapes: dict, prefix_bytes: int) -> DataFrame:
 
     cuts = urls.select("host", "path", each_up_to("labels", _n_labels()))
     cuts = cuts.select("*", each_up_to("chars", F.length("path")))
-    expression = F.expr("substring_index(host, '.', -labels) || left(path, chars)")
-    return _hashed(cuts, expression, prefix_bytes).drop("labels", "chars")
+    host_suffix = F.expr("substring_index(host, '.', -labels)")
+    return _hashed(cuts, host_suffix, F.left("path", "chars"), prefix_bytes).drop("labels", "chars")
 
 
 def judge_urls(
