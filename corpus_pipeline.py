@@ -12,9 +12,11 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimgraph.llm import queries
 from claimgraph.llm.decontamination import drop_contaminated
+from claimgraph.llm.documents import whole_text
 from claimgraph.llm.packing import pack_pieces
 from claimgraph.llm.quality_rules import keep_passing
 from claimgraph.llm.simhash import drop_near_duplicates
@@ -40,8 +42,16 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by surrogates. Every row stays, and a null text stays null."""
-    return replace_personal_data(docs, queries.surrogate_key(spark))
+    """Replace personal data by surrogates. Every row stays, and a null text stays null.
+
+    A recorded ``n_chars`` changes by as much as its text's length does.
+    """
+    key = queries.surrogate_key(spark)
+    if dict(docs.dtypes).get("n_chars") not in ("int", "bigint"):
+        return replace_personal_data(docs, key)
+    recorded, actual = F.col("n_chars"), F.length(whole_text())
+    replaced = replace_personal_data(docs.withColumn("n_chars", recorded - actual), key)
+    return replaced.withColumn("n_chars", recorded + actual)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
