@@ -10,8 +10,8 @@ from tests.llm.support import ODD_TEXTS, corpus, prose
 from tests.support.tables import bag, frame
 
 QUESTION = prose(99, 15)
-# The address is made up.
-PRIVATE = f"{prose(4, 80)} write to jo.doe@example.com"
+# The name and the address are made up.
+PRIVATE = f"{prose(4, 80)} write to Christopher at jo.doe@example.com"
 
 
 def write_folder(spark, folder, docs) -> str:
@@ -25,7 +25,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     long = prose(1, 20_000)
     rows = [*enumerate(ODD_TEXTS), (20, long), (21, f"{long} again"), *[(22, prose(2, 80))] * 2]
     rows += [(23, f"{prose(3, 80)} {QUESTION}"), (24, PRIVATE), (None, prose(5, 80))]
-    docs = corpus(spark, rows, True)
+    docs = corpus(spark, rows, True).selectExpr("*", "length(text) AS n_chars")
     folder, columns = write_folder(spark, tmp_path, docs), docs.columns
     survivors = [[20, 21, 22, 22, 23, 24], [20, 22, 23, 24], [20, 22, 24], [20, 22, 24]]
     for (_, stage), ids in zip(corpus_pipeline.STAGES, survivors):
@@ -34,6 +34,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert bag(docs.select("doc_id")) == bag([doc_id] for doc_id in [*ids, None])
     changed = [row.text for row in docs.collect() if row[:2] not in rows]
     assert len(changed) == 1 and "jo.doe" not in changed[0]
+    assert docs.where("n_chars != length(text)").isEmpty()
 
     pieces = queries.training_pieces(docs)
     assert bag(corpus_pipeline.run(spark, folder).select(pieces.columns)) == bag(pieces)
@@ -47,6 +48,7 @@ def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
 @pytest.mark.parametrize(
     "query", [queries.benchmark_overlap, queries.quality_verdicts, queries.pseudonymised_texts]
 )
-def test_operators_of_built_in_functions_start_no_python_worker(spark, sample, monkeypatch, query):
+def test_operators_of_built_in_functions_need_no_python_worker(spark, tmp_path, monkeypatch, query):
+    folder = write_folder(spark, tmp_path, corpus(spark, [(1, PRIVATE), (2, QUESTION)]))
     monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-interpreter")
-    assert query(spark, sample).collect()
+    assert len(query(spark, folder).collect()) == 2
