@@ -25,7 +25,7 @@ _BLOCKS = _LAYOUT | set(
     "address blockquote br caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p "
     "pre summary td th tr ul".split()
 )
-_CLOSED_BY_SIBLING = set("dd dt li option td th".split())
+_CLOSED_BY_SIBLING = set("dd dt li td th".split())
 _NEVER_TEXT = set(
     "aside button canvas dialog footer form iframe menu nav noscript object script select style "
     "svg template textarea title video".split()
@@ -43,6 +43,7 @@ _OUTSIDE_ARTICLE_WEIGHT = 0.1
 
 class _Place(NamedTuple):
     tag: str = ""
+    block: str = ""
     hidden: bool = False
     in_article: bool = False
 
@@ -90,9 +91,9 @@ class _Stripper(HTMLParser):
             self.lines.append(Line())
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS and tag != "br" and self._places[-1].tag == "p":
+        if tag in _BLOCKS and tag != "br" and self._places[-1].block == "p":
             self.handle_endtag("p")
-        if tag in _CLOSED_BY_SIBLING and self._places[-1].tag == tag:
+        if tag in _CLOSED_BY_SIBLING and self._places[-1].block == tag:
             self.handle_endtag(tag)
         outer = self._places[-1]
         if tag in _BLOCKS and not outer.hidden:
@@ -101,7 +102,8 @@ class _Stripper(HTMLParser):
         if tag not in _VOID:
             hidden = outer.hidden or _is_furniture(tag, dict(attrs), outer.in_article)
             in_article = outer.in_article or tag in ("article", "main")
-            self._places.append(_Place(tag, hidden and tag != "main", in_article))
+            block = tag if tag in _BLOCKS or tag in _NEVER_TEXT else outer.block
+            self._places.append(_Place(tag, block, hidden and tag != "main", in_article))
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -167,9 +169,10 @@ def main_text(block_lines: int, surge_chars: int, html: str | None) -> str:
 def extract_main_text(pages: DataFrame, block_lines: int = 3, surge_chars: int = 160) -> DataFrame:
     """``pages`` with the main ``text`` of their ``html``, one block of the page per line.
 
-    Character references are decoded, and white space within a block becomes one space. Broken
-    markup is read as far as it goes. A null page, or one with only furniture, has an empty text.
-    Every row stays, repeated or not, an earlier ``text`` is replaced, and nothing is shuffled.
+    Character references are decoded, and white space within a block becomes one space. Pages of any
+    length are read whole, broken markup as far as it goes, and equal surges all count. A null
+    or empty page, or one with only furniture, has an empty text. Every row and column stays, also
+    repeated rows, except that an earlier ``text`` is replaced. An empty table gives an empty one.
     """
     extract = partial(main_text, block_lines, surge_chars)
     return pages.withColumn("text", in_python(extract, "string", F.make_valid_utf8("html")))

@@ -176,8 +176,9 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     """``docs`` with a ``score``, the probability of the label 1, computed without a shuffle.
 
     The size of the broadcast model is set by its buckets and rank alone. A null text scores like an
-    empty one, and null metadata is a category of its own. Every row stays, repeated or not, and an
-    earlier ``score`` is replaced.
+    empty one, a long one is read whole, and null metadata is a category of its own. Equal inputs
+    get equal scores. Every row and column stays, also repeated rows and null ids, except that an
+    earlier ``score`` is replaced. An empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

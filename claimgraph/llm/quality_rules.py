@@ -160,7 +160,8 @@ def assess(
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_capitals``, ``n_lines``, ``n_dup_lines`` (equal
     to an earlier line) and ``n_repeat_words`` (inside a three-word phrase that comes twice).
 
-    A null text is empty, and all its measures are 0. Null ids and repeated rows are judged like any
+    A null text is empty, and all its measures are 0; a text of any length is measured whole. A
+    measure that is exactly at a rule's limit passes. Null ids and repeated rows are judged like any
     others, further columns are ignored, and an empty table gives an empty one.
     """
     cascade = order_rules(profile_rules(docs, rules, sample_rows))

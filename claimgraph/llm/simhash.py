@@ -129,7 +129,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     ASCII white space, with A to Z lower-cased. A text shorter than a shingle is one shingle, and a
     null or blank text has the fingerprint 0. Every row gets a row, repeated or not. A null id links
     like any other but names no group, so a group of only such rows has a null ``component_id``.
-    Other columns are ignored.
+    Texts of any length are hashed whole, and a tied bit is 0. Other columns are ignored, and an
+    empty table gives an empty one.
     """
     prints = _fingerprints(docs, shingle_words)
     return skew_join(prints, _leaders(prints, radius), ["fingerprint"]).select(
@@ -140,7 +141,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """One whole row of each of the ``near_duplicate_groups``: that with the smallest id.
 
-    Null ids come last, and rows that share an id are told apart by a hash of their content.
+    Null ids come last, and rows that share an id are told apart by a hash of their content. All
+    columns stay, whatever their names.
     """
     leaders = _leaders(_fingerprints(docs, shingle_words), radius).selectExpr("leader AS key")
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("row"))))

@@ -110,8 +110,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``docs`` with ``n_bytes`` and ``n_tokens`` of each whole text, computed without a shuffle.
 
     The string of a special token counts as one token, and none is added. A null or empty text has
-    no bytes and no tokens. Every row stays, repeated or not, and columns with these two names are
-    replaced. The tokenizer file must be readable on every executor.
+    no bytes and no tokens, and a long one is never truncated. Every row and column stays, also
+    repeated rows and null ids, except that columns with these two names are replaced. An empty
+    table gives an empty one. The tokenizer file must be on every executor.
     """
     n_tokens = in_python(partial(_count, tokenizer_file), "bigint", F.make_valid_utf8(whole_text()))
     n_bytes = F.octet_length(whole_text()).cast("long")

@@ -73,7 +73,8 @@ def judge_urls(
 
     A URL that is null or lacks ``://`` has an empty host and path. A rule with a null path fits all
     paths, and one without a host or a known verdict is ignored. Every row stays, repeated or not,
-    and columns named like the four results are replaced.
+    and columns named like the four results are replaced. URLs and rules may have any length, and
+    either table may be empty.
 
     Expressions first meet only the leading ``prefix_bytes`` of the rules' SHA-256 digests. Those
     can be broadcast long after the rules cannot, and few expressions get past them.

@@ -1,5 +1,7 @@
 """The stages from raw documents to packed sequences, one after the other."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 import corpus_pipeline
@@ -40,6 +42,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert bag(corpus_pipeline.run(spark, folder).select(pieces.columns)) == bag(pieces)
 
 
+def test_every_stage_takes_odd_rows_as_its_own_input(spark, tmp_path):
+    rows = [(1, None), (2, ""), (None, None), (None, PRIVATE), (3, QUESTION), (3, QUESTION)]
+    docs = corpus(spark, rows, True).selectExpr("*", "bigint(NULL) AS n_chars", "map(1, 2) AS hit")
+    folder = write_folder(spark, tmp_path, docs)
+
+    def rows_left(stage):
+        return len(stage(spark, docs, folder).collect())
+
+    with ThreadPoolExecutor() as pool:
+        assert list(pool.map(rows_left, dict(corpus_pipeline.STAGES).values())) == [1, 3, 4, 6, 6]
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     folder = write_folder(spark, tmp_path, corpus(spark, []))
     assert corpus_pipeline.run(spark, folder).collect() == []

@@ -37,6 +37,7 @@ PAGES = {
     "only furniture": (f"<nav>{MENU}</nav><footer>{FIRST}</footer>", ""),
     "no markup": (" just  text ", "just text"),
     "broken markup": ("</div><![what]><p>kept</i></p></p><a href='", "kept"),
+    "unclosed advert": ("<p class=ad><b>Buy<p>kept", "kept"),
     "deep nesting": ("<div>" * 20_000 + FIRST, FIRST),
     "very long": (f"<p>{FIRST}</p>" * 5000, "\n".join([FIRST] * 5000)),
 }
