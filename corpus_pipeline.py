@@ -5,6 +5,7 @@
 The folder of tables holds ``documents.parquet`` and ``benchmark.parquet``. Each stage works on all
 that the one before it kept, read back from Parquet in the shared checkpoint folder. All stages but
 the last keep the columns of the documents, whatever their names, and each passes an empty table on.
+Texts of any length are handled whole, and ids may be null or repeated.
 """
 
 from __future__ import annotations
@@ -31,7 +32,10 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates. Null and empty texts form one group."""
+    """Keep one row of each group of near duplicates: that with the smallest id, null ids last.
+
+    Null and empty texts form one group.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
