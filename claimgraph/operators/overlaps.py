@@ -46,7 +46,8 @@ def count_paths(left: DataFrame, right: DataFrame) -> Paths:
     """The paths of ``left`` (``a``, ``via``) and ``right`` (``via``, ``b``, ``weight``).
 
     Both are stored tables without repeated pairs. A ``via`` is a hub if its paths outnumber the
-    distinct values of ``a`` and ``b``, a bar that does not rise with the number of hubs.
+    distinct values of ``a`` and ``b``. So the other paths number at most the rows times the
+    square root of those values.
     """
     ends = left.select(F.xxhash64("a").alias("end")).union(right.select(F.xxhash64("b", F.lit(0))))
     n_ends = ends.agg(F.approx_count_distinct("end")).first()[0]

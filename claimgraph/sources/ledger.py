@@ -82,7 +82,11 @@ class Ledger:
 
     def read_keys(self, keys: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows whose key occurs in ``keys``. Only their versions are compared."""
-        return self._resolve(self._live_folders(self._current_writes(), partitions), keys)
+        kinds = self._live_folders(self._current_writes(), partitions)
+        if "upsert" not in kinds.values():
+            return present_in(self._scan(list(kinds)), keys, self.key)
+        parts = (present_in(part, keys, self.key) for part in self._versions(kinds))
+        return self._newest(union_all(parts))
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add rows and return them as stored. A write with a ``tag`` takes place only once."""
@@ -162,21 +166,22 @@ class Ledger:
             current.append(write)
         return current
 
-    def _resolve(self, kinds: Mapping[str, str], keys: DataFrame | None = None) -> DataFrame:
-        """The newest version of each row in some folders, optionally only for some ``keys``."""
-        upserts = [path for path, kind in kinds.items() if kind == "upsert"]
+    def _versions(self, kinds: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
+        """The plain rows of some folders, and their upserted ones with the ``file`` of each."""
         rows = self._scan([path for path, kind in kinds.items() if kind != "upsert"])
-        rows = rows if keys is None else present_in(rows, keys, self.key)
-        if not upserts:
-            return rows
-        versions = self._scan(upserts).withColumn("file", F.col("_metadata.file_path"))
-        if keys is not None:
-            versions = union_all([present_in(versions, keys, self.key), rows])
-        newest = first_wins(versions, self.key, [F.desc_nulls_last("file")]).drop("file")
-        if keys is not None:
-            return newest
-        same_key = [rows[name].eqNullSafe(versions[name]) for name in self.key]
-        return newest.unionByName(rows.join(versions, same_key, "left_anti"))
+        upserts = self._scan([path for path, kind in kinds.items() if kind == "upsert"])
+        return rows, upserts.withColumn("file", F.col("_metadata.file_path"))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return first_wins(versions, self.key, [F.desc_nulls_last("file")]).drop("file")
+
+    def _resolve(self, kinds: Mapping[str, str]) -> DataFrame:
+        """The newest version of each row in some folders."""
+        if "upsert" not in kinds.values():
+            return self._scan(list(kinds))
+        rows, upserts = self._versions(kinds)
+        same_key = [rows[name].eqNullSafe(upserts[name]) for name in self.key]
+        return self._newest(upserts).unionByName(rows.join(upserts, same_key, "left_anti"))
 
     def _live_folders(
         self, writes: Sequence[Write], partitions: Collection[str] | None
