@@ -10,7 +10,8 @@ import json
 import re
 from collections.abc import Mapping
 from functools import cache, partial
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -32,27 +33,19 @@ def count_merges(piece: str, ranks: Mapping[tuple[str, str], int]) -> int:
     """
     symbols: list[str | None] = [None, *piece, None]
     before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-    offers: list[tuple[int, int]] = []
-
-    def rank_at(left: int) -> int | None:
-        return ranks.get((symbols[left], symbols[after[left]]))
-
-    def offer(left: int) -> None:
-        if (rank := rank_at(left)) is not None:
-            heappush(offers, (rank, left))
-
-    for left in range(1, len(piece)):
-        offer(left)
+    offers = [(ranks[pair], left) for left, pair in enumerate(pairwise(piece), 1) if pair in ranks]
+    heapify(offers)
     merges = 0
     while offers:
         rank, left = heappop(offers)
-        if rank_at(left) == rank:
-            right = after[left]
+        right = after[left]
+        if ranks.get((symbols[left], symbols[right])) == rank:
             symbols[left], symbols[right] = symbols[left] + symbols[right], None
             after[left], before[after[right]] = after[right], left
             merges += 1
-            offer(before[left])
-            offer(left)
+            for start in (before[left], left):
+                if (rank := ranks.get((symbols[start], symbols[after[start]]))) is not None:
+                    heappush(offers, (rank, start))
     return merges
 
 
