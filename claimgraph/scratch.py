@@ -16,7 +16,9 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from claimgraph.files import NewFolder
+from claimgraph.session import default_setting
 
+_REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
     # A reader holds thousands of rows at a time, but never more than one row group. Small groups
@@ -59,7 +61,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and return them as read from a scratch table."""
     spark = rows.sparkSession
     folder = temporary_folder(spark, "table")
-    rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
+    # The table takes the place of the shuffles behind it. Left alone, their files would stay on the
+    # executors' disks until some later garbage collection.
+    with default_setting(spark, _REMOVE_SHUFFLE_FILES, "true"):
+        rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
     table = spark.read.schema(rows.schema).parquet(folder.path)
     _tables[table] = folder
     return table

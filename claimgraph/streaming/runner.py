@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from claimgraph.scratch import temporary_tables
+from claimgraph.session import default_setting
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -66,10 +67,5 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
-    if spark.conf.get(_STATE_STORE, None):
+    with default_setting(spark, _STATE_STORE, _ON_DISK):
         return writer.start(checkpointLocation=checkpoint)
-    spark.conf.set(_STATE_STORE, _ON_DISK)
-    try:
-        return writer.start(checkpointLocation=checkpoint)
-    finally:
-        spark.conf.unset(_STATE_STORE)
