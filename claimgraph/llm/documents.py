@@ -1,4 +1,4 @@
-"""Column expressions for documents, their words and spans of words.
+"""Documents, their words and spans of words: the expressions and joins that operators share.
 
 A span is a struct of two word numbers from 0: ``start``, and ``end``, which is not part of it.
 """
@@ -10,9 +10,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimgraph.operators.joins import skew_join, union_all
+
 WHITE_SPACE = r"\x20\x09-\x0D"
 SPANS = "array<struct<start:int,end:int>>"
 
+_BITMAP_BITS = 2**26
+
 
 def whole_text() -> Column:
     """The column ``text``, with null read as empty."""
@@ -29,6 +33,26 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.struct("*").alias("row"))
 
 
+def sift(docs: DataFrame, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``keyed`` documents whose key may be in ``facts``, and those whose key is certainly not.
+
+    They are told apart by a broadcast bitmap of the keys' hashes, which has a fixed greatest size.
+    """
+    position = F.pmod(F.xxhash64("key"), _BITMAP_BITS)
+    word = F.shiftright(position, 6).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (position % 64).cast("int"))
+    bitmap = facts.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    probed = keyed(docs).select("*", word).join(F.broadcast(bitmap), "word", "left")
+    suspect = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
+    return probed.where(suspect).select("key", "row"), probed.where(~suspect).select("key", "row")
+
+
+def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
+    """All ``keyed`` documents with their stored ``facts``. Few that have none are shuffled."""
+    suspects, others = sift(docs, facts)
+    return union_all([skew_join(suspects, facts, ["key"], "left"), others])
+
+
 def unpacked(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """The columns inside ``row`` again, with ``columns`` added or put in the place of namesakes."""
     row = F.col("row")

@@ -21,13 +21,14 @@ from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
 from claimgraph.llm.documents import (
     SPANS,
+    attach,
     bind,
     cut_spans,
     document_key,
     joined,
-    keyed,
     merge_spans,
     numbers,
+    sift,
     span,
     unpacked,
     whole_text,
@@ -101,7 +102,9 @@ def _distinct_passages(docs: DataFrame, places: DataFrame) -> DataFrame:
             lambda one: one.withField("text", joined(words, one["start"], one["end"], " ")),
         )
 
-    sources = docs.select(document_key(), "text").dropDuplicates(["key"]).join(wanted, "key")
+    wanted = materialize(wanted)
+    suspects, _ = sift(docs, wanted)
+    sources = suspects.select("key", "row.text").dropDuplicates(["key"]).join(wanted, "key")
     return sources.select(F.inline(bind(words_of(F.col("text")), spelled_out))).drop("start", "end")
 
 
@@ -173,7 +176,7 @@ def _match_by_route(
     in_passages = in_pieces.groupBy(*_PASSAGE_ID).agg(gathered("offset"))
     in_passages = in_passages.withColumn("spans", merge_spans(F.col("spans")))
     in_docs = skew_join(places, in_passages, _PASSAGE_ID).groupBy("key").agg(gathered("start"))
-    return skew_join(keyed(docs), materialize(in_docs), ["key"], "left")
+    return attach(docs, materialize(in_docs))
 
 
 def remove_repeated_spans(
@@ -184,8 +187,9 @@ def remove_repeated_spans(
     All occurrences go, also within one document, and repeats are judged on the input. Words lie
     between ASCII white space and are compared unchanged. The new column ``removed_spans`` lists
     what was cut from ``text``, by word number; it replaces a column of that name, and all others
-    stay. Null texts and those shorter than a window stay as they are. Ids play no part, so a
-    repeated row is a copy like any other.
+    stay. Null and empty texts, and all that are shorter than a window, stay as they are; long ones
+    are searched whole. Ids play no part and may be null, so a repeated row is a copy like any
+    other. An empty table gives an empty one.
 
     A shard has about ``shard_words`` words. The automata are broadcast if all shards together have
     at most ``broadcast_words``; otherwise passages travel to their shard. The result is the same.
