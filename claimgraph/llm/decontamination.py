@@ -6,7 +6,9 @@ the columns ``item_id`` and ``text``.
 
 Null and blank texts have no words, on either side. An item with a null id contaminates but is not
 listed, and a repeated item is listed once. Each row of the corpus is judged by its own text, so
-null and repeated ids do no harm. An empty benchmark contaminates nothing.
+null and repeated ids do no harm. An empty benchmark contaminates nothing, and an empty corpus gives
+an empty result. Texts of any length are scanned whole, a window that several items share counts for
+all of them, and further columns may have any name.
 """
 
 from __future__ import annotations
@@ -18,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.llm.documents import (
+    attach,
     cut_spans,
     document_key,
-    keyed,
     merge_spans,
     numbers,
     span,
@@ -127,8 +129,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """The rows of ``docs`` in which no window occurs, with all their columns."""
-    findings = _findings(docs, benchmark, window, broadcast_bytes).select("key")
-    return skew_join(keyed(docs), findings, ["key"], "left_anti").select("row.*")
+    findings = _findings(docs, benchmark, window, broadcast_bytes).selectExpr("key", "true AS hit")
+    return unpacked(attach(docs, findings).where("hit IS NULL"))
 
 
 def cut_contaminated_spans(
@@ -137,4 +139,4 @@ def cut_contaminated_spans(
     """All rows and columns of ``docs``, with the words that windows cover cut from ``text``."""
     findings = _findings(docs, benchmark, window, broadcast_bytes).drop("item_ids")
     text = cut_spans(F.col("row.text"), F.col("spans"), _SEPARATORS)
-    return unpacked(skew_join(keyed(docs), findings, ["key"], "left"), text=text)
+    return unpacked(attach(docs, findings), text=text)

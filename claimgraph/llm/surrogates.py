@@ -13,7 +13,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimgraph.llm.documents import bind, document_key, keyed, unpacked
+from claimgraph.llm.documents import attach, bind, document_key, unpacked
 from claimgraph.llm.personal_data import (
     GIVEN_NAMES,
     has_mention,
@@ -200,8 +200,9 @@ def replace_personal_data(docs: DataFrame, key: str, report: str | None = None)
     test guesses at the originals. If ``report`` is given, a column of that name lists the
     ``place``, ``kind`` and ``surrogate`` of each mention, but never the original.
 
-    Texts without a mention, null ones too, stay as they are. Null ids and repeated rows are treated
-    like any others, and an empty table gives an empty one.
+    Texts of any length are searched whole. Those without a mention, null and empty ones too, stay
+    as they are. Null ids and repeated rows are treated like any others, further columns may have
+    any name, and an empty table gives an empty one.
     """
     found = materialize(_replacements(docs.where(has_mention(F.col("text"))), key))
     text, replacements = F.col("row.text"), F.col("replacements")
@@ -209,4 +210,4 @@ def replace_personal_data(docs: DataFrame, key: str, report: str | None = None)
     parts = F.zip_with(gaps, replacements["surrogate"], lambda gap, new: F.concat_ws("", gap, new))
     rewritten = F.when(replacements.isNotNull(), F.array_join(parts, "")).otherwise(text)
     listed = {report: F.coalesce(replacements, F.array())} if report else {}
-    return unpacked(skew_join(keyed(docs), found, ["key"], "left"), text=rewritten, **listed)
+    return unpacked(attach(docs, found), text=rewritten, **listed)
