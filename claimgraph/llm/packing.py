@@ -9,44 +9,74 @@ from __future__ import annotations
 import struct
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import cache, partial
+from itertools import accumulate, filterfalse, pairwise
 from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from claimgraph.llm.documents import unpacked, whole_text
-from claimgraph.llm.workers import WordCache, in_python
+from claimgraph.llm.workers import in_python
 from claimgraph.operators.joins import skew_join, spread
 from claimgraph.scratch import materialize, materialize_measured
 from claimgraph.session import share_package
 
 _ID_BYTES = 4
+_CACHE_BYTES = 192 * 2**20
+_ENTRY_BYTES = 120
 _PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids:binary>>"
 _SPACING_PROBE = b" It's one, \t2 -\n\nthree\x0b\x0c.\r\n"
 
 
-@cache
-def _encoder(tokenizer_file: str) -> Callable[[bytes], bytes]:
-    """From UTF-8 text to its ids. A tokenizer that drops white space sees each word only once."""
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+class _Encoder:
+    """From UTF-8 text to its packed ids.
 
-    def encode(text: bytes) -> bytes:
-        ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+    If the tokenizer drops white space, a word's ids do not depend on its neighbours. Then they are
+    remembered, within a bounded amount of memory, and only a text's unseen words are tokenized.
+    """
 
-    known = WordCache(encode)
+    def __init__(self, tokenizer_file: str):
+        self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._known, self._known_bytes = {}, 0
+        drops_space = self._by_word(_SPACING_PROBE) == self._whole(_SPACING_PROBE)
+        self.encode = self._by_word if drops_space else self._whole
+
+    def _tokenize(self, text: str) -> tuple[Encoding, bytes]:
+        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        return encoding, struct.pack(f"<{len(encoding)}I", *encoding.ids)
+
+    def _whole(self, text: bytes) -> bytes:
+        return self._tokenize(text.decode(errors="replace"))[1]
+
+    def _learn(self, words: Collection[bytes]) -> None:
+        """Tokenize the words in one call, which costs about half as much as a call for each."""
+        line = b" ".join(words).decode(errors="replace")
+        encoding, ids = self._tokenize(line)
+        offsets = encoding.offsets
+        starts = accumulate((len(word) + 1 for word in line.split(" ")), initial=0)
+        cuts = [_ID_BYTES * bisect_left(offsets, (start,)) for start in starts]
+        self._known.update(zip(words, [ids[start:end] for start, end in pairwise(cuts)]))
+        self._known_bytes += len(line) + len(ids) + _ENTRY_BYTES * len(words)
+
+    def _by_word(self, text: bytes) -> bytes:
+        if self._known_bytes > _CACHE_BYTES:
+            self._known, self._known_bytes = {}, 0
+        words = text.split()
+        if unseen := dict.fromkeys(filterfalse(self._known.__contains__, words)):
+            self._learn(unseen)
+        return b"".join(map(self._known.__getitem__, words))
 
-    def by_word(text: bytes) -> bytes:
-        return b"".join(map(known.__getitem__, text.split()))
 
-    return by_word if by_word(_SPACING_PROBE) == encode(_SPACING_PROBE) else encode
+@cache
+def _encoder(tokenizer_file: str) -> Callable[[bytes], bytes]:
+    return _Encoder(tokenizer_file).encode
 
 
 def _pieces(tokenizer_file: str, end_id: int, capacity: int, text: bytes) -> list[tuple]:
@@ -61,8 +91,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``, the latter as
     little-endian unsigned 32-bit integers. A null or empty text is one piece with just the end id.
-    Every row is a document of its own, whatever its id, and other columns are ignored. The
-    tokenizer file must be readable on every executor.
+    Every row is a document of its own, even if it is repeated or its id is null. Other columns are
+    ignored, and an empty table has no pieces. The tokenizer file must be on every executor.
     """
     cut = partial(_pieces, tokenizer_file, end_id, capacity)
     return docs.select("doc_id", F.inline(in_python(cut, _PIECES, whole_text().cast("binary"))))
@@ -144,10 +174,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 16_384) -> Da
     are replaced. A ``length`` that is null or outside 1 to ``capacity`` is an error, and an empty
     table gives an empty one.
     """
+    hashable = (f"`{name}`" for name, kind in pieces.dtypes if "map<" not in kind)
     rows, found = materialize_measured(
-        pieces.select(
-            F.struct("*").alias("row"), "length", F.xxhash64(F.struct("*")).alias("draw")
-        ),
+        pieces.select(F.struct("*").alias("row"), "length", F.xxhash64(*hashable).alias("draw")),
         n=F.count("*"),
         n_fitting=F.count_if(F.col("length").between(1, capacity)),
     )
