@@ -17,7 +17,6 @@ from math import ceil
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Encoding, Tokenizer
 
 from claimgraph.llm.documents import unpacked, whole_text
@@ -27,8 +26,8 @@ from claimgraph.scratch import materialize, materialize_measured
 from claimgraph.session import share_package
 
 _ID_BYTES = 4
-_CACHE_BYTES = 192 * 2**20
-_ENTRY_BYTES = 120
+_CACHE_BYTES = 128 * 2**20
+_ENTRY_BYTES = 140
 _PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids:binary>>"
 _SPACING_PROBE = b" It's one, \t2 -\n\nthree\x0b\x0c.\r\n"
 
@@ -152,31 +151,29 @@ def _pack_pool(pool: pa.Table, capacity: int, n_pools: int) -> pa.Table:
             row = waiting[length].pop()
             sequence_ids[row], offsets[row] = first_id + number * n_pools, offset
             offset += length
-    return pa.table({"row": pool["row"], "sequence_id": sequence_ids, "offset": offsets})
+    return pa.table({"handle": pool["handle"], "sequence_id": sequence_ids, "offset": offsets})
 
 
 def _deal(rows: DataFrame, n_pools: int) -> DataFrame:
-    """A ``pool`` for each row of a scratch table: by its hash, and for copies in turn."""
-    copied = rows.groupBy("draw").count().where("count > 1")
-    numbered = rows.select("*", F.col("_metadata.row_index").alias("turn"))
-    turn = F.when(F.col("count") > 1, F.col("turn"))
-    return skew_join(numbered, materialize(copied), ["draw"], "left").select(
-        *rows.columns, F.pmod(F.xxhash64("draw", turn), n_pools).alias("pool")
-    )
+    """A ``pool`` for each row: by the hash of its content, and for copies by their handles too."""
+    copied = materialize(rows.groupBy("draw").count().where("count > 1"))
+    pool = F.pmod(F.xxhash64("draw", F.when(F.col("count") > 1, F.col("handle"))), n_pools)
+    return skew_join(rows, copied, ["draw"], "left").select(*rows.columns, pool.alias("pool"))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 16_384) -> DataFrame:
     """``pieces`` with a ``sequence_id`` and a gapless ``offset``, in as few sequences as found.
 
     Pieces are dealt at random into pools of about ``pool_size``, and each pool is packed by one
-    task; this costs about one partly filled sequence per pool. A hash of the row settles ties in
-    length, and repeated rows each get a place. All columns are kept, except that earlier placements
-    are replaced. A ``length`` that is null or outside 1 to ``capacity`` is an error, and an empty
-    table gives an empty one.
+    task, which sees only the lengths; this costs about one partly filled sequence per pool. A hash
+    of the row settles ties in length, and repeated rows each get a place. All columns are kept,
+    except that earlier placements are replaced. A ``length`` that is null or outside 1 to
+    ``capacity`` is an error, and an empty table gives an empty one.
     """
     hashable = (f"`{name}`" for name, kind in pieces.dtypes if "map<" not in kind)
+    drawn = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64(*hashable).alias("draw"))
     rows, found = materialize_measured(
-        pieces.select(F.struct("*").alias("row"), "length", F.xxhash64(*hashable).alias("draw")),
+        drawn.withColumn("handle", F.monotonically_increasing_id()),
         n=F.count("*"),
         n_fitting=F.count_if(F.col("length").between(1, capacity)),
     )
@@ -188,8 +185,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 16_384) -> Da
         return _pack_pool(pool, capacity, n_pools)
 
     share_package(pieces.sparkSession)
-    placed = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    packed = spread(_deal(rows, n_pools), "pool").groupBy("pool").applyInArrow(pack, placed)
+    pools = spread(_deal(rows.drop("row"), n_pools), "pool").groupBy("pool")
+    places = pools.applyInArrow(pack, "handle bigint, sequence_id bigint, offset bigint")
+    packed = rows.join(places, "handle")
     return unpacked(packed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
