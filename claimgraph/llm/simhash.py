@@ -12,14 +12,15 @@ from functools import partial
 from itertools import cycle, repeat
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from claimgraph.llm.documents import document_key, keyed, whole_text
+from claimgraph.llm.documents import document_key, sift, unpacked, whole_text
 from claimgraph.llm.workers import in_python
 from claimgraph.operators.components import connected_components
 from claimgraph.operators.joins import probe_join, skew_join, union_all
+from claimgraph.operators.ranking import first_wins
 from claimgraph.scratch import materialize, materialize_measured
 
 _BITS = 64
@@ -142,9 +143,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     """One whole row of each of the ``near_duplicate_groups``: that with the smallest id.
 
     Null ids come last, and rows that share an id are told apart by a hash of their content. All
-    columns stay, whatever their names.
+    columns stay, whatever their names. Few texts without a duplicate are shuffled.
     """
-    leaders = _leaders(_fingerprints(docs, shingle_words), radius).selectExpr("leader AS key")
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("row"))))
-    unique = keyed(docs).withColumn("place", place).where("place = 1")
-    return unique.join(leaders.distinct(), "key", "left_semi").select("row.*")
+    prints = _fingerprints(docs, shingle_words)
+    led = skew_join(prints, _leaders(prints, radius), ["fingerprint"])
+    fates = led.groupBy("key", (F.col("key") == F.col("leader")).alias("leads")).count()
+    affected = materialize(fates.where("NOT leads OR count > 1"))
+    suspects, others = sift(docs, affected)
+    leading = suspects.join(affected.where("NOT leads"), "key", "left_anti")
+    return unpacked(others.union(first_wins(leading, ["key"], [F.xxhash64(F.to_json("row"))])))
