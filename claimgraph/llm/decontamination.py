@@ -29,20 +29,22 @@ from claimgraph.llm.documents import (
     unpacked,
     whole_text,
     words_covered,
-    words_of,
 )
 from claimgraph.operators.joins import skew_join, union_all
 from claimgraph.scratch import materialize, materialize_measured
 
 BROADCAST_BYTES = 64 * 2**20
 
-# All of ASCII except digits and letters.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_SEPARATORS = "".join(sign for sign in map(chr, range(128)) if not sign.isalnum())
+_SEPARATOR_CLASS = "".join(rf"\x{ord(sign):02X}" for sign in _SEPARATORS)
 _ENTRY_OVERHEAD_BYTES = 64
 
 
 def _normalised_words() -> Column:
-    return words_of(F.translate(whole_text(), ascii_uppercase, ascii_lowercase), _SEPARATORS)
+    """The words of ``text``. A regular expression of several ranges takes many times as long."""
+    blanks = " " * len(_SEPARATORS)
+    spaced = F.translate(whole_text(), ascii_uppercase + _SEPARATORS, ascii_lowercase + blanks)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _window_words(length: str) -> Column:
@@ -112,7 +114,7 @@ def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, the covered ``spans``, ``n_hit`` and ``item_ids``."""
-    n_words = F.size(words_of(whole_text(), _SEPARATORS)).cast("long")
+    n_words = F.size(_normalised_words()).cast("long")
     counted = docs.select(document_key(), n_words.alias("n_words"))
     findings = _findings(docs, benchmark, window, broadcast_bytes)
     spans = F.coalesce("spans", F.array())
@@ -138,5 +140,5 @@ def cut_contaminated_spans(
 ) -> DataFrame:
     """All rows and columns of ``docs``, with the words that windows cover cut from ``text``."""
     findings = _findings(docs, benchmark, window, broadcast_bytes).drop("item_ids")
-    text = cut_spans(F.col("row.text"), F.col("spans"), _SEPARATORS)
+    text = cut_spans(F.col("row.text"), F.col("spans"), _SEPARATOR_CLASS)
     return unpacked(attach(docs, findings), text=text)

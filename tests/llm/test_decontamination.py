@@ -61,6 +61,13 @@ def test_odd_rows_give_the_same_findings_in_one_scan_or_several(spark, broadcast
     assert bag(found.drop("spans")) == bag(by_hand(*row) for row in ROWS)
 
 
+def test_only_ascii_signs_separate_words(spark):
+    signs = [*map(chr, range(256)), "\u2003", "\U0001f600"]
+    rows = [(ord(sign), f"{sign}NAMELESS{sign}{sign}item{sign}") for sign in signs]
+    found = decontamination.find_contamination(corpus(spark, rows), benchmark(spark))
+    assert bag(found.drop("spans")) == bag(by_hand(*row) for row in rows)
+
+
 def test_dropping_documents_and_cutting_spans(spark):
     docs = corpus(spark, ROWS, True)
     clean = [(*row, *CLASHING) for row in ROWS if not by_hand(*row)[2]]
