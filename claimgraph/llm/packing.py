@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
 from claimgraph.llm.documents import unpacked, whole_text
-from claimgraph.llm.workers import in_python
+from claimgraph.llm.workers import in_python, small_batches
 from claimgraph.operators.joins import skew_join, spread
 from claimgraph.scratch import materialize, materialize_measured
 from claimgraph.session import share_package
@@ -172,11 +172,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 16_384) -> Da
     """
     hashable = (f"`{name}`" for name, kind in pieces.dtypes if "map<" not in kind)
     drawn = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64(*hashable).alias("draw"))
-    rows, found = materialize_measured(
-        drawn.withColumn("handle", F.monotonically_increasing_id()),
-        n=F.count("*"),
-        n_fitting=F.count_if(F.col("length").between(1, capacity)),
-    )
+    with small_batches(pieces.sparkSession):
+        rows, found = materialize_measured(
+            drawn.withColumn("handle", F.monotonically_increasing_id()),
+            n=F.count("*"),
+            n_fitting=F.count_if(F.col("length").between(1, capacity)),
+        )
     if found["n_fitting"] < found["n"]:
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
     n_pools = max(1, ceil(found["n"] / pool_size))

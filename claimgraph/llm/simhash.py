@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from claimgraph.llm.documents import document_key, sift, unpacked, whole_text
-from claimgraph.llm.workers import in_python
+from claimgraph.llm.workers import in_python, small_batches
 from claimgraph.operators.components import connected_components
 from claimgraph.operators.joins import probe_join, skew_join, union_all
 from claimgraph.operators.ranking import first_wins
@@ -108,7 +108,8 @@ def fingerprint_groups(prints: DataFrame, radius: int = 3, bucket_size: int = 10
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     value = in_python(partial(simhash, shingle_words), "bigint", whole_text().cast("binary"))
-    return materialize(docs.select(document_key(), value.alias("fingerprint")))
+    with small_batches(docs.sparkSession):
+        return materialize(docs.select(document_key(), value.alias("fingerprint")))
 
 
 def _leaders(prints: DataFrame, radius: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -10,9 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from claimgraph.session import share_package
+from claimgraph.session import default_setting, share_package
 
 _ROWS_AT_ONCE = 128
+_BATCH_BYTES = 2 * 2**20
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs that run inside the block send a worker only a few megabytes at a time.
+
+    Both sides hold copies of a batch and its result outside the heap, and keep that memory after.
+    """
+    return default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
 
 
 def in_python(function: Callable, result: str, *columns: Column | str) -> Column:
