@@ -6,83 +6,37 @@ each bin with the longest item left.
 
 from __future__ import annotations
 
-import struct
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache, partial
-from itertools import accumulate, filterfalse, pairwise
 from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Encoding, Tokenizer
 
 from claimgraph.llm.documents import unpacked, whole_text
-from claimgraph.llm.workers import in_python, small_batches
+from claimgraph.llm.token_ids import ID_BYTES, Encoder
+from claimgraph.llm.workers import in_arrow, small_batches
 from claimgraph.operators.joins import skew_join, spread
 from claimgraph.scratch import materialize, materialize_measured
 from claimgraph.session import share_package
 
-_ID_BYTES = 4
-_CACHE_BYTES = 128 * 2**20
-_ENTRY_BYTES = 140
 _PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids:binary>>"
-_SPACING_PROBE = b" It's one, \t2 -\n\nthree\x0b\x0c.\r\n"
-
-
-class _Encoder:
-    """From UTF-8 text to its packed ids.
-
-    If the tokenizer drops white space, a word's ids do not depend on its neighbours. Then they are
-    remembered, within a bounded amount of memory, and only a text's unseen words are tokenized.
-    """
-
-    def __init__(self, tokenizer_file: str):
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known, self._known_bytes = {}, 0
-        drops_space = self._by_word(_SPACING_PROBE) == self._whole(_SPACING_PROBE)
-        self.encode = self._by_word if drops_space else self._whole
-
-    def _tokenize(self, text: str) -> tuple[Encoding, bytes]:
-        encoding = self._tokenizer.encode(text, add_special_tokens=False)
-        return encoding, struct.pack(f"<{len(encoding)}I", *encoding.ids)
-
-    def _whole(self, text: bytes) -> bytes:
-        return self._tokenize(text.decode(errors="replace"))[1]
-
-    def _learn(self, words: Collection[bytes]) -> None:
-        """Tokenize the words in one call, which costs about half as much as a call for each."""
-        line = b" ".join(words).decode(errors="replace")
-        encoding, ids = self._tokenize(line)
-        offsets = encoding.offsets
-        starts = accumulate((len(word) + 1 for word in line.split(" ")), initial=0)
-        cuts = [_ID_BYTES * bisect_left(offsets, (start,)) for start in starts]
-        self._known.update(zip(words, [ids[start:end] for start, end in pairwise(cuts)]))
-        self._known_bytes += len(line) + len(ids) + _ENTRY_BYTES * len(words)
-
-    def _by_word(self, text: bytes) -> bytes:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = text.split()
-        if unseen := dict.fromkeys(filterfalse(self._known.__contains__, words)):
-            self._learn(unseen)
-        return b"".join(map(self._known.__getitem__, words))
 
 
 @cache
-def _encoder(tokenizer_file: str) -> Callable[[bytes], bytes]:
-    return _Encoder(tokenizer_file).encode
+def _encoder(tokenizer_file: str) -> Encoder:
+    return Encoder(tokenizer_file)
 
 
-def _pieces(tokenizer_file: str, end_id: int, capacity: int, text: bytes) -> list[tuple]:
-    ids = _encoder(tokenizer_file)(text) + struct.pack("<I", end_id)
-    step = capacity * _ID_BYTES
-    parts = (ids[at : at + step] for at in range(0, len(ids), step))
-    return [(n, n * capacity, len(part) // _ID_BYTES, part) for n, part in enumerate(parts)]
+def _pieces(tokenizer_file: str, end_id: int, capacity: int, texts: pa.Array) -> Iterator[list]:
+    end, step = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
+    for encoded in _encoder(tokenizer_file).encode(texts):
+        ids = encoded.as_py() + end
+        parts = (ids[at : at + step] for at in range(0, len(ids), step))
+        yield [(n, n * capacity, len(part) // ID_BYTES, part) for n, part in enumerate(parts)]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
@@ -94,7 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     ignored, and an empty table has no pieces. The tokenizer file must be on every executor.
     """
     cut = partial(_pieces, tokenizer_file, end_id, capacity)
-    return docs.select("doc_id", F.inline(in_python(cut, _PIECES, whole_text().cast("binary"))))
+    return docs.select("doc_id", F.inline(in_arrow(cut, _PIECES, F.make_valid_utf8(whole_text()))))
 
 
 def fullest_combination(lengths: list[int], stock: Counter[int], room: int) -> list[int]:

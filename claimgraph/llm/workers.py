@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -25,23 +26,31 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     return default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
 
 
-def in_python(function: Callable, result: str, *columns: Column | str) -> Column:
-    """``function`` of the values of ``columns``, which travel to the workers as Arrow batches.
+def in_arrow(function: Callable, result: str, *columns: Column | str) -> Column:
+    """``function`` of whole batches of ``columns``, as Arrow arrays. It yields a value per row.
 
-    Only a few rows of a batch are Python objects at any time.
+    Only a few of these values are Python objects at any time.
     """
     share_package(SparkSession.active())
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
     def apply(*arrays: pa.Array) -> pa.Array:
-        parts = [pa.array([], arrow_type)]
+        parts = (pa.array(some, arrow_type) for some in batched(function(*arrays), _ROWS_AT_ONCE))
+        return pa.concat_arrays([pa.array([], arrow_type), *parts])
+
+    return F.arrow_udf(apply, result_type)(*columns)
+
+
+def in_python(function: Callable, result: str, *columns: Column | str) -> Column:
+    """``function`` of the values of ``columns``, which travel to the workers as Arrow batches."""
+
+    def row_by_row(*arrays: pa.Array) -> Iterator:
         for start in range(0, len(arrays[0]), _ROWS_AT_ONCE):
             values = [array.slice(start, _ROWS_AT_ONCE).to_pylist() for array in arrays]
-            parts.append(pa.array(list(map(function, *values)), arrow_type))
-        return pa.concat_arrays(parts)
+            yield from map(function, *values)
 
-    return F.arrow_udf(apply, result_type)(*columns)
+    return in_arrow(row_by_row, result, *columns)
 
 
 class WordCache(dict):
