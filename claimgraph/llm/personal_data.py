@@ -26,6 +26,7 @@ GIVEN_NAMES = {
 _WORD_START = r"(?<![\p{L}\p{N}])"
 _WORD_END = r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEX = "[0-9A-Fa-f]"
 _GIVEN = "(?:" + "|".join(name for names in GIVEN_NAMES.values() for name in names) + ")"
 _SURNAME = r"(?:\p{Lu}['’]|Ma?c(?=\p{Lu}))?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
 _PHONE_DIGITS = r"\d(?:[ .()-]{0,2}\d){6,14}"
@@ -34,6 +35,12 @@ _PHONE_DIGITS = r"\d(?:[ .()-]{0,2}\d){6,14}"
 _SHAPES = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ip_address": rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
+    # Global and link-local addresses, which are those that can point to a person.
+    "ipv6_address": (
+        rf"(?=[23Ff])(?:[23]{_HEX}{{3}}|(?i:fe80))"
+        rf"(?:(?::{_HEX}{{1,4}}){{7}}|(?::{_HEX}{{1,4}}){{0,5}}:(?::{_HEX}{{1,4}}){{1,6}})"
+    ),
+    "mac_address": rf"(?=..:)(?<!\b{_HEX}{{2}}:){_HEX}{{2}}(?::{_HEX}{{2}}){{5}}(?!:{_HEX})",
     "card": r"(?=\d)(?<!\d\.)(?:\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "social_security": r"\d{3}-\d{2}-\d{4}",
     "bank_account": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?",

@@ -80,7 +80,8 @@ def _draw(position: Column, choices: Column) -> Column:
 
 def _redrawn(text: Column) -> Column:
     """``text`` with each digit and letter drawn anew from its alphabet; hex stays hex."""
-    is_hex = (F.col("kind") == "secret") & F.col("identity").rlike("^[0-9a-f]+$")
+    may_be_hex = F.col("kind").isin("secret", "ipv6_address", "mac_address")
+    is_hex = may_be_hex & F.col("identity").rlike("^[0-9a-f:-]+$")
 
     def redraw(character: Column, position: Column, hexadecimal: Column) -> Column:
         alphabet = F.coalesce(
@@ -108,6 +109,24 @@ def _with_check_digit(number: Column) -> Column:
     return F.concat(body, F.pmod(-total, 10).cast("string"))
 
 
+def _with_iban_check(account: Column) -> Column:
+    """``account`` with the two digits after its country that make it pass the test modulo 97."""
+    country, rest = F.left(account, F.lit(2)), F.substr(account, F.lit(5))
+
+    def extended(remainder: Column, character: Column) -> Column:
+        value = F.conv(character, 36, 10).cast("int")
+        return (remainder * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    remainder = F.aggregate(_characters(F.concat(rest, country, F.lit("00"))), F.lit(0), extended)
+    return F.concat(country, F.format_string("%02d", 98 - remainder), rest)
+
+
+def _passing_its_test(value: Column) -> Column:
+    kind = F.col("kind")
+    card = F.when(kind == "card", _with_check_digit(value))
+    return card.when(kind == "bank_account", _with_iban_check(value)).otherwise(value)
+
+
 def _ip_address(widened: bool) -> Column:
     def octet(original: Column, position: Column) -> Column:
         low, high = (F.lit(ends)[F.length(original) - 1] for ends in ([0, 10, 100], [10, 100, 256]))
@@ -135,7 +154,7 @@ def _proposals(entities: DataFrame, secret: str, attempt: int) -> DataFrame:
     surrogate = (
         F.when(kind == "given_name", _given_name_swaps(secret)[identity])
         .when(kind == "ip_address", _ip_address(widened=extra > 0))
-        .otherwise(bind(alike, lambda s: F.when(kind == "card", _with_check_digit(s)).otherwise(s)))
+        .otherwise(bind(alike, _passing_its_test))
     )
     return seeded.select(*_ENTITY, surrogate.alias("surrogate"))
 
@@ -194,7 +213,7 @@ def _replacements(docs: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str, report: str | None = None) -> DataFrame:
     """All rows and columns of ``docs``, with surrogates for the personal data in ``text``.
 
-    It covers email and IPv4 addresses, phone, card, bank account and social security numbers,
+    It covers email, IP and MAC addresses, phone, card, bank account and social security numbers,
     access keys and assigned secrets, and people's names in Latin, Cyrillic and Greek script. The
     same ``key`` and corpus give the same result. Whoever has the key, or the job's query plans, can
     test guesses at the originals. If ``report`` is given, a column of that name lists the
