@@ -37,6 +37,8 @@ EDGE_SCHEMA = (
 )
 NODE_KEY = ("ontology_id",)
 EDGE_KEY = ("head_ontology_id", "tail_ontology_id", "predicate", "source")
+NODE_PROPERTIES = ("ontology_id", "name", "node_type")
+EDGE_PROPERTIES = ("predicate", "source")
 
 QUESTION_SCHEMA = (
     "question_id bigint, asked_at timestamp, question string, "

@@ -130,7 +130,7 @@ def answer_citation_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_any_graph_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The result rows of every distinct one-hop query of the model and of users.
+    """The result rows of every distinct path query of the model and of users.
 
     Each has the columns and limit that it names, and its parameters bound. ``origin`` says whether
     ``query_id`` is that of a logged ``model`` reply or of a logged ``user`` query.
@@ -141,7 +141,7 @@ def run_any_graph_query(spark: SparkSession, folder: str) -> DataFrame:
     sent = read_table(spark, folder, "graph_queries").withColumn("query_text", strip("query_text"))
     sent = sent.withColumn("query_id", F.expr("struct('user' AS origin, query_id)"))
     queries = union_all([written, sent]).where("query_text IS NOT NULL")
-    rows = ad_hoc.run_one_hop_queries(queries, open_graph(spark, folder))
+    rows = ad_hoc.run_path_queries(queries, open_graph(spark, folder))
     return rows.select("query_id.*", *rows.columns[1:])
 
 

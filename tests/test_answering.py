@@ -145,7 +145,7 @@ def test_one_hop_queries_return_the_columns_that_they_name(spark, graph):
         "MATCH (n) RETURN n",
     ]
     table = frame(spark, "query_id int, query_text string", enumerate(texts))
-    assert bag(ad_hoc.run_one_hop_queries(table, graph)) == bag(
+    assert bag(ad_hoc.run_path_queries(table, graph)) == bag(
         [
             (0, 2, "ok", 1, [("who", "Lead"), ("r.pubmed_ids", "1000001|1000002")]),
             (0, 2, "ok", 2, [("who", "Zinc"), ("r.pubmed_ids", "")]),
@@ -172,7 +172,7 @@ def test_parameters_are_bound_as_values(spark, graph):
     ]
     rows = [(n, text, [*usual, change]) for n, change in enumerate(changes)]
     rows += [(5, text.replace("$term", "'$term'"), usual), (6, text.replace("$n", "$N"), usual)]
-    assert bag(ad_hoc.run_one_hop_queries(frame(spark, GRAPH_QUERY_SCHEMA, rows), graph)) == bag(
+    assert bag(ad_hoc.run_path_queries(frame(spark, GRAPH_QUERY_SCHEMA, rows), graph)) == bag(
         [
             (0, 1, "ok", 1, [("who", "Zinc")]),
             (1, 1, "ok", 1, [("who", "Lead")]),
@@ -197,14 +197,18 @@ def test_saved_answers_point_to_all_their_rows(spark, odd, tmp_path):
 
 def test_logged_queries_find_what_question_answering_finds(spark, odd):
     _, answered = run_sql(
-        f"""SELECT DISTINCT reply_id, n_results FROM ({load_sql("answer_questions")})
+        f"""SELECT DISTINCT reply_id, n_results, query_text FROM ({load_sql("answer_questions")})
             JOIN ({load_sql("clean_replies")}) USING (query_text)""",
         odd,
     )
     rows = queries.run_any_graph_query(spark, odd).where("origin = 'model'")
     counts = dict(rows.groupBy("query_id").agg(F.count("row_no")).collect())
-    expected = {reply_id: n for reply_id, n in answered if reply_id in counts}
+    # An empty value or a detached semicolon is fine in a path query, but not in a model's lookup.
+    lenient = {reply_id for reply_id, _, text in answered if "''" in text or text.endswith(" ;")}
+    alike = counts.keys() - lenient
+    expected = {reply_id: n for reply_id, n, _ in answered if reply_id in alike}
     assert sum(expected.values()) > 100 and expected.items() <= counts.items()
+    assert any(map(counts.get, lenient))
 
 
 def test_sql_can_follow_several_hops_but_cannot_write(spark, graph):
