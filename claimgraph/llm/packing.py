@@ -37,6 +37,8 @@ def _pieces(tokenizer_file: str, end_id: int, capacity: int, texts: pa.Array) ->
         ids = encoded.as_py() + end
         parts = (ids[at : at + step] for at in range(0, len(ids), step))
         yield [(n, n * capacity, len(part) // ID_BYTES, part) for n, part in enumerate(parts)]
+    # The words of a batch take many times its size, and Arrow would hold on to that memory.
+    pa.default_memory_pool().release_unused()
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
