@@ -1,8 +1,8 @@
 """The corpus operators with their production settings, each over a folder of Parquet tables.
 
-The tables are ``documents`` (doc_id, text, n_chars), ``benchmark`` (item_id, text), ``labels``
-(doc_id, quality) and ``pages`` (page_id, url, html). Tokenizer files are taken from the folder that
-the environment variable ``TOKENIZER_DIR`` names.
+The tables are ``documents`` (doc_id, text, lang, n_chars), ``benchmark`` (item_id, text),
+``labels`` (doc_id, quality) and ``pages`` (page_id, url, html). Tokenizer files are taken from the
+folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimgraph.llm.collocations import mine_collocations
 from claimgraph.llm.decontamination import find_contamination
 from claimgraph.llm.documents import whole_text, words_covered, words_of
+from claimgraph.llm.lines import remove_duplicate_lines
 from claimgraph.llm.main_text import extract_main_text
 from claimgraph.llm.packing import pack_pieces, token_pieces
 from claimgraph.llm.quality_classifier import fit_quality_model, score_quality
@@ -39,6 +41,8 @@ MAX_BIT_DISTANCE = 3
 BENCHMARK_WINDOW = 10
 REPEAT_WINDOW = 35
 QUALITY_THRESHOLD = 0.3
+COLLOCATIONS_PER_LANGUAGE = 2000
+SHORTEST_DUPLICATE_LINE = 10
 SURROGATE_KEY_SETTING = "spark.claimgraph.surrogates.secret"
 URL_RULES = (
     {"host": "net", "path": "/", "verdict": "block"},
@@ -164,3 +168,21 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     pages = read_corpus_table(spark, folder, "pages").select("page_id", "url")
     return judge_urls(pages, spark.createDataFrame(pa.Table.from_pylist(URL_RULES))).drop("url")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's most tightly bound phrases of two or three words, with their counts."""
+    return mine_collocations(read_corpus_table(spark, folder), COLLOCATIONS_PER_LANGUAGE)
+
+
+def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses to earlier ones, and a digest of the text that stays."""
+    docs = read_corpus_table(spark, folder).select("doc_id", "text")
+    # The count is taken first, since a text without any line looks like one empty line.
+    docs = docs.withColumn("n_lines", F.size(F.split(whole_text(), "\n")).cast("long"))
+    return remove_duplicate_lines(docs, SHORTEST_DUPLICATE_LINE).select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped_lines").cast("long").alias("n_dropped"),
+        F.sha2(whole_text(), 256).alias("kept_sha256"),
+    )
