@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from hashlib import sha256
 from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
+from types import SimpleNamespace
 
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -77,3 +79,38 @@ def close_groups(values, radius: int) -> set[frozenset[int]]:
             group[a] |= group[b]
             group.update(dict.fromkeys(group[b], group[a]))
     return set(map(frozenset, group.values()))
+
+
+def conversations_in_order(rows) -> dict[int, list[tuple[str, str]]]:
+    """The roles and texts of each conversation, from rows of id, turn, role and text."""
+    filled = [(c, turn is not None, turn, role or "", text or "") for c, turn, role, text in rows]
+    conversations = defaultdict(list)
+    for conv_id, _, _, *turn in sorted(row for row in filled if row[0] is not None):
+        conversations[conv_id].append(tuple(turn))
+    return dict(conversations)
+
+
+def trie_rows(conversations: dict[int, list]) -> list[tuple]:
+    """Every node of a trie that is built by inserting one conversation after the other."""
+    numbers, nodes = {}, []
+    for conv_id, turns in sorted(conversations.items()):
+        above = None
+        for depth, turn in enumerate([("", ""), *turns]):
+            if (above, turn) not in numbers:
+                numbers[above, turn] = len(nodes)
+                own = dict(above=above, depth=depth, n_words=len(words(turn[1])))
+                nodes.append(SimpleNamespace(**own, members=[], ends=[], below=[]))
+            above = numbers[above, turn]
+            nodes[above].members.append(conv_id)
+        nodes[above].ends.append(str(conv_id))
+    rows = []
+    for node in reversed(nodes):
+        n_leaves = sum(leaves for leaves, _ in node.below) or 1
+        saved = sum(more for _, more in node.below) + (len(node.members) - 1) * node.n_words
+        parent = None if node.above is None else nodes[node.above]
+        if parent:
+            parent.below.append((n_leaves, saved))
+        place = (node.members[0], node.depth, parent and parent.members[0])
+        digest = sha256(",".join(node.ends).encode()).hexdigest()
+        rows.append((*place, len(node.members), len(node.below), n_leaves, saved, digest))
+    return rows
