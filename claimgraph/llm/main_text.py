@@ -1,178 +1,157 @@
 """The main text of web pages, found by the distribution of line blocks (Chen 2010).
 
-Markup is stripped so that every block of text becomes a line and the layout around it leaves blank
-lines. The text lengths of a few consecutive lines are summed. Main text begins where these sums
-surge, and ends where they dive to zero.
+Every block of text is a line, and the layout between blocks leaves blank lines. The text lengths of
+a few consecutive lines are summed. The main text lies around the highest surge of these sums, and
+ends on each side where they dive to zero for good.
+
+Tags and class names only weigh the lines. Whatever holds the highest surge is a wrapper, however
+it is named; the other elements that look like furniture are left out.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from functools import lru_cache, partial
-from html.parser import HTMLParser
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimgraph.llm.page_lines import (
+    ARTICLE,
+    HEADINGS,
+    MAIN,
+    NAMED_WEIGHT,
+    OUTSIDE,
+    Hint,
+    Line,
+    Page,
+)
 from claimgraph.llm.workers import in_python
 
-# HTML elements by the part that they play.
-_VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_LAYOUT = set("article aside body div footer form header main nav section table".split())
-_BLOCKS = _LAYOUT | set(
-    "address blockquote br caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p "
-    "pre summary td th tr ul".split()
-)
-_CLOSED_BY_SIBLING = set("dd dt li td th".split())
-_NEVER_TEXT = set(
-    "aside button canvas dialog footer form iframe menu nav noscript object script select style "
-    "svg template textarea title video".split()
-)
-# Words in a class, id or role that name page furniture.
-_FURNITURE = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe".split()
-)
-_MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|category|tag)[-_]\S*")
-_OUTSIDE_ARTICLE_WEIGHT = 0.1
-
-
-class _Place(NamedTuple):
-    tag: str = ""
-    block: str = ""
-    hidden: bool = False
-    in_article: bool = False
-
-
-class Line(NamedTuple):
-    text: str = ""
-    link_chars: int = 0
-    in_article: bool = False
-
-
-@lru_cache(maxsize=4096)
-def _name_words(names: str) -> frozenset[str]:
-    return frozenset(re.findall("[a-z]+", _MODIFIER.sub("", names.lower())))
-
-
-def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
-    if tag in ("html", "body", "main"):
-        return False
-    words = _name_words(" ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
-    return (
-        tag in _NEVER_TEXT
-        or not words.isdisjoint(_FURNITURE)
-        or (not in_article and (tag == "header" or "header" in words))
-        or "hidden" in attributes
-        or "display:none" in (attributes.get("style") or "").replace(" ", "")
-    )
-
-
-class _Stripper(HTMLParser):
-    """Turns a page into ``lines``. Scripts, styles and page furniture count as markup."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.lines: list[Line] = []
-        self._places, self._open = [_Place()], Counter[str]()
-        self._parts, self._link_chars = [], 0
-
-    def end_line(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, self._link_chars, self._places[-1].in_article))
-        self._parts, self._link_chars = [], 0
-
-    def _leave_gap(self, tag: str) -> None:
-        if tag in _LAYOUT and not self._places[-1].in_article:
-            self.lines.append(Line())
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS and tag != "br" and self._places[-1].block == "p":
-            self.handle_endtag("p")
-        if tag in _CLOSED_BY_SIBLING and self._places[-1].block == tag:
-            self.handle_endtag(tag)
-        outer = self._places[-1]
-        if tag in _BLOCKS and not outer.hidden:
-            self.end_line()
-            self._leave_gap(tag)
-        if tag not in _VOID:
-            hidden = outer.hidden or _is_furniture(tag, dict(attrs), outer.in_article)
-            in_article = outer.in_article or tag in ("article", "main")
-            block = tag if tag in _BLOCKS or tag in _NEVER_TEXT else outer.block
-            self._places.append(_Place(tag, block, hidden and tag != "main", in_article))
-            self._open[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS and not self._places[-1].hidden:
-            self.end_line()
-        closed = None
-        while self._open[tag] and closed != tag:
-            closed = self._places.pop().tag
-            self._open[closed] -= 1
-            self._leave_gap(closed)
-
-    def handle_data(self, data: str) -> None:
-        if not self._places[-1].hidden:
-            self._parts.append(data)
-            self._link_chars += len(data.strip()) if self._open["a"] else 0
-
-
-def strip_markup(html: str) -> list[Line]:
-    stripper = _Stripper()
-    # Browsers read an unknown marked section as a comment, where this parser may give up.
-    # The final line end flushes the last text, while a tag that was cut off stays unread.
-    stripper.feed(html.replace("<![", "<! [") + "\n")
-    stripper.end_line()
-    return stripper.lines
-
-
-def _lengths(lines: list[Line]) -> list[float]:
-    """What each line adds to a block. Link lists add nothing, and text beside an article little."""
-    outside = _OUTSIDE_ARTICLE_WEIGHT if any(line.in_article for line in lines) else 1
-    return [
-        len(text) if in_article else outside * len(text) * (2 * link_chars < len(text))
-        for text, link_chars, in_article in lines
-    ]
+# What text counts for on a page that marks a more specific zone.
+_ZONE_WEIGHTS = {OUTSIDE: 0.1, MAIN: 0.3}
+_LINKS_OF_A_MENU = 3
+
+
+def block_sums(lengths: Sequence[float], block_lines: int) -> list[float]:
+    return [sum(lengths[at : at + block_lines]) for at in range(len(lengths))]
 
 
-def surge_and_dive(lengths: list[float], block_lines: int, surge_chars: int) -> tuple[int, int]:
-    """The lines from the foot of the first surge up to the dive that follows the last one.
+def surge_and_dive(lengths: Sequence[float], block_lines: int, surge_chars: int) -> tuple[int, int]:
+    """The lines around the highest block, from the foot of a surge to the dive after one.
 
-    A block surges if it has ``surge_chars``, or, on a page with less, as much as any other.
+    A block surges if it has ``surge_chars``, or, on a page with less, as much as any other. A dive
+    is crossed on the way to a further surge, unless it is sustained for the length of two blocks.
     """
-    blocks = [sum(lengths[at : at + block_lines]) for at in range(len(lengths) + 1)]
-    level = min(surge_chars, max(blocks))
-    surges = [at for at, chars in enumerate(blocks) if chars >= level > 0]
-    if not surges:
+    blocks = block_sums(lengths, block_lines)
+    if not any(blocks):
         return 0, 0
-    foot = next((at for at in range(surges[0], 0, -1) if not blocks[at - 1]), 0)
-    first_text = next(at for at in range(foot, len(lengths)) if lengths[at])
-    return first_text, blocks.index(0, surges[-1])
+    peak = blocks.index(max(blocks))
+    level = min(surge_chars, blocks[peak])
+
+    def farthest(way: range) -> int:
+        reached, dive, surging = peak, 0, True
+        for at in way:
+            dive = 0 if blocks[at] else dive + 1
+            if dive > block_lines:
+                break
+            surging = blocks[at] >= level or (surging and not dive)
+            reached = at if surging else reached
+        return reached
+
+    foot, last = farthest(range(peak, -1, -1)), farthest(range(peak, len(blocks)))
+    return next(at for at in range(foot, len(lengths)) if lengths[at]), last + 1
+
+
+def _is_link(line: Line) -> bool:
+    """Whether most of a line is linked. A link that was left open over many lines is none."""
+    linked = (chars for link, chars in line.links if link.has_end_tag or link.tag == line.place.tag)
+    return 2 * sum(linked) >= len(line.text)
+
+
+def _menus(lines: list[Line]) -> list[bool]:
+    """For each line, whether it is one of several links in a row."""
+    flags = []
+    for (is_link, _), run in groupby(lines, lambda line: (_is_link(line), line.place.block)):
+        run = list(run)
+        n_links = len({id(link) for line in run for link, _ in line.links})
+        is_menu = is_link and n_links >= _LINKS_OF_A_MENU
+        flags += [is_menu and line.place.block != "h1" for line in run]
+    return flags
+
+
+def _wrappers(lines: list[Line], lengths: list[float], block_lines: int, surge_chars: int) -> set:
+    """The hints around the highest surge, when all text is weighed by its hints, and ``None``."""
+    hints = [line.place.hint for line in lines]
+    weighed = [length * (hint.weight if hint else 1) for length, hint in zip(lengths, hints)]
+    blocks, wrappers = block_sums(weighed, block_lines), {None}
+    if max(blocks, default=0) >= NAMED_WEIGHT * surge_chars:
+        peak = blocks.index(max(blocks))
+        hint = hints[max(range(len(lines))[peak : peak + block_lines], key=weighed.__getitem__)]
+        while hint:
+            wrappers.add(hint)
+            hint = hint.outer
+    return wrappers
+
+
+def _blank_lines(line: Line, is_shown: Callable[[Hint | None], bool]) -> int:
+    """The gap that boxes leave before a line, outside of articles.
+
+    Boxes that open or close together leave one blank line, or two if they hold several lines. Only
+    very deep nesting adds to that, so that wrapping each paragraph does not break a text apart.
+    """
+    edges = (edge for edge in line.edges if edge[1].zone < ARTICLE and is_shown(edge[1].hint))
+    blank = 0
+    for _, run in groupby(edges, itemgetter(0)):
+        boxes = [box for _, box in run]
+        holds_lines = any(box.n_lines > 1 and box.tag not in ("section", "table") for box in boxes)
+        blank += 1 + holds_lines + len(boxes) // 5
+    return blank
+
+
+def distribution(html: str, block_lines: int, surge_chars: int) -> list[tuple[str, float]]:
+    """The text and the weighed length of each line of a page, blank ones too."""
+    page = Page(html)
+    menus = _menus(page.lines)
+    zone_weights = {zone: weight for zone, weight in _ZONE_WEIGHTS.items() if zone < page.zone}
+    lengths = [
+        0 if is_menu else len(line.text) * zone_weights.get(line.place.zone, 1)
+        for line, is_menu in zip(page.lines, menus)
+    ]
+    is_shown = _wrappers(page.lines, lengths, block_lines, surge_chars).__contains__
+
+    laid_out, previous, gap = [], None, 0
+    for line, length in zip(page.lines, lengths):
+        place = line.place
+        gap += _blank_lines(line, is_shown)
+        if not (length and is_shown(place.hint)):
+            gap += place.zone == OUTSIDE and is_shown(place.hint)
+            continue
+        if previous and previous.block in HEADINGS and bool(previous.zone) == bool(place.zone):
+            gap = 0 if gap < 2 * block_lines else gap
+        elif previous and previous.zone != place.zone:
+            gap = 2 * block_lines
+        laid_out += [("", 0)] * gap + [(line.text, length)]
+        previous, gap = place, 0
+    return laid_out
 
 
 def main_text(block_lines: int, surge_chars: int, html: str | None) -> str:
-    lines: list[Line] = []
-    for line in strip_markup(html or ""):
-        # The edge of an article is a gap as wide as a block, so the sums dive there.
-        if lines and lines[-1].in_article != line.in_article:
-            lines += [Line()] * block_lines
-        lines.append(line)
-    lengths = _lengths(lines)
-    start, end = surge_and_dive(lengths, block_lines, surge_chars)
-    return "\n".join(lines[at].text for at in range(start, end) if lengths[at])
+    lines = distribution(html or "", block_lines, surge_chars)
+    start, end = surge_and_dive([length for _, length in lines], block_lines, surge_chars)
+    return "\n".join(text for text, _ in lines[start:end] if text)
 
 
 def extract_main_text(pages: DataFrame, block_lines: int = 3, surge_chars: int = 160) -> DataFrame:
     """``pages`` with the main ``text`` of their ``html``, one block of the page per line.
 
     Character references are decoded, and white space within a block becomes one space. Pages of any
-    length are read whole, broken markup as far as it goes, and equal surges all count. A null
-    or empty page, or one with only furniture, has an empty text. Every row and column stays, also
-    repeated rows, except that an earlier ``text`` is replaced. An empty table gives an empty one.
+    length are read whole, and broken markup as far as it goes. Of equal surges that a sustained
+    dive keeps apart, the first counts. A null or empty page, or one with only furniture, has an
+    empty text. Every row and column stays, also repeated rows, except that an earlier ``text`` is
+    replaced. An empty table gives an empty one.
     """
     extract = partial(main_text, block_lines, surge_chars)
     return pages.withColumn("text", in_python(extract, "string", F.make_valid_utf8("html")))

@@ -3,6 +3,7 @@
 import html
 import re
 from itertools import product
+from random import Random
 
 import pytest
 
@@ -15,6 +16,8 @@ from tests.support.tables import assert_matches_sql, bag, frame, read_rows
 
 FIRST, SECOND = prose(1, 60), prose(2, 60)
 MENU = "".join(f"<li><a href='/{n}'>Section number {n}</a>" for n in range(30))
+STORY, TOLD = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>", f"Title\n{FIRST}\n{SECOND}"
+GAP = "<div></div>" * 4
 PAGES = {
     "layout by plain boxes only": (
         f"<div><div><ul>{MENU}</ul></div></div><div><div>We use biscuits.</div></div>"
@@ -34,6 +37,47 @@ PAGES = {
         "<script>x='</p>'</script><!-- <p>no</p> --><span hidden>no</span><br>next",
         "a &lt; bc é 1 < 2\nnext",
     ),
+    "wrapper that names a sidebar": (
+        f"<div>A short tagline</div>{GAP}<div class=content-sidebar-wrap>{STORY}"
+        f"<div class=sidebar>{prose(3, 200)}</div></div>",
+        TOLD,
+    ),
+    "article that names its comments": (f"<article class='post comments-open'>{STORY}", TOLD),
+    "whole body in a form": (f"<form><nav>{MENU}</nav>{STORY}<input></form>", TOLD),
+    "unclosed anchor": (f"<a name=top>{STORY}", TOLD),
+    "unclosed link": (f"<div><a href=/>{STORY}</div>", TOLD),
+    "section with an ambiguous name": (
+        f"<article>{STORY}<section id=social-history><p>Then.</section>"
+        "<div class=social-share>Share this</div></article>",
+        f"{TOLD}\nThen.",
+    ),
+    "link list in the main element": (
+        f"<main><p>{FIRST}<ul>{MENU}</ul><p><a href=/>One link</a><p>{SECOND}</main>",
+        f"{FIRST}\nOne link\n{SECOND}",
+    ),
+    "thread in the main element": (
+        f"<main>{STORY}<div id=disqus_thread><p>{prose(3, 900)}</div></main>",
+        TOLD,
+    ),
+    "unnamed comment after an article": (
+        f"<main><h1>Title</h1><article><p>{FIRST}<p>{SECOND}</article><div>{prose(3, 70)}</div>",
+        TOLD,
+    ),
+    "notice and comment behind long gaps": (
+        f"<div>{STORY}</div>{GAP}<div>We use biscuits.</div>{GAP}<div>{prose(3, 70)}</div>",
+        TOLD,
+    ),
+    "each paragraph in nested boxes": (
+        "".join(f"<div><div><div>{line}</div></div></div>" for line in f"{TOLD}\nEnd.".split("\n")),
+        f"{TOLD}\nEnd.",
+    ),
+    "advert between two boxes": (
+        f"<div>{STORY}</div><div class=ad><div>Buy</div></div><div>{STORY}</div>",
+        f"{TOLD}\n{TOLD}",
+    ),
+    "advert within a line": ("<p>one <span class=ad>Buy</span> line", "one line"),
+    "equal surges far apart": (f"<p>{FIRST}</p>{GAP}<p>{FIRST[::-1]}</p>", FIRST),
+    "empty article": (f"<div class=ad>{FIRST}</div><article></article>", ""),
     "only furniture": (f"<nav>{MENU}</nav><footer>{FIRST}</footer>", ""),
     "no markup": (" just  text ", "just text"),
     "broken markup": ("</div><![what]><p>kept</i></p></p><a href='", "kept"),
@@ -53,12 +97,44 @@ def test_text_runs_from_the_first_surge_to_the_last_dive():
     assert surge_and_dive([0, 0], 2, 80) == surge_and_dive([], 2, 80) == (0, 0)
 
 
-def test_the_articles_of_a_crawl(spark, sample):
-    def article(page):
-        blocks = re.split("</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", page)[1])
-        lines = (" ".join(html.unescape(block.replace("<b>", "")).split()) for block in blocks)
-        return "\n".join(filter(None, lines))
+def by_plain_line_blocks(lines):
+    """Marks each block as empty, low, surging or highest, and finds the text in those marks."""
+    sums = [len("".join(lines[at : at + 3])) for at in range(len(lines))]
+    marks = ["S" if n >= min(160, max(sums)) else "l" if n else "_" for n in sums]
+    marks[sums.index(max(sums))] = "H"
+    [between_dives] = (m for m in re.finditer(r"[^_]+(_{1,3}[^_]+)*", "".join(marks)) if "H" in m[0])
+    surges = re.compile(r"l*[SH](.*[SH])?l*").search("".join(marks), *between_dives.span())
+    return "\n".join(filter(None, lines[slice(*surges.span())]))
 
+
+def test_unmarked_pages_give_what_plain_line_blocks_do():
+    random = Random(1)
+    for _ in range(500):
+        page, lines = "", []
+        for _ in range(random.randrange(1, 12)):
+            n_boxes = random.choice([0, 0, 1, 2, 2, 3, 5]) * bool(lines)
+            text = prose(random.randrange(9999), random.choice([2, 5, 20, 60]))
+            page += "<div></div>" * n_boxes + f"<p>{text}</p>"
+            lines += [""] * 2 * n_boxes + [text]
+        assert main_text(3, 160, page) == by_plain_line_blocks(lines), page
+
+
+def article(page):
+    blocks = re.split("</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", page)[1])
+    lines = (" ".join(html.unescape(block.replace("<b>", "")).split()) for block in blocks)
+    return "\n".join(filter(None, lines))
+
+
+def test_surge_and_dive_find_most_articles_without_any_names(sample):
+    def unnamed(page):
+        return re.sub(r"<(/?)(?:article|nav|footer|div)[^>]*>", r"<\1div>", page)
+
+    pages = [page["html"] for page in read_rows(sample, "pages")]
+    n_right = sum(main_text(3, 160, unnamed(page)) == article(page) for page in pages)
+    assert n_right >= 0.95 * len(pages)
+
+
+def test_the_articles_of_a_crawl(spark, sample):
     texts = [(p["page_id"], p["url"], article(p["html"])) for p in read_rows(sample, "pages")]
     assert bag(queries.page_texts(spark, sample)) == bag((*row, len(row[2])) for row in texts)
 
@@ -89,6 +165,10 @@ def verdict_by_hand(url, rules):
 
 def test_the_verdicts_on_a_crawl(spark, sample):
     assert_matches_sql(queries.url_verdicts(spark, sample), load_sql("url_verdicts"), sample)
+    rules = [tuple(rule.values()) for rule in queries.URL_RULES]
+    pages = read_rows(sample, "pages")
+    expected = bag((page["page_id"], *verdict_by_hand(page["url"], rules)) for page in pages)
+    assert bag(queries.url_verdicts(spark, sample)) == expected
 
 
 @pytest.mark.parametrize("threshold", ["10m", "-1"])
