@@ -19,6 +19,7 @@ from claimgraph.llm.documents import WHITE_SPACE, bind, numbers, whole_text, wor
 from claimgraph.scratch import materialize, release
 
 SAMPLE_ROWS = 1000
+BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _PHRASE_WORDS = 3
 _SHORTEST_TIMING = 1e-3
@@ -71,7 +72,7 @@ def _measures(text: Column, words: Column) -> dict[str, Column]:
         "n_dup_lines": bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
         "n_repeat_words": _repeated_words(words),
     }
-    return {name: count.cast("long") for name, count in counts.items()}
+    return {"text": text, "words": words} | {name: n.cast("long") for name, n in counts.items()}
 
 
 def _on_measures(body: Callable[[Measures], Column]) -> Column:
@@ -79,9 +80,22 @@ def _on_measures(body: Callable[[Measures], Column]) -> Column:
     return bind(words_of(whole_text()), lambda words: body(_measures(whole_text(), words)))
 
 
+def _taken(measures: Measures, names: Sequence[str]) -> Column:
+    return F.struct(*(measures[name].alias(name) for name in names))
+
+
+def _knowing(measures: Measures, taken: Column, names: Sequence[str]) -> Measures:
+    """``measures``, of which those that are ``taken`` already are only looked up."""
+    return {**measures, **{name: taken[name] for name in names}}
+
+
 @dataclass(frozen=True)
 class Rule:
-    """A reason to reject a document, as a condition on the measures that ``assess`` lists."""
+    """A reason to reject a document, as a condition on its measures.
+
+    These are the ``BASE_MEASURES``, ``n_capitals`` and ``n_lines``. A rule can also take a measure
+    of its own from ``text`` or ``words``.
+    """
 
     name: str
     rejects: Callable[[Measures], Column]
@@ -110,14 +124,22 @@ class RuleProfile:
 
 
 def profile_rules(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    sample_rows: int = SAMPLE_ROWS,
+    known: Sequence[str] = ("n_words",),
 ) -> list[RuleProfile]:
-    """Run each rule alone over a random sample of about ``sample_rows`` documents."""
+    """Run each rule alone over a random sample of about ``sample_rows`` documents.
+
+    The ``known`` measures are taken for every document anyway, so no rule is charged for them.
+    """
     share = min(1.0, sample_rows / max(docs.count(), 1))
-    sample = materialize(docs.select("text").sample(share, seed=0).hint("rebalance"))
+    texts = docs.select("text").sample(share, seed=0).hint("rebalance")
+    sample = materialize(texts.withColumn("taken", _on_measures(lambda m: _taken(m, known))))
 
     def timed(rejects: Callable[[Measures], Column]) -> tuple[float, float]:
-        rate = sample.agg(F.avg(_on_measures(rejects).cast("int")))
+        rejected = _on_measures(lambda m: rejects(_knowing(m, F.col("taken"), known)))
+        rate = sample.agg(F.avg(rejected.cast("int")))
         started = perf_counter()
         return rate.first()[0] or 0.0, perf_counter() - started
 
@@ -154,17 +176,24 @@ def keep_passing(
 def assess(
     docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS
 ) -> DataFrame:
-    """Per row: ``doc_id``, the measures of its whole text, and whether the cascade has it ``kept``.
+    """Per row: ``doc_id``, the base measures of its text, and whether the cascade has it ``kept``.
 
-    Words lie between ASCII white space, and lines count if they have a word. The measures are
-    ``n_words``, ``word_chars``, ``n_symbols``, ``n_capitals``, ``n_lines``, ``n_dup_lines`` (equal
-    to an earlier line) and ``n_repeat_words`` (inside a three-word phrase that comes twice).
+    Words lie between ASCII white space, and lines count if they have a word. The base measures are
+    ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (equal to an earlier line) and
+    ``n_repeat_words`` (inside a three-word phrase that comes twice). Any other measure is taken
+    only for the documents that reach its rule.
 
     A null text is empty, and all its measures are 0; a text of any length is measured whole. A
     measure that is exactly at a rule's limit passes. Null ids and repeated rows are judged like any
     others, further columns are ignored, and an empty table gives an empty one.
     """
-    cascade = order_rules(profile_rules(docs, rules, sample_rows))
-    measures = _on_measures(lambda m: F.struct(*(count.alias(name) for name, count in m.items())))
-    measured = docs.select("doc_id", F.inline(F.array(measures)))
-    return measured.withColumn("kept", ~any_rejects(cascade, measured))
+    cascade = order_rules(profile_rules(docs, rules, sample_rows, BASE_MEASURES))
+
+    def judged(measures: Measures) -> Column:
+        def with_verdict(taken: Column) -> Column:
+            rejected = any_rejects(cascade, _knowing(measures, taken, BASE_MEASURES))
+            return taken.withField("kept", ~rejected)
+
+        return bind(_taken(measures, BASE_MEASURES), with_verdict)
+
+    return docs.select("doc_id", F.inline(F.array(_on_measures(judged))))

@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+from pyspark.errors import ArrayIndexOutOfBoundsException
 from pyspark.sql import functions as F
 
 from claimgraph.llm import quality_rules, queries
@@ -23,13 +25,25 @@ def measures_by_hand(text):
     )
 
 
+def kept_by_hand(text):
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words = measures_by_hand(text)
+    return (
+        n_words >= 50
+        and 2 * n_repeat_words <= n_words
+        and 2 * n_dup_lines <= sum(bool(words(line)) for line in text.split("\n"))
+        and 10 * n_symbols <= n_words
+        and 2 * sum(map(str.isupper, text)) <= word_chars
+        and 2 * n_words <= word_chars <= 15 * n_words
+    )
+
+
 def test_the_verdicts_on_a_corpus_follow_its_labels(spark, sample):
     found = {row.doc_id: row for row in queries.quality_verdicts(spark, sample).collect()}
     for doc in read_rows(sample, "documents"):
         row = found[doc["doc_id"]]
         assert row[1:6] == measures_by_hand(doc["text"])
         assert row.base_failed == (row.n_words < 50 or 100 * row.n_repeat_words > 50 * row.n_words)
-        assert not (row.base_failed and row.kept)
+        assert row.kept == kept_by_hand(doc["text"]) and not (row.base_failed and row.kept)
     judged = [(label["quality"], found[label["doc_id"]]) for label in read_rows(sample, "labels")]
     agreed = [quality == row.kept for quality, row in judged if row.n_words >= 50]
     assert sum(agreed) >= 0.95 * len(agreed)
@@ -76,5 +90,19 @@ def test_a_rejected_document_meets_no_further_rule(spark):
     assert measured.where(~cascade).count() == 50
 
 
+def test_a_later_rule_takes_no_measure_of_a_rejected_document(spark, monkeypatch):
+    def as_listed(docs, rules, *_):
+        return [RuleProfile(rule, 1 / place, 1) for place, rule in enumerate(rules, 1)]
+
+    monkeypatch.setattr(quality_rules, "profile_rules", as_listed)
+    too_short = quality_rules.BASE_RULES[0]
+    trap = Rule("trap", lambda m: F.length(F.element_at(m["words"], 50)) > 99)
+    docs = corpus(spark, [(n, prose(n, 10 * n)) for n in range(10)]).repartition(2)
+    assert quality_rules.keep_passing(docs, [too_short, trap]).count() == 5
+    assert sum(row.kept for row in quality_rules.assess(docs, [too_short, trap]).collect()) == 5
+    with pytest.raises(ArrayIndexOutOfBoundsException):
+        quality_rules.assess(docs, [trap, too_short]).collect()
+
+
 def test_an_empty_corpus(spark):
     assert quality_rules.assess(corpus(spark, [])).collect() == []
