@@ -5,32 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Common given names that are no ordinary words, by script and gender.
-GIVEN_NAMES = {
-    ("Latin", "female"): (
-        "Alice Amanda Anna Barbara Carmen Catherine Claire Claudia Elena Elizabeth Emily Emma "
-        "Fatima Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret "
-        "Maria María Marie Mary Monika Nathalie Olivia Patricia Priya Sabine Sarah Sophie Susan"
-    ).split(),
-    ("Latin", "male"): (
-        "Ahmed Andreas Andrew Antonio Carlos Charles Christopher Daniel David François George "
-        "Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Manuel Matthew Michael "
-        "Miguel Mohammed Nicolas Paul Peter Philippe Richard Robert Stefan Thomas William Wolfgang"
-    ).split(),
-    ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна".split(),
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей".split(),
-    ("Greek", "female"): "Αγγελική Βασιλική Δήμητρα Ελένη Κατερίνα Μαρία".split(),
-    ("Greek", "male"): "Γεώργιος Γιάννης Δημήτρης Κώστας Νίκος Παναγιώτης".split(),
-}
-
 _WORD_START = r"(?<![\p{L}\p{N}])"
 _WORD_END = r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]"
-_GIVEN = "(?:" + "|".join(name for names in GIVEN_NAMES.values() for name in names) + ")"
-_SURNAME = r"(?:\p{Lu}['’]|Ma?c(?=\p{Lu}))?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
 _PHONE_DIGITS = r"\d(?:[ .()-]{0,2}\d){6,14}"
 
+# Forms of address, the particles inside names, and words that start sentences but are no names.
+_TITLES = "Mr Mrs Ms Dr Prof Herr Frau Mme Sr Sra".split()
+_PARTICLES = "al bin da de del der di la van von".split()
+_FUNCTION_WORDS = (
+    "after all an and are as at but by for from had has he her here his how if in is it its my no "
+    "not now of on or our please she so that the their then there these they this to was we what "
+    "when where which who why with yes you your das der die ein eine und le les un une el los una"
+).split()
+
+_NAME_PART = r"\p{Lu}(?:\p{Ll}++|\p{Lu}++)"
+_NAME_WORD = rf"(?:\p{{Lu}}['’]|Ma?c(?=\p{{Lu}}))?{_NAME_PART}(?:-{_NAME_PART})?"
+_TITLE = rf"(?:(?:{'|'.join(_TITLES)})\.?|(?:{'|'.join(_TITLES).upper()})\.)"
+_FURTHER_NAMES = (
+    rf"(?: (?:\p{{Lu}}\. |(?:{'|'.join(_PARTICLES)}) ){{0,3}}"
+    rf"(?!(?i:{'|'.join(_FUNCTION_WORDS + _TITLES)}){_WORD_END}){_NAME_WORD}{_WORD_END}){{1,4}}"
+)
+
 # What a mention of each kind looks like on its own. The first that fits gives the kind.
 _SHAPES = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
@@ -41,55 +38,82 @@ _SHAPES = {
         rf"(?:(?::{_HEX}{{1,4}}){{7}}|(?::{_HEX}{{1,4}}){{0,5}}:(?::{_HEX}{{1,4}}){{1,6}})"
     ),
     "mac_address": rf"(?=..:)(?<!\b{_HEX}{{2}}:){_HEX}{{2}}(?::{_HEX}{{2}}){{5}}(?!:{_HEX})",
-    "card": r"(?=\d)(?<!\d\.)(?:\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
+    # Sixteen digits, or another length after the first digit of an issuer who uses it. A mistyped
+    # number is still somebody's card, so its check digit is not asked for.
+    "card": (
+        r"(?=\d)(?<!\d\.)"
+        r"(?:\d{16}|[46]\d{18}|3\d{13,14}|\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5})"
+    ),
     "social_security": r"\d{3}-\d{2}-\d{4}",
     "bank_account": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
-    "given_name": rf"(?=\p{{Lu}}){_GIVEN}",
 }
-_SHAPES_IN_CONTEXT = {"phone": _PHONE_DIGITS, "surname": _SURNAME}
+_SHAPES_IN_CONTEXT = {"phone": _PHONE_DIGITS, "name": _NAME_WORD}
 
 _PHONE = (
     r"(?=\d)(?:\d{3}(?:\) ?|[ .-])\d{3}[ .-]\d{4}"
-    rf"|(?<=\+\d{{1,3}}[ .-]\(?){_PHONE_DIGITS}|(?<=\+)\d{{8,15}})"
+    rf"|(?<=\+\d{{1,3}}[ .-]\(?){_PHONE_DIGITS}|(?<=\+)\d{{8,15}}"
+    r"|(?<!\d[ .,-])0[1-9](?:\d{0,3}\)?[ -]\d{3,4}[ -]\d{4}|\d{3} \d{6}|(?:[ .]\d\d){4}(?!.\d)))"
 )
-_SECRET = (
-    r"AKIA[0-9A-Z]{16}|(?:gh[pousr]_|sk-|xox[abp]-)[\w-]{20,}+"
-    r"|(?<=[=:\"']|[=:] )(?<=(?i:token|secret|password|passwd|[_-]key|apikey)[\"']? ?[=:] ?[\"']?)"
-    r"(?=[\w+/-]{0,64}\d)[\w+/-]{8,}+"
+
+
+def _assigned(keywords: str, unquoted: str) -> str:
+    """The value after a keyword: up to its closing quote, or else to its last letter or digit."""
+    key = rf"(?i:{keywords})[\"']? ?[=:] ?"
+    return (
+        rf"(?<={key}\")[^\"\n]{{4,}}+(?=\")|(?<={key}')[^'\n]{{4,}}+(?=')"
+        rf"|(?<={key}[\"']?)(?![\"']){unquoted}[\p{{L}}\p{{N}}]"
+    )
+
+
+_PASSWORD = _assigned("password|passwd|passphrase", r"\S{3,}")
+_TOKEN = _assigned("token|secret|[_-]key|apikey", r"(?=\S{0,64}\d)\S{7,}")
+_PRIVATE_KEY = (
+    r"(?<=-)(?<=PRIVATE KEY-----|PRIVATE KEY BLOCK-----)(?<!END [A-Z ]{11,24}-----)"
+    r"(?:(?:[^-]++|-(?!----)){1,20}+(?=-----END)|(?:\s++[A-Za-z0-9+/=]{16,}+)++)"
 )
-_INTRODUCED_SURNAME = (
-    rf"(?=\p{{Lu}}){_WORD_START}"
-    rf"(?:(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra)\.? |{_GIVEN} ){{1,4}}+(?:\p{{Lu}}\. )?"
-    rf"({_SURNAME}){_WORD_END}"
+_SECRET = (
+    rf"(?<=[=:\"']|[=:] )(?:{_PASSWORD}|{_TOKEN})|{_PRIVATE_KEY}"
+    r"|AKIA[0-9A-Z]{16}|(?:gh[pousr]_|sk-|xox[abp]-)[\w-]{20,}+"
 )
-_MENTIONS = "|".join([*_SHAPES.values(), _PHONE, _SECRET])
+_MENTIONS = "|".join([_SECRET, *_SHAPES.values(), _PHONE])
+
+
+def capitalised_words(text: Column) -> Column:
+    """The distinct words of ``text`` that are written like a part of a name."""
+    pattern = rf"(?=\p{{Lu}}){_WORD_START}{_NAME_PART}{_WORD_END}"
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))
 
 
 def has_mention(text: Column) -> Column:
-    """Whether ``mention_pattern`` finds anything in ``text``."""
-    return text.rlike(f"{_WORD_START}(?:(?:{_MENTIONS}){_WORD_END}|{_INTRODUCED_SURNAME})")
+    """Whether ``text`` has a mention that needs no list of names to be found."""
+    return text.rlike(f"{_WORD_START}(?:(?:{_MENTIONS}){_WORD_END}|{_TITLE}{_FURTHER_NAMES})")
+
 
+def name_words(text: Column, given_names: Column) -> Column:
+    """The ``given_names`` of a text, and all name words in a row after one of them or a title."""
+    openers = F.concat_ws("|", F.lit(_TITLE), given_names)
+    start, end = rf"(?=\p{{Lu}}){_WORD_START}(?:", f")((?:-{_NAME_PART})?{_FURTHER_NAMES})"
+    runs = F.regexp_extract_all(text, F.concat(F.lit(start), openers, F.lit(end)), 1)
+    further = F.regexp_extract_all(F.array_join(runs, " "), F.lit(_NAME_WORD), 0)
+    return F.array_union(F.coalesce(given_names, F.array()), further)
 
-def mention_pattern(text: Column) -> Column:
-    """The regular expression that finds the mentions in one text.
 
-    A word is a surname if it follows a given name or a title, and then wherever the text has it.
-    """
-    surnames = F.array_distinct(F.regexp_extract_all(text, F.lit(_INTRODUCED_SURNAME), 1))
-    choices = F.concat_ws("|", F.lit(_MENTIONS), F.sort_array(surnames, asc=False))
+def mention_pattern(names: Column) -> Column:
+    """The regular expression that finds the mentions in a text with these ``name_words``."""
+    choices = F.concat_ws("|", F.lit(_MENTIONS), F.sort_array(names, asc=False))
     return F.concat(F.lit(f"{_WORD_START}(?:"), choices, F.lit(f"){_WORD_END}"))
 
 
 def kind_of(mention: Column) -> Column:
     shapes = {**_SHAPES, **_SHAPES_IN_CONTEXT}
-    fitting = (F.when(mention.rlike(f"^(?:{shape})$"), kind) for kind, shape in shapes.items())
+    fitting = (F.when(mention.rlike(rf"^(?:{shape})\z"), kind) for kind, shape in shapes.items())
     return F.coalesce(*fitting, F.lit("secret"))
 
 
 def signs_of(mention: Column, kind: Column) -> Column:
     """The characters that say which entity is meant, each with any mere grouping that follows."""
     grouped = kind.isin("card", "phone", "social_security", "bank_account")
-    return F.regexp_extract_all(mention, F.when(grouped, r"\w\W*").otherwise("."), 0)
+    return F.regexp_extract_all(mention, F.when(grouped, r"\w\W*").otherwise("(?s)."), 0)
 
 
 def identity_of(mention: Column, kind: Column) -> Column:

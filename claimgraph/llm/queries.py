@@ -1,8 +1,8 @@
 """The corpus operators with their production settings, each over a folder of Parquet tables.
 
 The tables are ``documents`` (doc_id, text, lang, n_chars), ``benchmark`` (item_id, text),
-``labels`` (doc_id, quality) and ``pages`` (page_id, url, html). Tokenizer files are taken from the
-folder that the environment variable ``TOKENIZER_DIR`` names.
+``labels`` (doc_id, quality), ``pages`` (page_id, url, html) and, if wanted, ``given_names`` (name,
+gender). Tokenizer files are taken from the folder that the variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimgraph import files
 from claimgraph.llm.collocations import mine_collocations
 from claimgraph.llm.decontamination import find_contamination
 from claimgraph.llm.documents import whole_text, words_covered, words_of
@@ -21,7 +22,7 @@ from claimgraph.llm.lines import remove_duplicate_lines
 from claimgraph.llm.main_text import extract_main_text
 from claimgraph.llm.packing import pack_pieces, token_pieces
 from claimgraph.llm.quality_classifier import fit_quality_model, score_quality
-from claimgraph.llm.quality_rules import BASE_RULES, any_rejects, assess
+from claimgraph.llm.quality_rules import BASE_MEASURES, BASE_RULES, any_rejects, assess
 from claimgraph.llm.simhash import near_duplicate_groups
 from claimgraph.llm.substrings import remove_repeated_spans
 from claimgraph.llm.surrogates import replace_personal_data
@@ -68,6 +69,12 @@ def surrogate_key(spark: SparkSession) -> str:
     return key
 
 
+def own_given_names(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The folder's table of given names, if it has one."""
+    present = files.exists(spark, table_path(folder, "given_names"))
+    return read_corpus_table(spark, folder, "given_names") if present else None
+
+
 def training_pieces(docs: DataFrame) -> DataFrame:
     """The documents as pieces of at most one sequence, each with the CRC-32 of its ids."""
     pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT, SEQUENCE_TOKENS)
@@ -112,9 +119,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures, whether it fails a base rule, and whether all rules keep it."""
     assessed = assess(read_corpus_table(spark, folder))
-    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     base_failed = any_rejects(BASE_RULES, assessed).alias("base_failed")
-    return assessed.select("doc_id", *measures, base_failed, "kept")
+    return assessed.select("doc_id", *BASE_MEASURES, base_failed, "kept")
 
 
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,6 +147,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality by a model that never sees the labels of a fifth of the ids.
 
     Its only metadata is the recorded size, so that no language or source is judged by its name.
+    A document without an id belongs to neither part: it is scored, and ``held_out`` is null.
     """
     docs = read_corpus_table(spark, folder).withColumn("size_class", F.floor(F.log2("n_chars")))
     labels = read_corpus_table(spark, folder, "labels").where(~_held_out())
@@ -154,7 +161,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each text with surrogates for its personal data, and how many mentions were replaced."""
     docs = read_corpus_table(spark, folder).select("doc_id", "text")
-    replaced = replace_personal_data(docs, surrogate_key(spark), report="replacements")
+    names = own_given_names(spark, folder)
+    replaced = replace_personal_data(docs, surrogate_key(spark), "replacements", names)
     return replaced.selectExpr("doc_id", "text", "bigint(size(replacements)) AS n_replaced")
 
 

@@ -8,21 +8,21 @@ the last rule: they trade places with others of their gender and script.
 from __future__ import annotations
 
 import hashlib
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimgraph.llm.documents import attach, bind, document_key, unpacked
+from claimgraph.llm.documents import attach, bind, unpacked
+from claimgraph.llm.given_names import common_given_names, find_given_names, name_swaps
 from claimgraph.llm.personal_data import (
-    GIVEN_NAMES,
     has_mention,
     identity_of,
     kind_of,
     mention_pattern,
+    name_words,
     signs_of,
 )
-from claimgraph.operators.joins import skew_join, union_all
+from claimgraph.operators.joins import probe_join, skew_join, union_all
 from claimgraph.scratch import materialize, materialize_measured
 
 _ENTITY = ["kind", "identity"]
@@ -54,16 +54,7 @@ _ALPHABETS = {
 }
 # The start and the end of a value that show its format, or a surname's gender, and therefore stay.
 _KEPT_START = {"secret": "^(?:akia|gh[pousr]_|sk-|xox[abp]-)", "bank_account": "^..", "card": "^."}
-_KEPT_END = {"email": r"\.[^.]+$", "surname": "(?<=..)(?:[ое]ва?|ина?|ая|ий|ο[ςυ]|[ηή]ς?)$"}
-
-
-def _given_name_swaps(secret: str) -> Column:
-    """Each given name leads to the next of its list in an order that only the key tells."""
-    swaps = []
-    for names in GIVEN_NAMES.values():
-        ring = sorted(map(str.lower, names), key=lambda name: _digest(secret + name))
-        swaps += zip(ring, ring[1:] + ring[:1])
-    return F.create_map(*map(F.lit, chain.from_iterable(swaps)))
+_KEPT_END = {"email": r"\.[^.]+$", "name": "(?<=..)(?:[ое]ва?|ина?|ая|ий|ο[ςυ]|[ηή]ς?)$"}
 
 
 def _digest(text: str) -> str:
@@ -71,7 +62,7 @@ def _digest(text: str) -> str:
 
 
 def _characters(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit("."), 0)
+    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
 
 
 def _draw(position: Column, choices: Column) -> Column:
@@ -151,11 +142,8 @@ def _proposals(entities: DataFrame, secret: str, attempt: int) -> DataFrame:
     middle = F.substring(identity, F.length("start") + 1, F.length(identity) - n_kept)
     widened = F.concat(F.repeat(F.left(middle, F.lit(1)), extra), middle)
     alike = F.concat("start", _redrawn(widened), "end")
-    surrogate = (
-        F.when(kind == "given_name", _given_name_swaps(secret)[identity])
-        .when(kind == "ip_address", _ip_address(widened=extra > 0))
-        .otherwise(bind(alike, _passing_its_test))
-    )
+    address = F.when(kind == "ip_address", _ip_address(widened=extra > 0))
+    surrogate = address.otherwise(bind(alike, _passing_its_test))
     return seeded.select(*_ENTITY, surrogate.alias("surrogate"))
 
 
@@ -165,7 +153,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     A proposal fails if it is a real value, is already given out, or is also made for a smaller
     identity. Only the entities whose proposal failed draw again.
     """
-    real = entities.where("kind != 'given_name'").selectExpr("kind", "identity AS surrogate")
+    real = entities.selectExpr("kind", "identity AS surrogate")
     rivals = Window.partitionBy("kind", "surrogate").orderBy(F.col("identity").asc_nulls_first())
     waiting, settled = entities, []
     for attempt in range(_MOST_ATTEMPTS):
@@ -189,43 +177,69 @@ def _spelled_like(mention: Column, kind: Column, surrogate: Column) -> Column:
     """``surrogate`` with the capitals and the grouping of ``mention``."""
 
     def spell(sign: Column, character: Column) -> Column:
-        cased = F.when(sign != F.lower(sign), F.upper(character)).otherwise(character)
+        model = F.coalesce(sign, F.right(mention, F.lit(1)))
+        cased = F.when(model != F.lower(model), F.upper(character)).otherwise(character)
         return F.concat_ws("", cased, F.substr(sign, F.lit(2)))
 
     return F.array_join(F.zip_with(signs_of(mention, kind), _characters(surrogate), spell), "")
 
 
-def _replacements(docs: DataFrame, key: str) -> DataFrame:
-    """For each document with mentions, its ``replacements`` in the order of the text."""
-    text, mention, kind = F.col("text"), F.col("mention"), F.col("kind")
-    found = F.regexp_extract_all(text, mention_pattern(text), 0)
-    mentions = materialize(
-        docs.select(document_key(), F.posexplode(found).alias("place", "mention"))
+def _mentions(docs: DataFrame, swaps: DataFrame) -> DataFrame:
+    """Each ``mention`` with its ``place`` in a text, its entity and, for a given name, its swap."""
+    text, given_names, mention = F.col("row.text"), F.col("given_names"), F.col("mention")
+    found = F.regexp_extract_all(text, mention_pattern(F.col("names")), 0)
+    mentions = (
+        attach(docs, find_given_names(docs, swaps))
+        .where(given_names.isNotNull() | has_mention(text))
+        .withColumn("names", name_words(text, given_names))
+        .select("key", "names", F.posexplode(found).alias("place", "mention"))
+        .withColumn("names", F.when(F.col("place") == 0, F.col("names")))
         .withColumn("kind", kind_of(mention))
-        .withColumn("identity", identity_of(mention, kind))
+        .withColumn("identity", identity_of(mention, F.col("kind")))
+    )
+    swapped = swaps.selectExpr("'name' AS kind", "identity", "surrogate AS swap")
+    return probe_join(materialize(mentions), swapped, _ENTITY, "left")
+
+
+def _replacements(docs: DataFrame, key: str, given_names: DataFrame) -> DataFrame:
+    """For each document with mentions, its ``names`` and its ``replacements`` in order."""
+    mentions = _mentions(docs.select("doc_id", "text"), name_swaps(given_names, _digest(key)))
+    entities = materialize(mentions.where("swap IS NULL").select(*_ENTITY).distinct())
+    spelled = _spelled_like(F.col("mention"), F.col("kind"), F.coalesce("swap", "surrogate"))
+    replacement = F.struct("place", "kind", spelled.alias("surrogate"))
+    assigned = skew_join(mentions, assign_surrogates(entities, key), _ENTITY, "left")
+    return assigned.groupBy("key").agg(
+        F.first("names", ignorenulls=True).alias("names"),
+        F.sort_array(F.collect_set(replacement)).alias("replacements"),
     )
-    surrogates = assign_surrogates(materialize(mentions.select(*_ENTITY).distinct()), key)
-    spelled = _spelled_like(mention, kind, F.col("surrogate")).alias("surrogate")
-    in_order = F.sort_array(F.collect_set(F.struct("place", "kind", spelled))).alias("replacements")
-    return skew_join(mentions, surrogates, _ENTITY).groupBy("key").agg(in_order)
 
 
-def replace_personal_data(docs: DataFrame, key: str, report: str | None = None) -> DataFrame:
+def replace_personal_data(
+    docs: DataFrame, key: str, report: str | None = None, given_names: DataFrame | None = None
+) -> DataFrame:
     """All rows and columns of ``docs``, with surrogates for the personal data in ``text``.
 
     It covers email, IP and MAC addresses, phone, card, bank account and social security numbers,
-    access keys and assigned secrets, and people's names in Latin, Cyrillic and Greek script. The
-    same ``key`` and corpus give the same result. Whoever has the key, or the job's query plans, can
-    test guesses at the originals. If ``report`` is given, a column of that name lists the
-    ``place``, ``kind`` and ``surrogate`` of each mention, but never the original.
+    access keys, private keys and assigned secrets, and people's names. A name starts with a title
+    or with one of ``given_names``, a table of ``name`` and ``gender`` that replaces the built-in
+    one. Its words are then replaced wherever the text has them.
+
+    The same ``key`` and corpus give the same result. Whoever has the key, or the job's query plans,
+    can test guesses at the originals. If ``report`` is given, a column of that name lists the
+    ``place``, ``kind`` and ``surrogate`` of each mention, but never the original. It replaces any
+    column of that name, except that ``text`` is refused.
 
     Texts of any length are searched whole. Those without a mention, null and empty ones too, stay
     as they are. Null ids and repeated rows are treated like any others, further columns may have
     any name, and an empty table gives an empty one.
     """
-    found = materialize(_replacements(docs.where(has_mention(F.col("text"))), key))
+    if report and report.lower() == "text":
+        raise ValueError("the report cannot take the place of the text")
+    if given_names is None:
+        given_names = common_given_names(docs.sparkSession)
+    found = materialize(_replacements(docs, key, given_names))
     text, replacements = F.col("row.text"), F.col("replacements")
-    gaps = F.split(text, mention_pattern(text))
+    gaps = F.split(text, mention_pattern(F.col("names")))
     parts = F.zip_with(gaps, replacements["surrogate"], lambda gap, new: F.concat_ws("", gap, new))
     rewritten = F.when(replacements.isNotNull(), F.array_join(parts, "")).otherwise(text)
     listed = {report: F.coalesce(replacements, F.array())} if report else {}

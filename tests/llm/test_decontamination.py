@@ -1,6 +1,7 @@
 """Benchmark passages in documents, against SQL and a plain search."""
 
 import re
+from hashlib import sha256
 
 import pytest
 
@@ -61,6 +62,16 @@ def test_odd_rows_give_the_same_findings_in_one_scan_or_several(spark, broadcast
     assert bag(found.drop("spans")) == bag(by_hand(*row) for row in ROWS)
 
 
+def test_the_digests_of_odd_rows(spark, tmp_path):
+    corpus(spark, ROWS).write.parquet(str(tmp_path / "documents.parquet"))
+    benchmark(spark).write.parquet(str(tmp_path / "benchmark.parquet"))
+    expected = []
+    for *counts, items in (by_hand(*row) for row in ROWS):
+        digest = sha256(",".join(sorted(map(str, items))).encode()).hexdigest()
+        expected.append((*counts, len(items), digest, counts[-1] > 0))
+    assert bag(queries.benchmark_overlap(spark, str(tmp_path))) == bag(expected)
+
+
 def test_only_ascii_signs_separate_words(spark):
     signs = [*map(chr, range(256)), "\u2003", "\U0001f600"]
     rows = [(ord(sign), f"{sign}NAMELESS{sign}{sign}item{sign}") for sign in signs]
