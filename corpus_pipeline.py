@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences.
 
-    spark-submit --py-files claimgraph.zip corpus_pipeline.py <tables> <output>
+    spark-submit --py-files claimgraph.zip --conf spark.claimgraph.surrogates.secret=<key>
+        corpus_pipeline.py <tables> <output>
 
 The folder of tables holds ``documents.parquet`` and ``benchmark.parquet``. Each stage works on all
 that the one before it kept, read back from Parquet in the shared checkpoint folder. All stages but
@@ -11,6 +12,7 @@ Texts of any length are handled whole, and ids may be null or repeated.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,11 +52,12 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     A recorded ``n_chars`` changes by as much as its text's length does.
     """
-    key = queries.surrogate_key(spark)
+    key, names = queries.surrogate_key(spark), queries.own_given_names(spark, sf_dir)
+    replace = partial(replace_personal_data, key=key, given_names=names)
     if dict(docs.dtypes).get("n_chars") not in ("int", "bigint"):
-        return replace_personal_data(docs, key)
+        return replace(docs)
     recorded, actual = F.col("n_chars"), F.length(whole_text())
-    replaced = replace_personal_data(docs.withColumn("n_chars", recorded - actual), key)
+    replaced = replace(docs.withColumn("n_chars", recorded - actual))
     return replaced.withColumn("n_chars", recorded + actual)
 
 
@@ -87,7 +90,10 @@ def main() -> None:
     parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    spark = SparkSession.getActiveSession() or build_session()
+    if not spark.conf.get(queries.SURROGATE_KEY_SETTING, ""):
+        parser.error(f"set {queries.SURROGATE_KEY_SETTING}, or anybody can reverse the surrogates")
+    run(spark, arguments.tables).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
