@@ -59,6 +59,13 @@ def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder).collect() == []
 
 
+def test_the_command_refuses_to_run_without_a_key(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), str(tmp_path / "packed")])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main()
+    assert queries.SURROGATE_KEY_SETTING in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     "query", [queries.benchmark_overlap, queries.quality_verdicts, queries.pseudonymised_texts]
 )
