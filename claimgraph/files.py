@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-from claimgraph.jvm import hadoop_path
+from claimgraph.jvm import gunzipped, hadoop_path
 
 
 def base_name(path: str) -> str:
@@ -27,6 +28,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(resolved)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, resolved = hadoop_path(spark, path)
+    return system.getFileStatus(resolved).isDirectory()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and all its folders, so that it means the same on every machine."""
     system, resolved = hadoop_path(spark, path)
@@ -34,7 +40,10 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted paths under ``folder`` that match a glob; none if the folder is absent."""
+    """The sorted paths under ``folder`` that match a glob; none if the folder is absent.
+
+    This is for the few entries of a table's folder. Data files are listed by ``list_files``.
+    """
     system, resolved = hadoop_path(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(resolved) or ())
 
@@ -44,6 +53,20 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(resolved).getLength()
 
 
+def first_unpacked_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The first bytes of what the gzip file ``path`` holds."""
+    system, resolved = hadoop_path(spark, path)
+    with closing(system.open(resolved)) as packed, closing(gunzipped(spark, packed)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
+def last_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    system, resolved = hadoop_path(spark, path)
+    with closing(system.open(resolved)) as stream:
+        stream.seek(max(system.getFileStatus(resolved).getLen() - count, 0))
+        return bytes(stream.readNBytes(count))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, resolved = hadoop_path(spark, path)
     if not system.mkdirs(resolved):
@@ -56,6 +79,14 @@ def make_empty_file(spark: SparkSession, path: str) -> None:
     system.createNewFile(resolved)
 
 
+def make_file(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a few bytes to ``path``, which must not exist, and return it."""
+    system, resolved = hadoop_path(spark, path)
+    with closing(system.create(resolved, False)) as stream:
+        stream.write(content)
+    return path
+
+
 def move(spark: SparkSession, path: str, target: str) -> None:
     """Rename ``path`` to ``target``, which must not exist."""
     system, resolved = hadoop_path(spark, path)

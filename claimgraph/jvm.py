@@ -14,6 +14,29 @@ def hadoop_path(spark: SparkSession, path: str):
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
+def gunzipped(spark: SparkSession, stream):
+    """The unpacked bytes of a Hadoop stream, as a stream of the JVM."""
+    return getattr(spark._jvm, "java.util.zip.GZIPInputStream")(stream)
+
+
+def smallest_split_bytes(spark: SparkSession) -> int:
+    """Files of up to this size are read by one task, however few they are."""
+    settings = spark._jsparkSession.sessionState().conf()
+    return min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
+
+
+def with_fixed_splits(scan: DataFrame) -> DataFrame | None:
+    """``scan`` with its files cut once for all later jobs; None if it has no file to read.
+
+    Otherwise each job cuts them anew, by the number of cores that the cluster then has.
+    """
+    spark, tasks = scan.sparkSession, scan._jdf.queryExecution().toRdd()
+    if not tasks.getNumPartitions():
+        return None
+    fixed = spark._jsparkSession.internalCreateDataFrame(tasks, scan._jdf.schema(), False)
+    return DataFrame(fixed, spark)
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

@@ -1,96 +1,164 @@
-"""Unpacking delivered gzip files into the raw folder."""
+"""Unpacking delivered gzip files into the raw folder, byte for byte, on any store that Spark reads.
+
+The executors copy with Spark's text reader and writer, which cut a file at a separator and put it
+back after every piece. That is exact but for two things. The reader drops a byte order mark, so it
+is looked for and put back. And the file must end with the separator: a line feed is tried first,
+and a file that then lacks the size in its gzip trailer is copied with its true last byte instead.
+"""
 
 from __future__ import annotations
 
 import logging
-import re
-import shutil
-from collections.abc import Callable, Iterator, Sequence
+from codecs import BOM_UTF8
+from collections import defaultdict
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import partial
-from urllib.parse import quote
+from hashlib import sha256
+from itertools import batched
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimgraph import files
-from claimgraph.operators.joins import spread
-from claimgraph.session import share_package
+from claimgraph.scratch import materialize, scratch_path
+from claimgraph.sources.ledger import Ledger
+from claimgraph.sources.listing import list_files
 
 log = logging.getLogger(__name__)
 
+FILES_AT_ONCE = 10_000
+_PARALLEL_CALLS = 8
+_SIZE_BYTES = 4
+
+
+@dataclass
+class _Delivered:
+    """A gzip file, what its first and last bytes tell, and its ``copy`` once there is one."""
+
+    path: str
+    mark: bytes
+    stated_size: int
+    separator: bytes = b"\n"
+    copy: str = ""
+    copied_size: int = 0
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> _Delivered:
+        start = files.first_unpacked_bytes(spark, path, len(BOM_UTF8))
+        size = int.from_bytes(files.last_bytes(spark, path, _SIZE_BYTES), "little")
+        return cls(path, start if start == BOM_UTF8 else b"", size)
 
-def land_files(spark: SparkSession, delivery: str, raw: str) -> dict[str, str]:
+    @property
+    def label(self) -> str:
+        """Stands for the name in a folder's name, where not every character can."""
+        return sha256(files.base_name(self.path).encode()).hexdigest()
+
+
+def land_files(
+    spark: SparkSession, delivery: str, raw: str, files_at_once: int = FILES_AT_ONCE
+) -> DataFrame:
     """Unpack every ``<name>.gz`` of ``delivery`` to ``<name>`` in ``raw``, unless it is there.
 
-    Returns ``landed`` or ``skipped`` for each name. The executors stream the bytes, unchanged, into
-    a hidden folder, and the files get their final names only when all are complete. A stopped run
-    can therefore simply be repeated. The delivered files stay where they are.
+    Returns each ``name`` with its ``outcome``, ``landed`` or ``skipped``. Files are unpacked into a
+    hidden folder, ``files_at_once`` at a time, and get their final names only when these are all
+    complete. A stopped run can therefore simply be repeated. The delivered files stay.
     """
     if not files.exists(spark, delivery):
         raise FileNotFoundError(f"no delivery folder at {delivery}")
     files.make_folder(spark, raw)
-    present = set(map(files.base_name, files.find(spark, raw, "*")))
-    packed = map(files.base_name, files.find(spark, delivery, "[^._]*.gz"))
-    delivered = [name.removesuffix(".gz") for name in packed]
-    pending = [name for name in delivered if name not in present]
-    if pending:
-        delivery, raw = files.qualified(spark, delivery), files.qualified(spark, raw)
-        staging = files.NewFolder(spark, f"{raw}/_landing-{uuid4().hex}")
-        try:
-            files.make_folder(spark, staging.path)
-            _for_each(spark, pending, partial(_unpack, delivery, staging.path))
-            _for_each(spark, pending, partial(_publish, staging.path, raw))
-        finally:
-            staging.remove()
-    log.info("landed %d files, skipped %d", len(pending), len(delivered) - len(pending))
-    return {name: "skipped" if name in present else "landed" for name in delivered}
+    packed = list_files(spark, delivery, "[^._]*.gz")
+    present = list_files(spark, raw, "[^._]*").selectExpr("name", "true AS present")
+    names = packed.selectExpr("left(name, length(name) - 3) AS name")
+    delivered = materialize(names.join(present, "name", "left"))
+
+    landed = Ledger(spark, scratch_path(spark, "landed"), "name string")
+    unlisted = (row.name for row in delivered.where("present IS NULL").toLocalIterator())
+    for some in batched(unlisted, files_at_once):
+        # A landed file without content is in no listing.
+        if pending := [name for name in some if not files.exists(spark, f"{raw}/{name}")]:
+            _land(spark, delivery, raw, pending)
+            landed.append(spark.createDataFrame(pa.table({"name": pending})).coalesce(1))
+            log.info("landed %d files", len(pending))
+    outcomes = delivered.join(landed.read().withColumn("outcome", F.lit("landed")), "name", "left")
+    return outcomes.select("name", "outcome").fillna("skipped")
 
 
 def measure_files(spark: SparkSession, raw: str) -> DataFrame:
     """The ``name``, ``n_lines`` and ``n_bytes`` of each landed file that is not empty."""
-    name = F.expr("url_decode(replace(name, '+', '%2B'))")
     return (
         spark.read.text(files.literal(raw), lineSep="\n")
         .groupBy(F.col("_metadata.file_name").alias("name"))
         .agg(F.count("*").alias("n_lines"), F.max("_metadata.file_size").alias("n_bytes"))
-        .withColumn("name", name)
+        .withColumn("name", _decoded("name"))
     )
 
 
-def _for_each(spark: SparkSession, names: Sequence[str], action: Callable[[str], None]) -> None:
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name in batch["name"].to_pylist():
-                action(name)
-            yield batch
+def _decoded(file_name: str) -> Column:
+    return F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
 
-    share_package(spark)
-    listed = spread(spark.createDataFrame(pa.table({"name": names})))
-    listed.mapInArrow(apply, listed.schema).write.save(format="noop", mode="append")
 
+def _land(spark: SparkSession, delivery: str, raw: str, names: Sequence[str]) -> None:
+    staging = files.NewFolder(spark, f"{raw}/_landing-{uuid4().hex}")
+    try:
+        with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+            paths = (f"{delivery}/{name}.gz" for name in names)
+            delivered = list(pool.map(partial(_Delivered.at, spark), paths))
+            _copy(spark, delivered, staging.path)
+            # A trailer states the size modulo 2^32, and only that of the file's last member.
+            if unsure := [one for one in delivered if one.copied_size % 2**32 != one.stated_size]:
+                _find_last_bytes(spark, unsure)
+                _copy(spark, [one for one in unsure if one.separator != b"\n"], staging.path)
+            copies, targets = (one.copy for one in delivered), (f"{raw}/{name}" for name in names)
+            list(pool.map(partial(files.move, spark), copies, targets))
+    finally:
+        staging.remove()
 
-def _on_executor(path: str) -> tuple[FileSystem, str]:
-    """Arrow's way to a Hadoop path. Spark's text reader and writer would not keep every byte."""
-    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
 
+def _cut_at(separator: bytes) -> dict[str, str]:
+    """Options of the text format. The encoding applies to the separator alone."""
+    return {"lineSep": separator.decode("latin-1"), "encoding": "ISO-8859-1"}
 
-def _unpack(delivery: str, staging: str, name: str) -> None:
-    source_system, source = _on_executor(f"{delivery}/{name}.gz")
-    system, folder = _on_executor(staging)
-    # Two attempts of one task may run at the same time.
-    attempt = f"{folder}/_{uuid4().hex}"
-    with (
-        source_system.open_input_stream(source, compression="gzip") as packed,
-        system.open_output_stream(attempt, compression=None) as plain,
-    ):
-        shutil.copyfileobj(packed, plain, 2**20)
-    system.move(attempt, f"{folder}/{name}")
+
+def _pieces(spark: SparkSession, delivered: Sequence[_Delivered], separator: bytes) -> DataFrame:
+    strict = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+    reader = spark.read.options(**_cut_at(separator), **strict)
+    return reader.text([files.literal(one.path) for one in delivered]).select(
+        F.sha2(_decoded("_metadata.file_name"), 256).alias("label"),
+        F.monotonically_increasing_id().alias("sequence"),
+        "value",
+    )
 
 
-def _publish(staging: str, raw: str, name: str) -> None:
-    system, target = _on_executor(f"{raw}/{name}")
-    if not system.get_file_info(target).is_file:
-        system.move(_on_executor(f"{staging}/{name}")[1], target)
+def _find_last_bytes(spark: SparkSession, delivered: Sequence[_Delivered]) -> None:
+    """Set the separator of files that were copied by lines, by cutting them at commas instead."""
+    piece, by_label = F.col("value").cast("binary"), {one.label: one for one in delivered}
+    last_byte = F.substring(F.max_by(piece, "sequence"), -1, 1)
+    by_file = _pieces(spark, delivered, b",").groupBy("label")
+    for label, size, last in by_file.agg(F.sum(F.length(piece) + 1), last_byte).collect():
+        one = by_label[label]
+        # Either cut counts a byte too many, unless the file ends with its separator.
+        one.separator = b"," if len(one.mark) + size < one.copied_size else bytes(last)
+
+
+def _copy(spark: SparkSession, delivered: Sequence[_Delivered], staging: str) -> None:
+    alike = defaultdict(list)
+    for one in delivered:
+        # A mark that is itself cut into pieces is not recognised, and so not dropped.
+        alike[one.separator, b"" if one.separator in one.mark else one.mark].append(one)
+    for (separator, mark), group in alike.items():
+        pieces, folder = _pieces(spark, group, separator), f"{staging}/{uuid4().hex}"
+        if mark:
+            is_first = F.row_number().over(Window.partitionBy("label").orderBy("sequence")) == 1
+            start = F.when(is_first, mark.decode()).otherwise("")
+            pieces = pieces.withColumn("value", F.concat(start, "value"))
+        writer = pieces.sortWithinPartitions("label", "sequence").drop("sequence").write
+        writer.options(**_cut_at(separator), maxRecordsPerFile=0)
+        writer.partitionBy("label").text(folder, compression="none")
+        for one in group:
+            parts = files.find(spark, folder, f"label={one.label}/part-*")
+            [one.copy] = parts or [files.make_file(spark, f"{folder}/{one.label}", one.mark)]
+            one.copied_size = files.total_bytes(spark, one.copy)
