@@ -1,124 +1,147 @@
 """Reading CSV files in many tasks, although their quoted cells may hold line feeds.
 
-A task that starts in the middle of a file cannot know whether it is inside quotes. So it follows
-its lines under both assumptions and stores both outcomes. One row per split then settles which was
-true. Only the lines of records that have several are ever shuffled.
+A first pass keeps one row per split, from which a window settles whether each starts inside quotes.
+These rows also hold the few records that cross a border. A second pass yields all the others, so
+no line is ever stored or regrouped. Files that are never split need only the second pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Sequence
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from claimgraph.functions.cells import QUOTED_TEXT
-from claimgraph.operators.joins import probe_join
-from claimgraph.scratch import materialize, materialize_measured
+from claimgraph.jvm import estimated_bytes, smallest_split_bytes, with_fixed_splits
+from claimgraph.operators.joins import probe_join, union_all
+from claimgraph.scratch import materialize
 from claimgraph.session import share_package
+from claimgraph.sources.csv_splits import (
+    EXCERPT_BYTES,
+    PLACE,
+    RECORD_FIELDS,
+    STATE_FIELDS,
+    inner_records,
+    split_states,
+)
+
+MOST_RECORD_BYTES = 4 * 2**20
 
 # A line that closes all its quotes. A quote opens a cell only at the start of one.
 _CLOSED_LINE = rf'\A(?:[^"]+|(?<![^,])"{QUOTED_TEXT}"|(?<=[^,])")*+\z'
-_ASSUMPTIONS = {"if_closed": False, "if_open": True}
-_STATE = {"starts_open": "boolean", "ends_open": "boolean", "n_records": "bigint"}
-_STATES = {f"{name}_{case}": kind for case in _ASSUMPTIONS for name, kind in _STATE.items()}
-
-
-def _follow(
-    opens: np.ndarray, stays_open: np.ndarray, has_data: np.ndarray, is_open: bool, n_records: int
-) -> list[np.ndarray]:
-    """The state at each of some consecutive lines, given the state before the first.
-
-    A line passes the quote state on, flips it, or ends the same way whatever its start was.
-    """
-    flipped = np.logical_xor.accumulate(opens & ~stays_open)
-    last_settled = np.maximum.accumulate((opens == stays_open) * np.arange(1, len(opens) + 1))
-    ends_open = np.append(is_open, opens ^ flipped)[last_settled] ^ flipped
-    starts_open = np.append(is_open, ends_open[:-1])
-    return [starts_open, ends_open, n_records + np.cumsum(has_data & ~starts_open)]
-
+_TRUE_CASE = "if(starts_open, if_open, if_closed)"
 
-def _follow_splits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    current, before = None, []
-    for batch in batches:
-        splits, *flags = (field.to_numpy(zero_copy_only=False) for field in batch.flatten())
-        for start, end in pairwise([0, *(np.flatnonzero(np.diff(splits)) + 1), len(splits)]):
-            if splits[start] != current:
-                current, before = splits[start], [(case, 0) for case in _ASSUMPTIONS.values()]
-            cases = [_follow(*(flag[start:end] for flag in flags), *state) for state in before]
-            before = [(ends_open[-1], n_records[-1]) for _, ends_open, n_records in cases]
-            yield pa.StructArray.from_arrays([*cases[0], *cases[1]], list(_STATES))
 
-
-def _has_data(line: Column, comments: bool) -> Column:
-    """Whether a line that starts outside quotes starts a record."""
-    return ~(line.startswith("#") & F.lit(comments)) & ~F.ltrim(line).isin("", "\r")
-
-
-def _lines(spark: SparkSession, paths: Sequence[str], comments: bool) -> DataFrame:
-    share_package(spark)
+def _lines(text: DataFrame, comments: bool) -> DataFrame:
+    """Each line with its place, whether it holds ``data``, and how it ends from either state."""
     line, quoted = F.col("value"), F.col("value").contains('"')
-    has_data = _has_data(line, comments)
-    flags = F.struct(
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start"),
-        quoted & has_data & ~line.rlike(_CLOSED_LINE),
-        ~quoted | ~F.concat(F.lit('"'), line).rlike(_CLOSED_LINE),
-        has_data,
-    )
-    follow = F.arrow_udf(_follow_splits, ", ".join(map(" ".join, _STATES.items())))
-    lines = spark.read.text(list(paths), lineSep="\n").select(
+    has_data = ~(line.startswith("#") & F.lit(comments)) & ~F.ltrim(line).isin("", "\r")
+    return text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified"),
         F.col("_metadata.file_block_start").alias("split"),
-        "value",
-        follow(flags).alias("states"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split_id"),
+        line.cast("binary").alias("line"),
+        has_data.alias("data"),
+        (quoted & has_data & ~line.rlike(_CLOSED_LINE)).alias("opens"),
+        (~quoted | ~F.concat(F.lit('"'), line).rlike(_CLOSED_LINE)).alias("stays_open"),
     )
-    sequence = F.monotonically_increasing_id().alias("sequence")
-    return lines.select("*", sequence, "states.*").drop("states")
 
 
-def _true_state(name: str) -> str:
-    return f"if(split_open, {name}_if_open, {name}_if_closed)"
+def _per_split(lines: DataFrame, function: Callable, fields: pa.Schema) -> DataFrame:
+    schema = StructType([*lines.select(PLACE).schema, *from_arrow_schema(fields)])
+    return lines.mapInArrow(function, schema.toNullable())
 
 
-def _split_starts(lines: DataFrame) -> DataFrame:
-    """For each split, whether it starts inside quotes and how many records start before it."""
-    last = (F.max_by(name, "sequence").alias(name) for name in _STATES)
-    splits = lines.groupBy("path", "split").agg(*last)
+def _settled(states: DataFrame) -> DataFrame:
+    """Each split with whether it ``starts_open``, the records ``n_before`` it and its fragments."""
     so_far = Window.partitionBy("path").orderBy("split")
-    opens, stays_open = F.col("ends_open_if_closed"), F.col("ends_open_if_open")
+    opens, stays_open = F.col("if_closed.ends_open"), F.col("if_open.ends_open")
     settled = F.when(opens == stays_open, opens != F.col("flipped"))
     last_settled = F.coalesce(F.last(settled, ignorenulls=True).over(so_far), F.lit(False))
-    n_records = F.expr(_true_state("n_records"))
+    state = F.expr(_TRUE_CASE)
     return (
-        splits.withColumn("flipped", F.count_if(opens & ~stays_open).over(so_far) % 2 == 1)
+        states.withColumn("flipped", F.count_if(opens & ~stays_open).over(so_far) % 2 == 1)
         .withColumn("ends_open", last_settled != F.col("flipped"))
-        .withColumn("split_open", F.lag("ends_open", 1, False).over(so_far))
-        .withColumn("n_before", F.sum(n_records).over(so_far) - n_records)
-        .select("path", "split", "split_open", "n_before")
+        .withColumn("starts_open", F.lag("ends_open", 1, False).over(so_far))
+        .withColumn("n_before", F.sum(state["n_records"]).over(so_far) - state["n_records"])
+        .select(*PLACE, "starts_open", "n_before", state["fragments"].alias("fragments"))
     )
 
 
-def split_records(spark: SparkSession, paths: Sequence[str], comments: bool = True) -> DataFrame:
+def _border_records(splits: DataFrame, most_bytes: int) -> DataFrame:
+    """The records that cross splits. Of one that is too large, only the start is gathered."""
+    same_record = Window.partitionBy("path", "record_no")
+    fits = F.sum("n_bytes").over(same_record) <= most_bytes
+    bytes_before = F.sum("n_bytes").over(same_record.orderBy("split")) - F.col("n_bytes")
+    is_wanted = fits | (bytes_before <= EXCERPT_BYTES)
+    in_order = F.sort_array(F.collect_list(F.struct("split", "text")))["text"]
+    return (
+        splits.select(*PLACE, "n_before", F.inline("fragments"))
+        .withColumn("record_no", F.expr("n_before + number"))
+        .withColumn("text", F.when(is_wanted, F.col("record").cast("string")))
+        .groupBy("path", "modified", "record_no")
+        .agg(
+            F.array_join(in_order, "\n").cast("binary").alias("record"),
+            F.sum("n_bytes").alias("n_bytes"),
+            F.bool_or("closed").alias("closed"),
+        )
+    )
+
+
+def _from_split_files(lines: DataFrame, most_bytes: int) -> DataFrame:
+    states = _per_split(lines, partial(split_states, most_bytes), STATE_FIELDS)
+    splits = materialize(_settled(states))
+    starts = materialize(splits.select("path", "split", "starts_open", "n_before"))
+    either = _per_split(lines, partial(inner_records, most_bytes, False), RECORD_FIELDS)
+    inner = probe_join(either, starts, ["path", "split"]).where(f"{_TRUE_CASE} > 0")
+    inner = inner.withColumn("record_no", F.expr(f"n_before + {_TRUE_CASE}"))
+    return union_all([inner, _border_records(splits, most_bytes)])
+
+
+def _from_whole_files(lines: DataFrame, most_bytes: int) -> DataFrame:
+    records = _per_split(lines, partial(inner_records, most_bytes, True), RECORD_FIELDS)
+    changed = F.raise_error("the size of splits was lowered after these files were opened")
+    number = F.when(F.col("split") == 0, F.col("if_closed")).otherwise(changed)
+    return records.withColumn("record_no", number)
+
+
+def split_records(
+    spark: SparkSession,
+    patterns: Sequence[str],
+    names: str = "",
+    comments: bool = True,
+    most_bytes: int = MOST_RECORD_BYTES,
+) -> DataFrame:
     """Each ``record`` without its line end, with its ``record_no``, ``path`` and time ``modified``.
 
+    It reads the files that match a glob of ``patterns`` and the regular expression ``names``.
     Records end in LF or CRLF and are numbered from 1 within their file. Blank lines are no records,
     and with ``comments`` neither are lines that start with ``#``.
+
+    A quote that never closes makes the rest of its file one record with the ``fault``
+    ``unclosed_quote``. Any other of over ``most_bytes`` is ``oversized``. Of both, only the start
+    is kept, and they are never held whole.
     """
-    lines, found = materialize_measured(_lines(spark, paths, comments), last_split=F.max("split"))
-    if found["last_split"]:
-        lines = probe_join(lines, materialize(_split_starts(lines)), ["path", "split"])
-    else:
-        lines = lines.selectExpr("*", "false AS split_open", "0L AS n_before")
-    lines = lines.withColumn("record_no", F.expr(f"n_before + {_true_state('n_records')}"))
-
-    line, place = F.col("value"), ["path", "modified", "record_no"]
-    partial = F.expr(f"{_true_state('starts_open')} OR {_true_state('ends_open')}")
-    whole = lines.where(~partial & _has_data(line, comments)).select(*place, line)
-    in_order = F.sort_array(F.collect_list(F.struct("sequence", line)))["value"]
-    stitched = lines.where(partial).groupBy(*place).agg(F.array_join(in_order, "\n"))
-    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return whole.union(stitched).select(*place, record.alias("record"))
+    share_package(spark)
+    name = F.col("_metadata.file_name")
+    text = spark.read.text(list(patterns), lineSep="\n", recursiveFileLookup=True)
+    smallest_split = smallest_split_bytes(spark)
+    may_split = ~name.endswith(".gz") & (F.col("_metadata.file_size") > smallest_split)
+    large, small = (text.where(name.rlike(names) & kind) for kind in (may_split, ~may_split))
+    records = _from_whole_files(_lines(small, comments), most_bytes)
+    if estimated_bytes(text) > smallest_split:
+        if (lines := with_fixed_splits(_lines(large, comments))) is not None:
+            records = union_all([records, _from_split_files(lines, most_bytes)])
+
+    fault = F.when(~F.col("closed"), "unclosed_quote")
+    fault = fault.when(F.col("n_bytes") > most_bytes, "oversized")
+    line_end = (F.substring("record", -1, 1) == b"\r").cast("int")
+    length = F.when(fault.isNull(), F.length("record") - line_end).otherwise(EXCERPT_BYTES)
+    record = F.substring("record", 1, length).cast("string").alias("record")
+    return records.select("path", "modified", "record_no", record, fault.alias("fault"))

@@ -6,8 +6,7 @@ A dump file is named ``<source>.csv`` or, as one of several, ``<source>.<file_no
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +14,14 @@ from pyspark.sql import functions as F
 from claimgraph import files
 from claimgraph.catalog import SOURCE_NAMES, SOURCES, Source, source_attribute
 from claimgraph.functions.cells import count_cells, split_cells
+from claimgraph.operators.joins import probe_join, union_all
+from claimgraph.scratch import materialize
 from claimgraph.sources.csv_records import split_records
+from claimgraph.sources.listing import list_files
 
 DUMP_FILE = rf"^({'|'.join(SOURCE_NAMES)})(?:\.(-?[0-9]+))?\.csv(?:\.gz)?$"
 
 
-def find_dump_files(spark: SparkSession, folder: str, source: Source) -> list[str]:
-    """The paths of a source's files in ``folder``. A plain file hides its gzip twin."""
-    found = files.find(spark, folder, f"{source.name}.*")
-    visible = sorted(set(found) - {f"{path}.gz" for path in found})
-    return [path for path in visible if re.match(DUMP_FILE, files.base_name(path))]
-
-
 def file_source(path: str) -> Column:
     """The name of the source that a dump file belongs to."""
     return F.substring_index(F.substring_index(path, "/", -1), ".", 1)
@@ -38,24 +33,63 @@ def file_number(path: str) -> Column:
     return F.coalesce(F.when(number != "", number.try_cast("bigint")), F.lit(0))
 
 
+def records_in_folder(
+    spark: SparkSession, folder: str, sources: Collection[Source]
+) -> dict[Source, DataFrame]:
+    """The records of those ``sources`` that have files in ``folder``.
+
+    A plain file hides its gzip twin. The files are listed and compared as a table and then read by
+    pattern, so only a summary for each source is ever collected.
+    """
+    any_source = f"{{{','.join(source.name for source in sources)}}}.*"
+    is_packed = F.col("name").endswith(".gz")
+    dump_files = (
+        list_files(spark, folder, any_source)
+        .where(F.col("name").rlike(DUMP_FILE))
+        .groupBy(F.regexp_replace("name", r"\.gz$", "").alias("name"))
+        .agg(F.bool_or(~is_packed).alias("plain"), F.bool_or(is_packed).alias("packed"))
+    )
+    forms = map(F.expr, ["any(plain)", "any(NOT plain)", "any(plain AND packed)"])
+    summary = dump_files.groupBy(file_source("name")).agg(*forms).collect()
+
+    found = {}
+    for name, has_plain, has_packed, has_twins in summary:
+        endings = ["csv"] * has_plain + ["csv.gz"] * has_packed
+        patterns = [f"{files.literal(folder)}/{name}.*{ending}" for ending in endings]
+        found[name] = split_records(spark, patterns, DUMP_FILE)
+        if has_packed and has_twins:
+            hidden = materialize(dump_files.where("plain").selectExpr("name || '.gz' AS name"))
+            named = found[name].withColumn("name", F.substring_index("path", "/", -1))
+            found[name] = probe_join(named, hidden, ["name"], "left_anti").drop("name")
+    return {source: found[source.name] for source in sources if source.name in found}
+
+
+def records_of_files(spark: SparkSession, paths: Sequence[str]) -> dict[Source, DataFrame]:
+    """The records of some dump files, by source."""
+    found = {}
+    for source in SOURCES:
+        if own := [path for path in paths if files.base_name(path).startswith(f"{source.name}.")]:
+            found[source] = split_records(spark, list(map(files.literal, own)))
+    return found
+
+
 class DumpScan:
-    """Some dump files, cut into records once for all that is taken from them.
+    """The records of some sources' dump files, split into cells.
 
     Records are numbered within their file as ``line_no``; comments and empty lines get no number.
     Unless ``every_cell`` is wanted, only the cells that triplets are made from are kept.
     """
 
-    def __init__(self, spark: SparkSession, paths: Sequence[str], every_cell: bool = False):
-        names = {files.base_name(path).partition(".")[0] for path in paths}
-        self.sources = [source for source in SOURCES if source.name in names]
-        self._every_cell = every_cell
-        self._records = split_records(spark, list(map(files.literal, paths))).withColumns(
-            {"source": file_source("path"), "file_no": file_number("path")}
-        )
+    def __init__(self, records: Mapping[Source, DataFrame], every_cell: bool = False):
+        self.sources, self._every_cell = list(records), every_cell
+        self._records = {
+            source: rows.withColumns({"source": F.lit(source.name), "file_no": file_number("path")})
+            for source, rows in records.items()
+        }
 
     def accepted(self, source: Source) -> DataFrame:
         """The raw cells of one source's records, padded with nulls, after the place of each."""
-        own = self._records.where(F.col("source") == source.name)
+        own = self._records[source].where("fault IS NULL")
         # A generator keeps later filters from splitting the record again for each cell they test.
         split = own.select("*", F.explode(F.array(split_cells(F.col("record")))).alias("cells"))
         wanted = source.cells(self._every_cell)
@@ -67,14 +101,15 @@ class DumpScan:
         )
 
     def rejects(self) -> DataFrame:
-        """The records with too many cells."""
-        counted = self._records.withColumn("n_cells", count_cells(F.col("record")))
+        """The records with too many cells, and the starts of those that could not be read whole."""
+        n_cells = F.when(F.isnull("fault"), count_cells(F.col("record")))
+        counted = union_all(self._records.values()).withColumn("n_cells", n_cells)
         too_long = F.col("n_cells") > source_attribute(F.col("source"), "max_cells")
-        return counted.where(too_long).selectExpr(
+        return counted.where(F.isnotnull("fault") | too_long).selectExpr(
             "source",
             "file_no",
             "record_no AS position",
-            "'too_long' AS reason",
+            "coalesce(fault, 'too_long') AS reason",
             "n_cells",
             "record AS raw_text",
         )

@@ -7,6 +7,7 @@ one text column per cell, in which missing-value tokens have become null.
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from claimgraph import files
 from claimgraph.catalog import SOURCES, Dumps, Source
 from claimgraph.functions.text import null_if_missing
 from claimgraph.operators.tally import Tally
-from claimgraph.sources.dump_files import DumpScan, find_dump_files
+from claimgraph.sources.dump_files import DumpScan, records_in_folder
 from claimgraph.sources.ledger import Ledger
 from claimgraph.sources.tables import SCHEMAS, empty_table, read_table, table_path
 
@@ -56,33 +57,35 @@ def open_dumps(
 
     A source is read from its Parquet table if the folder has one, otherwise from its CSV files.
     An absent source is an error if ``required``; otherwise it is reported and counts as empty. CSV
-    records with too many cells are left out; with ``rejects``, they replace the content of that
+    records that are malformed are left out; with ``rejects``, they replace the content of that
     table. Without ``every_cell``, a dump has only the cells that triplets are made from.
     """
     if not isinstance(locations, Mapping):
         locations = dict.fromkeys(SOURCES, str(locations))
-    dumps, csv_files = {}, []
+    tables, in_files, records = {}, defaultdict(list), {}
     for source, folder in locations.items():
         if files.exists(spark, table_path(folder, source.table)):
-            table = read_table(spark, folder, source.table)
-        elif found := find_dump_files(spark, folder, source):
-            csv_files += found
-            continue
-        elif required:
-            raise FileNotFoundError(f"no dump of {source.name} in {folder}")
+            tables[source] = read_table(spark, folder, source.table)
         else:
+            in_files[folder].append(source)
+    for folder, sources in in_files.items():
+        records |= records_in_folder(spark, folder, sources)
+        for source in (source for source in sources if source not in records):
+            if required:
+                raise FileNotFoundError(f"no dump of {source.name} in {folder}")
             log.warning("no dump of %s in %s; going on without it", source.name, folder)
-            table = empty_table(spark, SCHEMAS[source.table])
-        dumps[source] = as_dump(table.select("line_no", *source.cells(every_cell)), source)
-    if csv_files:
-        scan = DumpScan(spark, csv_files, every_cell)
-        dumps |= {source: rows.drop("arrived_at") for source, rows in scanned_dumps(scan).items()}
-        if rejects:
-            tally = Tally()
-            rejects.replace(tally.count(scan.rejects(), too_long=True))
-            if too_long := tally.result()["too_long"]:
-                log.warning("%d records have too many cells and are set aside", too_long)
-    return dumps
+            tables[source] = empty_table(spark, SCHEMAS[source.table])
+    dumps = {
+        source: as_dump(table.select("line_no", *source.cells(every_cell)), source)
+        for source, table in tables.items()
+    }
+    scan = DumpScan(records, every_cell)
+    if rejects and records:
+        tally = Tally()
+        rejects.replace(tally.count(scan.rejects(), malformed=True))
+        if malformed := tally.result()["malformed"]:
+            log.warning("%d records are malformed and are set aside", malformed)
+    return dumps | {source: rows.drop("arrived_at") for source, rows in scanned_dumps(scan).items()}
 
 
 def require_dump(

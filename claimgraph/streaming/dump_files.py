@@ -11,7 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from claimgraph.catalog import source_attribute
 from claimgraph.operators.triplets import DUMP_ORDER, stored_source_triplets
 from claimgraph.scratch import temporary_folder, temporary_tables
-from claimgraph.sources.dump_files import DUMP_FILE, DumpScan, file_number, file_source
+from claimgraph.sources.dump_files import (
+    DUMP_FILE,
+    DumpScan,
+    file_number,
+    file_source,
+    records_of_files,
+)
 from claimgraph.sources.dumps import rejected_records, scanned_dumps
 from claimgraph.sources.store import GraphStore
 from claimgraph.streaming.runner import file_reader, start
@@ -53,7 +59,7 @@ def merge_dump_files(
         paths = (file.path for file in batch.orderBy(*order).toLocalIterator())
         for some in batched(paths, files_per_batch or FILES_PER_BATCH):
             with temporary_tables():
-                scan = DumpScan(spark, some)
+                scan = DumpScan(records_of_files(spark, some))
                 set_aside.append(scan.rejects())
                 triplets = stored_source_triplets(scanned_dumps(scan), within=["file_no"])
                 store.merge(triplets, ARRIVAL_ORDER, [source.name for source in scan.sources])

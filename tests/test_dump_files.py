@@ -1,18 +1,17 @@
-"""Landing and reading dump files. Their content, damaged parts too, is made up for the tests."""
+"""Reading dump files. Their content, damaged parts too, is made up for the tests."""
 
 import gzip
 from random import Random
 
 import pytest
-from pyspark.errors import PythonException
 
 from claimgraph import files
 from claimgraph.catalog import CHEM_DISEASE, EXPOSURE, PHENO
 from claimgraph.functions.cells import count_cells, split_cells
 from claimgraph.sources.csv_records import split_records
-from claimgraph.sources.dump_files import DumpScan, find_dump_files
+from claimgraph.sources.dump_files import DumpScan, records_in_folder
 from claimgraph.sources.dumps import open_dumps, rejected_records, scanned_dumps
-from claimgraph.sources.landing import land_files, measure_files
+from tests.support.metrics import measured_work
 from tests.support.odd_tables import csv_record
 from tests.support.tables import bag, frame
 
@@ -49,7 +48,7 @@ def test_records_do_not_depend_on_how_files_are_split(spark, configure, tmp_path
     configure({"spark.sql.files.maxPartitionBytes": split_bytes})
     configure({"spark.sql.files.openCostInBytes": 0, "spark.sql.files.minPartitionNum": 1})
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
-    assert bag(split_records(spark, [str(tmp_path)]).drop("modified")) == bag(expected)
+    assert bag(split_records(spark, [str(tmp_path)]).drop("modified", "fault")) == bag(expected)
 
 
 @pytest.mark.parametrize(
@@ -79,12 +78,12 @@ def test_any_layout_gives_the_cells_and_places_that_were_written(
     (tmp_path / f"{PHENO.name}.{ending}").write_bytes(content)
 
     configure({"spark.sql.files.maxPartitionBytes": split_bytes})
-    scan = DumpScan(spark, find_dump_files(spark, str(tmp_path), PHENO), every_cell=True)
+    scan = DumpScan(records_in_folder(spark, str(tmp_path), [PHENO]), every_cell=True)
     rows = scanned_dumps(scan)[PHENO].select("line_no", *PHENO.columns)
     assert bag(rows) == bag(accepted)
     assert bag(scan.rejects().select("position", "n_cells", "raw_text")) == bag(rejected)
     if ending == "csv":
-        assert len(rows.inputFiles()) >= len(text) // split_bytes
+        assert rows.rdd.getNumPartitions() >= len(text) // split_bytes
 
 
 def test_a_line_end_is_never_part_of_a_cell(spark, tmp_path):
@@ -123,49 +122,58 @@ def test_a_dump_is_read_from_plain_and_gzip_files(spark, tmp_path, caplog):
     )
 
 
-@pytest.fixture
-def delivery(tmp_path):
-    texts = {
-        "big.csv": "".join(f"{n * 7919 % 5000}\n" for n in range(5000)),
-        "odd 100%+[x]=é.csv": '# comment\n\n \r\nsame\nsame\n"two\nlines"\n',
-        "empty.csv": "",
-        "marked.csv": "\ufeffa byte order mark\r\n",
-        "open.csv": "one\nwithout an end",
-    }
-    folder = tmp_path / "delivery"
-    folder.mkdir()
-    for name, content in texts.items():
-        (folder / f"{name}.gz").write_bytes(gzip.compress(content.encode()))
-    return folder, texts
-
-
-def landed(raw):
-    return {path.name: path.read_bytes().decode() for path in raw.glob("[!.]*")}
-
-
-def test_landing_keeps_every_byte_and_skips_what_is_there(spark, tmp_path, delivery):
-    (folder, texts), raw = delivery, tmp_path / "new" / "raw"
-    assert land_files(spark, str(folder), str(raw)) == dict.fromkeys(texts, "landed")
-    stamps = {path: path.stat().st_mtime_ns for path in raw.iterdir()}
-    assert land_files(spark, str(folder), str(raw)) == dict.fromkeys(texts, "skipped")
-    assert landed(raw) == texts
-    assert {path: path.stat().st_mtime_ns for path in raw.iterdir()} == stamps
-    assert len(list(folder.iterdir())) == len(texts)
-    sizes = [(name, len(t.splitlines()), len(t.encode())) for name, t in texts.items() if t]
-    assert bag(measure_files(spark, str(raw))) == bag(sizes)
-
-
-def test_a_file_that_breaks_off_does_not_count_as_landed(spark, tmp_path, delivery):
-    (folder, texts), raw = delivery, tmp_path / "raw"
-    whole = (folder / "big.csv.gz").read_bytes()
-    (folder / "big.csv.gz").write_bytes(whole[: len(whole) // 2])
-    with pytest.raises(PythonException):
-        land_files(spark, str(folder), str(raw))
-    assert landed(raw) == {}
-
-    (folder / "big.csv.gz").write_bytes(whole)
-    land_files(spark, str(folder), str(raw))
-    assert landed(raw) == texts
+def test_a_plain_file_hides_only_its_own_twin_and_no_names_are_gathered(
+    spark, tmp_path, monkeypatch
+):
+    for number in range(40):
+        (tmp_path / f"{PHENO.name}.{number}.csv.gz").write_bytes(gzip.compress(b"packed\n"))
+        (tmp_path / f"{PHENO.name}.{number}.csv").write_text("plain\n")
+    (tmp_path / f"{EXPOSURE.name}.v2.csv").write_text("not a dump\n")
+    monkeypatch.delattr(files, "find")
+    [(source, records)] = records_in_folder(spark, str(tmp_path), [PHENO, EXPOSURE]).items()
+    assert source == PHENO and bag(records.select("record")) == bag([["plain"]] * 40)
+
+
+def test_only_one_row_is_stored_for_each_split(spark, configure, tmp_path):
+    lines = (f'{n},"two\nlines"\n' if n % 3 else f"{n},plain\n" for n in range(30_000))
+    (tmp_path / "a.csv").write_text("".join(lines))
+    configure({"spark.sql.files.maxPartitionBytes": 50_000})
+    with measured_work(spark) as work:
+        records = split_records(spark, [str(tmp_path)])
+        # The second pass keeps to the splits of the first, whatever has changed since.
+        configure({"spark.sql.files.maxPartitionBytes": 70_000})
+        numbers = records.selectExpr("record_no - int(substring_index(record, ',', 1))").collect()
+    assert numbers == [(1,)] * 30_000
+    assert work.rows_written <= 2 * 10 and work.rows_shuffled <= 4 * 10
+
+
+@pytest.mark.parametrize("split_bytes", [10**7, 3000])
+def test_huge_records_and_unclosed_quotes_are_cut_short(spark, configure, tmp_path, split_bytes):
+    fits, long = ('"' + "x\n" * n_lines + '"' for n_lines in (2400, 9000))
+    unclosed = 'b,"' + "z\n" * 20_000
+    (tmp_path / "a.csv").write_text("\n".join([fits, long, "w" * 7000, "a", unclosed]))
+    (tmp_path / "b.csv").write_text('c\n"short')
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    found = split_records(spark, [str(tmp_path)], most_bytes=5000).drop("path", "modified")
+    assert bag(found) == bag(
+        [
+            (1, fits, None),
+            (2, long[:1000], "oversized"),
+            (3, "w" * 1000, "oversized"),
+            (4, "a", None),
+            (5, unclosed[:1000], "unclosed_quote"),
+            (1, "c", None),
+            (2, '"short', "unclosed_quote"),
+        ]
+    )
+
+
+def test_a_dump_with_an_unclosed_quote_is_read_up_to_it(spark, tmp_path):
+    (tmp_path / f"{PHENO.name}.csv").write_text('kept\n"open\nlost\n')
+    rejects = rejected_records(spark, str(tmp_path))
+    dump = open_dumps(spark, {PHENO: str(tmp_path)}, rejects)[PHENO]
+    assert bag(dump.select("chemicalname")) == bag([["kept"]])
+    assert bag(rejects.read()) == bag([(PHENO.name, 0, 2, "unclosed_quote", None, '"open\nlost')])
 
 
 def test_a_move_never_replaces_its_target(spark, tmp_path):
