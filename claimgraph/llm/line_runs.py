@@ -22,6 +22,7 @@ from claimgraph.sources.ledger import mark_finished
 from claimgraph.sources.tables import empty_table
 
 _SCHEMA = "hash binary, doc_id bigint, batch int"
+_IGNORE_UNNEEDED_BUCKETS = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
 _TRUST_SORTED_BUCKETS = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 
 
@@ -93,9 +94,7 @@ class LineRuns:
         unseen = firsts.repartition(self._buckets, "hash").observe("distinct lines", F.count("*"))
         for run in self.runs():
             unseen = unseen.join(self._scan(run).hint("merge"), "hash", "left_anti")
-        with default_setting(self._spark, _TRUST_SORTED_BUCKETS, "true"):
-            run = Run(batch, batch, 0, self._buckets)
-            self._write(run, unseen.withColumn("batch", F.lit(batch)))
+        self._write(Run(batch, batch, 0, self._buckets), unseen.withColumn("batch", F.lit(batch)))
 
     def _compact(self, runs: list[Run]) -> None:
         """Merge all full levels from the top into the first one that has room for them.
@@ -127,7 +126,11 @@ class LineRuns:
 
     def _write(self, run: Run, rows: DataFrame) -> None:
         attempt = files.NewFolder(self._spark, f"{self._folder}/{run.name}.{uuid4().hex}")
-        with self._table_name() as name:
+        with (
+            default_setting(self._spark, _TRUST_SORTED_BUCKETS, "true"),
+            default_setting(self._spark, _IGNORE_UNNEEDED_BUCKETS, "false"),
+            self._table_name() as name,
+        ):
             writer = rows.write.bucketBy(run.buckets, "hash").sortBy("hash")
             writer.saveAsTable(name, "parquet", path=attempt.path)
         mark_finished(self._spark, attempt.path)

@@ -58,7 +58,7 @@ def test_batches_are_compacted_and_can_be_repeated_by_a_later_job(spark, tmp_pat
     for number, batch in enumerate(batches):
         assert bag(remove_seen_lines(corpus(spark, batch), runs, number)) == bag([expected[number]])
     assert runs.runs() == [(0, 3, 2, 3), (4, 5, 1, 3), (6, 6, 0, 3)]
-    assert len(list(Path(folder).iterdir())) == 3
+    assert [len(list(run.glob("*.parquet"))) <= 3 for run in Path(folder).iterdir()] == [True] * 3
 
     # What a job leaves behind that stops while it writes.
     Path(folder, "run-7-7-0-3.stopped").mkdir()
