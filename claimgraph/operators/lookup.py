@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from copy import copy
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from claimgraph.model import EDGE_KEY, ENDS, Lookup
 from claimgraph.operators.containment import containment_join
 from claimgraph.operators.graph import Graph, node_as_end
 from claimgraph.operators.joins import fits_broadcast, many_to_many_join, probe_join, skew_join
-from claimgraph.operators.ranking import number_rows, top_rows_to_depth
+from claimgraph.operators.ranking import NO_LIMIT, deepest_by_class, number_rows, top_rows_to_depth
 from claimgraph.scratch import materialize, materialize_measured
 
 CONTEXT_ROWS = 20
@@ -36,7 +37,6 @@ MATCH_ORDER = (
     "tail_ontology_id",
 )
 
-_NO_LIMIT = 2**63 - 1
 # Up to this limit the first matches of a single lookup are numbered in one task.
 _SMALL_LIMIT = 10_000
 # Up to this limit it is cheaper to rank all results of a lookup than to count them separately.
@@ -45,6 +45,14 @@ _RANKED_RESULTS = 200
 TermMatcher = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+class NodeFinder(Protocol):
+    """A way to the nodes of a graph that does not scan them."""
+
+    def containing(self, term: str) -> DataFrame: ...
+
+    def with_ids(self, ids: DataFrame) -> DataFrame: ...
+
+
 def name_contains(term: str) -> Column:
     """Whether a node's lower-cased name holds ``term`` as it is written."""
     return F.lower("name").contains(term)
@@ -56,8 +64,11 @@ def nodes_with_terms(nodes: DataFrame, terms: DataFrame) -> DataFrame:
     return containment_join(names, terms, "ontology_id").drop("text")
 
 
-def match_edges(graph: Graph, lookup: Lookup) -> DataFrame:
-    """The matches of one lookup in name order, numbered by ``row_no``."""
+def match_edges(graph: Graph, lookup: Lookup, index: NodeFinder | None = None) -> DataFrame:
+    """The matches of one lookup in name order, numbered by ``row_no``.
+
+    With an ``index``, only the nodes at the ends of the matching edges are read.
+    """
     near, far = ENDS if lookup.direction == "head" else reversed(ENDS)
     edges = graph.edges
     for name, value in {"predicate": lookup.predicate, "source": lookup.source}.items():
@@ -65,13 +76,17 @@ def match_edges(graph: Graph, lookup: Lookup) -> DataFrame:
             edges = edges.where(F.col(name) == value)
     # The planner cannot know how few rows a term leaves. On a large graph, storing them tells it,
     # and then the edges and the nodes are only scanned, not shuffled.
-    measured = (lambda rows: rows) if fits_broadcast(graph.nodes) else materialize
-    hits = measured(node_as_end(graph.nodes.where(name_contains(lookup.term)), near, "name"))
+    measured = (lambda rows: rows) if fits_broadcast(graph.nodes) and not index else materialize
+    term = lookup.term
+    holders = index.containing(term) if index else graph.nodes.where(name_contains(term))
+    hits = measured(node_as_end(holders, near, "name"))
     at_hits = measured(skew_join(edges, hits, [f"{near}_ontology_id"]))
-    named = skew_join(at_hits, node_as_end(graph.nodes, far, "name"), [f"{far}_ontology_id"])
+    far_ids = at_hits.selectExpr(f"{far}_ontology_id AS ontology_id")
+    far_nodes = index.with_ids(far_ids) if index else graph.nodes
+    named = skew_join(at_hits, node_as_end(far_nodes, far, "name"), [f"{far}_ontology_id"])
     matches = named.withColumn("evidence", join_list("pubmed_ids")).select(*MATCH_FIELDS)
 
-    limit = _NO_LIMIT if lookup.max_rows is None else max(lookup.max_rows, 0)
+    limit = NO_LIMIT if lookup.max_rows is None else max(lookup.max_rows, 0)
     if limit > _SMALL_LIMIT:
         numbered = number_rows(matches, [], MATCH_ORDER, "row_no").where(F.col("row_no") <= limit)
     else:
@@ -112,10 +127,10 @@ class LookupBatch:
         prepared = lookups.selectExpr(
             *self._passed_on,
             f"CASE WHEN term != '' AND direction IN {ENDS} THEN {_search()} END AS search",
-            f"greatest(coalesce(max_rows, {_NO_LIMIT}), 0) AS depth",
+            f"greatest(coalesce(max_rows, {NO_LIMIT}), 0) AS depth",
         )
-        self._lookups, found = materialize_measured(prepared, deepest=F.max("depth"))
-        self._deepest = found["deepest"] or 0
+        self._lookups, found = materialize_measured(prepared, deepest=deepest_by_class())
+        self._deepest = found["deepest"]
 
         self._valid = self._lookups.where("search IS NOT NULL")
         terms = self._valid.groupBy("search.term", "search.direction").agg(self._max_depth())
@@ -128,7 +143,7 @@ class LookupBatch:
 
     def matches(self) -> DataFrame:
         """For each lookup its first ``max_rows`` matches in name order, numbered by ``row_no``."""
-        found = self._first_matches(self._deepest)
+        found = self._first_matches(NO_LIMIT)
         rows = many_to_many_join(found, self._valid, "search").where("row_no <= depth")
         return rows.select(*self._passed_on, "row_no", *MATCH_FIELDS)
 
@@ -137,11 +152,11 @@ class LookupBatch:
         entry = F.struct("row_no", F.struct(*CONTEXT_FIELDS).alias("match"))
         first = F.sort_array(F.collect_list(F.when(F.col("row_no") <= CONTEXT_ROWS, entry)))
         found = (
-            self._first_matches(min(self._deepest, _RANKED_RESULTS))
+            self._first_matches(_RANKED_RESULTS)
             .groupBy("search")
             .agg(first["match"].alias("context"), F.count("*").alias("n_found"))
         )
-        if self._deepest > _RANKED_RESULTS:
+        if max(self._deepest, default=0) > _RANKED_RESULTS:
             deep = self._narrowed(self._graph, self._hits.where(F.col("depth") > _RANKED_RESULTS))
             found = found.join(deep._search_counts(), "search", "left")
             found = found.withColumn("n_found", F.coalesce("n_matches", "n_found"))
@@ -182,10 +197,10 @@ class LookupBatch:
         return narrowed
 
     @staticmethod
-    def _max_depth(at_most: int = _NO_LIMIT) -> Column:
+    def _max_depth(at_most: int = NO_LIMIT) -> Column:
         return F.expr(f"least(max(depth), {at_most}) AS depth")
 
-    def _edges_at_hits(self, deepest: int = _NO_LIMIT) -> DataFrame:
+    def _edges_at_hits(self, deepest: int = NO_LIMIT) -> DataFrame:
         """The edges at each node that holds a term, once per node however many terms it holds."""
         near = self._hits.groupBy("ontology_id", "direction", "name").agg(self._max_depth(deepest))
         edges = self._graph.edges
@@ -202,7 +217,7 @@ class LookupBatch:
 
     def _by_search(self, per_node: DataFrame) -> DataFrame:
         end = F.struct("ontology_id", "direction").alias("end")
-        terms = self._hits.select(end, "term")
+        terms = self._hits.select(end, "term", F.col("depth").alias("term_depth"))
         return _with_searches(many_to_many_join(per_node.select("*", end), terms, "end"))
 
     def _search_counts(self) -> DataFrame:
@@ -210,26 +225,29 @@ class LookupBatch:
         per_node = edges.groupBy("ontology_id", "direction", "predicate", "source").count()
         return self._by_search(per_node).groupBy("search").agg(F.sum("count").alias("n_matches"))
 
-    def _first_matches(self, deepest: int) -> DataFrame:
+    def _first_matches(self, at_most: int) -> DataFrame:
         """The first matches of each search.
 
         Hubs are trimmed before terms multiply their edges, and only the winners get their evidence.
         """
         node_key = ["ontology_id", "direction", "predicate", "source"]
+        deepest = {min(depth, at_most) for depth in self._deepest}
         # Within one of these groups, the order of matches comes down to that of the far ends.
         trimmed = top_rows_to_depth(
-            self._edges_at_hits(deepest), node_key, ["far_name", "far_ontology_id"], deepest
+            self._edges_at_hits(at_most), node_key, ["far_name", "far_ontology_id"], deepest
         )
-        per_node = trimmed.selectExpr(
+        per_node = (materialize(trimmed) if len(deepest) > 1 else trimmed).selectExpr(
             *node_key,
+            "place",
             _by_direction("ontology_id", "far_ontology_id", "head_ontology_id"),
             _by_direction("far_ontology_id", "ontology_id", "tail_ontology_id"),
             _by_direction("name", "far_name", "head_name"),
             _by_direction("far_name", "name", "tail_name"),
         )
 
-        searches = self._valid.groupBy("search").agg(self._max_depth(deepest))
-        wanted = probe_join(self._by_search(per_node), searches, ["search"])
+        searches = self._valid.groupBy("search").agg(self._max_depth(at_most))
+        offered = self._by_search(per_node).where("place <= term_depth")
+        wanted = probe_join(offered, searches, ["search"])
         wanted = wanted.select("search", "depth", *MATCH_ORDER)
         first = top_rows_to_depth(wanted, ["search"], MATCH_ORDER, deepest, "row_no").drop("depth")
         evidence = self._graph.edges.select(*EDGE_KEY, join_list("pubmed_ids").alias("evidence"))

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimgraph.operators.joins import many_to_many_join, skew_join
+from claimgraph.operators.joins import many_to_many_join, skew_join, union_all
 from claimgraph.scratch import materialize, materialize_measured
 
 Order = Sequence[Column | str]
 
+NO_LIMIT = 2**63 - 1
+_DEPTH_CLASSES = (0, 16, 128, 1000, NO_LIMIT)
+
 
 def _group_limit(rows: DataFrame) -> int:
     """The largest ``k`` for which Spark trims each group to ``k`` rows before the shuffle."""
@@ -39,21 +43,30 @@ def first_wins(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return top_rows(rows, keys, order, 1, "_place").drop("_place")
 
 
+def deepest_by_class() -> Column:
+    """Aggregate: the largest ``depth`` within each class of similar depths that occurs."""
+    depth = F.col("depth")
+    classes = (depth.between(low + 1, high) for low, high in pairwise(_DEPTH_CLASSES))
+    return F.array_compact(F.array(*(F.max(F.when(within, depth)) for within in classes)))
+
+
 def top_rows_to_depth(
-    rows: DataFrame, keys: Sequence[str], order: Order, deepest: int, place: str = "place"
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    deepest: Collection[int],
+    place: str = "place",
 ) -> DataFrame:
     """``top_rows`` where each group has its own ``k`` in the column ``depth``.
 
-    ``deepest`` is the largest depth. A few very deep groups do not slow down the others.
+    ``deepest`` is what ``deepest_by_class`` gives. Each class is trimmed on its own, so a deep
+    group does not make the shallow ones send more rows through the shuffle.
     """
-    limit = _group_limit(rows)
-    if deepest <= limit:
-        ranked = top_rows(rows, keys, order, deepest, place)
-    else:
-        shallow = F.col("depth") <= limit
-        ranked = top_rows(rows.where(shallow), keys, order, limit, place).unionByName(
-            number_rows(rows.where(~shallow), keys, order, place)
-        )
+    bounds = [0, *sorted({depth for depth in deepest if depth > 0} or {1})]
+    ranked = union_all(
+        top_rows(rows.where(F.col("depth").between(low + 1, high)), keys, order, high, place)
+        for low, high in pairwise(bounds)
+    )
     return ranked.where(F.col(place) <= F.col("depth"))
 
 
@@ -79,9 +92,9 @@ def top_rows_for_members(
 ) -> DataFrame:
     """``join_to_depth`` with each group ranked only as far as its deepest member reads."""
     depths, found = materialize_measured(
-        members.groupBy(*keys).agg(F.max("depth").alias("depth")), deepest=F.max("depth")
+        members.groupBy(*keys).agg(F.max("depth").alias("depth")), deepest=deepest_by_class()
     )
-    ranked = top_rows_to_depth(skew_join(rows, depths, keys), keys, order, found["deepest"] or 0)
+    ranked = top_rows_to_depth(skew_join(rows, depths, keys), keys, order, found["deepest"])
     return join_to_depth(members, ranked.drop("depth"), keys)
 
 

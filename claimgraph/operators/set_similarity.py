@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.operators.joins import key_sizes, many_to_many_join, skew_join, tiled_join
-from claimgraph.operators.ranking import top_rows_to_depth
+from claimgraph.operators.ranking import deepest_by_class, top_rows_to_depth
 from claimgraph.scratch import materialize, materialize_measured
 
 
@@ -32,11 +32,11 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     counted = members.groupBy("set").agg(F.count("*").alias("size")).where(f"size >= {min_size}")
     sizes, found = materialize_measured(
         counted.withColumn("depth", F.expr(f"size - {_share(exact, 'size')} + 1")),
-        deepest=F.max("depth"),
+        deepest=deepest_by_class(),
     )
     popularity = members.groupBy("item").agg(F.count("*").alias("popularity"))
     described = skew_join(skew_join(members, sizes, ["set"]), popularity, ["item"])
-    rarest = top_rows_to_depth(described, ["set"], ["popularity", "item"], found["deepest"] or 0)
+    rarest = top_rows_to_depth(described, ["set"], ["popularity", "item"], found["deepest"])
     rarest = materialize(rarest.where("popularity > 1").select("item", "set", "size", "place"))
 
     # The smaller set of a pair must share more of its items, so fewer of them need to be tried.

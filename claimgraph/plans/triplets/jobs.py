@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimgraph.catalog import Source, source_attribute
 from claimgraph.model import FEED_SCHEMA, TRIPLET_FIELDS, TRIPLET_SCHEMA
+from claimgraph.operators.joins import union_all
 from claimgraph.operators.ranking import first_wins
 from claimgraph.operators.tally import Tally
 from claimgraph.operators.triplets import (
@@ -55,8 +56,12 @@ def accepted_submissions(spark: SparkSession, output: str) -> Ledger:
 
 
 def rejected_submissions(spark: SparkSession, output: str) -> Ledger:
-    """The table under ``output`` of submitted triplets that did not, each with its verdict."""
-    return Ledger(spark, f"{output}/rejected_triplets", f"verdict string, {FEED_SCHEMA}")
+    """The table under ``output`` of submitted triplets that did not, each with its verdict.
+
+    One that was imported has its ``file`` and, if it could not be read, its ``raw_text``.
+    """
+    schema = f"verdict string, {FEED_SCHEMA}, file string, raw_text string"
+    return Ledger(spark, f"{output}/rejected_triplets", schema, ["record_id"])
 
 
 @temporary_tables()
@@ -118,21 +123,26 @@ def validate_feed(feed: DataFrame, output: str) -> JobResult:
 
     The result holds the rows of both, with their ``verdict``.
     """
-    spark = feed.sparkSession
-    ok = F.col("verdict") == "ok"
-    checked, counts = materialize_measured(
-        validate(delivered_once(feed)), accepted=F.count_if(ok), skipped=F.count_if(~ok)
-    )
+    return _sort_by_verdict(validate(delivered_once(feed)), output)
+
+
+def _sort_by_verdict(judged: DataFrame, output: str) -> JobResult:
+    spark, ok = judged.sparkSession, F.col("verdict") == "ok"
+    checked, counts = materialize_measured(judged, accepted=F.count_if(ok), skipped=F.count_if(~ok))
     accepted = accepted_submissions(spark, output).replace(checked.where(ok))
     rejected = rejected_submissions(spark, output).replace(checked.where(~ok))
     log.info("submitted triplets: %s", counts)
-    return JobResult(rejected.unionByName(accepted.withColumn("verdict", F.lit("ok"))), counts)
+    return JobResult(union_all([rejected, accepted.withColumn("verdict", F.lit("ok"))]), counts)
 
 
 @temporary_tables()
 def import_files(spark: SparkSession, locations: Sequence[str], output: str) -> JobResult:
-    """``validate_feed`` for triplets in CSV or JSON Lines files, such as this library's exports."""
-    return validate_feed(read_submissions(spark, locations), output)
+    """``validate_feed`` for triplets in CSV or JSON Lines files, such as this library's exports.
+
+    The verdict on a record that cannot be read is its fault, as ``read_submissions`` names it.
+    """
+    judged = validate(first_wins(read_submissions(spark, locations), ["record_id"], ["file"]))
+    return _sort_by_verdict(judged.withColumn("verdict", F.coalesce("fault", "verdict")), output)
 
 
 def export_feed(feed: DataFrame, output: str) -> str:

@@ -15,10 +15,12 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimgraph import files
-from claimgraph.operators.joins import present_in, union_all
+from claimgraph.operators.joins import absent_from, present_in, union_all
 from claimgraph.operators.ranking import first_wins
+from claimgraph.sources.skipping import KEY_HASH, WRITE_OPTIONS, seek, sorted_by_key
 from claimgraph.sources.tables import empty_table
 
 _DIGITS = 8
@@ -66,8 +68,9 @@ def mark_finished(spark: SparkSession, path: str) -> None:
 class Ledger:
     """A Parquet table made of such folders.
 
-    ``key`` is needed for ``upsert``. With ``partition``, each write is split by the value of that
-    expression, and one partition can be read or replaced without touching the others.
+    With a ``key``, rows can be upserted, and a few keys are found without reading the table. With
+    ``partition``, each write is split by the value of that expression, and one partition can be
+    read or replaced without touching the others.
     """
 
     spark: SparkSession
@@ -83,10 +86,22 @@ class Ledger:
     def read_keys(self, keys: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows whose key occurs in ``keys``. Only their versions are compared."""
         kinds = self._live_folders(self._current_writes(), partitions)
+        keys = self._typed(keys)
+
+        def matching(table: DataFrame) -> DataFrame:
+            found = seek(table, keys)
+            return (present_in(table, keys, self.key) if found is None else found).drop(KEY_HASH)
+
         if "upsert" not in kinds.values():
-            return present_in(self._scan(list(kinds)), keys, self.key)
-        parts = (present_in(part, keys, self.key) for part in self._versions(kinds))
-        return self._newest(union_all(parts))
+            return matching(self._hashed(list(kinds)))
+        return self._newest(union_all(map(matching, self._versions(kinds))))
+
+    def absent(self, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+        """Those of ``rows`` whose key the table lacks."""
+        folders = self._live_folders(self._current_writes(), partitions)
+        stored = self._hashed(list(folders)).select(*self.key, KEY_HASH)
+        found = seek(stored, self._typed(rows))
+        return absent_from(rows, stored if found is None else found, self.key)
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add rows and return them as stored. A write with a ``tag`` takes place only once."""
@@ -143,11 +158,12 @@ class Ledger:
         folder = next_write(self.spark, self.path, kind, tag)
         nothing, written = self._scan([]), Observation()
         shaped = nothing.unionByName(rows, allowMissingColumns=True).select(nothing.columns)
-        shaped = shaped.observe(written, F.count("*").alias("n"))
-        if self.partition is None:
-            shaped.write.parquet(folder.path)
-        else:
-            shaped.withColumn("part", self.partition).write.parquet(folder.path, partitionBy="part")
+        parts = {} if self.partition is None else {"part": self.partition}
+        shaped, options = shaped.withColumns(parts), {}
+        if self.key:
+            shaped, options = sorted_by_key(shaped, self.key, list(parts)), WRITE_OPTIONS
+        writer = shaped.observe(written, F.count("*").alias("n")).write.options(**options)
+        writer.parquet(folder.path, partitionBy=list(parts) or None)
         if kind != "replace" and written.get["n"] == 0:
             folder.remove()
             return nothing
@@ -168,8 +184,8 @@ class Ledger:
 
     def _versions(self, kinds: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
         """The plain rows of some folders, and their upserted ones with the ``file`` of each."""
-        rows = self._scan([path for path, kind in kinds.items() if kind != "upsert"])
-        upserts = self._scan([path for path, kind in kinds.items() if kind == "upsert"])
+        rows = self._hashed([path for path, kind in kinds.items() if kind != "upsert"])
+        upserts = self._hashed([path for path, kind in kinds.items() if kind == "upsert"])
         return rows, upserts.withColumn("file", F.col("_metadata.file_path"))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
@@ -179,7 +195,7 @@ class Ledger:
         """The newest version of each row in some folders."""
         if "upsert" not in kinds.values():
             return self._scan(list(kinds))
-        rows, upserts = self._versions(kinds)
+        rows, upserts = (part.drop(KEY_HASH) for part in self._versions(kinds))
         same_key = [rows[name].eqNullSafe(upserts[name]) for name in self.key]
         return self._newest(upserts).unionByName(rows.join(upserts, same_key, "left_anti"))
 
@@ -200,8 +216,22 @@ class Ledger:
                 live[folder] = kinds[write]
         return live
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        """The keys of ``rows`` with the table's types, on which their hashes depend."""
+        types = StructType.fromDDL(self.schema)
+        return rows.select(*(F.col(name).cast(types[name].dataType) for name in self.key))
+
+    def _hashed(self, paths: Sequence[str]) -> DataFrame:
+        return self._scan(paths, f"{KEY_HASH} bigint")
+
+    def _scan(self, paths: Sequence[str], *more: str) -> DataFrame:
+        schema = ", ".join([self.schema, *more])
         if not paths:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema)
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema)
         return reader.parquet(*map(files.literal, paths), recursiveFileLookup=True)
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Let ``rows``, with the columns that they have, take the place of the table at ``path``."""
+    return Ledger(rows.sparkSession, path, ", ".join(map(" ".join, rows.dtypes))).replace(rows)

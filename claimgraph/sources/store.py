@@ -11,9 +11,9 @@ from claimgraph import files
 from claimgraph.catalog import SOURCE_NAMES
 from claimgraph.model import EDGE_KEY, EDGE_SCHEMA, NODE_KEY, NODE_SCHEMA, field_names
 from claimgraph.operators.graph import Graph, edges_of, nodes_of
-from claimgraph.operators.joins import absent_from
-from claimgraph.scratch import scratch_path
+from claimgraph.scratch import materialize, scratch_path
 from claimgraph.sources.ledger import Ledger, finished_writes
+from claimgraph.sources.name_index import NameIndex
 from claimgraph.sources.tables import read_table, table_path
 
 # Where a stored row came from: a line of a dump file, or a record of the feed.
@@ -31,7 +31,8 @@ class GraphStore:
 
     Edges are partitioned by dump, with all other producers in one further partition. A merge only
     adds what is absent and writes nodes before edges. So it can be repeated after a stop at any
-    point, and a reader never sees an edge before its nodes.
+    point, and a reader never sees an edge before its nodes. Once the index of ``names`` is built,
+    it is kept up to date, and is in turn written before the nodes.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -41,6 +42,7 @@ class GraphStore:
         )
         edge_schema = f"{EDGE_SCHEMA}, {_ORIGIN}, pooled boolean"
         self.edges = Ledger(spark, f"{location}/edges", edge_schema, EDGE_KEY, edge_partition())
+        self.names = NameIndex(self.nodes, f"{location}/name_index")
 
     @classmethod
     def create(cls, spark: SparkSession, location: str) -> GraphStore:
@@ -83,19 +85,25 @@ class GraphStore:
 
     def restore(self, graph: Graph) -> None:
         """Make the store hold exactly ``graph``."""
-        self.nodes.replace(graph.nodes)
+        self.nodes.replace(self._indexed(graph.nodes))
         self.edges.replace(graph.edges)
 
     def add_nodes(self, nodes: DataFrame) -> DataFrame:
         """Store the nodes whose id is absent, and return those."""
-        return self.nodes.append(absent_from(nodes, self.nodes.read(), NODE_KEY))
+        return self.nodes.append(self._indexed(self.nodes.absent(nodes)))
+
+    def _indexed(self, nodes: DataFrame) -> DataFrame:
+        if self.names.is_built():
+            nodes = materialize(nodes)
+            self.names.add(nodes)
+        return nodes
 
     def add_edges(self, edges: DataFrame, dumps: Collection[str] | None = None) -> DataFrame:
         """Store the edges whose key is absent, and return those.
 
         If all of them come from the named ``dumps``, only those partitions are read.
         """
-        return self.edges.append(absent_from(edges, self.edges.read(dumps), EDGE_KEY))
+        return self.edges.append(self.edges.absent(edges, dumps))
 
     def merge(
         self, triplets: DataFrame, order: Sequence[str], dumps: Collection[str] | None = None
@@ -130,6 +138,14 @@ def open_graph(spark: SparkSession, location: str) -> Graph:
     return Graph(open_nodes(spark, location), edges)
 
 
+def open_name_index(spark: SparkSession, location: str) -> NameIndex | None:
+    """The index over the nodes that ``open_nodes`` gives, if they have one."""
+    if files.exists(spark, table_path(location, "stored_nodes")):
+        return None
+    index = GraphStore(spark, location).names
+    return index if index.is_built() else None
+
+
 def scratch_store(spark: SparkSession, graph: Graph | None = None) -> GraphStore:
     """A store that lasts for this run, to try a load on a copy of ``graph``."""
     store = GraphStore.create(spark, scratch_path(spark, "store"))

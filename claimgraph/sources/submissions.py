@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,70 +16,119 @@ from claimgraph.operators.ranking import number_rows
 from claimgraph.scratch import materialize, materialize_measured
 from claimgraph.sources.csv_records import split_records
 from claimgraph.sources.ledger import finished_writes
+from claimgraph.sources.listing import list_files
 from claimgraph.sources.tables import empty_table
 
 _FIELDS = ("record_id", *TRIPLET_FIELDS)
-_SCHEMA = f"path string, split bigint, position bigint, record_id string, {TRIPLET_SCHEMA}"
+_PLACE = ("file", "split", "position")
+_SCHEMA = (
+    f"file string, split bigint, position bigint, record_id string, {TRIPLET_SCHEMA}, "
+    "fault string, raw_text string"
+)
+_CSV_NAMES, _JSON_NAMES = r"\.(?i:csv)(\.gz)?$", r"\.(?i:jsonl?|ndjson)(\.gz)?$"
 
 
-def _from_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def _with_fault(rows: DataFrame, text: Column, fault: Column) -> DataFrame:
+    """``rows`` in the common shape. One with a ``fault`` has its raw text instead of fields."""
+    fault = F.coalesce(fault, F.when(~F.is_valid_utf8(text), "bad_encoding"))
+    is_sound = F.isnull("fault")
+    fields = (F.when(is_sound, F.col(name)).alias(name) for name in _FIELDS)
+    raw_text = F.when(~is_sound, F.make_valid_utf8(text)).alias("raw_text")
+    return rows.withColumn("fault", fault).select(*_PLACE, *fields, "fault", raw_text)
+
+
+def _from_csv(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
     """Each file's header says where its fields are. Only an empty cell is null."""
 
     def cell(name: str) -> Column:
         value = F.get("cells", (F.array_position("header", name) - 1).cast("int"))
-        return F.nullif(value, F.lit("")).alias(name)
+        return F.nullif(value, F.lit(""))
 
-    records = split_records(spark, paths, comments=False)
+    records = split_records(spark, patterns, _CSV_NAMES, comments=False)
     records = records.withColumn("cells", split_cells(F.col("record")))
-    headers = materialize(records.where("record_no = 1").selectExpr("path", "cells AS header"))
-    rows = probe_join(records.where("record_no > 1"), headers, ["path"])
-    named = rows.select("path", F.col("record_no").alias("position"), *map(cell, _FIELDS))
-    return named.withColumn("pubmed_ids", split_list("pubmed_ids"))
+    # A header must name a field. Without one, a file's first record is reported like the others.
+    names_field = F.arrays_overlap("cells", F.lit(list(_FIELDS)))
+    is_header = F.expr("record_no = 1 AND fault IS NULL") & names_field
+    headers = materialize(records.where(is_header).selectExpr("path", "cells AS header"))
+    place = dict(zip(_PLACE, (F.col("path"), F.lit(0), F.col("record_no"))))
+    rows = (
+        probe_join(records.where(~is_header), headers, ["path"], "left")
+        .withColumns(place | {name: cell(name) for name in _FIELDS})
+        .withColumn("pubmed_ids", split_list("pubmed_ids"))
+    )
+    misshapen = """CASE WHEN header IS NULL THEN 'no_header'
+                        WHEN size(cells) > size(header) THEN 'too_long' END"""
+    return _with_fault(rows, F.col("record"), F.coalesce("fault", F.expr(misshapen)))
 
 
-def _from_json(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """A damaged line has only nulls, so validation sets it aside."""
-    lines = spark.read.text(list(paths)).where(F.trim("value") != "")
+def _from_json(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+    """Each line that is not blank must be one whole object."""
+    line, schema = F.col("value"), ", ".join(f"{name} string" for name in (*_FIELDS, "_corrupt"))
+    text = spark.read.text(list(patterns), recursiveFileLookup=True)
+    lines = text.where(F.col("_metadata.file_name").rlike(_JSON_NAMES) & line.rlike(r"\S"))
     rows = lines.select(
-        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
-        F.from_json("value", ", ".join(f"{name} string" for name in _FIELDS)).alias("fields"),
-        F.from_json("value", "pubmed_ids array<string>")["pubmed_ids"].alias("listed"),
+        line,
+        F.from_json(line, schema, {"columnNameOfCorruptRecord": "_corrupt"}).alias("fields"),
+        F.from_json(line, "pubmed_ids array<string>")["pubmed_ids"].alias("listed"),
     )
     rows = rows.select("*", "fields.*")
-    evidence = F.coalesce("listed", split_list("pubmed_ids"))
-    return rows.withColumn("pubmed_ids", evidence).drop("fields", "listed")
-
-
-_READERS = {r"\.csv(\.gz)?$": _from_csv, r"\.jsonl?(\.gz)?$": _from_json}
+    rows = rows.withColumn("pubmed_ids", F.coalesce("listed", split_list("pubmed_ids")))
+    # The parser stops after a line's first value. Inside brackets, it has to read all of the line.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))).eqNullSafe(1)
+    is_object = line.rlike(r"\A\s*\{") & F.isnull("_corrupt") & is_one_value
+    return _with_fault(rows, line, F.when(~is_object, "bad_json"))
 
 
-def _files_at(spark: SparkSession, location: str) -> list[str]:
+def _folder_and_pattern(spark: SparkSession, location: str) -> tuple[str, str]:
     if not files.exists(spark, location):
         raise FileNotFoundError(f"no submitted files at {location}")
+    location = files.qualified(spark, location)
+    if not files.is_folder(spark, location):
+        return files.parent(location), files.literal(files.base_name(location))
     exports = finished_writes(spark, location)
-    return files.find(spark, exports[-1].path if exports else location, "[^._]*") or [location]
+    return exports[-1].path if exports else location, "[^._]*"
+
+
+def _records(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    places = list(dict.fromkeys(_folder_and_pattern(spark, location) for location in locations))
+    listings = (
+        list_files(spark, *place, nested=True).withColumn("n", F.lit(n))
+        for n, place in enumerate(places)
+    )
+    is_csv, is_json = (F.col("name").rlike(names) for names in (_CSV_NAMES, _JSON_NAMES))
+    listed = union_all([empty_table(spark, "path string, name string, n int"), *listings])
+    unknown, *numbers = listed.agg(
+        F.min(F.when(~is_csv & ~is_json, F.col("path"))),
+        *(F.collect_set(F.when(is_kind, F.col("n"))) for is_kind in (is_csv, is_json)),
+    ).first()
+    if unknown:
+        raise ValueError(f"{unknown} is named neither as CSV nor as JSON Lines")
+    patterns = [f"{files.literal(folder)}/{pattern}" for folder, pattern in places]
+    readers = zip((_from_csv, _from_json), numbers)
+    parts = (read(spark, [patterns[n] for n in own]) for read, own in readers if own)
+    return union_all([empty_table(spark, _SCHEMA), *parts])
 
 
 def read_submissions(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """The triplets in some files, folders or saved exports, each with a ``record_id``.
+    """The triplets in some files, folders or saved exports, each with ``record_id`` and ``file``.
 
     Evidence may be a list, text separated by ``|``, or one number. Records that bring no id are
     numbered after all others, in the order of their files' paths and their places there.
+
+    A record that cannot be read has no fields, but its ``raw_text`` and a ``fault``: ``bad_json``,
+    ``no_header``, ``too_long`` (more cells than the header), ``unclosed_quote``, ``oversized`` or
+    ``bad_encoding``. A file with an unknown ending is an error.
     """
-    found = [path for location in locations for path in _files_at(spark, location)]
-    parts = [empty_table(spark, _SCHEMA)]
-    for ending, read in _READERS.items():
-        if paths := [files.literal(path) for path in found if re.search(ending, path)]:
-            parts.append(read(spark, paths))
     rows, ids = materialize_measured(
-        union_all(parts).withColumn("record_id", F.col("record_id").try_cast("bigint")),
+        _records(spark, locations).withColumn("record_id", F.col("record_id").try_cast("bigint")),
         highest=F.coalesce(F.max("record_id"), F.lit(0)),
         missing=F.count_if(F.isnull("record_id")),
     )
     if ids["missing"]:
-        numbered = number_rows(rows.where("record_id IS NULL"), [], ["path", "split", "position"])
+        numbered = number_rows(rows.where("record_id IS NULL"), [], _PLACE)
         numbered = numbered.withColumn("record_id", F.col("place") + ids["highest"])
         rows = union_all([rows.where("record_id IS NOT NULL"), numbered])
-    return rows.select(*_FIELDS)
+    return rows.select(*_FIELDS, "file", "fault", "raw_text")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimgraph.functions.text import distinct_entries, join_list
 from claimgraph.model import EDGE_KEY, TRIPLET_FIELDS, TRIPLET_SCHEMA
 from claimgraph.operators.graph import proposed_edges
-from claimgraph.operators.joins import absent_from, union_all
+from claimgraph.operators.joins import union_all
 from claimgraph.operators.triplets import (
     FEED_ORDER,
     STATEMENT_KEY,
@@ -52,12 +52,10 @@ def merge_feed(
         checked, found = materialize_measured(
             batch,
             partitions=F.collect_set(F.when(ok, edge_partition())),
-            lowest=F.min(F.when(~ok, F.col("record_id"))),
+            n_invalid=F.count_if(~ok),
         )
-        if found["lowest"] is not None:
-            recent = rejects.read().where(F.col("record_id") >= found["lowest"])
-            invalid = delivered_once(checked.where(~ok))
-            rejects.append(absent_from(invalid, recent, ["record_id"]), tag)
+        if found["n_invalid"]:
+            rejects.append(rejects.absent(delivered_once(checked.where(~ok))), tag)
         store.merge(checked.where(ok), FEED_ORDER, found["partitions"])
 
     return start(validate(feed), merge, checkpoint, every)

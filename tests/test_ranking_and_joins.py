@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimgraph.operators import joins, ranking
+from claimgraph.operators.graph import Graph
+from claimgraph.operators.lookup import LookupBatch
 from claimgraph.scratch import materialize
+from tests.support.metrics import measured_work
 from tests.support.tables import bag, frame
 
 SMALL_PARTITIONS = {
@@ -58,10 +61,32 @@ def test_each_group_is_cut_at_its_own_depth(spark, configure, grouped):
     depths = {"hot": 200, "a": 3, "": 0, None: 11}
     with_depth = [(key, value, depths[key]) for key, value, _ in grouped]
     rows = frame(spark, "key string, value int, depth int", with_depth)
-    found = ranking.top_rows_to_depth(rows, ["key"], ["value"], 200).drop("depth")
+    found = ranking.top_rows_to_depth(rows, ["key"], ["value"], [3, 11, 200]).drop("depth")
     assert bag(found) == bag(row for row in grouped if row[2] <= depths[row[0]])
 
 
+def test_one_deep_lookup_does_not_make_the_others_shuffle_more(spark):
+    nodes = spark.range(1200).selectExpr("string(id) AS ontology_id", "'<' || id || '>' AS name")
+    edges = spark.range(40 * 1200, numPartitions=2).selectExpr(
+        "string(id % 40) AS head_ontology_id",
+        "string(id div 40) AS tail_ontology_id",
+        "'CAUSES' AS predicate",
+        "'lab' AS source",
+        "array('1') AS pubmed_ids",
+    )
+    graph = Graph(materialize(nodes), materialize(edges))
+    schema = "term string, direction string, predicate string, source string, max_rows int"
+
+    def rows_shuffled(*limits):
+        lookups = [(f"<{n}>", "head", None, None, limit) for n, limit in enumerate(limits)]
+        batch = LookupBatch(frame(spark, schema, lookups), graph)
+        with measured_work(spark) as work:
+            assert len(batch.matches().collect()) == sum(limits)
+        return work.rows_shuffled
+
+    assert rows_shuffled(1000, *[10] * 39) <= rows_shuffled(1000) + rows_shuffled(*[10] * 39)
+
+
 def test_places_have_one_type_whatever_the_limit(spark):
     ranked = (ranking.top_rows(spark.range(3), ["id"], ["id"], k) for k in (2, 10**6))
     assert {dict(rows.dtypes)["place"] for rows in ranked} == {"bigint"}

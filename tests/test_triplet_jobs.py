@@ -165,3 +165,36 @@ def test_submitted_evidence_is_a_list_or_text_or_a_number(spark, tmp_path):
     rows = jobs.import_files(spark, [str(tmp_path / "feed.jsonl")], str(tmp_path / "output")).rows
     expected = [["1|2", "3"], ["4", "5", "4"], ["123456789012345678"], [], ['["6"]'], []]
     assert bag(rows.select("record_id", "pubmed_ids")) == bag(enumerate(expected))
+
+
+def test_unreadable_records_are_rejected_with_their_file_and_text(spark, tmp_path):
+    sound = dict(head="a", head_type="Chemical", predicate="CAUSES", tail="b", tail_type="Disease")
+    line = json.dumps(sound | {"source": "lab"})
+    # These records are damaged for the test.
+    damaged = ['{"head": "a", "tail": ', f"{line} junk", line + line, f"[{line}]", "null", "oops"]
+    contents = {
+        "a.ndjson": "\n".join([line, *damaged, "{}", "\r"]).encode(),
+        "b.CSV": b'head,tail\na,b,surplus\ncaf\xe9,b\n"open,b\n',
+        "c.csv": b"a,b\n",
+    }
+    folder = tmp_path / "submitted"
+    folder.mkdir()
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    assert jobs.import_files(spark, [str(folder)], str(tmp_path)).counts["accepted"] == 1
+    rejected = jobs.rejected_submissions(spark, str(tmp_path)).read()
+    assert bag(rejected.selectExpr("substring_index(file, '/', -1)", "verdict", "raw_text")) == bag(
+        [
+            *(("a.ndjson", "bad_json", text) for text in damaged),
+            ("a.ndjson", "no_head", None),
+            ("b.CSV", "too_long", "a,b,surplus"),
+            ("b.CSV", "bad_encoding", "caf\ufffd,b"),
+            ("b.CSV", "unclosed_quote", '"open,b'),
+            ("c.csv", "no_header", "a,b"),
+        ]
+    )
+
+    (folder / "d.tsv").write_text("head\ttail\n")
+    for location in (folder, folder / "d.tsv"):
+        with pytest.raises(ValueError, match="d.tsv is named neither"):
+            jobs.import_files(spark, [str(location)], str(tmp_path))
