@@ -12,19 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from claimgraph.catalog import SOURCES
-from claimgraph.model import ENDS, FEED_SCHEMA, QUESTION_SCHEMA, REPLY_SCHEMA, Lookup
+from claimgraph.model import (
+    ENDS,
+    FEED_SCHEMA,
+    GRAPH_QUERY_SCHEMA,
+    QUESTION_SCHEMA,
+    REPLY_SCHEMA,
+    Lookup,
+)
 from claimgraph.operators.completion import chat_endpoint
 from claimgraph.operators.lookup import match_edges
 from claimgraph.plans.identity.repair import reunite_edges
 from claimgraph.plans.loading import jobs as loading
-from claimgraph.plans.questions import ad_hoc, answering
+from claimgraph.plans.questions import ad_hoc, answering, query_log
 from claimgraph.plans.registry import all_queries
 from claimgraph.plans.triplets import jobs as triplets
 from claimgraph.session import build_session
 from claimgraph.sources.exports import write_graph_csv
 from claimgraph.sources.landing import land_files
 from claimgraph.sources.ledger import Ledger, finished_writes
-from claimgraph.sources.store import GraphStore, open_graph
+from claimgraph.sources.store import GraphStore, open_graph, open_name_index
 from claimgraph.streaming import dump_files
 from claimgraph.streaming import feed as feed_streams, questions as question_streams
 from claimgraph.streaming.runner import watch_table
@@ -58,7 +65,7 @@ def command(function: Callable) -> Callable:
 
 
 @command
-def land(spark: SparkSession, delivery: str, raw: str) -> dict:
+def land(spark: SparkSession, delivery: str, raw: str) -> DataFrame:
     """Unpack the delivered gzip files that are not yet in the raw folder."""
     return land_files(spark, delivery, raw)
 
@@ -145,7 +152,16 @@ def compact(spark: SparkSession, store: str) -> list:
     opened = GraphStore.open(spark, store)
     opened.nodes.compact()
     opened.edges.compact()
-    return opened.nodes.unused_folders() + opened.edges.unused_folders()
+    if opened.names.is_built():
+        opened.names.build()
+    tables = (opened.nodes, opened.edges, opened.names.postings, opened.names.counts)
+    return [folder for table in tables for folder in table.unused_folders()]
+
+
+@command
+def index_names(spark: SparkSession, store: str) -> None:
+    """Index the names of a store's nodes. Lookups then use the index, and merges extend it."""
+    GraphStore.open(spark, store).names.build()
 
 
 @command
@@ -175,7 +191,7 @@ def lookup(
 ) -> DataFrame:
     """List the edges whose head or tail has a term in its name."""
     wanted = Lookup(term.strip().lower(), direction, predicate, source, limit)
-    return match_edges(open_graph(spark, store), wanted)
+    return match_edges(open_graph(spark, store), wanted, open_name_index(spark, store))
 
 
 @command
@@ -184,6 +200,13 @@ def sql(spark: SparkSession, store: str, text: str, *, parameters: dict | None =
     return ad_hoc.run_sql(open_graph(spark, store), text, parameters)
 
 
+@command
+def run_queries(spark: SparkSession, store: str, queries: str, output: str) -> DataFrame:
+    """Run a log of path queries; saves their rows, and shows the outcome of each."""
+    sent = spark.read.schema(GRAPH_QUERY_SCHEMA).parquet(queries).selectExpr("'log' AS origin", "*")
+    return query_log.run_query_log(sent, open_graph(spark, store), output)["outcomes"]
+
+
 @command
 def ask(
     spark: SparkSession, store: str, question: list, *, url: str, model: str, output: str = ""
@@ -192,7 +215,7 @@ def ask(
     questions = spark.createDataFrame(enumerate(question, 1), "question_id bigint, question string")
     graph = open_graph(spark, store)
     answers = answering.answer_with_model(questions, graph, chat_endpoint(url, model))
-    return answering.save_answers(answers, graph, output)["answers"] if output else answers
+    return answering.save_path_answers(answers, graph, output)["answers"] if output else answers
 
 
 @command

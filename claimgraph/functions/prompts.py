@@ -53,8 +53,20 @@ def query_prompt(question: Column | str) -> Column:
     return F.concat(F.lit(f"{QUERY_PREAMBLE}\nQuestion: "), question, F.lit("\nCypher:"))
 
 
-def answer_prompt(question: Column | str, context: Column | str) -> Column:
-    """The prompt that asks a model for a cited answer from the rows in ``context``."""
+def rows_as_json(column_names: Column | str, rows: Column | str) -> Column:
+    """Rows of cells as a JSON array of objects. Unlike in a map, a name may come twice."""
+
+    def member(name: Column, cell: Column) -> Column:
+        return F.btrim(F.to_json(F.create_map(name, cell)), F.lit("{}"))
+
+    def as_object(cells: Column) -> Column:
+        return F.format_string("{%s}", F.array_join(F.zip_with(column_names, cells, member), ","))
+
+    return F.format_string("[%s]", F.array_join(F.transform(rows, as_object), ","))
+
+
+def answer_prompt(question: Column | str, results: Column) -> Column:
+    """The prompt that asks a model for a cited answer from ``results``, which is JSON text."""
     opening, rest = ANSWER_TEMPLATE.split("<Q>")
     middle, closing = rest.split("<R>")
-    return F.concat(F.lit(opening), question, F.lit(middle), F.to_json(context), F.lit(closing))
+    return F.concat(F.lit(opening), question, F.lit(middle), results, F.lit(closing))

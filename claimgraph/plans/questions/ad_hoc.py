@@ -1,23 +1,13 @@
-"""Running queries that users or a model wrote, with the columns that they ask for."""
+"""Running SQL that users wrote on the graph."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from claimgraph.functions.path_queries import PATTERN_SCHEMA, pattern_of
-from claimgraph.functions.text import join_list
 from claimgraph.jvm import require_query
-from claimgraph.model import EDGE_KEY
 from claimgraph.operators.graph import Graph
-from claimgraph.operators.joins import probe_join, skew_join, union_all
-from claimgraph.operators.paths import match_paths, property_at
-from claimgraph.operators.ranking import top_rows_to_depth
-from claimgraph.scratch import materialize, materialize_measured
-
-_NO_LIMIT = 2**63 - 1
 
 
 def run_sql(graph: Graph, query: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
@@ -32,65 +22,3 @@ def run_sql(graph: Graph, query: str, parameters: Mapping[str, object] | None =
     definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in views)
     body = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
     return spark.sql(f"WITH {definitions} (\n{body}\n)", args=dict(parameters or {}), **views)
-
-
-def _listed(paths: DataFrame, patterns: DataFrame, edges: DataFrame) -> DataFrame:
-    """The ``cells`` of numbered paths. Evidence is fetched only for the cells that show it."""
-    cells = (
-        skew_join(paths, patterns.select("query_id", "items"), ["query_id"])
-        .select("*", F.posexplode("items").alias("position", "item"))
-        .selectExpr("query_id", "row_no", "position", "item.*", "path[item.step] AS stop")
-    )
-    cites = F.col("property") == "pubmed_ids"
-    plain = cells.where(~cites).withColumn("value", property_at(F.col("stop"), F.col("property")))
-    citing = cells.where(cites).select("*", *(f"stop.{name}" for name in EDGE_KEY))
-    evidence = edges.select(*EDGE_KEY, join_list("pubmed_ids").alias("value"))
-    filled = union_all([plain, probe_join(citing, evidence, EDGE_KEY, sized_like=edges)])
-    cell = F.struct("position", F.struct("name", "value").alias("cell"))
-    in_order = F.sort_array(F.collect_list(cell))["cell"]
-    return filled.groupBy("query_id", "row_no").agg(in_order.alias("cells"))
-
-
-def _counted(paths: DataFrame, patterns: DataFrame) -> DataFrame:
-    return patterns.join(paths.groupBy("query_id").count(), "query_id", "left").selectExpr(
-        "query_id",
-        "1L AS row_no",
-        "array(struct(items[0].name AS name, string(coalesce(count, 0)) AS value)) AS cells",
-    )
-
-
-def run_path_queries(queries: DataFrame, graph: Graph) -> DataFrame:
-    """The result rows of a table of ``query_id`` and ``query_text``, each by its own RETURN list.
-
-    A query matches one path of any length, in the form that ``functions.path_queries`` describes;
-    all else fails, and is for ``run_sql``. A column ``parameters`` may give the values of its
-    ``$name`` marks. Rows are numbered by the names along the path, from its more selective end.
-
-    Queries that ask the same are run once, under their lowest id; ``n_asked`` counts them. A query
-    without results has one row with a null ``row_no`` and the ``status`` ``empty`` or ``failed``.
-    """
-    sent = "parameters" if "parameters" in queries.columns else F.lit(None).cast("array<string>")
-    unread = F.when(F.col("pattern").isNull(), F.col("query_text"))
-    distinct, found = materialize_measured(
-        queries.withColumn("pattern", pattern_of("query_text", sent))
-        .groupBy("pattern", unread)
-        .agg(F.min("query_id").alias("query_id"), F.count("*").alias("n_asked"))
-        .withColumn("pattern", F.from_json("pattern", PATTERN_SCHEMA))
-        .select("query_id", "n_asked", "pattern.*")
-        .withColumn("depth", F.coalesce("max_rows", F.lit(_NO_LIMIT))),
-        deepest=F.max(F.when(~F.col("counts"), F.col("depth"))),
-    )
-    patterns = distinct.where("steps IS NOT NULL AND depth > 0")
-    paths = match_paths(patterns.select("query_id", "steps", "counts", "depth"), graph)
-    first = top_rows_to_depth(
-        paths.where("NOT counts"), ["query_id"], ["path"], found["deepest"] or 0, "row_no"
-    )
-    rows = _listed(materialize(first), patterns, graph.edges).unionByName(
-        _counted(paths.where("counts"), patterns.where("counts"))
-    )
-    status = "CASE WHEN steps IS NULL THEN 'failed' WHEN row_no IS NULL THEN 'empty' ELSE 'ok' END"
-    rows = materialize(rows)
-    without_rows = distinct.join(rows.where("row_no = 1"), "query_id", "left_anti")
-    return union_all([skew_join(rows, distinct, ["query_id"]), without_rows]).selectExpr(
-        "query_id", "n_asked", f"{status} AS status", "row_no", "cells"
-    )

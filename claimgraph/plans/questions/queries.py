@@ -11,9 +11,15 @@ from claimgraph.functions.text import strip
 from claimgraph.model import Lookup
 from claimgraph.operators.joins import union_all
 from claimgraph.operators.lookup import CONTEXT_ROWS, match_edges
-from claimgraph.plans.questions import ad_hoc, answering, forms
+from claimgraph.plans.questions import ad_hoc, answering, forms, query_log
 from claimgraph.scratch import scratch_path
-from claimgraph.sources.store import open_edges, open_graph, open_nodes
+from claimgraph.sources.store import (
+    open_edges,
+    open_graph,
+    open_name_index,
+    open_nodes,
+    scratch_store,
+)
 from claimgraph.sources.tables import read_table
 
 _COUNTERACTING = """
@@ -28,21 +34,32 @@ _COUNTERACTING = """
     GROUP BY ALL"""
 
 
+def _matches(spark: SparkSession, folder: str, lookup: Lookup) -> DataFrame:
+    return match_edges(open_graph(spark, folder), lookup, open_name_index(spark, folder))
+
+
+def index_node_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the index of names for a copy of the nodes; how many names have each of its grams."""
+    store = scratch_store(spark)
+    store.nodes.replace(open_nodes(spark, folder))
+    return store.names.build()
+
+
 def chemicals_causing(spark: SparkSession, folder: str, term: str = "alopecia") -> DataFrame:
     """The first ten chemicals that cause an outcome with ``term`` in its name, with evidence."""
-    matches = match_edges(open_graph(spark, folder), Lookup(term, "tail", "CAUSES"))
+    matches = _matches(spark, folder, Lookup(term, "tail", "CAUSES"))
     return matches.selectExpr("int(row_no)", "head_name AS chemical", "evidence")
 
 
 def chemicals_treating(spark: SparkSession, folder: str, term: str = "diabet") -> DataFrame:
     """The first ten chemicals that treat an outcome with ``term`` in its name, with evidence."""
-    matches = match_edges(open_graph(spark, folder), Lookup(term, "tail", "TREATS"))
+    matches = _matches(spark, folder, Lookup(term, "tail", "TREATS"))
     return matches.selectExpr("int(row_no)", "head_name AS chemical", "evidence")
 
 
 def outcomes_of_chemical(spark: SparkSession, folder: str, term: str = "lead") -> DataFrame:
     """The first ten outcomes of chemicals with ``term`` in their name, in any relation."""
-    matches = match_edges(open_graph(spark, folder), Lookup(term, "head"))
+    matches = _matches(spark, folder, Lookup(term, "head"))
     return matches.selectExpr(
         "int(row_no)", "tail_name AS disease", "predicate AS relationship", "evidence"
     )
@@ -53,7 +70,7 @@ def source_edges_of_term(
 ) -> DataFrame:
     """Everything that one source says about chemicals with ``term`` in their name, in order."""
     lookup = Lookup(term, "head", source=source, max_rows=None)
-    return match_edges(open_graph(spark, folder), lookup)
+    return _matches(spark, folder, lookup)
 
 
 def match_questions(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +113,7 @@ def answer_prompts(spark: SparkSession, folder: str) -> DataFrame:
     return question_contexts(spark, folder).select(
         "question_id",
         F.size("context").alias("n_context"),
-        answer_prompt("question", "context").alias("prompt"),
+        answer_prompt("question", F.to_json("context")).alias("prompt"),
     )
 
 
@@ -129,20 +146,27 @@ def answer_citation_check(spark: SparkSession, folder: str) -> DataFrame:
     return answering.citation_verdicts(answer_questions(spark, folder), open_edges(spark, folder))
 
 
-def run_any_graph_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The result rows of every distinct path query of the model and of users.
-
-    Each has the columns and limit that it names, and its parameters bound. ``origin`` says whether
-    ``query_id`` is that of a logged ``model`` reply or of a logged ``user`` query.
-    """
+def _logged_queries(spark: SparkSession, folder: str) -> DataFrame:
     written = clean_replies(spark, folder).selectExpr(
-        "struct('model' AS origin, reply_id AS query_id) AS query_id", "query_text"
+        "'model' AS origin", "reply_id AS query_id", "query_text"
     )
-    sent = read_table(spark, folder, "graph_queries").withColumn("query_text", strip("query_text"))
-    sent = sent.withColumn("query_id", F.expr("struct('user' AS origin, query_id)"))
-    queries = union_all([written, sent]).where("query_text IS NOT NULL")
-    rows = ad_hoc.run_path_queries(queries, open_graph(spark, folder))
-    return rows.select("query_id.*", *rows.columns[1:])
+    sent = read_table(spark, folder, "graph_queries").withColumn("origin", F.lit("log"))
+    return union_all([written, sent])
+
+
+def graph_query_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each graph query runs or why not, and the id, columns and size of its result.
+
+    ``origin`` says whether ``query_id`` is that of a ``model`` reply or of a query in the ``log``.
+    """
+    queries = _logged_queries(spark, folder)
+    return query_log.PathQueries(queries, open_graph(spark, folder)).outcomes()
+
+
+def run_any_graph_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of every result of ``graph_query_outcomes``, with the cells that its query names."""
+    graph, output = open_graph(spark, folder), scratch_path(spark, "results")
+    return query_log.run_query_log(_logged_queries(spark, folder), graph, output)["result_rows"]
 
 
 def counteracting_chemicals(spark: SparkSession, folder: str, term: str = "lead") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from claimgraph.functions.prompts import lookup_as_query
-from claimgraph.model import GRAPH_QUERY_SCHEMA, PREDICATES, SAMPLE_LOOKUPS, Lookup
+from claimgraph.model import PREDICATES, SAMPLE_LOOKUPS, Lookup
 from claimgraph.operators.completion import chat_endpoint, with_replies
 from claimgraph.operators.lookup import match_edges
 from claimgraph.plans.questions import ad_hoc, answering, queries
@@ -79,7 +79,7 @@ def test_a_model_is_asked_for_a_query_and_then_for_an_answer(spark, graph):
 
     def model(prompt):
         if not prompt.endswith("Cypher:"):
-            has_evidence = '"evidence":"1000001|1000002"' in prompt
+            has_evidence = '"r.pubmed_ids":"1000001|1000002"' in prompt
             return "Lead (1000001)" if has_evidence else "Nothing found."
         question = prompt.splitlines()[-2].removeprefix("Question: ")
         return {"Hair loss?": f"```cypher\n{query}```", "Wipe it": "MATCH (n) DELETE n"}[question]
@@ -134,54 +134,24 @@ def test_the_endpoint_client_retries(monkeypatch):
     assert len(requests) == 5
 
 
-def test_one_hop_queries_return_the_columns_that_they_name(spark, graph):
-    start = "MATCH (h)-[r:RELATES_TO]->(t) WHERE toLower(t.name) CONTAINS"
-    texts = [
-        f"{start} 'pec' RETURN h.name AS who, r.pubmed_ids",
-        f"{start} 'pec'\nreturn h.name as  who,\tr.pubmed_ids;",
-        f"{start} 'pec' RETURN t.name, r.source, r.predicate AS how LIMIT 1",
-        f"{start} 'pec' RETURN t.name LIMIT 0",
-        f"{start} 'PEC' RETURN t.name",
-        "MATCH (n) RETURN n",
-    ]
-    table = frame(spark, "query_id int, query_text string", enumerate(texts))
-    assert bag(ad_hoc.run_path_queries(table, graph)) == bag(
-        [
-            (0, 2, "ok", 1, [("who", "Lead"), ("r.pubmed_ids", "1000001|1000002")]),
-            (0, 2, "ok", 2, [("who", "Zinc"), ("r.pubmed_ids", "")]),
-            (2, 1, "ok", 1, [("t.name", "Alopecia"), ("r.source", "lab"), ("how", "CAUSES")]),
-            (3, 1, "empty", None, None),
-            (4, 1, "empty", None, None),
-            (5, 1, "failed", None, None),
-        ]
-    )
+def test_a_model_may_follow_several_hops_and_sees_the_columns_that_it_named(spark, graph, tmp_path):
+    query = "MATCH (a {name: 'Lead'})-[x]->()<-[]-(b) RETURN b.name AS n, x.pubmed_ids, a.name AS n"
 
+    def model(prompt):
+        return query if prompt.endswith("Cypher:") else prompt.splitlines()[5]
 
-def test_parameters_are_bound_as_values(spark, graph):
-    text = (
-        "MATCH (h)-[r:RELATES_TO]->(t) WHERE toLower(t.name) CONTAINS $term "
-        "AND r.predicate = $predicate AND r.source = $source RETURN h.name AS who LIMIT $n"
-    )
-    usual = [("term", "pec"), ("predicate", "TREATS"), ("source", "lab"), ("n", "5")]
-    changes = [
-        ("unused", "1"),
-        ("predicate", "CAUSES"),
-        ("term", "pec' OR '$source\\"),
-        ("n", "ten"),
-        ("source", None),
-    ]
-    rows = [(n, text, [*usual, change]) for n, change in enumerate(changes)]
-    rows += [(5, text.replace("$term", "'$term'"), usual), (6, text.replace("$n", "$N"), usual)]
-    assert bag(ad_hoc.run_path_queries(frame(spark, GRAPH_QUERY_SCHEMA, rows), graph)) == bag(
-        [
-            (0, 1, "ok", 1, [("who", "Zinc")]),
-            (1, 1, "ok", 1, [("who", "Lead")]),
-            (2, 1, "empty", None, None),
-            (3, 2, "failed", None, None),
-            (5, 1, "empty", None, None),
-            (6, 1, "failed", None, None),
-        ]
-    )
+    questions = frame(spark, "question_id bigint, question string", [(4, "Peers?"), (5, "{%s}")])
+    answers = answering.answer_with_model(questions, graph, model)
+    saved = answering.save_path_answers(answers, graph, str(tmp_path))
+    cells = ["Zinc", "1000001|1000002", "Lead"]
+    shown = '[{"n":"Zinc","x.pubmed_ids":"1000001|1000002","n":"Lead"}]'
+    found = saved["answers"].select("status", "column_names", "context", "answer", "result_id")
+    assert bag(found) == bag([("ok", ["n", "x.pubmed_ids", "n"], [cells], shown, 4)] * 2)
+    assert bag(saved["result_rows"]) == bag([("model", 4, 1, cells)])
+
+
+def test_a_lookup_takes_no_parameters(spark):
+    text = "MATCH (h)-[r:RELATES_TO]->(t) WHERE toLower(t.name) CONTAINS $term RETURN h.name"
     assert not answering.with_lookup(frame(spark, "query_text string", [[text]])).first().supported
 
 
@@ -202,7 +172,7 @@ def test_logged_queries_find_what_question_answering_finds(spark, odd):
         odd,
     )
     rows = queries.run_any_graph_query(spark, odd).where("origin = 'model'")
-    counts = dict(rows.groupBy("query_id").agg(F.count("row_no")).collect())
+    counts = dict(rows.groupBy("result_id").count().collect())
     # An empty value or a detached semicolon is fine in a path query, but not in a model's lookup.
     lenient = {reply_id for reply_id, _, text in answered if "''" in text or text.endswith(" ;")}
     alike = counts.keys() - lenient

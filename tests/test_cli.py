@@ -3,11 +3,13 @@
 import gzip
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from claimgraph.catalog import CHEM_DISEASE
 from claimgraph.cli import main
-from tests.support.tables import bag
+from claimgraph.model import GRAPH_QUERY_SCHEMA
+from tests.support.tables import arrow_table, bag
 
 
 @pytest.fixture
@@ -25,7 +27,7 @@ def test_from_a_delivery_to_an_answer(spark, tmp_path, run):
     dump = b"# heading\nZinc,C1,,Alopecia,D1,therapeutic,,,,1|2\nZINC,C2,,alopecia,D1,therapeutic\n"
     (delivery / f"{CHEM_DISEASE.name}.csv.gz").write_bytes(gzip.compress(dump))
 
-    assert json.loads(run("land", delivery, raw)) == {f"{CHEM_DISEASE.name}.csv": "landed"}
+    assert f"|{CHEM_DISEASE.name}.csv|landed |" in run("land", delivery, raw)
     assert json.loads(run("unify", raw, tmp_path / "output")) == {
         "before": 2,
         "after": 1,
@@ -39,6 +41,11 @@ def test_from_a_delivery_to_an_answer(spark, tmp_path, run):
     by_id = "SELECT name FROM nodes WHERE ontology_id = :id"
     assert "ZINC" in run("sql", store, by_id, "--parameters", '{"id": "C2"}')
 
+    log, counting = tmp_path / "log.parquet", "MATCH ()-[e]->() RETURN count(e) AS n"
+    pq.write_table(arrow_table(GRAPH_QUERY_SCHEMA, [(7, counting, None)]), log)
+    assert "|log   |7       |ok " in run("run-queries", store, log, tmp_path / "results")
+
+    run("index-names", store)
     run("lookup", store, "tail", "Alopec", "--predicate", "TREATS", "--save", found)
     matches = spark.read.parquet(str(found)).select("row_no", "head_name", "evidence")
     assert bag(matches) == bag([(1, "ZINC", ""), (2, "Zinc", "1|2")])
