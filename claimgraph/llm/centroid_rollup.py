@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.operators.joins import skew_join, spread, union_all
-from claimgraph.scratch import materialize, materialize_measured, release
+from claimgraph.scratch import materialize, materialize_measured
 from claimgraph.session import share_package
 
 _NODES_PER_GROUP = 50_000
@@ -52,13 +52,14 @@ def subtree_sums(parents: np.ndarray, mass: np.ndarray, values: np.ndarray) -> n
     return sums
 
 
-def _split(nodes: DataFrame, paths: DataFrame, values: Sequence[str]) -> DataFrame:
-    """One level of the decomposition, stored. A centroid stays as a component that adds nothing."""
-    tops = nodes.where("node = component").selectExpr("component", "mass AS whole")
-    nodes = skew_join(nodes, materialize(tops), ["component"])
+def _split(
+    nodes: DataFrame, large: DataFrame, paths: DataFrame, values: Sequence[str]
+) -> DataFrame:
+    """One level for the ``large`` components. A centroid stays as a component that adds nothing."""
     on_path = F.expr("2 * mass > whole")
     deepest = F.max(F.struct("depth", "node", "mass")).alias("centroid")
-    centroids = materialize(nodes.where(on_path).groupBy("component").agg(deepest))
+    heavy = skew_join(nodes, large, ["component"]).where(on_path)
+    centroids = materialize(heavy.groupBy("component", "whole").agg(deepest))
 
     # Where a node's path leaves the centroid's depth, it shows whether it came through there.
     steps = paths.selectExpr("path", "depth - 1 AS fork", "parent AS via", "node AS branch")
@@ -83,10 +84,7 @@ def _split(nodes: DataFrame, paths: DataFrame, values: Sequence[str]) -> DataFra
         gain = F.when(on_path, F.col(f"cut_{name}")).otherwise(0)
         changed[f"total_{name}"] = F.col(f"total_{name}") + gain
         changed[name] = F.when(is_centroid, 0).otherwise(F.col(name))
-    columns = nodes.drop("whole").columns
-    split = materialize(skew_join(placed, totals, ["component"]).withColumns(changed)[columns])
-    release(placed)
-    return split
+    return skew_join(placed, totals, ["component"]).withColumns(changed).select(nodes.columns)
 
 
 def _finish_in_tasks(nodes: DataFrame, n_nodes: int, values: Sequence[str]) -> DataFrame:
@@ -107,21 +105,22 @@ def _finish_in_tasks(nodes: DataFrame, n_nodes: int, values: Sequence[str]) -> D
 
 
 def roll_up(
-    tree: DataFrame, paths: DataFrame, values: Sequence[str], task_mass: int = 4096
+    tree: DataFrame, paths: DataFrame, values: Sequence[str], task_nodes: int = 4096
 ) -> DataFrame:
     """Each ``node`` with ``total_<name>``, its subtree's sum, for the bigint columns ``values``.
 
     ``tree`` is a stored table of ``node``, ``parent``, ``depth``, ``mass``, the ``root`` and any
     ``path`` from the root that passes the node. ``paths`` has the ``node`` and its ``parent`` at
-    each ``depth`` of each ``path``. No task gets a component with more than ``task_mass``.
+    each ``depth`` of each ``path``. No task gets a component with more than ``task_nodes``.
     """
     zeros = (f"0L AS total_{name}" for name in values)
     shape = ("node", "parent", "depth", "path", "mass", "root AS component")
     nodes, small = tree.selectExpr(*shape, *values, *zeros), []
     while True:
-        too_large = nodes.where(f"node = component AND mass > {max(task_mass, 1)}")
-        large, found = materialize_measured(too_large.select("component"), n=F.count("*"))
+        sizes = nodes.groupBy("component").agg(F.expr("count(*) n"), F.expr("max(mass) whole"))
+        too_large = sizes.where(F.col("n") > max(task_nodes, 1)).drop("n")
+        large, found = materialize_measured(too_large, n=F.count("*"))
         if not found["n"]:
             return _finish_in_tasks(union_all([*small, nodes]), tree.count(), values)
         small.append(skew_join(nodes, large, ["component"], "left_anti"))
-        nodes = _split(skew_join(nodes, large, ["component"], "left_semi"), paths, values)
+        nodes = _split(nodes, large, paths, values)

@@ -42,7 +42,7 @@ def ordered_turns(turns: DataFrame) -> DataFrame:
     return number_rows(filled, ["conv_id"], ["turn", "role", "text"], "depth").drop("turn")
 
 
-def _steps(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
+def _steps(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """The digest and ``n_words`` of each turn, and a step of depth 0 for each conversation."""
     digest = F.sha2(F.concat_ws(" ", "depth", F.octet_length("role"), "role", "text"), 256)
     n_words = F.regexp_count("text", F.lit(f"[^{WHITE_SPACE}]+")).cast("long")
@@ -54,6 +54,8 @@ def _steps(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
         )
         return f"shiftleft({upper}, 32) | {lower} AS {_HALVES[number]}"
 
+    listed = [spoken] if conversations is None else [spoken, conversations]
+    conv_ids = union_all(rows.selectExpr("bigint(conv_id)") for rows in listed).dropna().distinct()
     zeros = (f"0L AS {name}" for name in ("depth", "n_words", *_HALVES))
     steps = spoken.selectExpr("conv_id", "depth", "n_words", half(0), half(1))
     return steps.unionByName(conv_ids.selectExpr("conv_id", *zeros))
@@ -96,21 +98,22 @@ def _paths(steps: DataFrame) -> DataFrame:
 
 def _nodes(paths: DataFrame) -> DataFrame:
     """The distinct nodes. A node weighs as much as it has members, so its paths give its mass."""
-    nodes = materialize(
-        paths.groupBy("node", "parent", "depth", "n_words").agg(
-            F.min("conv_id").alias("conv_id"),
-            F.count("*").alias("n_convs"),
-            F.sum("n_left").alias("mass"),
-        )
+    return paths.groupBy("node", "parent", "depth", "n_words").agg(
+        F.min("conv_id").alias("conv_id"),
+        F.count("*").alias("n_convs"),
+        F.sum("n_left").alias("mass"),
     )
+
+
+def _with_relatives(nodes: DataFrame) -> DataFrame:
     children = nodes.where("depth > 0").groupBy(F.col("parent").alias("node")).count()
     parents = nodes.selectExpr("node AS parent", "conv_id AS parent_conv_id")
-    counted = nodes.join(children, "node", "left").withColumn("n_children", F.zeroifnull("count"))
-    return materialize(skew_join(counted.drop("count"), parents, ["parent"], "left"))
+    counted = skew_join(nodes, parents, ["parent"], "left").join(children, "node", "left")
+    return counted.withColumn("n_children", F.zeroifnull("count"))
 
 
 def build_prefix_trie(
-    turns: DataFrame, conversations: DataFrame | None = None, task_mass: int = 4096
+    turns: DataFrame, conversations: DataFrame | None = None, task_nodes: int = 4096
 ) -> PrefixTrie:
     """The trie of ``turns``, which has an integer ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -124,20 +127,19 @@ def build_prefix_trie(
     turn. A null role or text is empty, texts of any length are compared whole, and a row without a
     ``conv_id`` is left out. Other columns are not read, and an empty table has no root.
     """
-    listed = [turns] if conversations is None else [turns, conversations]
-    conv_ids = union_all(rows.selectExpr("bigint(conv_id)") for rows in listed).dropna().distinct()
-    paths = materialize(_paths(materialize(_steps(turns, conv_ids))))
-    nodes = _nodes(paths)
+    paths = materialize(_paths(materialize(_steps(turns, conversations))))
+    nodes = materialize(_nodes(paths))
     tree = nodes.selectExpr(
         "*",
         "conv_id AS path",
         "unhex(repeat('0', 32)) AS root",
-        "bigint(n_children = 0) AS leaves",
+        "bigint(mass = n_convs) AS leaves",
         "(n_convs - 1) * n_words AS saved",
     )
-    sums = roll_up(tree, paths.withColumnRenamed("conv_id", "path"), ["leaves", "saved"], task_mass)
+    steps = paths.withColumnRenamed("conv_id", "path")
+    sums = roll_up(tree, steps, ["leaves", "saved"], task_nodes)
     own = ("node", "parent", "conv_id", "depth", "parent_conv_id", "n_convs", "n_children")
-    rolled = nodes.join(sums, "node").selectExpr(
+    rolled = _with_relatives(nodes).join(sums, "node").selectExpr(
         *own, "total_leaves AS n_leaves", "total_saved AS saved_tokens"
     )
     return PrefixTrie(rolled, paths.where("n_left = 1").select("conv_id", "node"))

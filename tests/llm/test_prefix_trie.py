@@ -26,9 +26,9 @@ def splits(monkeypatch):
     """The largest component's mass before each level that joins have split."""
     masses, split = [], centroid_rollup._split
 
-    def record(nodes, *arguments):
-        masses.append(nodes.agg(F.max("mass")).first()[0])
-        return split(nodes, *arguments)
+    def record(nodes, large, *arguments):
+        masses.append(large.agg(F.max("whole")).first()[0])
+        return split(nodes, large, *arguments)
 
     monkeypatch.setattr(centroid_rollup, "_split", record)
     return masses
@@ -66,7 +66,7 @@ def test_a_bushy_trie_is_split_by_joins_alone(spark, configure, splits):
     random = Random(3)
     turns = [(n, turn) for n in range(25) for turn in range(random.randrange(1, 6))]
     rows = [(*turn, "user", random.choice(["yes", "yes", "yes", "no no"])) for turn in turns]
-    trie = build_prefix_trie(frame(spark, SCHEMA, rows), task_mass=1)
+    trie = build_prefix_trie(frame(spark, SCHEMA, rows), task_nodes=1)
     assert nodes_of(trie) == bag(trie_rows(conversations_in_order(rows)))
     assert len(splits) > 2
 
@@ -74,7 +74,7 @@ def test_a_bushy_trie_is_split_by_joins_alone(spark, configure, splits):
 def test_each_level_halves_a_very_long_conversation(spark, splits):
     rows = [(1, turn, "user", "go on") for turn in range(8000)]
     rows += [(2, turn, "user", "go on" if turn < 700 else "stop") for turn in range(900)]
-    trie = build_prefix_trie(frame(spark, SCHEMA, rows), task_mass=1500)
+    trie = build_prefix_trie(frame(spark, SCHEMA, rows), task_nodes=1500)
     assert nodes_of(trie) == bag(trie_rows(conversations_in_order(rows)))
     assert len(splits) == 3 and all(2 * less <= more for more, less in zip(splits, splits[1:]))
 
