@@ -3,6 +3,10 @@
 A hub that touches a tenth of either side would put a hundredth of all possible pairs through a
 join. So the hubs, however many, are never joined row by row. On each side, the rows that touch the
 same hubs share a *profile*, and the paths over hubs are counted once per pair of profiles.
+
+Where nearly every row has a profile of its own, those pairs are as many again. The strongest can
+still be found without them: two *narrow* profiles, of a few hubs each, meet at the subset of hubs
+that they share, and each subset needs to list only its leaders.
 """
 
 from __future__ import annotations
@@ -12,10 +16,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimgraph.operators.joins import key_sizes, many_to_many_join, skew_join, tiled_join
+from claimgraph.operators.joins import (
+    key_sizes,
+    many_to_many_join,
+    skew_join,
+    tiled_join,
+    union_all,
+)
 from claimgraph.operators.ranking import top_rows, top_rows_for_members
 from claimgraph.scratch import materialize
 
+NARROW_HUBS = 6
+_PAIRS_PER_CONTACT = 16
+
 
 class Paths(NamedTuple):
     """The summed weight of all paths, in parts.
@@ -23,12 +36,16 @@ class Paths(NamedTuple):
     ``direct`` has ``a``, ``b``, ``n`` and, included in that, ``n_hubs``, for each pair with a path
     that avoids the hubs. Any other pair has the weight ``n_hubs`` that ``over_hubs`` gives to its
     ``a_profile`` and ``b_profile``. The tables of profiles list the rows that touch a hub.
+
+    If there are tables of ``narrow`` profiles, with their ``a_hubs`` and ``b_hubs``, then the pairs
+    of two such profiles are not in ``over_hubs``.
     """
 
     direct: DataFrame
     a_profiles: DataFrame
     b_profiles: DataFrame
     over_hubs: DataFrame
+    narrow: tuple[DataFrame, ...] = ()
 
 
 def _profiles(at_hubs: DataFrame, side: str, *contact: str) -> tuple[DataFrame, DataFrame]:
@@ -39,15 +56,55 @@ def _profiles(at_hubs: DataFrame, side: str, *contact: str) -> tuple[DataFrame,
     halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), *contact))) for seed in (1, 2))
     name = f"{side}_profile"
     profiles = materialize(at_hubs.groupBy(side).agg(F.concat_ws("-", *halves).alias(name)))
-    return profiles, skew_join(at_hubs, profiles, [side]).select(name, *contact).distinct()
+    contacts = skew_join(at_hubs, profiles, [side]).select(name, *contact).distinct()
+    return profiles, materialize(contacts)
+
+
+def _has_many_pairs(a_contacts: DataFrame, b_contacts: DataFrame) -> bool:
+    pairs, contacts = "sum(double(n_left) * n_right)", "sum(n_left + n_right)"
+    sizes = key_sizes(a_contacts, b_contacts, "via")
+    return bool(sizes.selectExpr(f"{pairs} > {_PAIRS_PER_CONTACT} * {contacts}").first()[0])
+
 
+def _narrow(contacts: DataFrame, side: str, most_hubs: int) -> DataFrame:
+    profile, *contact = contacts.columns
+    few = contacts.groupBy(profile).count().where(F.col("count") <= most_hubs)
+    hubs = F.sort_array(F.collect_list(F.struct(*contact))).alias(f"{side}_hubs")
+    return materialize(skew_join(contacts, few, [profile]).groupBy(profile).agg(hubs))
 
-def count_paths(left: DataFrame, right: DataFrame) -> Paths:
+
+def _subsets(narrow: DataFrame, side: str) -> DataFrame:
+    """Each narrow profile with every ``subset`` of its hubs, and its contacts ``there``."""
+    hubs = f"{side}_hubs"
+    masked = narrow.selectExpr("*", f"explode(sequence(1, shiftleft(1, size({hubs})) - 1)) AS mask")
+    chosen = masked.withColumn("there", F.expr(f"filter({hubs}, (hub, n) -> getbit(mask, n) = 1)"))
+    return chosen.drop(hubs, "mask").withColumn("subset", F.col("there.via"))
+
+
+def _leading_narrow_pairs(paths: Paths, depths: DataFrame, at_least: int) -> DataFrame:
+    """For each narrow ``a_profile``, at least its ``depth`` strongest among the narrow ones.
+
+    Whatever is ahead of a profile at the subset that it shares is also ahead of it overall. So the
+    strongest all come with their full weight, while weaker ones may come with less than theirs.
+    """
+    a_narrow, b_narrow = paths.narrow
+    firsts = paths.b_profiles.groupBy("b_profile").agg(F.min("b").alias("first"))
+    weight = "aggregate(there.weight, 0L, (total, more) -> total + more) AS n_hubs"
+    offers = _subsets(b_narrow.join(firsts, "b_profile"), "b")
+    offers = offers.selectExpr("subset", "b_profile", "first", weight)
+    offers = materialize(offers.where(F.col("n_hubs") >= at_least))
+    askers = materialize(_subsets(a_narrow.join(depths, "a_profile"), "a").drop("there"))
+    met = top_rows_for_members(askers, offers, ["subset"], [F.desc("n_hubs"), "first"])
+    return materialize(met.groupBy("a_profile", "b_profile").agg(F.max("n_hubs").alias("n_hubs")))
+
+
+def count_paths(left: DataFrame, right: DataFrame, narrow_hubs: int = 0) -> Paths:
     """The paths of ``left`` (``a``, ``via``) and ``right`` (``via``, ``b``, ``weight``).
 
     Both are stored tables without repeated pairs. A ``via`` is a hub if its paths outnumber the
     distinct values of ``a`` and ``b``. So the other paths number at most the rows times the
-    square root of those values.
+    square root of those values. If the profiles have many pairs, those with up to ``narrow_hubs``
+    are listed as narrow instead of being paired with each other.
     """
     ends = left.select(F.xxhash64("a").alias("end")).union(right.select(F.xxhash64("b", F.lit(0))))
     n_ends = ends.agg(F.approx_count_distinct("end")).first()[0]
@@ -57,8 +114,15 @@ def count_paths(left: DataFrame, right: DataFrame) -> Paths:
 
     a_profiles, a_contacts = _profiles(skew_join(left, hubs, ["via"]), "a", "via")
     b_profiles, b_contacts = _profiles(skew_join(right, hubs, ["via"]), "b", "via", "weight")
+    narrow, to_pair = (), [(a_contacts, b_contacts)]
+    if narrow_hubs and _has_many_pairs(a_contacts, b_contacts):
+        narrow = _narrow(a_contacts, "a", narrow_hubs), _narrow(b_contacts, "b", narrow_hubs)
+        a_narrow = skew_join(a_contacts, narrow[0], ["a_profile"], "left_semi")
+        a_wide = skew_join(a_contacts, narrow[0], ["a_profile"], "left_anti")
+        b_wide = skew_join(b_contacts, narrow[1], ["b_profile"], "left_anti")
+        to_pair = [(a_wide, b_contacts), (a_narrow, b_wide)]
     over_hubs = materialize(
-        many_to_many_join(a_contacts, materialize(b_contacts), "via")
+        union_all(many_to_many_join(*sides, "via") for sides in to_pair)
         .groupBy("a_profile", "b_profile")
         .agg(F.sum("weight").alias("n_hubs"))
     )
@@ -70,10 +134,15 @@ def count_paths(left: DataFrame, right: DataFrame) -> Paths:
         .groupBy("a", "a_profile", "b", "b_profile")
         .agg(F.sum("weight").alias("n"))
     )
-    direct = skew_join(pairs, over_hubs, ["a_profile", "b_profile"], "left").selectExpr(
-        "a", "b", "n + coalesce(n_hubs, 0) AS n", "coalesce(n_hubs, 0) AS n_hubs"
-    )
-    return Paths(direct, a_profiles, b_profiles, over_hubs)
+    pairs, n_hubs = skew_join(pairs, over_hubs, ["a_profile", "b_profile"], "left"), "n_hubs"
+    if narrow:
+        for profiles in narrow:
+            pairs = skew_join(pairs, profiles, profiles.columns[:1], "left")
+        shared = "filter(b_hubs, hub -> array_contains(a_hubs.via, hub.via)).weight"
+        n_hubs = f"coalesce(n_hubs, aggregate({shared}, 0L, (total, more) -> total + more))"
+    direct = pairs.withColumn("n_hubs", F.zeroifnull(F.expr(n_hubs)))
+    direct = direct.selectExpr("a", "b", "n + n_hubs AS n", "n_hubs")
+    return Paths(direct, a_profiles, b_profiles, over_hubs, narrow)
 
 
 def strongest_paths(
@@ -87,14 +156,17 @@ def strongest_paths(
     among the first for the profile of ``a``: ``k`` of them, and one more for each barred pair. No
     more than that many members of any ``b_profile`` are listed either.
     """
-    paths = count_paths(left, right)
+    paths = count_paths(left, right, NARROW_HUBS)
     members = paths.a_profiles.withColumn("depth", F.lit(k))
     if barred is not None:
         members = members.join(barred.groupBy("a").count(), "a", "left").selectExpr(
             "a", "a_profile", "depth + coalesce(count, 0) AS depth"
         )
     depths = members.groupBy("a_profile").agg(F.max("depth").alias("depth"))
-    strong = skew_join(paths.over_hubs.where(F.col("n_hubs") >= at_least), depths, ["a_profile"])
+    strong = paths.over_hubs.where(F.col("n_hubs") >= at_least)
+    if paths.narrow:
+        strong = strong.unionByName(_leading_narrow_pairs(paths, depths, at_least))
+    strong = skew_join(strong, depths, ["a_profile"])
     listed = top_rows_for_members(strong, paths.b_profiles, ["b_profile"], ["b"]).drop("depth")
     leaders = top_rows_for_members(members, listed, ["a_profile"], [F.desc("n_hubs"), "b"])
     pairs = (

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from fractions import Fraction
+from heapq import nsmallest
 from itertools import combinations, product
 from random import Random
 
@@ -16,6 +17,7 @@ from claimgraph.plans.network import queries as network
 from claimgraph.plans.questions.queries import suggest_terms
 from claimgraph.plans.sql import load_sql
 from tests.support import by_hand
+from tests.support.metrics import measured_work
 from tests.support.tables import assert_matches_sql, bag, frame, on_tables, read_rows, write_tables
 
 
@@ -95,7 +97,7 @@ def test_paths_over_hubs_are_counted_without_listing_their_pairs(spark):
 
     sides = frame(spark, "a int, via int", left), frame(spark, "via int, b int, weight int", right)
     assert bag(strongest_paths(*sides, 4, 2, frame(spark, "a int, b int", barred))) == bag(expected)
-    assert sum(part.count() for part in count_paths(*sides)) < len(totals) / 10
+    assert sum(part.count() for part in count_paths(*sides)[:4]) < len(totals) / 10
 
 
 def test_forty_hubs_are_not_joined_pair_by_pair(spark):
@@ -114,6 +116,26 @@ def test_forty_hubs_are_not_joined_pair_by_pair(spark):
     assert paths.direct.isEmpty() and paths.over_hubs.count() < len(left)
 
 
+def test_rows_with_five_random_hubs_each_are_not_all_paired(spark):
+    random, rows_written = Random(4), []
+    for size in (1500, 3000):
+        touched = [{*random.sample(range(40), 5), 99 + n % size // 3} for n in range(2 * size)]
+        left, right = touched[:size], touched[size:]
+        left[0] = right[0] = set(range(12))
+        expected = []
+        for a, own in enumerate(left):
+            best = nsmallest(3, ((-len(own & other), b) for b, other in enumerate(right)))
+            expected += [(a, b, -n, place) for place, (n, b) in enumerate(best, 1) if n <= -2]
+        a_rows = [(a, via) for a, own in enumerate(left) for via in own]
+        b_rows = [(b, via) for b, own in enumerate(right) for via in own]
+        sides = frame(spark, "a int, via int", a_rows), frame(spark, "b int, via int", b_rows)
+        with measured_work(spark) as work:
+            found = bag(strongest_paths(sides[0], sides[1].selectExpr("*", "1 AS weight"), 3, 2))
+        assert found == bag(expected)
+        rows_written.append(work.rows_written)
+    assert rows_written[1] < 2.5 * rows_written[0] and rows_written[1] < size**2 / 10
+
+
 @pytest.mark.parametrize("query", [network.treatment_candidates, network.phenotype_disease_bridges])
 def test_hub_chemicals_and_hub_effects_count_like_any_other(spark, tmp_path, query):
     random = Random(9)
