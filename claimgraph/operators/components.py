@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimgraph.operators.joins import skew_join
 from claimgraph.operators.network import both_ways, distinct_pairs
-from claimgraph.scratch import materialize_measured
+from claimgraph.scratch import materialize, materialize_measured
 
 
 def _parents(pairs: DataFrame) -> DataFrame:
@@ -44,3 +44,34 @@ def connected_components(pairs: DataFrame) -> DataFrame:
             "vertex", f"coalesce(component, {finished_at(len(levels))}) AS component"
         )
     return labels
+
+
+def connected_blocks(pairs: DataFrame, most_vertices: int) -> DataFrame:
+    """Each ``vertex`` of ``pairs`` in a ``block`` of close ones, named by its smallest vertex.
+
+    This is the same contraction, except that a merge fails if it would pass ``most_vertices``.
+    """
+    vertices = both_ways(pairs).select(F.col("src").alias("vertex")).distinct()
+    sizes, levels = vertices.withColumn("size", F.lit(1)), []
+    for level in range(most_vertices.bit_length()):
+        nearest = F.min(F.least(*(F.xxhash64(end, F.lit(level)) for end in ("src", "dst"))))
+        wishes = both_ways(pairs).groupBy(F.col("src").alias("vertex")).agg(nearest.alias("wish"))
+        wishes = wishes.join(sizes, "vertex")
+        merges = wishes.groupBy("wish").agg(F.min("vertex"), F.sum("size"))
+        granted = merges.toDF("wish", "first", "n").where(F.col("n") <= most_vertices)
+        outcome = ("vertex", "coalesce(first, vertex) AS parent", "coalesce(n, size) AS size")
+        parents = materialize(skew_join(wishes, granted, ["wish"], "left").selectExpr(*outcome))
+        levels.append(parents.drop("size"))
+        sizes = parents.selectExpr("parent AS vertex", "size").distinct()
+        for end in ("low", "high"):
+            pairs = skew_join(pairs, levels[-1].toDF(end, f"{end}_parent"), [end])
+        pairs, found = materialize_measured(
+            distinct_pairs(pairs, "low_parent", "high_parent"), n=F.count("*")
+        )
+        if not found["n"]:
+            break
+    blocks = levels.pop().toDF("vertex", "block")
+    while levels:
+        above = skew_join(levels.pop(), blocks.toDF("parent", "block"), ["parent"], "left")
+        blocks = above.selectExpr("vertex", "coalesce(block, parent) AS block")
+    return blocks

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimgraph.operators.joins import skew_join
+from claimgraph.operators.components import connected_blocks
+from claimgraph.operators.joins import probe_join
 from claimgraph.scratch import materialize, materialize_measured, release
 from claimgraph.session import share_package
 
 BLOCK_VERTICES = 4096
+PLAIN_STEPS = 8
 
 
 def _peel(degrees: pa.Table, inner_links: pa.Table, k: int) -> pa.Table:
@@ -22,42 +26,70 @@ def _peel(degrees: pa.Table, inner_links: pa.Table, k: int) -> pa.Table:
     sources, targets = by_source["src"].to_numpy(), by_source["dst"].to_numpy()
     for vertex in gone:
         start, end = np.searchsorted(sources, [vertex, vertex + 1])
-        for neighbour in targets[start:end].tolist():
+        for neighbour in filter(degree.__contains__, targets[start:end].tolist()):
             degree[neighbour] -= 1
             if degree[neighbour] == k - 1:
                 gone.append(neighbour)
-    return pa.table({"vertex": pa.array(gone, pa.int64())})
-
+    return pa.table({"dst": pa.array(gone, pa.int64())})
 
-def k_core(links: DataFrame, k: int, block_vertices: int = BLOCK_VERTICES) -> DataFrame:
-    """The largest set in which each ``vertex`` has ``k`` neighbours or more, with that ``degree``.
 
-    Weak vertices are peeled off until none is left, and their links leave with them. In each step,
-    every block of consecutive vertices follows its own cascade to the end. So a cascade takes a
-    step only when it crosses to another block, and no task sees more than the links inside one.
-    """
+def _cascades(links: DataFrame, degrees: DataFrame, k: int, block_vertices: int) -> DataFrame:
+    """What the blocks with a weak vertex peel off, as ``dst``. Other blocks are not shuffled."""
 
     def peel(degrees: pa.Table, inner_links: pa.Table) -> pa.Table:
         return _peel(degrees, inner_links, k)
 
+    block = F.expr(f"src div {block_vertices} AS block")
+    active = materialize(degrees.where(F.col("degree") < k).select(block).distinct())
+    inner = links.where(f"src div {block_vertices} = dst div {block_vertices}")
+    vertex_blocks, link_blocks = (
+        probe_join(rows.select("*", block), active, ["block"], "left_semi").groupBy("block")
+        for rows in (degrees, inner)
+    )
+    return materialize(vertex_blocks.cogroup(link_blocks).applyInArrow(peel, "dst bigint"))
+
+
+def _renumbered_core(links: DataFrame, k: int, block_vertices: int) -> DataFrame:
+    """``k_core`` under vertex numbers that put neighbours into one block."""
+    blocks = connected_blocks(links.where("src < dst").toDF("low", "high"), block_vertices)
+    place = F.row_number().over(Window.partitionBy("block").orderBy("vertex")) - 1
+    numbers = blocks.select("vertex", (F.col("block") * block_vertices + place).alias("number"))
+    numbers = materialize(numbers)
+    for end in ("src", "dst"):
+        links = probe_join(links, numbers.toDF(end, "number"), [end])
+        links = links.withColumn(end, F.col("number")).select("src", "dst")
+    core = k_core(materialize(links), k, block_vertices, plain_steps=None)
+    return core.toDF("number", "degree").join(numbers, "number").select("vertex", "degree")
+
+
+def k_core(
+    links: DataFrame,
+    k: int,
+    block_vertices: int = BLOCK_VERTICES,
+    plain_steps: int | None = PLAIN_STEPS,
+) -> DataFrame:
+    """The largest set in which each ``vertex`` has ``k`` neighbours or more, with that ``degree``.
+
+    Weak vertices are peeled off until none is left. The links are only scanned, for the degrees
+    next to what has gone. In each step, every block of consecutive vertices follows its own cascade
+    to the end, so a cascade takes a step only when it crosses to another block. If that still goes
+    on after ``plain_steps``, the vertices that are left get new blocks that follow their links.
+    """
     share_package(links.sparkSession)
-    block = f"src div {block_vertices}"
-    remaining = links.select("src", "dst")
-    while True:
-        degrees, found = materialize_measured(
-            remaining.groupBy("src").agg(F.count("*").alias("degree")),
-            weak=F.count_if(F.col("degree") < k),
-        )
+    links, spent = links.select("src", "dst"), []
+    counted = links.groupBy("src").agg(F.count("*").alias("degree"))
+    for step in count():
+        degrees, found = materialize_measured(counted, weak=F.count_if(F.col("degree") < k))
+        release(*spent)
         if not found["weak"]:
-            release(remaining)
             return degrees.toDF("vertex", "degree")
-        inner = remaining.where(f"{block} = dst div {block_vertices}")
-        vertex_blocks, link_blocks = (
-            rows.selectExpr("*", f"{block} AS block").groupBy("block") for rows in (degrees, inner)
-        )
-        gone = materialize(vertex_blocks.cogroup(link_blocks).applyInArrow(peel, "vertex bigint"))
-        earlier = remaining
-        for end in ("src", "dst"):
-            remaining = skew_join(remaining, gone.toDF(end), [end], "left_anti")
-        remaining = materialize(remaining)
-        release(earlier, degrees, gone)
+        if step == plain_steps:
+            for end in ("src", "dst"):
+                links = probe_join(links, degrees.toDF(end, "degree"), [end], "left_semi")
+            return _renumbered_core(materialize(links.select("src", "dst")), k, block_vertices)
+        gone = _cascades(links, degrees, k, block_vertices)
+        lost = probe_join(links, gone, ["dst"]).groupBy("src").count()
+        staying = probe_join(degrees, gone.toDF("src"), ["src"], "left_anti")
+        lowered = "degree - coalesce(count, 0) AS degree"
+        counted = staying.join(lost, "src", "left").selectExpr("src", lowered)
+        spent = [degrees, gone]

@@ -75,16 +75,20 @@ def test_dense_core(spark, folder):
     assert bag(found) == bag(by_hand.core(by_hand.stored_neighbours(folder), 5).items())
 
 
-def test_a_long_cascade_is_peeled_in_few_steps(spark, monkeypatch):
+@pytest.mark.parametrize(("shuffled", "plain_steps", "most_steps"), [(False, 8, 6), (True, 1, 20)])
+def test_a_long_cascade_is_peeled_in_few_steps(
+    spark, monkeypatch, shuffled, plain_steps, most_steps
+):
     steps, measure = [], cores.materialize_measured
     monkeypatch.setattr(
         cores, "materialize_measured", lambda rows, **of: steps.append(rows) or measure(rows, **of)
     )
-    pairs = [(n, n + step) for n in range(5000) for step in (1, 2, 3) if n + step < 5000]
-    pairs += [*combinations(range(4999, 5006), 2)]
-    found = cores.k_core(both_ways(frame(spark, PAIRS, pairs)), 5, block_vertices=1000)
-    assert bag(found) == bag(by_hand.core(by_hand.neighbours_of(range(5006), pairs), 5).items())
-    assert found.count() == 7 and len(steps) <= 6
+    ids = Random(1).sample(range(10**7), 5006) if shuffled else range(5006)
+    pairs = [(ids[n], ids[n + step]) for n in range(5000) for step in (1, 2, 3) if n + step < 5000]
+    pairs += [*combinations(ids[4999:], 2)]
+    found = cores.k_core(both_ways(materialize(frame(spark, PAIRS, pairs))), 5, 1000, plain_steps)
+    assert bag(found) == bag(by_hand.core(by_hand.neighbours_of(ids, pairs), 5).items())
+    assert found.count() == 7 and len(steps) <= most_steps
 
 
 @on_tables("sample", "odd", "empty")
