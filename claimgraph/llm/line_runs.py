@@ -144,4 +144,5 @@ class LineRuns:
                 f"CREATE TABLE {name} ({_SCHEMA}) USING parquet CLUSTERED BY (hash) "
                 f"SORTED BY (hash) INTO {run.buckets} BUCKETS LOCATION '{location}'"
             )
-            return self._spark.table(name)
+            # A union keeps equal buckets together only if it gets rows, not a scan's batches.
+            return self._spark.table(name).where("hash IS NOT NULL")

@@ -102,8 +102,8 @@ def by_plain_line_blocks(lines):
     sums = [len("".join(lines[at : at + 3])) for at in range(len(lines))]
     marks = ["S" if n >= min(160, max(sums)) else "l" if n else "_" for n in sums]
     marks[sums.index(max(sums))] = "H"
-    [between_dives] = (m for m in re.finditer(r"[^_]+(_{1,3}[^_]+)*", "".join(marks)) if "H" in m[0])
-    surges = re.compile(r"l*[SH](.*[SH])?l*").search("".join(marks), *between_dives.span())
+    [stretch] = (m for m in re.finditer(r"[^_]+(_{1,3}[^_]+)*", "".join(marks)) if "H" in m[0])
+    surges = re.compile(r"l*[SH](.*[SH])?l*").search("".join(marks), *stretch.span())
     return "\n".join(filter(None, lines[slice(*surges.span())]))
 
 
