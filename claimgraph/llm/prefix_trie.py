@@ -25,6 +25,7 @@ from claimgraph.scratch import materialize
 _BLOCK_TURNS = 256
 _BLOCK_IDS = 4096
 _HALVES = ("high", "low")
+_ROOT = bytes(16)
 
 
 class PrefixTrie(NamedTuple):
@@ -128,11 +129,10 @@ def build_prefix_trie(
     ``conv_id`` is left out. Other columns are not read, and an empty table has no root.
     """
     paths = materialize(_paths(materialize(_steps(turns, conversations))))
-    nodes = materialize(_nodes(paths))
+    nodes = materialize(_nodes(paths).withColumn("root", F.lit(_ROOT)))
     tree = nodes.selectExpr(
         "*",
         "conv_id AS path",
-        "unhex(repeat('0', 32)) AS root",
         "bigint(mass = n_convs) AS leaves",
         "(n_convs - 1) * n_words AS saved",
     )
