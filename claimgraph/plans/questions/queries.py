@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from claimgraph.catalog import EXPOSURE
 from claimgraph.functions.prompts import answer_prompt, query_prompt
-from claimgraph.functions.text import strip
 from claimgraph.model import Lookup
 from claimgraph.operators.joins import union_all
 from claimgraph.operators.lookup import CONTEXT_ROWS, match_edges
