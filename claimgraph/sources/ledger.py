@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimgraph import files
-from claimgraph.operators.joins import absent_from, present_in, union_all
+from claimgraph.operators.joins import absent_from, fits_broadcast, present_in, union_all
 from claimgraph.operators.ranking import first_wins
 from claimgraph.sources.skipping import KEY_HASH, WRITE_OPTIONS, seek, sorted_by_key
 from claimgraph.sources.tables import empty_table
@@ -117,7 +117,7 @@ class Ledger:
 
     def compact(self) -> None:
         """Fold many small writes into one, which makes reading cheaper."""
-        self.replace(self.read().hint("rebalance"))
+        self.replace(self._in_few_files(self.read()))
 
     def unused_folders(self) -> list[str]:
         """Replaced and unfinished writes. They can be deleted once all jobs have ended cleanly."""
@@ -151,9 +151,13 @@ class Ledger:
         for first in range(len(writes) - _FOLD_AT + 1):
             if 2 * max(sizes[first:]) <= sum(sizes[first:]):
                 rows = self._resolve(self._live_folders(writes[first:], None))
-                self._store(rows.hint("rebalance"), kind, _FOLDS_FROM + writes[first].number)
+                self._store(self._in_few_files(rows), kind, _FOLDS_FROM + writes[first].number)
                 return
 
+    def _in_few_files(self, rows: DataFrame) -> DataFrame:
+        """A large table with a key needs no shuffle for this, as it is sorted anyway."""
+        return rows if self.key and not fits_broadcast(rows) else rows.hint("rebalance")
+
     def _store(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
         folder = next_write(self.spark, self.path, kind, tag)
         nothing, written = self._scan([]), Observation()
