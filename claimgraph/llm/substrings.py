@@ -5,17 +5,22 @@ So shards are cut by content. Every window of words has an *anchor*, the smalles
 seeds in it, and consecutive windows with one anchor form a *passage*. Equal windows have equal
 anchors. Hence a passage with an unshared anchor repeats nothing and stays out of the reference, and
 all occurrences of a window fall into the shard of its anchor.
+
+Many near copies crowd an anchor with passages that differ in a word or two. These are cut again,
+with the seeds that they have in common ranked last. A window is then anchored at what sets it
+apart, and the windows that nothing sets apart make up only a few distinct passages.
 """
 
 from __future__ import annotations
 
-import pickle
+from collections.abc import Sequence
 from functools import cache, partial
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
@@ -27,7 +32,6 @@ from claimgraph.llm.documents import (
     document_key,
     joined,
     merge_spans,
-    numbers,
     sift,
     span,
     unpacked,
@@ -37,11 +41,13 @@ from claimgraph.llm.documents import (
 from claimgraph.llm.suffix_automaton import SuffixAutomaton
 from claimgraph.llm.workers import in_python
 from claimgraph.operators.joins import probe_join, skew_join, spread
+from claimgraph.operators.ranking import top_rows
 from claimgraph.scratch import materialize, materialize_measured, release
 
 _PASSAGES = "array<struct<anchor:bigint,digest:bigint,start:int,end:int,recurs:boolean>>"
 _PASSAGE_ID = ["anchor", "digest"]
-_MOST_WINDOWS_PER_PASSAGE = 1024
+_LEADING_PASSAGES = 64
+_LAST_RANK = 2**63 - 1
 
 
 @cache
@@ -49,6 +55,19 @@ def _seed_weights(seed_words: int) -> np.ndarray:
     return np.random.default_rng(0).integers(2**63, size=seed_words) | 1
 
 
+def _word_hashes(text: bytes) -> np.ndarray:
+    return np.frombuffer(b"".join(map(xxh3_64_digest, text.split())), "<i8")
+
+
+def _seeds(hashes: np.ndarray, seed_words: int) -> np.ndarray:
+    return np.convolve(hashes, _seed_weights(seed_words), "valid")
+
+
+def _repeated(values: np.ndarray) -> set[int]:
+    ordered = np.sort(values)
+    return set(ordered[1:][ordered[1:] == ordered[:-1]].tolist())
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
@@ -57,44 +76,49 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _cut_into_passages(window: int, text: bytes) -> list[tuple]:
+def _cut_into_passages(window: int, seed_words: int, text: bytes, common: bytes = b"") -> list:
     """The passages of a text. ``recurs`` marks an anchor whose seed the text itself repeats."""
-    words = text.split()
-    if len(words) < window:
+    hashes = _word_hashes(text)
+    if len(hashes) < window:
         return []
-    seed_words = ceil(window / 3)
-    hashes = np.frombuffer(b"".join(map(xxh3_64_digest, words)), "<i8")
-    seeds = np.convolve(hashes, _seed_weights(seed_words), "valid")
+    seeds = _seeds(hashes, seed_words)
+    if common and seed_words < window:
+        seeds[np.isin(seeds, np.frombuffer(common, np.int64))] = _LAST_RANK
     anchors = _sliding_minimum(seeds, window - seed_words + 1)
     opens = np.concatenate(([True], anchors[1:] != anchors[:-1]))
-    opens[::_MOST_WINDOWS_PER_PASSAGE] = True
-    starts = np.flatnonzero(opens).tolist()
-    ends = [start + window - 1 for start in starts[1:]] + [len(words)]
-    ordered = np.sort(seeds)
-    recurring = set(ordered[1:][ordered[1:] == ordered[:-1]].tolist())
+    # Only periodic text keeps one anchor for long. In short passages, it mostly repeats itself.
+    runs = pairwise([*np.flatnonzero(opens).tolist(), len(anchors)])
+    starts = [start for first, end in runs for start in range(first, end, window)]
+    ends = [start + window - 1 for start in starts[1:]] + [len(hashes)]
+    recurring = _repeated(seeds)
     return [
         (anchor, xxh3_64_intdigest(hashes[start:end]) - 2**63, start, end, anchor in recurring)
-        for anchor, start, end in zip(anchors[opens].tolist(), starts, ends)
+        for anchor, start, end in zip(anchors[starts].tolist(), starts, ends)
     ]
 
 
-def _shared_places(docs: DataFrame, window: int) -> DataFrame:
-    """Where the passages stand whose anchor has several ``uses``."""
-    cut = in_python(partial(_cut_into_passages, window), _PASSAGES, whole_text().cast("binary"))
-    places = materialize(docs.select(document_key(), F.inline(cut)))
-    uses = places.groupBy("anchor").agg(F.sum(F.col("recurs").cast("int") + 1).alias("uses"))
-    shared = materialize(skew_join(places.drop("recurs"), uses.where("uses > 1"), ["anchor"]))
+def _common_seeds(seed_words: int, texts: list[bytes]) -> bytes:
+    seeds = np.concatenate([_seeds(_word_hashes(text), seed_words) for text in texts])
+    return np.fromiter(_repeated(seeds), np.int64).tobytes()
+
+
+def _shared(places: DataFrame, copies: Column) -> DataFrame:
+    """The ``places`` of the passages whose anchor is used more than once, stored."""
+    places = materialize(places)
+    uses = places.groupBy("anchor").agg(F.sum(copies + F.col("recurs").cast("int")).alias("uses"))
+    shared = skew_join(places.drop("recurs"), uses.where("uses > 1").select("anchor"), ["anchor"])
+    shared = materialize(shared)
     release(places)
     return shared
 
 
 def _distinct_passages(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """Each passage once, with its number of ``copies`` and the ``text`` of the first."""
-    passages = places.groupBy(*_PASSAGE_ID, "uses").agg(
+    """Each passage once, with its ``copies``, its ``n_words`` and the ``text`` of the first."""
+    passages = places.groupBy(*_PASSAGE_ID).agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "start", "end")).alias("first")
     )
-    fields = F.struct(*_PASSAGE_ID, "uses", "copies", "first.start", "first.end")
-    wanted = passages.groupBy("first.key").agg(F.collect_list(fields).alias("wanted"))
+    fields = F.struct(*_PASSAGE_ID, "copies", "first.start", "first.end")
+    wanted = materialize(passages.groupBy("first.key").agg(F.collect_list(fields).alias("wanted")))
 
     def spelled_out(words: Column) -> Column:
         return F.transform(
@@ -102,85 +126,90 @@ def _distinct_passages(docs: DataFrame, places: DataFrame) -> DataFrame:
             lambda one: one.withField("text", joined(words, one["start"], one["end"], " ")),
         )
 
-    wanted = materialize(wanted)
     suspects, _ = sift(docs, wanted)
     sources = suspects.select("key", "row.text").dropDuplicates(["key"]).join(wanted, "key")
-    return sources.select(F.inline(bind(words_of(F.col("text")), spelled_out))).drop("start", "end")
+    spelled = sources.select(F.inline(bind(words_of(F.col("text")), spelled_out)))
+    return spelled.selectExpr(*_PASSAGE_ID, "copies", "end - start AS n_words", "text")
 
 
-def _pieces(passages: DataFrame, window: int, most_uses: int) -> DataFrame:
-    """What the shards are made of: a ``text``, its ``offset`` in a passage, and its ``route``.
+def _cut_again(crowded: DataFrame, window: int, seed_words: int) -> DataFrame:
+    """The shared places, with their ``text``, of the shorter passages within ``crowded`` ones.
 
-    A passage goes whole to the shard of its anchor. But a very common anchor would overfill that
-    shard, so its passages are taken apart into single windows, each routed by its own hash.
+    Any ranking of seeds gives the same result, as long as it is the same for all passages of one
+    anchor. So the seeds that count as common are those that its leading passages share.
     """
-
-    def windows(words: Column) -> Column:
-        starts = numbers(F.lit(0), F.size(words) - window + 1)
-        return F.transform(starts, lambda at: joined(words, at, at + window, " "))
-
-    common = F.col("uses") > most_uses
-    apart = passages.where(common).select(
-        *_PASSAGE_ID,
-        "copies",
-        F.posexplode(bind(F.split("text", " "), windows)).alias("offset", "text"),
-    )
-    whole = passages.where(~common).select(*_PASSAGE_ID, "copies", F.lit(0).alias("offset"), "text")
-    return whole.selectExpr("*", "anchor AS route", "false AS single").unionByName(
-        apart.selectExpr("*", "xxhash64(text) AS route", "true AS single")
+    text = F.col("text").cast("binary")
+    leading = top_rows(crowded, ["anchor"], [F.desc("copies"), "digest"], _LEADING_PASSAGES)
+    gathered = leading.groupBy("anchor").agg(F.collect_list(text).alias("texts"))
+    seeds = in_python(partial(_common_seeds, seed_words), "binary", "texts")
+    common = materialize(gathered.select("anchor", seeds.alias("common")))
+
+    cut = in_python(partial(_cut_into_passages, window, seed_words), _PASSAGES, text, "common")
+    places = probe_join(crowded, common, ["anchor"]).select(
+        F.struct(*_PASSAGE_ID).alias("key"), "copies", "text", F.inline(cut)
     )
+    own_words = F.expr("array_join(slice(split(text, ' '), start + 1, end - start), ' ')")
+    narrowed = {"anchor": F.xxhash64("key.anchor", "anchor"), "text": own_words}
+    return _shared(places.withColumns(narrowed), F.col("copies"))
 
 
-def _automaton(shard: pa.Table) -> SuffixAutomaton:
-    texts = (text.split() for text in shard["text"].to_pylist())
-    return SuffixAutomaton(zip(texts, shard["copies"].to_pylist()))
+def _in_shards(passages: DataFrame, shard_words: int) -> DataFrame:
+    n_shards = (passages.agg(F.sum("n_words")).first()[0] or 0) // shard_words + 1
+    return passages.withColumn("shard", F.pmod(F.xxhash64("anchor"), n_shards))
 
 
-def _match_by_broadcast(docs: DataFrame, shards: GroupedData, window: int) -> DataFrame:
-    """Stream every document, where it lies, through the automata of all shards."""
+def _match(members: DataFrame, window: int) -> DataFrame:
+    """Stream each passage through the automaton of its ``shard``, the only one that can match."""
 
-    def build(shard: pa.Table) -> pa.Table:
-        return pa.table({"automaton": [pickle.dumps(_automaton(shard))]})
+    def match(shard: pa.Table) -> pa.Table:
+        texts = [text.split() for text in shard["text"].to_pylist()]
+        automaton = SuffixAutomaton(zip(texts, shard["copies"].to_pylist()))
+        spans = [automaton.repeated_spans(text, window) for text in texts]
+        span_list = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+        return shard.select(_PASSAGE_ID).append_column("spans", pa.array(spans, span_list))
 
-    built = shards.applyInArrow(build, "automaton binary").collect()
-    automata = docs.sparkSession.sparkContext.broadcast([pickle.loads(row[0]) for row in built])
+    shards = spread(members.withColumn("text", F.col("text").cast("binary")), "shard")
+    schema = f"anchor bigint, digest bigint, spans {SPANS}"
+    return materialize(shards.groupBy("shard").applyInArrow(match, schema).where("size(spans) > 0"))
 
-    def match(text: bytes) -> list[tuple[int, int]]:
-        words = text.split()
-        return [found for one in automata.value for found in one.repeated_spans(words, window)]
 
-    spans = in_python(match, SPANS, whole_text().cast("binary"))
-    return docs.select(F.struct("*").alias("row"), spans.alias("spans"))
+def _at_places(places: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The ``spans`` of passages, gathered for the ``key`` of each text that they were cut from."""
+    by = F.col("start")
+    moved = F.transform("spans", lambda one: span(one["start"] + by, one["end"] + by))
+    placed = skew_join(places, repeats, _PASSAGE_ID).groupBy("key")
+    gathered = placed.agg(F.flatten(F.collect_set(moved)).alias("spans"))
+    return materialize(gathered.withColumn("spans", merge_spans(F.col("spans"))))
 
 
-def _match_by_route(
-    docs: DataFrame, places: DataFrame, pieces: DataFrame, shards: GroupedData, window: int
+def _repeats(
+    passages: DataFrame, window: int, shard_words: int, seed_sizes: Sequence[int]
 ) -> DataFrame:
-    """Stream each distinct piece through the one automaton that can match it."""
-
-    def match(shard: pa.Table) -> pa.Table:
-        automaton, texts = _automaton(shard), shard["text"].to_pylist()
-        spans = [automaton.repeated_spans(text.split(), window) for text in texts]
-        span_list = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-        return shard.select(["route", "hash"]).append_column("spans", pa.array(spans, span_list))
-
-    def gathered(shift: str) -> Column:
-        by = F.col(shift)
-        moved = F.transform("spans", lambda one: span(one["start"] + by, one["end"] + by))
-        return F.flatten(F.collect_set(moved)).alias("spans")
+    """The repeated ``spans`` of distinct ``passages``, which are released.
 
-    matched = shards.applyInArrow(match, f"route bigint, hash bigint, spans {SPANS}")
-    matched = materialize(matched.where(F.size("spans") > 0))
-    hashed = pieces.withColumn("hash", F.xxhash64("text"))
-    in_pieces = probe_join(hashed, matched, ["route", "hash"])
-    in_passages = in_pieces.groupBy(*_PASSAGE_ID).agg(gathered("offset"))
-    in_passages = in_passages.withColumn("spans", merge_spans(F.col("spans")))
-    in_docs = skew_join(places, in_passages, _PASSAGE_ID).groupBy("key").agg(gathered("start"))
-    return attach(docs, materialize(in_docs))
+    Anchors that would fill over a quarter of a shard are cut again, with one of ``seed_sizes``
+    after the other. The last size is that of a window, which leaves each anchor a single one.
+    """
+    loads = passages.groupBy("anchor").agg(F.sum("n_words").alias("load"))
+    too_heavy = loads.where(4 * F.col("load") > shard_words).select("anchor")
+    heavy, found = materialize_measured(too_heavy, n=F.count("*"))
+    if not (found["n"] and seed_sizes):
+        repeats = _match(_in_shards(passages, shard_words), window)
+    else:
+        light = skew_join(passages, heavy, ["anchor"], "left_anti")
+        places = _cut_again(skew_join(passages, heavy, ["anchor"]), window, seed_sizes[0])
+        shorter = places.groupBy(*_PASSAGE_ID, F.expr("end - start AS n_words"), "text")
+        shorter = materialize(shorter.agg(F.sum("copies").alias("copies")))
+        inner = _at_places(places, _repeats(shorter, window, shard_words, seed_sizes[1:]))
+        repeats = _match(_in_shards(light, shard_words), window)
+        repeats = repeats.unionByName(inner.select("key.*", "spans"))
+        release(places)
+    release(passages)
+    return repeats
 
 
 def remove_repeated_spans(
-    docs: DataFrame, window: int = 35, shard_words: int = 100_000, broadcast_words: int = 300_000
+    docs: DataFrame, window: int = 35, shard_words: int = 100_000
 ) -> DataFrame:
     """``docs`` without the words in any ``window`` words that also start elsewhere in the corpus.
 
@@ -191,30 +220,16 @@ def remove_repeated_spans(
     are searched whole. Ids play no part and may be null, so a repeated row is a copy like any
     other. An empty table gives an empty one.
 
-    A shard has about ``shard_words`` words. The automata are broadcast if all shards together have
-    at most ``broadcast_words``; otherwise passages travel to their shard. The result is the same.
+    A shard has about ``shard_words`` words, which bounds a task's memory and changes no result.
     """
-    places = _shared_places(docs, window)
+    seed_sizes = sorted({ceil(window * thirds / 3) for thirds in (1, 2, 3)})
+    text = whole_text().cast("binary")
+    cut = in_python(partial(_cut_into_passages, window, seed_sizes[0]), _PASSAGES, text)
+    places = _shared(docs.select(document_key(), F.inline(cut)), F.lit(1))
     passages = materialize(_distinct_passages(docs, places))
-    pieces = _pieces(passages, window, most_uses=shard_words // (4 * window))
-    reference, found = materialize_measured(
-        pieces.groupBy("route", "single", "text")
-        .agg(F.sum("copies").alias("copies"))
-        .where("copies > 1 OR NOT single"),
-        n_words=F.sum(F.size(F.split("text", " "))),
-    )
-    n_words = found["n_words"] or 0
-    shard = F.pmod(F.xxhash64("route"), n_words // shard_words + 1).alias("shard")
-    members = reference.select(
-        shard, "route", "copies", F.xxhash64("text").alias("hash"), F.col("text").cast("binary")
-    )
-    shards = spread(members, "shard").groupBy("shard")
-    if n_words <= broadcast_words:
-        marked = _match_by_broadcast(docs, shards, window)
-    else:
-        marked = _match_by_route(docs, places, pieces, shards, window)
-    release(places, passages, reference)
+    in_docs = _at_places(places, _repeats(passages, window, shard_words, seed_sizes))
+    release(places)
 
-    marked = marked.select("row", merge_spans(F.coalesce("spans", F.array())).alias("spans"))
-    text = cut_spans(F.col("row.text"), F.col("spans"))
-    return unpacked(marked, text=text, removed_spans=F.col("spans"))
+    spans = F.coalesce("spans", F.array())
+    text = cut_spans(F.col("row.text"), spans)
+    return unpacked(attach(docs, in_docs), text=text, removed_spans=spans)

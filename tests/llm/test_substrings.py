@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from claimgraph.llm import queries
+from claimgraph.llm import queries, substrings
 from claimgraph.llm.substrings import remove_repeated_spans
 from claimgraph.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.support import (
@@ -20,8 +20,8 @@ from tests.llm.support import (
 )
 from tests.support.tables import bag, read_rows
 
-BROADCAST = {"shard_words": 20_000}
-ROUTED = {"shard_words": 2000, "broadcast_words": 0}
+FEW_SHARDS = {"shard_words": 200_000}
+CROWDED_SHARDS = {"shard_words": 400}
 sequences = st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=12)
 
 
@@ -57,7 +57,7 @@ def test_the_repeats_of_a_corpus(spark, sample):
     )
 
 
-@pytest.mark.parametrize("settings", [BROADCAST, ROUTED])
+@pytest.mark.parametrize("settings", [FEW_SHARDS, CROWDED_SHARDS])
 def test_odd_rows_and_a_passage_that_most_documents_share(spark, settings):
     common, exact, short = prose(1, 60), prose(2, 35), prose(3, 34)
     rows = [*enumerate(ODD_TEXTS), (None, exact), (None, f"x\t{exact}\ny")]
@@ -69,12 +69,43 @@ def test_odd_rows_and_a_passage_that_most_documents_share(spark, settings):
     assert bag(found) == bag(kept_by_hand(rows, 35))
 
 
-@pytest.mark.parametrize("settings", [BROADCAST, ROUTED])
+@pytest.mark.parametrize("settings", [FEW_SHARDS, CROWDED_SHARDS])
 def test_chance_repeats_in_a_tiny_vocabulary(spark, settings):
     rows = [(n, prose(n, 3 * n, vocabulary=3)) for n in range(40)]
     assert bag(kept_by_operator(corpus(spark, rows), 9, settings)) == bag(kept_by_hand(rows, 9))
 
 
+def near_copies():
+    original = prose(1, 120).split()
+    for n in range(5000):
+        yield n, " ".join([*original[: n % 120], f"edit{n // 2}", *original[n % 120 + 1 :]])
+
+
+def texts_with_one_passage():
+    return ((n, f"{prose(n, 30)} {prose(-1, 40)} {prose(n + 9999, 30)}") for n in range(2, 3000))
+
+
+@pytest.mark.parametrize("crowd", [near_copies, texts_with_one_passage])
+def test_a_crowd_takes_a_few_rows_a_document_and_fills_no_shard(spark, monkeypatch, crowd):
+    n_places, shard_sizes, shared, match = [], [], substrings._shared, substrings._match
+
+    def count_places(places, copies):
+        n_places.append(places.count())
+        return shared(places, copies)
+
+    def weigh_shards(members, window):
+        shard_sizes.extend(size for _, size in members.groupBy("shard").sum("n_words").collect())
+        return match(members, window)
+
+    monkeypatch.setattr(substrings, "_shared", count_places)
+    monkeypatch.setattr(substrings, "_match", weigh_shards)
+    rows = list(crowd())
+    assert bag(kept_by_operator(corpus(spark, rows), 35, {})) == bag(kept_by_hand(rows, 35))
+    first_cut, second_cut = n_places
+    assert second_cut < 2 * first_cut < 25 * len(rows)
+    assert max(shard_sizes) < 125_000 and sum(shard_sizes) < 50 * len(rows)
+
+
 def test_what_stays_keeps_its_spacing_and_columns(spark):
     rows = [(1, " a\tb  X Y Z\nc\n"), (2, "X Y\nZ"), (3, None)]
     left = [(1, " a\tb  c\n"), (2, ""), (3, None)]
