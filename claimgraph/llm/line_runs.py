@@ -47,8 +47,8 @@ class LineRuns:
     """The runs in ``folder``, which has one writer at a time. Batches are numbered from 0.
 
     Level ``i`` is full with ``growth ** (i + 1)`` batches. The number of ``buckets`` is fixed by
-    the first batch, by default to the session's shuffle partitions. A run counts only once it is
-    complete, so a job that stopped can go on with the batch that it was at.
+    the first batch, by default to the session's shuffle partitions or else its cores. A run counts
+    only once it is complete, so a job that stopped can go on with the batch that it was at.
     """
 
     def __init__(
@@ -57,7 +57,8 @@ class LineRuns:
         if growth < 2:
             raise ValueError("each level must hold at least twice as much as the one above")
         self._spark, self._folder, self._growth = spark, files.qualified(spark, folder), growth
-        self._buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = spark.conf.get("spark.sql.shuffle.partitions", None)
+        self._buckets = buckets or int(partitions or spark.sparkContext.defaultParallelism)
         self._written_here: dict[Run, files.NewFolder] = {}
         if stored := self.runs():
             self._buckets = stored[0].buckets
