@@ -6,11 +6,13 @@ same hubs share a *profile*, and the paths over hubs are counted once per pair o
 
 Where nearly every row has a profile of its own, those pairs are as many again. The strongest can
 still be found without them: two *narrow* profiles, of a few hubs each, meet at the subset of hubs
-that they share, and each subset needs to list only its leaders.
+that they share, and each subset needs to list only its leaders. Likewise, a sum over all profiles
+that share enough hubs follows from one sum per subset, by inclusion and exclusion.
 """
 
 from __future__ import annotations
 
+from math import comb
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -145,6 +147,27 @@ def count_paths(left: DataFrame, right: DataFrame, narrow_hubs: int = 0) -> Path
     return Paths(direct, a_profiles, b_profiles, over_hubs, narrow)
 
 
+def sums_over_hubs(paths: Paths, counts: DataFrame, at_least: int) -> DataFrame:
+    """Per ``a_profile`` and ``item``, the ``count`` of all profiles that share ``at_least`` hubs.
+
+    ``counts`` is a stored table of ``b_profile``, ``item`` and ``count``. All ``paths`` weigh 1.
+
+    A narrow profile is met once at every subset of the hubs that it shares. The factors of these
+    subsets, which depend only on their size, add up to one however many hubs that is.
+    """
+    paired = paths.over_hubs.where(F.col("n_hubs") >= at_least)
+    parts = [many_to_many_join(paired, counts, "b_profile")]
+    if paths.narrow:
+        a_narrow, b_narrow = paths.narrow
+        spare = F.size("subset") - at_least
+        factor = F.lit([(-1) ** n * comb(at_least - 1 + n, n) for n in range(NARROW_HUBS)])[spare]
+        offers = _subsets(skew_join(counts, b_narrow, ["b_profile"]), "b").where(spare >= 0)
+        sums = offers.groupBy("subset", "item").agg(F.sum(factor * F.col("count")).alias("count"))
+        askers = _subsets(a_narrow, "a").where(spare >= 0).drop("there")
+        parts.append(many_to_many_join(askers, materialize(sums), "subset"))
+    return union_all(parts).groupBy("a_profile", "item").agg(F.sum("count").alias("count"))
+
+
 def strongest_paths(
     left: DataFrame, right: DataFrame, k: int, at_least: int = 1, barred: DataFrame | None = None
 ) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from claimgraph.model import DISEASE, OUTCOME_TYPES
 from claimgraph.operators.graph import Graph
-from claimgraph.operators.joins import many_to_many_join, skew_join
-from claimgraph.operators.overlaps import count_paths, strongest_paths
+from claimgraph.operators.joins import skew_join
+from claimgraph.operators.overlaps import NARROW_HUBS, count_paths, strongest_paths, sums_over_hubs
 from claimgraph.operators.set_similarity import similar_sets
 from claimgraph.scratch import materialize
 
@@ -56,22 +56,18 @@ def _peer_votes(
     shared = count_paths(
         effects.selectExpr("chemical AS a", "effect AS via"),
         of_treaters.selectExpr("effect AS via", "chemical AS b", "1L AS weight"),
+        NARROW_HUBS,
     )
     single_peers = shared.direct.where(f"n >= {min_effects} AND n_hubs < {min_effects} AND a != b")
-    group_peers = shared.over_hubs.where(f"n_hubs >= {min_effects}")
     profiled = skew_join(treats, shared.b_profiles.withColumnRenamed("b", "peer"), ["peer"])
-    treated = materialize(profiled.groupBy("b_profile", "outcome").count())
-    group_votes = (
-        many_to_many_join(group_peers, treated, "b_profile")
-        .groupBy("a_profile", "outcome")
-        .agg(F.sum("count").alias("count"))
-    )
+    treated = materialize(profiled.groupBy("b_profile", F.col("outcome").alias("item")).count())
+    group_votes = sums_over_hubs(shared, treated, min_effects)
 
     voters = single_peers.selectExpr("a", "concat('peer ', b) AS via").union(
         shared.a_profiles.selectExpr("a", "concat('group ', a_profile)")
     )
     votes = treats.selectExpr("concat('peer ', peer) AS via", "outcome AS b", "1L AS weight").union(
-        group_votes.selectExpr("concat('group ', a_profile)", "outcome", "count")
+        group_votes.selectExpr("concat('group ', a_profile)", "item", "count")
     )
     return materialize(voters), materialize(votes)
 

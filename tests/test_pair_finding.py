@@ -11,7 +11,7 @@ import pytest
 from claimgraph.model import CHEMICAL, DISEASE, PHENOTYPE
 from claimgraph.operators.containment import containment_join
 from claimgraph.operators.edit_distance import close_pairs
-from claimgraph.operators.overlaps import count_paths, strongest_paths
+from claimgraph.operators.overlaps import NARROW_HUBS, count_paths, strongest_paths, sums_over_hubs
 from claimgraph.operators.set_similarity import similar_sets
 from claimgraph.plans.network import queries as network
 from claimgraph.plans.questions.queries import suggest_terms
@@ -136,6 +136,42 @@ def test_rows_with_five_random_hubs_each_are_not_all_paired(spark):
     assert rows_written[1] < 2.5 * rows_written[0] and rows_written[1] < size**2 / 10
 
 
+def test_a_profile_that_shares_enough_hubs_counts_exactly_once(spark):
+    random = Random(3)
+    touched = [set(random.sample(range(9), random.randint(1, NARROW_HUBS + 2))) for _ in range(200)]
+    contacts = [(row, via) for row, own in enumerate(touched) for via in own]
+    left = frame(spark, "a int, via int", contacts)
+    paths = count_paths(left, left.selectExpr("via", "a AS b", "1 AS weight"), NARROW_HUBS)
+    assert paths.narrow and not paths.over_hubs.isEmpty()
+    counts = paths.b_profiles.selectExpr("b_profile", "b % 7 AS item", "b + 1 AS count")
+    for at_least in (1, 2, 3, NARROW_HUBS + 1):
+        expected = Counter()
+        for (a, own), (b, other) in product(enumerate(touched), repeat=2):
+            if len(own & other) >= at_least:
+                expected[a, b % 7] += b + 1
+        sums = sums_over_hubs(paths, counts, at_least).join(paths.a_profiles, "a_profile")
+        assert bag(sums[["a", "item", "count"]]) == bag((*key, n) for key, n in expected.items())
+
+
+def test_chemicals_with_five_random_hub_effects_each_are_not_all_paired(spark, tmp_path):
+    random, rows_written = Random(2), []
+    for size in (1500, 3000):
+        sizes, edges = {CHEMICAL: size, DISEASE: 20, PHENOTYPE: 40 + size // 3}, []
+        for n in range(size):
+            moved = [*random.sample(range(40), 12 if n == 0 else 5), 40 + n // 3]
+            outcomes = [(f"{PHENOTYPE}{tail}", "INCREASES") for tail in moved]
+            outcomes.append((f"{DISEASE}{random.randrange(20)}", "TREATS"))
+            edges += [(f"{CHEMICAL}{n}", *outcome, "made up", []) for outcome in outcomes]
+        nodes = [(f"{kind}{n}", "", kind) for kind in sizes for n in range(sizes[kind])]
+        (tmp_path / str(size)).mkdir()
+        folder = write_tables(tmp_path / str(size), stored_nodes=nodes, stored_edges=edges)
+        with measured_work(spark) as work:
+            found = network.treatment_candidates(spark, folder)
+            assert_matches_sql(found, load_sql("treatment_candidates"), folder)
+        rows_written.append(work.rows_written)
+    assert rows_written[1] < 2.5 * rows_written[0] and rows_written[1] < size**2 / 10
+
+
 @pytest.mark.parametrize("query", [network.treatment_candidates, network.phenotype_disease_bridges])
 def test_hub_chemicals_and_hub_effects_count_like_any_other(spark, tmp_path, query):
     random = Random(9)
