@@ -21,7 +21,6 @@ from claimgraph.model import (
     Lookup,
 )
 from claimgraph.operators.completion import chat_endpoint
-from claimgraph.operators.lookup import match_edges
 from claimgraph.plans.identity.repair import reunite_edges
 from claimgraph.plans.loading import jobs as loading
 from claimgraph.plans.questions import ad_hoc, answering, query_log
@@ -31,7 +30,7 @@ from claimgraph.session import build_session
 from claimgraph.sources.exports import write_graph_csv
 from claimgraph.sources.landing import land_files
 from claimgraph.sources.ledger import Ledger, finished_writes
-from claimgraph.sources.store import GraphStore, open_graph, open_name_index
+from claimgraph.sources.store import GraphStore, look_up, open_graph
 from claimgraph.streaming import dump_files
 from claimgraph.streaming import feed as feed_streams, questions as question_streams
 from claimgraph.streaming.runner import watch_table
@@ -149,13 +148,7 @@ def restore(spark: SparkSession, snapshot: str, store: str) -> None:
 @command
 def compact(spark: SparkSession, store: str) -> list:
     """Fold a store's many writes into one, and list the folders that are no longer needed."""
-    opened = GraphStore.open(spark, store)
-    opened.nodes.compact()
-    opened.edges.compact()
-    if opened.names.is_built():
-        opened.names.build()
-    tables = (opened.nodes, opened.edges, opened.names.postings, opened.names.counts)
-    return [folder for table in tables for folder in table.unused_folders()]
+    return GraphStore.open(spark, store).compact()
 
 
 @command
@@ -164,6 +157,12 @@ def index_names(spark: SparkSession, store: str) -> None:
     GraphStore.open(spark, store).names.build()
 
 
+@command
+def index_edges(spark: SparkSession, store: str) -> None:
+    """Index a store's edges by their ends. Lookups then use the index, and all jobs extend it."""
+    GraphStore.open(spark, store).ends.build()
+
+
 @command
 def export_graph(
     spark: SparkSession, store: str, output: str, *, typed_headers: bool = False
@@ -190,8 +189,7 @@ def lookup(
     limit: int = 10,
 ) -> DataFrame:
     """List the edges whose head or tail has a term in its name."""
-    wanted = Lookup(term.strip().lower(), direction, predicate, source, limit)
-    return match_edges(open_graph(spark, store), wanted, open_name_index(spark, store))
+    return look_up(spark, store, Lookup(term.strip().lower(), direction, predicate, source, limit))
 
 
 @command

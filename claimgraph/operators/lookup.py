@@ -53,6 +53,12 @@ class NodeFinder(Protocol):
     def with_ids(self, ids: DataFrame) -> DataFrame: ...
 
 
+class EdgeFinder(Protocol):
+    """A way to the edges at some nodes that does not scan the others."""
+
+    def covering(self, nodes: DataFrame, end: str, wanted: Column) -> DataFrame: ...
+
+
 def name_contains(term: str) -> Column:
     """Whether a node's lower-cased name holds ``term`` as it is written."""
     return F.lower("name").contains(term)
@@ -64,22 +70,27 @@ def nodes_with_terms(nodes: DataFrame, terms: DataFrame) -> DataFrame:
     return containment_join(names, terms, "ontology_id").drop("text")
 
 
-def match_edges(graph: Graph, lookup: Lookup, index: NodeFinder | None = None) -> DataFrame:
+def match_edges(
+    graph: Graph, lookup: Lookup, index: NodeFinder | None = None, ends: EdgeFinder | None = None
+) -> DataFrame:
     """The matches of one lookup in name order, numbered by ``row_no``.
 
-    With an ``index``, only the nodes at the ends of the matching edges are read.
+    With an ``index``, only the nodes at the ends of the matching edges are read, and with one of
+    the edges' ``ends``, only those edges.
     """
     near, far = ENDS if lookup.direction == "head" else reversed(ENDS)
-    edges = graph.edges
+    wanted = F.lit(True)
     for name, value in {"predicate": lookup.predicate, "source": lookup.source}.items():
         if value is not None:
-            edges = edges.where(F.col(name) == value)
+            wanted &= F.col(name) == value
     # The planner cannot know how few rows a term leaves. On a large graph, storing them tells it,
     # and then the edges and the nodes are only scanned, not shuffled.
-    measured = (lambda rows: rows) if fits_broadcast(graph.nodes) and not index else materialize
+    is_plain = fits_broadcast(graph.nodes) and not (index or ends)
+    measured = (lambda rows: rows) if is_plain else materialize
     term = lookup.term
     holders = index.containing(term) if index else graph.nodes.where(name_contains(term))
     hits = measured(node_as_end(holders, near, "name"))
+    edges = ends.covering(hits, near, wanted) if ends else graph.edges.where(wanted)
     at_hits = measured(skew_join(edges, hits, [f"{near}_ontology_id"]))
     far_ids = at_hits.selectExpr(f"{far}_ontology_id AS ontology_id")
     far_nodes = index.with_ids(far_ids) if index else graph.nodes

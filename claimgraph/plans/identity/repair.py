@@ -52,5 +52,5 @@ def reunite_edges(spark: SparkSession, store_location: str) -> DataFrame:
     )
     reunited = materialize(reunited.drop("papers", "moved"))
     if found["n_moved"]:
-        store.edges.replace(reunited)
+        store.replace_edges(reunited)
     return reunited

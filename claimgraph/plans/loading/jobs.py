@@ -89,7 +89,7 @@ def replace_source(
     dump = require_dump(spark, folder, source, rejected_records(spark, store_location, source.name))
     triplets = stored_source_triplets({source: dump})
     store.add_nodes(nodes_of(triplets, DUMP_ORDER))
-    store.edges.replace(edges_of(triplets, DUMP_ORDER), partition=source.name)
+    store.replace_edges(edges_of(triplets, DUMP_ORDER), source.name)
     return store
 
 

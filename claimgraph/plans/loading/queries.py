@@ -65,7 +65,7 @@ def merge_feed_nodes(spark: SparkSession, folder: str) -> DataFrame:
 def merge_feed_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The edge table after the feed is merged in; ``record_id`` is set for the new edges."""
     store = scratch_store(spark)
-    store.edges.replace(open_edges(spark, folder))
+    store.replace_edges(open_edges(spark, folder))
     triplets = jobs.accepted_records(read_table(spark, folder, "triplet_feed"))
     store.add_edges(edges_of(triplets, FEED_ORDER))
     return flat_edges(store.edges.read(), "record_id")

@@ -9,16 +9,10 @@ from claimgraph.catalog import EXPOSURE
 from claimgraph.functions.prompts import answer_prompt, query_prompt
 from claimgraph.model import Lookup
 from claimgraph.operators.joins import union_all
-from claimgraph.operators.lookup import CONTEXT_ROWS, match_edges
+from claimgraph.operators.lookup import CONTEXT_ROWS
 from claimgraph.plans.questions import ad_hoc, answering, forms, query_log
 from claimgraph.scratch import scratch_path
-from claimgraph.sources.store import (
-    open_edges,
-    open_graph,
-    open_name_index,
-    open_nodes,
-    scratch_store,
-)
+from claimgraph.sources.store import look_up, open_edges, open_graph, open_nodes, scratch_store
 from claimgraph.sources.tables import read_table
 
 _COUNTERACTING = """
@@ -33,10 +27,6 @@ _COUNTERACTING = """
     GROUP BY ALL"""
 
 
-def _matches(spark: SparkSession, folder: str, lookup: Lookup) -> DataFrame:
-    return match_edges(open_graph(spark, folder), lookup, open_name_index(spark, folder))
-
-
 def index_node_names(spark: SparkSession, folder: str) -> DataFrame:
     """Build the index of names for a copy of the nodes; how many names have each of its grams."""
     store = scratch_store(spark)
@@ -46,19 +36,19 @@ def index_node_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def chemicals_causing(spark: SparkSession, folder: str, term: str = "alopecia") -> DataFrame:
     """The first ten chemicals that cause an outcome with ``term`` in its name, with evidence."""
-    matches = _matches(spark, folder, Lookup(term, "tail", "CAUSES"))
+    matches = look_up(spark, folder, Lookup(term, "tail", "CAUSES"))
     return matches.selectExpr("int(row_no)", "head_name AS chemical", "evidence")
 
 
 def chemicals_treating(spark: SparkSession, folder: str, term: str = "diabet") -> DataFrame:
     """The first ten chemicals that treat an outcome with ``term`` in its name, with evidence."""
-    matches = _matches(spark, folder, Lookup(term, "tail", "TREATS"))
+    matches = look_up(spark, folder, Lookup(term, "tail", "TREATS"))
     return matches.selectExpr("int(row_no)", "head_name AS chemical", "evidence")
 
 
 def outcomes_of_chemical(spark: SparkSession, folder: str, term: str = "lead") -> DataFrame:
     """The first ten outcomes of chemicals with ``term`` in their name, in any relation."""
-    matches = _matches(spark, folder, Lookup(term, "head"))
+    matches = look_up(spark, folder, Lookup(term, "head"))
     return matches.selectExpr(
         "int(row_no)", "tail_name AS disease", "predicate AS relationship", "evidence"
     )
@@ -69,7 +59,7 @@ def source_edges_of_term(
 ) -> DataFrame:
     """Everything that one source says about chemicals with ``term`` in their name, in order."""
     lookup = Lookup(term, "head", source=source, max_rows=None)
-    return _matches(spark, folder, lookup)
+    return look_up(spark, folder, lookup)
 
 
 def match_questions(spark: SparkSession, folder: str) -> DataFrame:

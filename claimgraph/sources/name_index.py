@@ -42,6 +42,7 @@ class NameIndex:
         posting = "gram string, ontology_id string"
         self.postings = Ledger(spark, f"{folder}/postings", posting, ["gram"])
         self.counts = Ledger(spark, f"{folder}/counts", "gram string, n_names bigint", ["gram"])
+        self.tables = (self.postings, self.counts)
 
     def is_built(self) -> bool:
         return bool(finished_writes(self.postings.spark, self.postings.path))

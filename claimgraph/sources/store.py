@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from claimgraph import files
 from claimgraph.catalog import SOURCE_NAMES
-from claimgraph.model import EDGE_KEY, EDGE_SCHEMA, NODE_KEY, NODE_SCHEMA, field_names
+from claimgraph.model import EDGE_KEY, EDGE_SCHEMA, NODE_KEY, NODE_SCHEMA, Lookup, field_names
 from claimgraph.operators.graph import Graph, edges_of, nodes_of
+from claimgraph.operators.lookup import match_edges
 from claimgraph.scratch import materialize, scratch_path
+from claimgraph.sources.edge_index import EdgeIndex
 from claimgraph.sources.ledger import Ledger, finished_writes
 from claimgraph.sources.name_index import NameIndex
 from claimgraph.sources.tables import read_table, table_path
@@ -26,13 +28,21 @@ def edge_partition() -> Column:
     return F.when(F.col("source").isin(*SOURCE_NAMES), F.col("source")).otherwise("other")
 
 
+def _indexed(rows: DataFrame, index: NameIndex | EdgeIndex) -> DataFrame:
+    if index.is_built():
+        rows = materialize(rows)
+        index.add(rows)
+    return rows
+
+
 class GraphStore:
     """The folders ``nodes`` and ``edges`` under one location.
 
     Edges are partitioned by dump, with all other producers in one further partition. A merge only
     adds what is absent and writes nodes before edges. So it can be repeated after a stop at any
-    point, and a reader never sees an edge before its nodes. Once the index of ``names`` is built,
-    it is kept up to date, and is in turn written before the nodes.
+    point, and a reader never sees an edge before its nodes. Once the index of the nodes'
+    ``names`` or of the edges' ``ends`` is built, the methods here keep it up to date, and write it
+    before the rows that it points to.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -43,6 +53,7 @@ class GraphStore:
         edge_schema = f"{EDGE_SCHEMA}, {_ORIGIN}, pooled boolean"
         self.edges = Ledger(spark, f"{location}/edges", edge_schema, EDGE_KEY, edge_partition())
         self.names = NameIndex(self.nodes, f"{location}/name_index")
+        self.ends = EdgeIndex(self.edges, f"{location}/edge_index")
 
     @classmethod
     def create(cls, spark: SparkSession, location: str) -> GraphStore:
@@ -85,25 +96,30 @@ class GraphStore:
 
     def restore(self, graph: Graph) -> None:
         """Make the store hold exactly ``graph``."""
-        self.nodes.replace(self._indexed(graph.nodes))
-        self.edges.replace(graph.edges)
+        self.nodes.replace(_indexed(graph.nodes, self.names))
+        self.replace_edges(graph.edges)
 
     def add_nodes(self, nodes: DataFrame) -> DataFrame:
         """Store the nodes whose id is absent, and return those."""
-        return self.nodes.append(self._indexed(self.nodes.absent(nodes)))
-
-    def _indexed(self, nodes: DataFrame) -> DataFrame:
-        if self.names.is_built():
-            nodes = materialize(nodes)
-            self.names.add(nodes)
-        return nodes
+        return self.nodes.append(_indexed(self.nodes.absent(nodes), self.names))
 
     def add_edges(self, edges: DataFrame, dumps: Collection[str] | None = None) -> DataFrame:
         """Store the edges whose key is absent, and return those.
 
         If all of them come from the named ``dumps``, only those partitions are read.
         """
-        return self.edges.append(self.edges.absent(edges, dumps))
+        return self.edges.append(_indexed(self.edges.absent(edges, dumps), self.ends))
+
+    def replace_edges(self, edges: DataFrame, dump: str = "") -> None:
+        """Let ``edges`` take the place of all stored ones, or of those of one ``dump``."""
+        self.edges.replace(_indexed(edges, self.ends), dump)
+
+    def upsert_edges(self, edges: DataFrame, tag: str = "") -> None:
+        """Store ``edges`` in the place of any with their keys; with a ``tag``, only once."""
+        if self.ends.is_built():
+            edges = materialize(edges)
+            self.ends.add(materialize(self.edges.absent(edges)))
+        self.edges.upsert(edges, tag)
 
     def merge(
         self, triplets: DataFrame, order: Sequence[str], dumps: Collection[str] | None = None
@@ -115,6 +131,17 @@ class GraphStore:
         self.add_nodes(nodes_of(triplets, order))
         self.add_edges(edges_of(triplets, order), dumps)
 
+    def compact(self) -> list[str]:
+        """Fold the writes of each table and index into one; the folders that are then unused."""
+        tables = [self.nodes, self.edges]
+        for table in tables:
+            table.compact()
+        for index in (self.names, self.ends):
+            if index.is_built():
+                index.build()
+            tables += index.tables
+        return [folder for table in tables for folder in table.unused_folders()]
+
 
 def _open(spark: SparkSession, location: str, part: str, schema: str) -> DataFrame:
     if files.exists(spark, table_path(location, f"stored_{part}")):
@@ -146,6 +173,21 @@ def open_name_index(spark: SparkSession, location: str) -> NameIndex | None:
     return index if index.is_built() else None
 
 
+def open_edge_index(spark: SparkSession, location: str) -> EdgeIndex | None:
+    """The index over the edges that ``open_edges`` gives, if they have one."""
+    if files.exists(spark, table_path(location, "stored_edges")):
+        return None
+    index = GraphStore(spark, location).ends
+    return index if index.is_built() else None
+
+
+def look_up(spark: SparkSession, location: str, lookup: Lookup) -> DataFrame:
+    """The matches of one lookup in the graph at ``location``, by whichever indexes it has."""
+    graph = open_graph(spark, location)
+    indexes = open_name_index(spark, location), open_edge_index(spark, location)
+    return match_edges(graph, lookup, *indexes)
+
+
 def scratch_store(spark: SparkSession, graph: Graph | None = None) -> GraphStore:
     """A store that lasts for this run, to try a load on a copy of ``graph``."""
     store = GraphStore.create(spark, scratch_path(spark, "store"))

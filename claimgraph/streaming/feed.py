@@ -115,11 +115,11 @@ def pool_evidence(
     origin, which for a new edge is its lowest ``record_id``. Other edges are not rewritten, and
     nodes are left to ``merge_feed``.
     """
-    edges = GraphStore.open(feed.sparkSession, store_location).edges
+    store = GraphStore.open(feed.sparkSession, store_location)
 
     def upsert(batch: DataFrame, tag: str) -> None:
         offered, found = materialize_measured(batch, partitions=F.collect_set(edge_partition()))
-        stored = edges.read_keys(offered, found["partitions"])
+        stored = store.edges.read_keys(offered, found["partitions"])
         origin = F.min("origin").alias("origin")
         pooled = (
             union_all([stored, offered.withColumn("is_new", F.lit(True))])
@@ -130,7 +130,7 @@ def pool_evidence(
             .groupBy(*EDGE_KEY)
             .agg(F.sort_array(F.collect_list("paper")).alias("pubmed_ids"), origin)
         )
-        edges.upsert(pooled.selectExpr("*", "origin.*", "true AS pooled"), tag)
+        store.upsert_edges(pooled.selectExpr("*", "origin.*", "true AS pooled"), tag)
 
     return start(proposed_edges(valid_triplets(feed), "record_id"), upsert, checkpoint, every)
 

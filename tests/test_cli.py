@@ -46,6 +46,7 @@ def test_from_a_delivery_to_an_answer(spark, tmp_path, run):
     assert "|log   |7       |ok " in run("run-queries", store, log, tmp_path / "results")
 
     run("index-names", store)
+    run("index-edges", store)
     run("lookup", store, "tail", "Alopec", "--predicate", "TREATS", "--save", found)
     matches = spark.read.parquet(str(found)).select("row_no", "head_name", "evidence")
     assert bag(matches) == bag([(1, "ZINC", ""), (2, "Zinc", "1|2")])

@@ -6,12 +6,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from claimgraph.model import FEED_SCHEMA, NODE_SCHEMA, Lookup
+from claimgraph.catalog import CHEM_DISEASE
+from claimgraph.model import EDGE_SCHEMA, FEED_SCHEMA, NODE_SCHEMA, Lookup
 from claimgraph.operators.graph import Graph
 from claimgraph.operators.lookup import match_edges
+from claimgraph.sources import edge_index
 from claimgraph.sources.ledger import Ledger
 from claimgraph.sources.skipping import KEY_HASH, PAGE_ROWS
-from claimgraph.sources.store import GraphStore, open_graph, open_name_index
+from claimgraph.sources.store import (
+    GraphStore,
+    look_up,
+    open_edge_index,
+    open_graph,
+    open_name_index,
+)
 from claimgraph.streaming import feed
 from claimgraph.streaming.runner import watch_table
 from tests.support.metrics import measured_work
@@ -119,3 +127,45 @@ def test_the_index_finds_what_a_scan_does_and_follows_merges(spark, odd, tmp_pat
     for term in ["lead", "e", "", "LEAD", "a🧪e", "İlead".lower(), "abcd", "no such name"]:
         expected = bag(node for node in nodes if term in node[1].lower())
         assert bag(store.names.containing(term)[["ontology_id", "name", "node_type"]]) == expected
+
+
+def test_a_lookup_by_both_indexes_reads_neither_all_names_nor_all_edges(spark, tmp_path):
+    store = stored(spark, tmp_path, ring(spark, 40_000))
+    assert open_edge_index(spark, store.location) is None
+    store.names.build()
+    store.ends.build()
+    [name] = store.nodes.read().where("ontology_id = 'N77'").select("name").first()
+    lookup = Lookup(name[:14], "tail", "CAUSES")
+    with measured_work(spark) as work:
+        found = bag(look_up(spark, store.location, lookup))
+    assert len(found) == 1 and found == bag(match_edges(store.graph(), lookup))
+    assert work.rows_read < 20 * PAGE_ROWS
+
+
+def test_the_edge_index_follows_every_kind_of_write(spark, tmp_path, monkeypatch):
+    def edges(tails, source="lab", paper="1"):
+        return frame(spark, EDGE_SCHEMA, [("a", tail, "CAUSES", source, [paper]) for tail in tails])
+
+    def found(*fields):
+        matches = look_up(spark, store.location, Lookup(*fields)).collect()
+        return " ".join(match.tail_name + match.evidence for match in sorted(matches))
+
+    dump = CHEM_DISEASE.name
+    nodes = frame(spark, NODE_SCHEMA, [(name, name, "Chemical") for name in "abcdefgh"])
+    store = stored(spark, tmp_path, Graph(nodes, edges("ab").union(edges("c", dump))))
+    store.ends.build()
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        # This stops the merge after it has written the index and before it writes the edges.
+        patch.setattr(store.ends, "add", lambda rows, add=store.ends.add: len(add(rows)))
+        store.add_edges(edges("dh"))
+    store.add_edges(edges("d"))
+    store.upsert_edges(edges("be", paper="2"))
+    store.replace_edges(edges("f", dump), dump)
+
+    assert found("a", "head") == "a1 b2 d1 e2 f1"
+    assert found("a", "head", "CAUSES", dump) == "f1"
+    assert found("e", "tail") == "e2" and found("c", "tail") == ""
+    assert any("edge_index" in folder for folder in store.compact())
+    assert [table.read().count() for table in store.ends.tables] == [5, 5]
+    monkeypatch.setattr(edge_index, "MOST_KEYS", 0)
+    assert found("b", "tail", None, "lab") == "b2"
