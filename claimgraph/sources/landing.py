@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimgraph import files
-from claimgraph.scratch import materialize, scratch_path
+from claimgraph.scratch import materialize_measured, scratch_path
 from claimgraph.sources.ledger import Ledger
 from claimgraph.sources.listing import list_files
 
@@ -73,18 +73,21 @@ def land_files(
     packed = list_files(spark, delivery, "[^._]*.gz")
     present = list_files(spark, raw, "[^._]*").selectExpr("name", "true AS present")
     names = packed.selectExpr("left(name, length(name) - 3) AS name")
-    delivered = materialize(names.join(present, "name", "left"))
+    delivered, found = materialize_measured(
+        names.join(present, "name", "left"), n_unlisted=F.count_if(F.isnull("present"))
+    )
 
-    landed = Ledger(spark, scratch_path(spark, "landed"), "name string")
-    unlisted = (row.name for row in delivered.where("present IS NULL").toLocalIterator())
-    for some in batched(unlisted, files_at_once):
-        # A landed file without content is in no listing.
-        if pending := [name for name in some if not files.exists(spark, f"{raw}/{name}")]:
+    # A landed file without content is in no listing, so these are noted as they are met.
+    blank = Ledger(spark, scratch_path(spark, "blank"), "name string")
+    unlisted = delivered.where("present IS NULL").toLocalIterator() if found["n_unlisted"] else ()
+    for some in batched((row.name for row in unlisted), files_at_once):
+        if there := {name for name in some if files.exists(spark, f"{raw}/{name}")}:
+            blank.append(spark.createDataFrame(pa.table({"name": list(there)})).coalesce(1))
+        if pending := [name for name in some if name not in there]:
             _land(spark, delivery, raw, pending)
-            landed.append(spark.createDataFrame(pa.table({"name": pending})).coalesce(1))
             log.info("landed %d files", len(pending))
-    outcomes = delivered.join(landed.read().withColumn("outcome", F.lit("landed")), "name", "left")
-    return outcomes.select("name", "outcome").fillna("skipped")
+    outcomes = delivered.join(blank.read().withColumn("blank", F.lit(True)), "name", "left")
+    return outcomes.selectExpr("name", "if(present OR blank, 'skipped', 'landed') AS outcome")
 
 
 def measure_files(spark: SparkSession, raw: str) -> DataFrame:

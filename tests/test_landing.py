@@ -94,3 +94,14 @@ def test_only_a_few_files_are_handled_at_a_time(spark, tmp_path, monkeypatch):
         path.write_bytes(texts[path.name])
     assert land(spark, folder, raw, 5) == dict.fromkeys(texts, "landed") | {"0.csv": "skipped"}
     assert groups == [5, 5, 1]
+
+
+def test_an_empty_delivery_lands_nothing_and_an_empty_file_lands_once(spark, tmp_path):
+    def outcomes():
+        return dict(land_files(spark, str(tmp_path), str(tmp_path / "raw")).collect())
+
+    assert outcomes() == {}
+    (tmp_path / "empty.gz").write_bytes(gzip.compress(b""))
+    assert outcomes() == {"empty": "landed"}
+    (tmp_path / "later.gz").write_bytes(gzip.compress(b"text\n"))
+    assert outcomes() == {"empty": "skipped", "later": "landed"}
