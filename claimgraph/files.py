@@ -33,6 +33,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(resolved).isDirectory()
 
 
+def has_entries(spark: SparkSession, folder: str) -> bool:
+    system, resolved = hadoop_path(spark, folder)
+    return system.exists(resolved) and system.listStatusIterator(resolved).hasNext()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and all its folders, so that it means the same on every machine."""
     system, resolved = hadoop_path(spark, path)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from claimgraph import files
 from claimgraph.sources.tables import empty_table
 
+_SCHEMA = "path string, name string"
+
 
 def list_files(spark: SparkSession, folder: str, pattern: str, nested: bool = False) -> DataFrame:
     """The ``path`` and ``name`` of the files directly in ``folder`` that match a glob.
@@ -16,13 +18,16 @@ def list_files(spark: SparkSession, folder: str, pattern: str, nested: bool = Fa
     With ``nested``, a folder that matches adds all files below it. There are none if ``folder`` is
     absent. Like all of Spark's readers, this sees no empty file.
     """
+    # Spark logs an error for a glob without a match, and an empty folder is no cause for one.
+    if not files.has_entries(spark, f"{folder}/"):
+        return empty_table(spark, _SCHEMA)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     try:
         found = reader.load(f"{files.literal(folder)}/{pattern}")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return empty_table(spark, "path string, name string")
+        return empty_table(spark, _SCHEMA)
     named = found.select("path", F.substring_index("path", "/", -1).alias("name"))
     inside = f"{files.qualified(spark, folder).rstrip('/')}/"
     return named if nested else named.where(F.col("path") == F.concat(F.lit(inside), "name"))
