@@ -90,6 +90,14 @@ class Graph(NamedTuple):
     nodes: DataFrame
     edges: DataFrame
 
+    def reached_by(self, routes: DataFrame) -> Graph:
+        """A part of the graph with all that ``routes`` can reach; without indexes, the whole.
+
+        A route starts at the node with its ``ontology_id``, at those whose lower-cased name holds
+        its ``term``, or anywhere if it has neither. It enters one edge at each of its ``ends``.
+        """
+        return self
+
     def whole_edges(self) -> DataFrame:
         """The edges that have a node at both ends."""
         return join_ends(self.edges, self.nodes, self.nodes, how="left_semi")

@@ -132,7 +132,6 @@ class LookupBatch:
     """
 
     def __init__(self, lookups: DataFrame, graph: Graph, match: TermMatcher = nodes_with_terms):
-        self._graph = graph
         asked = ("term", "direction", "predicate", "source", "max_rows")
         self._passed_on = [name for name in lookups.columns if name not in asked]
         prepared = lookups.selectExpr(
@@ -145,7 +144,9 @@ class LookupBatch:
 
         self._valid = self._lookups.where("search IS NOT NULL")
         terms = self._valid.groupBy("search.term", "search.direction").agg(self._max_depth())
-        hits = match(graph.nodes, self._valid.select("search.term").distinct())
+        routes = terms.selectExpr("term", "string(NULL) AS ontology_id", "array(direction) AS ends")
+        self._graph = graph.reached_by(routes)
+        hits = match(self._graph.nodes, self._valid.select("search.term").distinct())
         self._hits = materialize(skew_join(hits, terms, ["term"]))
 
     def within(self, part: Graph) -> LookupBatch:

@@ -14,7 +14,7 @@ from claimgraph.model import EDGE_KEY
 from claimgraph.operators.graph import Graph
 from claimgraph.operators.joins import many_to_many_join, probe_join, skew_join
 from claimgraph.operators.lookup import CONTEXT_ROWS
-from claimgraph.operators.paths import PathMatcher, property_at
+from claimgraph.operators.paths import PathMatcher, property_at, routes_of
 from claimgraph.operators.ranking import NO_LIMIT
 from claimgraph.scratch import materialize, materialize_measured, temporary_tables
 from claimgraph.sources.ledger import replace_table
@@ -38,7 +38,7 @@ class PathQueries:
     def __init__(self, queries: DataFrame, graph: Graph):
         nothing_sent = F.lit(None).cast("array<string>")
         sent = "parameters" if "parameters" in queries.columns else nothing_sent
-        self._edges, self._passed_on = graph.edges, queries.drop("parameters").columns
+        self._passed_on = queries.drop("parameters").columns
         self._queries = materialize(
             queries.select(*self._passed_on, reading_of("query_text", sent).alias("reading"))
             .select(*self._passed_on, "reading.*")
@@ -52,7 +52,8 @@ class PathQueries:
         )
         self._last_cited = found["last_cited"] or 0
         can_match = self._patterns.where("steps IS NOT NULL AND max_rows IS DISTINCT FROM 0")
-        self._matcher = PathMatcher(can_match.drop("items"), graph)
+        reached = graph.reached_by(routes_of(can_match))
+        self._edges, self._matcher = reached.edges, PathMatcher(can_match.drop("items"), reached)
 
     def outcomes(self) -> DataFrame:
         """Each ``origin`` and ``query_id`` with its status, its result, and that result's shape.

@@ -42,14 +42,21 @@ class EdgeIndex:
         for table in self.tables:
             table.append(edges.select(*EDGE_KEY))
 
+    def keys_at(self, nodes: DataFrame, end: str) -> DataFrame:
+        """At least the keys of the edges whose ``<end>_ontology_id`` is in the stored ``nodes``."""
+        return self.tables[ENDS.index(end)].read_keys(nodes)
+
+    def with_keys(self, keys: DataFrame) -> DataFrame:
+        """The edges whose key is in a stored table."""
+        return self._edges.read_keys(keys)
+
     def covering(self, nodes: DataFrame, end: str, wanted: Column) -> DataFrame:
         """At least the ``wanted`` edges whose ``<end>_ontology_id`` is in the stored ``nodes``.
 
         ``wanted`` is a test of an edge's key. At a hub, where fetching edges one by one would cost
         more than a scan, the result is all edges that pass it.
         """
-        keys = self.tables[ENDS.index(end)].read_keys(nodes).where(wanted)
-        keys, found = materialize_measured(keys, n=F.count("*"))
+        keys, found = materialize_measured(self.keys_at(nodes, end).where(wanted), n=F.count("*"))
         if found["n"] > MOST_KEYS:
             return self._edges.read().where(wanted)
-        return self._edges.read_keys(keys)
+        return self.with_keys(keys)

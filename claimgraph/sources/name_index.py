@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimgraph.jvm import estimated_bytes
+from claimgraph.operators.joins import probe_join, skew_join
 from claimgraph.operators.lookup import name_contains
-from claimgraph.scratch import materialize
+from claimgraph.operators.ranking import top_rows
+from claimgraph.scratch import materialize, materialize_measured
 from claimgraph.sources.ledger import Ledger, finished_writes
 from claimgraph.sources.tables import constants
 
@@ -19,17 +22,24 @@ GRAM_SIZE = 3
 _GRAMS_PER_SEARCH = 3
 
 
-def _postings(nodes: DataFrame) -> DataFrame:
+def _grams(rows: DataFrame, text: str, key: str) -> DataFrame:
+    """Each ``key`` with every distinct ``gram`` of its ``text``, and their number ``n_grams``."""
     gram = ", ".join(f"letters[at + {shift}]" for shift in range(GRAM_SIZE))
     grams = f"transform(sequence(0, size(letters) - {GRAM_SIZE}), at -> concat({gram}))"
-    # Stored, because exploded rows are taken for as small as their input and would stay unsorted.
-    return materialize(
-        nodes.selectExpr("ontology_id", "split(lower(name), '') AS letters")
+    # From a plain explode Spark infers a filter, which would cut grams from the short texts too.
+    return (
+        rows.selectExpr(key, f"split({text}, '') AS letters")
         .where(F.size("letters") >= GRAM_SIZE)
-        .selectExpr(f"explode(array_distinct({grams})) AS gram", "ontology_id")
+        .selectExpr(key, f"array_distinct({grams}) AS grams")
+        .selectExpr("explode_outer(grams) AS gram", key, "size(grams) AS n_grams")
     )
 
 
+def _postings(nodes: DataFrame) -> DataFrame:
+    # Stored, because exploded rows are taken for as small as their input and would stay unsorted.
+    return materialize(_grams(nodes, "lower(name)", "ontology_id").drop("n_grams"))
+
+
 def _counted(postings: DataFrame) -> DataFrame:
     return postings.groupBy("gram").agg(F.count("*").alias("n_names"))
 
@@ -59,6 +69,28 @@ class NameIndex:
         """The nodes whose ``ontology_id`` is in a stored table."""
         return self._nodes.read_keys(ids)
 
+    def candidates(self, terms: DataFrame) -> DataFrame | None:
+        """Each distinct ``term`` with the ``ontology_id`` of at least the nodes that hold it.
+
+        None if a scan of the names is as good: when a term is shorter than a gram, or the terms
+        would meet more postings than the nodes have bytes, each of which a scan looks up once.
+        """
+        terms, found = materialize_measured(terms, short=F.count_if(F.length("term") < GRAM_SIZE))
+        if found["short"]:
+            return None
+        grams = materialize(_grams(terms, "term", "term"))
+        counts = self.counts.read_keys(grams).groupBy("gram").agg(F.expr("sum(n_names) AS n_names"))
+        counted = skew_join(grams, counts, ["gram"], "left").fillna({"n_names": 0})
+        rarest, found = materialize_measured(
+            top_rows(counted, ["term"], ["n_names", "gram"], _GRAMS_PER_SEARCH), n=F.sum("n_names")
+        )
+        if (found["n"] or 0) > estimated_bytes(self._nodes.read()):
+            return None
+        met = probe_join(self.postings.read_keys(rarest).distinct(), rarest, ["gram"])
+        per_node = met.groupBy("term", "ontology_id", "n_grams").count()
+        in_all = per_node.where(f"count = least(n_grams, {_GRAMS_PER_SEARCH})")
+        return in_all.select("term", "ontology_id")
+
     def containing(self, term: str) -> DataFrame:
         """The nodes whose lower-cased name holds ``term``. One shorter than a gram takes a scan."""
         spark = self._nodes.spark

@@ -14,6 +14,7 @@ from claimgraph.operators.graph import Graph, edges_of, nodes_of
 from claimgraph.operators.lookup import match_edges
 from claimgraph.scratch import materialize, scratch_path
 from claimgraph.sources.edge_index import EdgeIndex
+from claimgraph.sources.indexed_graph import IndexedGraph
 from claimgraph.sources.ledger import Ledger, finished_writes
 from claimgraph.sources.name_index import NameIndex
 from claimgraph.sources.tables import read_table, table_path
@@ -160,7 +161,10 @@ def open_edges(spark: SparkSession, location: str) -> DataFrame:
 
 
 def open_graph(spark: SparkSession, location: str) -> Graph:
-    """Both. The edges are listed first, so that a running merge cannot leave one without nodes."""
+    """Both. Queries on a store with both indexes read only the part of it that they can reach."""
+    if (names := open_name_index(spark, location)) and (ends := open_edge_index(spark, location)):
+        return IndexedGraph(GraphStore.open(spark, location).graph, names, ends)
+    # The edges are listed first, so that a running merge cannot leave one without nodes.
     edges = open_edges(spark, location)
     return Graph(open_nodes(spark, location), edges)
 

@@ -14,6 +14,7 @@ from claimgraph.operators.lookup import CONTEXT_FIELDS, nodes_with_terms
 from claimgraph.operators.ranking import first_wins
 from claimgraph.plans.questions.forms import form_lookups
 from claimgraph.scratch import materialize, scratch_path
+from claimgraph.sources.indexed_graph import IndexedGraph
 from claimgraph.sources.ledger import Ledger
 from claimgraph.streaming.runner import start
 
@@ -51,9 +52,14 @@ class _RememberedTerms:
 def look_up_questions(
     questions: DataFrame, graph: Graph, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Write the context of each arriving question, for the answering model to pick up."""
-    table = saved_contexts(questions.sparkSession, output)
-    match = _RememberedTerms(questions.sparkSession)
+    """Write the context of each arriving question, for the answering model to pick up.
+
+    Of an indexed store, each batch reads what it can reach at that time. Any other graph stays as
+    it is, so the nodes that hold a term are remembered from batch to batch.
+    """
+    spark = questions.sparkSession
+    table = saved_contexts(spark, output)
+    match = nodes_with_terms if isinstance(graph, IndexedGraph) else _RememberedTerms(spark)
 
     def look_up(batch: DataFrame, tag: str) -> None:
         table.append(form_lookups(batch, graph, "asked_at", match=match).contexts(), tag)

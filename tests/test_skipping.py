@@ -13,16 +13,11 @@ from claimgraph.operators.lookup import match_edges
 from claimgraph.sources import edge_index
 from claimgraph.sources.ledger import Ledger
 from claimgraph.sources.skipping import KEY_HASH, PAGE_ROWS
-from claimgraph.sources.store import (
-    GraphStore,
-    look_up,
-    open_edge_index,
-    open_graph,
-    open_name_index,
-)
+from claimgraph.sources.store import look_up, open_edge_index, open_graph, open_name_index
 from claimgraph.streaming import feed
 from claimgraph.streaming.runner import watch_table
 from tests.support.metrics import measured_work
+from tests.support.stores import ring, stored
 from tests.support.tables import arrow_table, bag, frame, read_rows
 
 
@@ -31,25 +26,6 @@ def large_from_100_kb(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": 100_000})
 
 
-def ring(spark, size):
-    ids = spark.range(size)
-    nodes = ids.selectExpr("'N' || id AS ontology_id", "'acid ' || md5(string(id)) AS name")
-    edges = ids.selectExpr(
-        "'N' || id AS head_ontology_id",
-        f"'N' || (id + 1) % {size} AS tail_ontology_id",
-        "'CAUSES' AS predicate",
-        "'lab' AS source",
-        "array(string(id)) AS pubmed_ids",
-    )
-    return Graph(nodes.withColumn("node_type", F.lit("Chemical")), edges)
-
-
-def stored(spark, folder, graph):
-    store = GraphStore.create(spark, str(folder))
-    store.restore(graph)
-    return store
-
-
 @pytest.mark.parametrize("job", [feed.merge_feed, feed.pool_evidence])
 def test_a_batch_of_a_stream_reads_no_more_of_a_larger_store(spark, tmp_path, job):
     usual = dict(head="a", head_type="Chemical", tail="b", tail_type="Disease", source="lab")
