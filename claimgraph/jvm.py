@@ -45,6 +45,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` is computed from, which no join inflates."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = map(leaves.apply, range(leaves.size()))
+    scans = (source for source in sources if source.nodeName() == "LogicalRelation")
+    return sum(int(scan.stats().sizeInBytes()) for scan in scans)
+
+
 def was_dropped(observation: Observation) -> bool:
     """Whether the observed stage was taken out of a plan that has run."""
     return observation._jo.getRow().size() == 0

@@ -20,7 +20,14 @@ from pyspark.sql.types import StructType
 from claimgraph import files
 from claimgraph.operators.joins import absent_from, fits_broadcast, present_in, union_all
 from claimgraph.operators.ranking import first_wins
-from claimgraph.sources.skipping import KEY_HASH, WRITE_OPTIONS, seek, sorted_by_key
+from claimgraph.sources.skipping import (
+    KEY_HASH,
+    WRITE_OPTIONS,
+    folders_with,
+    hash_partition,
+    seek,
+    sorted_by_key,
+)
 from claimgraph.sources.tables import empty_table
 
 _DIGITS = 8
@@ -85,8 +92,8 @@ class Ledger:
 
     def read_keys(self, keys: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows whose key occurs in ``keys``. Only their versions are compared."""
-        kinds = self._live_folders(self._current_writes(), partitions)
         keys = self._typed(keys)
+        kinds = self._folders_with(keys, partitions)
 
         def matching(table: DataFrame) -> DataFrame:
             found = seek(table, keys)
@@ -98,9 +105,10 @@ class Ledger:
 
     def absent(self, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
         """Those of ``rows`` whose key the table lacks."""
-        folders = self._live_folders(self._current_writes(), partitions)
+        keys = self._typed(rows)
+        folders = self._folders_with(keys, partitions)
         stored = self._hashed(list(folders)).select(*self.key, KEY_HASH)
-        found = seek(stored, self._typed(rows))
+        found = seek(stored, keys)
         return absent_from(rows, stored if found is None else found, self.key)
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
@@ -163,6 +171,7 @@ class Ledger:
         nothing, written = self._scan([]), Observation()
         shaped = nothing.unionByName(rows, allowMissingColumns=True).select(nothing.columns)
         parts = {} if self.partition is None else {"part": self.partition}
+        parts |= hash_partition(shaped, self.key) if self.key else {}
         shaped, options = shaped.withColumns(parts), {}
         if self.key:
             shaped, options = sorted_by_key(shaped, self.key, list(parts)), WRITE_OPTIONS
@@ -220,6 +229,12 @@ class Ledger:
                 live[folder] = kinds[write]
         return live
 
+    def _folders_with(self, keys: DataFrame, partitions: Collection[str] | None) -> dict[str, str]:
+        """The live folders, or those of their hash partitions that may hold one of ``keys``."""
+        kinds = self._live_folders(self._current_writes(), partitions)
+        kept = folders_with(keys, kinds)
+        return {path: kind for folder, kind in kinds.items() for path in kept[folder]}
+
     def _typed(self, rows: DataFrame) -> DataFrame:
         """The keys of ``rows`` with the table's types, on which their hashes depend."""
         types = StructType.fromDDL(self.schema)

@@ -4,17 +4,21 @@ Rows are written in the order of their key's hash, in small pages. Parquet recor
 highest hash of every file and page, so a filter on some hashes skips all pages but one for each.
 A batch therefore costs what it holds, not what the table holds. Unlike the keys themselves, hashes
 are spread evenly and stand for several columns at once.
+
+A write of many files is also partitioned by the first hexadecimal digits of the hash, by more of
+them the larger it is. A batch then neither lists nor opens the files in the other folders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimgraph.jvm import estimated_bytes
+from claimgraph import files
+from claimgraph.jvm import estimated_bytes, scanned_bytes
 from claimgraph.operators.joins import fits_broadcast, present_in
 from claimgraph.scratch import materialize
 from claimgraph.session import default_setting
@@ -22,17 +26,61 @@ from claimgraph.session import default_setting
 KEY_HASH = "key_hash"
 PAGE_ROWS = 500
 MOST_KEYS = 20_000
+FOLDER_BYTES = 128 * 2**20
 WRITE_OPTIONS = {
     "parquet.page.row.count.limit": PAGE_ROWS,
     f"parquet.enable.dictionary#{KEY_HASH}": False,
 }
 
+_HASH_START = "hash_start"
+_DIGITS = range(1, 5)
+_MOST_KEY_BYTES = 64 * 2**20
 _SMALLEST_PAGE_BYTES = 16 * PAGE_ROWS
 _SMALLEST_SIZE_RATIO = 64
 # Parquet tests a list against its pages value by value only up to the length that this names.
 _LIST_SETTING, _LIST_LENGTH = "spark.sql.parquet.pushdown.inFilterThreshold", 100
 
 
+def _hash_start(key: Sequence[str], digits: int) -> Column:
+    return F.substring(F.lpad(F.hex(F.xxhash64(*key)), 16, "0"), 1, digits)
+
+
+def hash_partition(rows: DataFrame, key: Sequence[str]) -> dict[str, Column]:
+    """The column that deals ``rows`` into folders of ``FOLDER_BYTES`` or more; none if too few."""
+
+    def digits_for(size: int) -> int:
+        return sum(size >= 16**digits * FOLDER_BYTES for digits in _DIGITS)
+
+    digits = digits_for(estimated_bytes(rows))
+    digits = digits and min(digits, digits_for(scanned_bytes(rows)))
+    return {_HASH_START: _hash_start(key, digits)} if digits else {}
+
+
+def folders_with(keys: DataFrame, written: Collection[str]) -> dict[str, list[str]]:
+    """For each ``written`` folder, those at or below it that may hold one of ``keys``.
+
+    The name of a write's lowest partition tells how many digits it uses. Without that partition,
+    or with keys in over half of them, the folder is taken whole.
+    """
+    spark, kept = keys.sparkSession, {folder: [folder] for folder in written}
+
+    def partitions(folder: str, starts: Collection[str]) -> list[str]:
+        return files.find(spark, folder, f"{_HASH_START}={{{','.join(starts)}}}") if starts else []
+
+    zeros = ["0" * digits for digits in _DIGITS]
+    lowest = {folder: path for folder in written for path in partitions(folder, zeros)}
+    if not lowest or estimated_bytes(keys) > _MOST_KEY_BYTES:
+        return kept
+    # At most 65,536 values, however many keys there are.
+    longest = keys.select(_hash_start(keys.columns, _DIGITS[-1])).distinct().collect()
+    for folder, path in lowest.items():
+        digits = len(path.rpartition("=")[2])
+        starts = {start[:digits] for (start,) in longest}
+        if 2 * len(starts) <= 16**digits:
+            kept[folder] = partitions(folder, starts)
+    return kept
+
+
 def sorted_by_key(rows: DataFrame, key: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """``rows`` with their ``KEY_HASH`` and in its order, ready to be written.
 

@@ -1,6 +1,7 @@
 """Small batches and single lookups read little of a large store. The graphs are made up."""
 
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,8 @@ from claimgraph.catalog import CHEM_DISEASE
 from claimgraph.model import EDGE_SCHEMA, FEED_SCHEMA, NODE_SCHEMA, Lookup
 from claimgraph.operators.graph import Graph
 from claimgraph.operators.lookup import match_edges
-from claimgraph.sources import edge_index
+from claimgraph.scratch import materialize
+from claimgraph.sources import edge_index, skipping
 from claimgraph.sources.ledger import Ledger
 from claimgraph.sources.skipping import KEY_HASH, PAGE_ROWS
 from claimgraph.sources.store import look_up, open_edge_index, open_graph, open_name_index
@@ -26,15 +28,20 @@ def large_from_100_kb(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": 100_000})
 
 
-@pytest.mark.parametrize("job", [feed.merge_feed, feed.pool_evidence])
-def test_a_batch_of_a_stream_reads_no_more_of_a_larger_store(spark, tmp_path, job):
+def ten_records(spark, inbox):
+    """A stream of five edges that a large ring has, and five to new nodes."""
     usual = dict(head="a", head_type="Chemical", tail="b", tail_type="Disease", source="lab")
     usual |= dict(predicate="CAUSES", pubmed_ids=["new"])
     ends = [(f"N{n * 999}", f"N{n * 999 + 1}" if n % 2 else f"new {n}") for n in range(10)]
     rows = [usual | dict(record_id=n, head_id=h, tail_id=t) for n, (h, t) in enumerate(ends)]
-    (tmp_path / "inbox").mkdir()
-    pq.write_table(arrow_table(FEED_SCHEMA, rows), tmp_path / "inbox" / "0.parquet")
-    stream, rows_read = watch_table(spark, str(tmp_path / "inbox"), FEED_SCHEMA), []
+    inbox.mkdir()
+    pq.write_table(arrow_table(FEED_SCHEMA, rows), inbox / "0.parquet")
+    return watch_table(spark, str(inbox), FEED_SCHEMA)
+
+
+@pytest.mark.parametrize("job", [feed.merge_feed, feed.pool_evidence])
+def test_a_batch_of_a_stream_reads_no_more_of_a_larger_store(spark, tmp_path, job):
+    stream, rows_read = ten_records(spark, tmp_path / "inbox"), []
 
     def play(store, run):
         job(stream, store.location, f"{store.location}-{run}").awaitTermination()
@@ -52,6 +59,57 @@ def test_a_batch_of_a_stream_reads_no_more_of_a_larger_store(spark, tmp_path, jo
     assert n_cited == (5 if job is feed.merge_feed else 10)
 
 
+def test_a_batch_of_a_stream_lists_only_the_folders_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skipping, "FOLDER_BYTES", 1000)
+    store = stored(spark, tmp_path / "store", Graph(*map(materialize, ring(spark, 60_000))))
+    earlier = {path.as_uri() for path in Path(store.location).rglob("*.parquet")}
+    listed, scan = set(), Ledger._scan
+
+    def record(*arguments):
+        rows = scan(*arguments)
+        listed.update(rows.inputFiles())
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Ledger, "_scan", record)
+        stream = ten_records(spark, tmp_path / "inbox")
+        feed.merge_feed(stream, store.location, str(tmp_path / "progress")).awaitTermination()
+    n_listed = len(set(map(unquote, listed)) & set(map(unquote, earlier)))
+    assert len(earlier) >= 512 and 10 < n_listed < 40
+    assert store.graph().summary().first() == (60_005, 60_005)
+    assert store.edges.read().where("array_contains(pubmed_ids, 'new')").count() == 5
+
+
+def test_writes_with_any_number_of_hash_folders_make_one_table(spark, tmp_path, monkeypatch):
+    def every(step):
+        rows = spark.range(0, 3000, step, 1).selectExpr("nullif(id, 0) AS id", f"{step} AS value")
+        return materialize(rows)
+
+    def check():
+        for ids in ([None, 1, 2, 3, 6, -1], [], range(3000)):
+            keys = frame(spark, "id int", zip(ids))
+            expected = [(key, values[key]) for key in ids if key in values]
+            assert bag(table.read_keys(keys)) == bag(expected)
+            assert bag(table.absent(keys.dropna())) == bag(zip(set(ids) - values.keys()))
+
+    schema = "id bigint, value bigint"
+    table = Ledger(spark, str(tmp_path / "a [b] {c}"), schema, ["id"], F.lit("only"))
+    for step, size in {1: 20, 2: 200, 3: 9999}.items():
+        monkeypatch.setattr(skipping, "FOLDER_BYTES", size)
+        (table.append if step == 1 else table.upsert)(every(step))
+    writes = sorted(Path(table.path).iterdir())
+    assert [len(list(write.glob("*/hash_start=*"))) for write in writes] == [256, 16, 0]
+    values = {key or None: step for step in (1, 2, 3) for key in range(0, 3000, step)}
+    check()
+    table.compact()
+    check()
+
+
+def test_the_inflated_estimate_of_a_join_makes_no_hash_folders(spark):
+    rows = materialize(spark.range(100_000).selectExpr("xxhash64(id) AS id"))
+    assert skipping.hash_partition(rows.join(rows, "id").join(rows, "id"), ["id"]) == {}
+
+
 def test_the_files_of_a_large_write_are_sorted_and_do_not_overlap(spark, configure, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     table = Ledger(spark, str(tmp_path), "id bigint", ["id"], F.expr("string(id % 2)"))
