@@ -93,13 +93,6 @@ class NameIndex:
 
     def containing(self, term: str) -> DataFrame:
         """The nodes whose lower-cased name holds ``term``. One shorter than a gram takes a scan."""
-        spark = self._nodes.spark
-        grams = sorted({term[at : at + GRAM_SIZE] for at in range(len(term) - GRAM_SIZE + 1)})
-        if not grams:
-            return self._nodes.read().where(name_contains(term))
-        counts = self.counts.read_keys(constants(spark, "gram", grams))
-        n_names = dict(counts.groupBy("gram").sum("n_names").collect())
-        rarest = sorted(grams, key=lambda gram: n_names.get(gram, 0))[:_GRAMS_PER_SEARCH]
-        postings = self.postings.read_keys(constants(spark, "gram", rarest)).distinct()
-        in_all = postings.groupBy("ontology_id").count().where(F.col("count") == len(rarest))
-        return self.with_ids(materialize(in_all.select("ontology_id"))).where(name_contains(term))
+        found = self.candidates(constants(self._nodes.spark, "term", [term]))
+        nodes = self._nodes.read() if found is None else self.with_ids(materialize(found))
+        return nodes.where(name_contains(term))
