@@ -149,3 +149,16 @@ def test_a_small_key_with_a_large_product_is_spread(spark, configure, threshold)
     rows = materialize(spark.range(3000, numPartitions=1).selectExpr("0 AS key", "id"))
     matches = joins.many_to_many_join(rows, rows.toDF("key", "other"), "key")
     assert matches.count() == 3000**2 and largest_task_share(matches) < 1 / 3
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, -1])
+def test_a_sifted_join_shuffles_only_the_probes_that_match(spark, configure, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    probes = spark.range(100_000).selectExpr("nullif(id div 2, 7) AS key", "id AS probe")
+    rows = [(0, n) for n in range(3 * joins.TILE_SIDE)] + [(5, 0), (5, 0), (None, 1), (-1, 2)]
+    table = materialize(frame(spark, "key bigint, value int", rows))
+    with measured_work(spark) as work:
+        found = bag(joins.sifted_join(probes, table, "key"))
+    matched = [row for row in rows if row[0] in (0, 5)]
+    assert found == bag((key, 2 * key + n, value) for key, value in matched for n in (0, 1))
+    assert work.rows_shuffled < 2 * len(rows)
