@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from copy import copy
 from typing import Protocol
 
@@ -13,7 +13,15 @@ from claimgraph.functions.text import join_list
 from claimgraph.model import EDGE_KEY, ENDS, Lookup
 from claimgraph.operators.containment import containment_join
 from claimgraph.operators.graph import Graph, node_as_end
-from claimgraph.operators.joins import fits_broadcast, many_to_many_join, probe_join, skew_join
+from claimgraph.operators.joins import (
+    TILE_SIDE,
+    fits_broadcast,
+    probe_join,
+    sift,
+    sifted_join,
+    skew_join,
+    union_all,
+)
 from claimgraph.operators.ranking import NO_LIMIT, deepest_by_class, number_rows, top_rows_to_depth
 from claimgraph.scratch import materialize, materialize_measured
 
@@ -41,6 +49,10 @@ MATCH_ORDER = (
 _SMALL_LIMIT = 10_000
 # Up to this limit it is cheaper to rank all results of a lookup than to count them separately.
 _RANKED_RESULTS = 200
+# Up to this limit it pays to trim the matches on their way. Deeper ones are ranked only once.
+_TRIMMED_RESULTS = 1000
+# The edges of a node that holds more terms are trimmed before the terms multiply them.
+_FEW_TERMS = 8
 
 TermMatcher = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -147,7 +159,10 @@ class LookupBatch:
         routes = terms.selectExpr("term", "string(NULL) AS ontology_id", "array(direction) AS ends")
         self._graph = graph.reached_by(routes)
         hits = match(self._graph.nodes, self._valid.select("search.term").distinct())
-        self._hits = materialize(skew_join(hits, terms, ["term"]))
+        hits = skew_join(hits, terms, ["term"])
+        at_end = Window.partitionBy("ontology_id", "direction")
+        hits = materialize(hits.withColumn("n_terms", F.count("*").over(at_end)))
+        self._hits = hits.withColumn("end", F.struct("ontology_id", "direction"))
 
     def within(self, part: Graph) -> LookupBatch:
         """The same lookups on a part of the graph, without matching the terms again."""
@@ -155,8 +170,13 @@ class LookupBatch:
 
     def matches(self) -> DataFrame:
         """For each lookup its first ``max_rows`` matches in name order, numbered by ``row_no``."""
-        found = self._first_matches(NO_LIMIT)
-        rows = many_to_many_join(found, self._valid, "search").where("row_no <= depth")
+        is_deep, parts = F.col("depth") > _TRIMMED_RESULTS, []
+        if deep := {depth for depth in self._deepest if depth > _TRIMMED_RESULTS}:
+            parts.append(self._deep_matches(is_deep, deep))
+        if shallow := set(self._deepest or [1]) - deep:
+            lookups = self._valid.where(~is_deep)
+            parts.append(sifted_join(self._first_matches(lookups, max(shallow)), lookups, "search"))
+        rows = union_all(parts).where("row_no <= depth")
         return rows.select(*self._passed_on, "row_no", *MATCH_FIELDS)
 
     def contexts(self) -> DataFrame:
@@ -164,7 +184,7 @@ class LookupBatch:
         entry = F.struct("row_no", F.struct(*CONTEXT_FIELDS).alias("match"))
         first = F.sort_array(F.collect_list(F.when(F.col("row_no") <= CONTEXT_ROWS, entry)))
         found = (
-            self._first_matches(_RANKED_RESULTS)
+            self._first_matches(self._valid, _RANKED_RESULTS)
             .groupBy("search")
             .agg(first["match"].alias("context"), F.count("*").alias("n_found"))
         )
@@ -212,57 +232,93 @@ class LookupBatch:
     def _max_depth(at_most: int = NO_LIMIT) -> Column:
         return F.expr(f"least(max(depth), {at_most}) AS depth")
 
-    def _edges_at_hits(self, deepest: int = NO_LIMIT) -> DataFrame:
-        """The edges at each node that holds a term, once per node however many terms it holds."""
-        near = self._hits.groupBy("ontology_id", "direction", "name").agg(self._max_depth(deepest))
-        edges = self._graph.edges
-        both_ways = edges.withColumn("direction", F.explode(F.lit(list(ENDS)))).selectExpr(
-            "direction",
-            _by_direction("head_ontology_id", "tail_ontology_id", "ontology_id"),
+    def _edges_at(self, hits: DataFrame, *keep: str) -> DataFrame:
+        """The edges at each ``end`` in ``hits``, once for all its terms, and perhaps others."""
+        both_ways = self._graph.edges.withColumn("direction", F.explode(F.lit(list(ENDS))))
+        near = _by_direction("head_ontology_id", "tail_ontology_id", "ontology_id")
+        edges = both_ways.selectExpr(
+            f"struct({near}, direction) AS end",
             _by_direction("tail_ontology_id", "head_ontology_id", "far_ontology_id"),
             "predicate",
             "source",
+            *keep,
         )
-        at_near = skew_join(both_ways, near, ["ontology_id", "direction"])
         far = node_as_end(self._graph.nodes, "far", "name")
-        return skew_join(at_near, far, ["far_ontology_id"])
-
-    def _by_search(self, per_node: DataFrame) -> DataFrame:
-        end = F.struct("ontology_id", "direction").alias("end")
-        terms = self._hits.select(end, "term", F.col("depth").alias("term_depth"))
-        return _with_searches(many_to_many_join(per_node.select("*", end), terms, "end"))
+        return skew_join(sift(edges, hits, "end"), far, ["far_ontology_id"])
 
     def _search_counts(self) -> DataFrame:
-        edges = self._edges_at_hits()
-        per_node = edges.groupBy("ontology_id", "direction", "predicate", "source").count()
-        return self._by_search(per_node).groupBy("search").agg(F.sum("count").alias("n_matches"))
-
-    def _first_matches(self, at_most: int) -> DataFrame:
-        """The first matches of each search.
+        per_node = self._edges_at(self._hits).groupBy("end", "predicate", "source").count()
+        per_term = sifted_join(per_node, self._hits.select("end", "term", "direction"), "end")
+        return _with_searches(per_term).groupBy("search").agg(F.sum("count").alias("n_matches"))
 
-        Hubs are trimmed before terms multiply their edges, and only the winners get their evidence.
-        """
-        node_key = ["ontology_id", "direction", "predicate", "source"]
-        deepest = {min(depth, at_most) for depth in self._deepest}
-        # Within one of these groups, the order of matches comes down to that of the far ends.
-        trimmed = top_rows_to_depth(
-            self._edges_at_hits(at_most), node_key, ["far_name", "far_ontology_id"], deepest
-        )
-        per_node = (materialize(trimmed) if len(deepest) > 1 else trimmed).selectExpr(
-            *node_key,
-            "place",
+    @staticmethod
+    def _by_term(edges: DataFrame, hits: DataFrame, *keep: str) -> DataFrame:
+        """``edges`` as the matches of each term at their ``end``, with the term's ``depth``."""
+        met = sifted_join(edges, hits.select("end", "name", "term", "depth"), "end")
+        return met.select("*", "end.*").selectExpr(
+            *("term", "direction", "depth", "predicate", "source", *keep),
             _by_direction("ontology_id", "far_ontology_id", "head_ontology_id"),
             _by_direction("far_ontology_id", "ontology_id", "tail_ontology_id"),
             _by_direction("name", "far_name", "head_name"),
             _by_direction("far_name", "name", "tail_name"),
         )
 
-        searches = self._valid.groupBy("search").agg(self._max_depth(at_most))
-        offered = self._by_search(per_node).where("place <= term_depth")
-        wanted = probe_join(offered, searches, ["search"])
-        wanted = wanted.select("search", "depth", *MATCH_ORDER)
+    def _leading_matches(self, deepest: Collection[int]) -> DataFrame:
+        """The first matches of each term for every predicate and source, as far as ``deepest``."""
+        hits = self._hits.withColumn("depth", F.least("depth", F.lit(max(deepest))))
+        has_many = F.col("n_terms") > _FEW_TERMS
+        shared, other = hits.where(has_many), hits.where(~has_many)
+        depths = shared.groupBy("end").agg(self._max_depth())
+        # Within one of these groups, the order of matches comes down to that of the far ends.
+        trimmed = top_rows_to_depth(
+            skew_join(self._edges_at(shared), depths, ["end"]),
+            ["end", "predicate", "source"],
+            ["far_name", "far_ontology_id"],
+            deepest,
+        )
+        at_shared = self._by_term(materialize(trimmed.drop("depth")), shared, "place")
+        matches = self._by_term(self._edges_at(other), other).unionByName(
+            at_shared.where("place <= depth").drop("place")
+        )
+        group = ["term", "direction", "predicate", "source"]
+        return materialize(top_rows_to_depth(matches, group, MATCH_ORDER, deepest).drop("place"))
+
+    def _deep_matches(self, is_deep: Column, deepest: Collection[int]) -> DataFrame:
+        """The deep lookups with the matches of their searches.
+
+        Most of these are kept. So they take their evidence along, and as long as such lookups are
+        few, the matches are shuffled only to be sorted.
+        """
+        lookups, hits = materialize(self._valid.where(is_deep)), self._hits.where(is_deep)
+        searches, found = materialize_measured(
+            lookups.groupBy("search").agg(self._max_depth(), F.count("*").alias("n_lookups")),
+            most_alike=F.max("n_lookups"),
+        )
+        matches = self._by_term(self._edges_at(hits, "pubmed_ids"), hits, "pubmed_ids")
+        matches = matches.withColumn("evidence", join_list("pubmed_ids"))
+        offered = sift(_with_searches(matches).select("search", *MATCH_FIELDS), searches, "search")
+        wanted = probe_join(offered, searches.drop("n_lookups"), ["search"])
         first = top_rows_to_depth(wanted, ["search"], MATCH_ORDER, deepest, "row_no").drop("depth")
-        evidence = self._graph.edges.select(*EDGE_KEY, join_list("pubmed_ids").alias("evidence"))
-        # Stored winners have a known size. If they are few, large edges are only scanned for them.
-        winners = first if fits_broadcast(evidence) else materialize(first)
-        return skew_join(winners, evidence, EDGE_KEY)
+        if (found["most_alike"] or 0) > TILE_SIDE:
+            return sifted_join(first, lookups, "search")
+        return probe_join(first, lookups, ["search"])
+
+    def _first_matches(self, lookups: DataFrame, at_most: int) -> DataFrame:
+        """The first matches of each search of ``lookups``.
+
+        Hubs are trimmed before terms multiply their edges, and terms before searches multiply their
+        matches. Only the winners get their evidence.
+        """
+        deepest = {min(depth, at_most) for depth in self._deepest or [1]}
+        searches = lookups.groupBy("search").agg(self._max_depth(at_most))
+        offered = _with_searches(self._leading_matches(deepest)).select("search", *MATCH_ORDER)
+        wanted = sifted_join(offered, searches, "search")
+        first = top_rows_to_depth(wanted, ["search"], MATCH_ORDER, deepest, "row_no")
+
+        edge = F.struct(*EDGE_KEY).alias("edge")
+        first = first.select("search", "row_no", "head_name", "tail_name", edge)
+        evidence = self._graph.edges.select(edge, join_list("pubmed_ids").alias("evidence"))
+        if not fits_broadcast(evidence):
+            first = materialize(first)
+            evidence = sift(evidence, first, "edge")
+        return skew_join(first, evidence, ["edge"]).select("*", "edge.*").drop("edge")
