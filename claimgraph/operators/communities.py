@@ -4,8 +4,9 @@ Vertices move to the neighbouring community that raises modularity most; then ea
 one vertex, and the same is done on that smaller graph. At the end the single vertices move again,
 which undoes early mistakes. All choices come from hashes, so a rerun gives the same result.
 
-``members`` is a stored table of ``vertex``, its ``degree`` and its ``community``. ``links`` has
-``src``, ``dst``, ``weight`` and the ``degree`` of ``src``.
+``members`` is a stored table of ``vertex``, its ``degree`` and its ``community``. ``links`` have
+``src``, ``dst`` and ``weight``. Each vertex also has a link of no weight to itself, over which it
+learns of its own community. That link and those to a hub have the ``degree`` of ``dst``, others 0.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ import logging
 import math
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimgraph.operators.joins import probe_join, skew_join, spread
+from claimgraph.operators.adjacency import Adjacency
+from claimgraph.operators.joins import probe_join, skew_join
 from claimgraph.scratch import materialize, materialize_measured, release
 
 log = logging.getLogger(__name__)
@@ -28,47 +30,73 @@ TOLERANCE = 0.001
 _PERCENT_MOVING = 65
 # While a larger share moves, nearly every vertex has a moving neighbour, and all are weighed anew.
 _FEW_MOVING = 0.05
+# Above this degree, the offers to a vertex are not brought to one task.
+_HUB_DEGREE = 2**16
 
 
 def _volumes(members: DataFrame) -> DataFrame:
     return members.groupBy("community").agg(F.expr("sum(degree) AS volume"))
 
 
-def _stirred_links(links: DataFrame, members: DataFrame) -> DataFrame:
-    """The links of the vertices that wanted to move in the last turn, or saw a neighbour move."""
-    movers = members.where("moved").selectExpr("vertex AS dst")
-    neighbours = probe_join(links, movers, ["dst"], "left_semi").select("src")
-    stirred = neighbours.union(members.where("restless").select("vertex")).distinct()
-    return probe_join(links, stirred, ["src"], "left_semi", sized_like=members)
+def _packed(links: DataFrame, members: DataFrame) -> Adjacency:
+    degrees = members.selectExpr("vertex AS dst", "degree")
+    hubs = materialize(degrees.where(F.col("degree") > _HUB_DEGREE))
+    marked = probe_join(links, hubs, ["dst"], "left").fillna({"degree": 0})
+    homes = degrees.selectExpr("dst AS src", "dst", "0L AS weight", "degree")
+    return Adjacency(homes.unionByName(marked), members)
 
 
-def _move(links: DataFrame, members: DataFrame, total: int) -> tuple[DataFrame, float, float]:
-    """One simultaneous move: the new members, the old modularity, and the share that moved.
+def _weighed(offers: DataFrame, total: int, to_hubs: bool) -> DataFrame:
+    """Each vertex with its ``own`` and its ``best`` community.
 
-    A vertex whose links are not among ``links`` stays, with the ``outward`` weight that it had.
+    A task has hardly two offers for an ordinary vertex, so these are shuffled once and as they are.
+    Those for a hub are first added up in each task, and then compared in each.
     """
-    placed = skew_join(members, _volumes(members), ["community"])
-    targets = placed.selectExpr("vertex AS dst", "community", "volume", "turn")
-    offers = probe_join(links, targets, ["dst"], sized_like=members)
-    option = ("degree", "turn", "community", "volume")
     options = (
-        placed.selectExpr("vertex", *option, "0L weight", "true home", "outward")
-        .union(offers.selectExpr("src", *option, "weight", "false", "0L"))
-        .groupBy("vertex", *option)
-        .agg(*map(F.expr, ("sum(weight) weight", "bool_or(home) home", "sum(outward) outward")))
+        (offers if to_hubs else offers.repartition("vertex"))
+        .groupBy("vertex", "community", "volume")
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.max("degree").alias("degree"),
+            F.expr("bool_or(weight = 0) AS home"),
+            F.bool_or("stirs").alias("stirs"),
+        )
     )
+    if not to_hubs:
+        options = options.withColumn("degree", F.max("degree").over(Window.partitionBy("vertex")))
     gain = f"weight - double(degree) * (volume - if(home, degree, 0)) / {total}"
     preference = f"struct({gain}, home, xxhash64(community))"
-    weighed = options.groupBy("vertex", "degree", "turn").agg(
-        F.expr(f"max_by(community, {preference}) AS best"),
-        F.expr("max(if(home, community, NULL)) AS own"),
-        F.expr("if(sum(weight) > 0, sum(if(home, 0, weight)), sum(outward)) AS outward"),
+    own = "max(if(home, community, NULL))"
+    return options.groupBy("vertex").agg(
+        F.max("degree").alias("degree"),
+        F.expr(f"if(bool_or(stirs), max_by(community, {preference}), {own}) AS best"),
+        F.expr(f"{own} AS own"),
+        F.expr("sum(if(home, 0, weight)) AS outward"),
         F.expr("sum(if(home, volume, 0)) AS home_volume"),
     )
-    moves = f"best != own AND pmod(xxhash64(vertex, degree, turn), 100) < {_PERCENT_MOVING}"
+
+
+def _move(
+    links: Adjacency, members: DataFrame, total: int, turn: int, few_moving: bool
+) -> tuple[DataFrame, float, float]:
+    """One simultaneous move: the new members, the old modularity, and the share that moved.
+
+    With ``few_moving``, a vertex stays unless it wanted to move last turn or saw a neighbour move.
+    """
+    last_turn = ("moved", "restless") if few_moving else ()
+    senders = members.selectExpr("vertex AS src", "community", *last_turn)
+    stirs = "if(weight = 0, restless, moved)" if few_moving else "true"
+    offers = links.send(skew_join(senders, _volumes(members), ["community"])).selectExpr(
+        "dst AS vertex", "community", "volume", "weight", "degree", f"{stirs} AS stirs"
+    )
+    is_hub = F.col("degree") > _HUB_DEGREE
+    weighed = _weighed(offers.where(~is_hub), total, to_hubs=False)
+    if links.most_degree > _HUB_DEGREE:
+        weighed = weighed.union(_weighed(offers.where(is_hub), total, to_hubs=True))
+    moves = f"best != own AND pmod(xxhash64(vertex, degree, {turn}), 100) < {_PERCENT_MOVING}"
     moved, before = materialize_measured(
         weighed.selectExpr(
-            *("vertex", "degree", "outward", "home_volume", "turn + 1 AS turn"),
+            *("vertex", "degree", "outward", "home_volume"),
             f"if({moves}, best, own) AS community",
             f"{moves} AS moved",
             "best != own AS restless",
@@ -82,14 +110,13 @@ def _move(links: DataFrame, members: DataFrame, total: int) -> tuple[DataFrame,
 
 
 def _settle(
-    links: DataFrame, start: DataFrame, total: int, tolerance: float
+    links: Adjacency, start: DataFrame, total: int, tolerance: float
 ) -> tuple[DataFrame, bool]:
     """The members once a move gains less than ``tolerance``, and whether any gained more."""
-    members = start.selectExpr("vertex", "degree", "community", "0 AS turn", "0L AS outward")
+    members = start.select("vertex", "degree", "community")
     previous, reached, moving = members, -math.inf, 1.0
     for turn in count():
-        weighed = _stirred_links(links, members) if moving < _FEW_MOVING else links
-        moved, modularity, moving = _move(weighed, members, total)
+        moved, modularity, moving = _move(links, members, total, turn, moving < _FEW_MOVING)
         log.debug("modularity %.3f after %d moves", modularity, turn)
         if modularity - reached < tolerance:
             release(moved)
@@ -103,15 +130,16 @@ def _each_alone(sizes: DataFrame) -> DataFrame:
     return sizes.toDF("vertex", "degree").selectExpr("*", "vertex AS community")
 
 
-def _contract(links: DataFrame, members: DataFrame) -> DataFrame:
-    """The links between communities."""
-    for end in ("src", "dst"):
-        labels = members.selectExpr(f"vertex AS {end}", f"community AS {end}_community")
-        links = probe_join(links, labels, [end])
-    between = links.where("src_community != dst_community")
-    merged = between.groupBy("src_community", "dst_community").sum("weight")
-    degrees = _volumes(members).toDF("src", "degree")
-    return materialize(skew_join(merged.toDF("src", "dst", "weight"), degrees, ["src"]))
+def _contract(links: Adjacency, members: DataFrame, merged: DataFrame) -> Adjacency:
+    """The links between communities, which are the vertices of ``merged``."""
+    sent = links.send(members.selectExpr("vertex AS src", "community AS src_community"))
+    labels = members.selectExpr("vertex AS dst", "community AS dst_community")
+    labelled = probe_join(sent.where("src < dst"), labels, ["dst"])
+    ends = [F.least("src_community", "dst_community"), F.greatest("src_community", "dst_community")]
+    pairs = labelled.where("src_community != dst_community").groupBy(*ends).sum("weight")
+    forth, back = (f"({a} src, {b} dst, weight)" for a, b in (("low", "high"), ("high", "low")))
+    between = pairs.toDF("low", "high", "weight").selectExpr(f"inline(array({forth}, {back}))")
+    return _packed(between, merged)
 
 
 def find_communities(links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -122,13 +150,13 @@ def find_communities(links: DataFrame, tolerance: float = TOLERANCE) -> DataFram
     total = found["total"]
     if not total:
         return _each_alone(degrees).select("vertex", "community")
-    finest = materialize(spread(probe_join(links, degrees, ["src"]).selectExpr("*", "1L weight")))
+    finest = _packed(links.selectExpr("src", "dst", "1L AS weight"), _each_alone(degrees))
 
     members, gaining = _settle(finest, _each_alone(degrees), total, tolerance)
     level, labels = finest, members
     while gaining:
-        level = _contract(level, members)
         alone = _each_alone(_volumes(members))
+        level = _contract(level, members, alone)
         members, gaining = _settle(level, alone, total, tolerance)
         merged = members.selectExpr("vertex AS part", "community")
         parts = labels.selectExpr("vertex", "degree", "community AS part")

@@ -48,3 +48,19 @@ def test_unlimited_lookups_shuffle_only_the_edges_that_they_reach(spark, graph,
     unlimited = [(1, n + 1, f"001{n // 5}") for n in range(50)]
     assert found == bag([*unlimited, (2, 1, "0010"), (2, 2, "0010"), (2, 3, "0011")])
     assert work.rows_shuffled < N_EDGES
+
+
+def test_a_move_between_communities_shuffles_each_link_once(spark, monkeypatch, no_broadcasts):
+    pairs = spark.range(200 * 200).selectExpr("id div 200 AS low", "id % 200 AS high")
+    links = materialize(both_ways(pairs.where("low < high AND hash(low, high) % 3 = 0")))
+    shuffled, move = [], communities._move
+
+    def measured_move(*arguments):
+        with measured_work(spark) as work:
+            outcome = move(*arguments)
+        shuffled.append(work.rows_shuffled)
+        return outcome
+
+    monkeypatch.setattr(communities, "_move", measured_move)
+    assert communities.find_communities(links, tolerance=1).count() == 200
+    assert max(shuffled) < 1.5 * links.count()
