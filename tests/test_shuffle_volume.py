@@ -50,6 +50,17 @@ def test_unlimited_lookups_shuffle_only_the_edges_that_they_reach(spark, graph,
     assert work.rows_shuffled < N_EDGES
 
 
+def test_a_common_term_is_trimmed_before_searches_multiply_it(spark, graph, no_broadcasts):
+    terms = ["node", *("node 0000"[n:] for n in range(6)), "e 000", "de 000", "ode 000"]
+    lookups = [(n, term, "head", "P", None, 7) for n, term in enumerate(terms)]
+    batch = LookupBatch(frame(spark, LOOKUPS, lookups), graph)
+    with measured_work(spark) as work:
+        found = bag(batch.contexts().select("n_results", "context.head_name"))
+    heads = ["node 0000"] * 5 + ["node 0001"] * 2
+    assert found == bag((5, heads[:5]) if "0000" in term else (7, heads) for term in terms)
+    assert work.rows_shuffled + work.rows_written < 4 * N_EDGES
+
+
 def test_a_move_between_communities_shuffles_each_link_once(spark, monkeypatch, no_broadcasts):
     pairs = spark.range(200 * 200).selectExpr("id div 200 AS low", "id % 200 AS high")
     links = materialize(both_ways(pairs.where("low < high AND hash(low, high) % 3 = 0")))
