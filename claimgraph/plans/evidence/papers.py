@@ -2,30 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimgraph.functions.text import distinct_entries
+from claimgraph.jvm import scanned_bytes
 
 # The kinds of conflict, each with the predicates of its two sides.
 OPPOSITES = {
     "treats_vs_causes": (("TREATS",), ("CAUSES", "MARKER_MECHANISM")),
     "increases_vs_decreases": (("INCREASES",), ("DECREASES",)),
 }
+# The citations in this many bytes of stored edges take about 100 MB in a task.
+_EDGE_BYTES_PER_TASK = 2**20
 
 
 def paper_index(edges: DataFrame) -> DataFrame:
-    """For each paper, what cites it and how many edges would lose all support without it."""
-    return (
+    """For each paper, what cites it and how many edges would lose all support without it.
+
+    Distinct ends are nearly as many as citations, so a hash table of them would outgrow a task.
+    They are told apart by sorting, in a number of tasks that grows with the edges.
+    """
+    ends = """inline(array((true AS is_head, head_ontology_id AS id, size(papers) = 1 AS sole),
+                           (false AS is_head, tail_ontology_id AS id, false AS sole)))"""
+    cited = (
         edges.withColumn("papers", distinct_entries("pubmed_ids"))
-        .withColumn("sole", F.size("papers") == 1)
-        .withColumn("paper", F.explode_outer("papers"))
+        .selectExpr("papers", "source", ends)
+        .selectExpr("explode_outer(papers) AS paper", "is_head", "id", "sole", "source")
         .where("paper IS NOT NULL")
+    )
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, scanned_bytes(edges) // _EDGE_BYTES_PER_TASK)
+    same_end = Window.partitionBy("paper", "is_head", "id").orderBy("sole")
+    return (
+        cited.repartition(n_tasks, "paper", "is_head", "id")
+        .withColumn("is_new", (F.row_number().over(same_end) == 1) & F.isnotnull("id"))
         .groupBy("paper")
         .agg(
-            F.count("*").alias("n_edges"),
-            F.count_distinct("head_ontology_id").alias("n_heads"),
-            F.count_distinct("tail_ontology_id").alias("n_tails"),
+            F.count_if("is_head").alias("n_edges"),
+            F.expr("count_if(is_new AND is_head) AS n_heads"),
+            F.expr("count_if(is_new AND NOT is_head) AS n_tails"),
             F.count_distinct("source").cast("int").alias("n_sources"),
             F.count_if("sole").alias("n_sole_edges"),
         )

@@ -11,7 +11,10 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def measured_work(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """After the block, the result has the ``rows_read``, ``rows_shuffled`` and ``rows_written``."""
+    """After the block, the result has the ``rows_read``, ``rows_shuffled`` and ``rows_written``.
+
+    It also has the ``bytes_shuffled``, and the ``most_tasks`` that one stage had.
+    """
     context, work = spark.sparkContext._jsc.sc(), SimpleNamespace()
     first = context.dagScheduler().numTotalJobs()
     yield work
@@ -23,3 +26,5 @@ def measured_work(spark: SparkSession) -> Iterator[SimpleNamespace]:
     work.rows_read = sum(stage.inputRecords() for stage in stages)
     work.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
     work.rows_written = sum(stage.outputRecords() for stage in stages)
+    work.bytes_shuffled = sum(stage.shuffleWriteBytes() for stage in stages)
+    work.most_tasks = max((stage.numTasks() for stage in stages), default=0)

@@ -75,3 +75,13 @@ def test_a_move_between_communities_shuffles_each_link_once(spark, monkeypatch,
     monkeypatch.setattr(communities, "_move", measured_move)
     assert communities.find_communities(links, tolerance=1).count() == 200
     assert max(shuffled) < 1.5 * links.count()
+
+
+def test_the_paper_index_takes_more_tasks_for_more_edges(spark, graph, monkeypatch):
+    monkeypatch.setattr(papers, "_EDGE_BYTES_PER_TASK", 2000, raising=False)
+    with measured_work(spark) as work:
+        found = {paper: counts for paper, *counts in papers.paper_index(graph.edges).collect()}
+    n_tails = graph.edges.select("tail_ontology_id").distinct().count()
+    assert found["all"] == [N_EDGES, N_NODES, n_tails, 2, N_EDGES // 4]
+    assert found["0"] == [7, 2, 7, 2, 0]
+    assert work.most_tasks > 30
