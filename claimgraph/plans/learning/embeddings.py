@@ -7,16 +7,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimgraph.operators.adjacency import Adjacency
 from claimgraph.operators.graph import Graph
-from claimgraph.operators.joins import skew_join
+from claimgraph.operators.joins import probe_join
 from claimgraph.operators.network import Network
-from claimgraph.scratch import materialize, release
+from claimgraph.scratch import materialize
+
+
+def _divided(vectors: DataFrame, axes: Sequence[str], divisor: str) -> DataFrame:
+    scaled = {x: F.col(x) / F.col("divisor") for x in axes}
+    return vectors.withColumn("divisor", F.expr(divisor)).withColumns(scaled).drop("divisor")
 
 
 def _unit_length(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
-    length = F.expr(f"sqrt({' + '.join(f'{x} * {x}' for x in axes)})")
-    scaled = (f"{x} / length AS {x}" for x in axes)
-    return vectors.withColumn("length", length).selectExpr("vertex", "degree", *scaled)
+    return _divided(vectors, axes, f"sqrt({' + '.join(f'{x} * {x}' for x in axes)})")
+
+
+def _random_points(rows: DataFrame, vertex: str, axes: Sequence[str]) -> DataFrame:
+    point = (f"xxhash64({vertex}, {i}) / 1e19 AS {x}" for i, x in enumerate(axes))
+    return _unit_length(rows.selectExpr("*", *point), axes)
+
+
+def _blended(links: DataFrame, receiver: str, degree: str, axes: Sequence[str]) -> DataFrame:
+    """The next vectors, from links that have the vector and the ``degree`` of their other end."""
+    weighted = _divided(links, axes, f"if(src = dst, 1D, log1p({degree}))")
+    sums = weighted.groupBy(receiver).agg(F.count("*") - 1, *map(F.sum, axes))
+    return _unit_length(sums.toDF("vertex", "degree", *axes), axes)
 
 
 def node_embeddings(graph: Graph, dimensions: int = 32, steps: int = 3) -> DataFrame:
@@ -25,17 +41,20 @@ def node_embeddings(graph: Graph, dimensions: int = 32, steps: int = 3) -> DataF
     Each node starts at a random point and repeatedly moves to a blend of itself and its
     neighbours. A neighbour counts less by the logarithm of its degree, so that hubs do not draw
     all vectors together. Every step is one join and one sum, and no model is held in one place.
+    In the first, no vector travels: each node works out its neighbours' points from their numbers.
     """
     network = Network.of(graph)
     axes = [f"x{i}" for i in range(dimensions)]
-    degrees = network.links.groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("degree"))
-    random_point = (f"xxhash64(vertex, {i}) / 1e19 AS {x}" for i, x in enumerate(axes))
-    vectors = materialize(_unit_length(degrees.selectExpr("*", *random_point), axes))
-    for _ in range(steps):
-        sent = vectors.selectExpr("vertex AS src", *(f"{x} / log1p(degree) AS {x}" for x in axes))
-        received = skew_join(network.links, sent, ["src"]).selectExpr("dst", "0", *axes)
-        blended = vectors.union(received).groupBy("vertex").sum("degree", *axes)
-        earlier, vectors = vectors, materialize(_unit_length(blended.toDF(*vectors.columns), axes))
-        release(earlier)
+    degrees = materialize(network.links.groupBy("src").count().toDF("vertex", "degree"))
+    vectors = _random_points(degrees, "vertex", axes)
+    if steps > 0:
+        ends = degrees.toDF("dst", "dst_degree")
+        to_others = probe_join(network.links, ends, ["dst"])
+        links = Adjacency(ends.selectExpr("dst AS src", "*").unionByName(to_others), degrees)
+        around = _random_points(links.send(degrees.selectExpr("vertex AS src")), "dst", axes)
+        vectors = _blended(around, "src", "dst_degree", axes)
+        for _ in range(1, steps):
+            sent = links.send(vectors.withColumnRenamed("vertex", "src"))
+            vectors = _blended(sent, "dst", "degree", axes)
     embedding = F.array(*axes).alias("embedding")
     return network.vertices.join(vectors, "vertex").select("ontology_id", "node_type", embedding)

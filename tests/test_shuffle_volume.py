@@ -77,6 +77,14 @@ def test_a_move_between_communities_shuffles_each_link_once(spark, monkeypatch,
     assert max(shuffled) < 1.5 * links.count()
 
 
+def test_no_vector_is_shuffled_in_the_first_step_of_embedding(spark, graph, no_broadcasts):
+    with measured_work(spark) as work:
+        found = node_embeddings(graph, steps=1).collect()
+    assert len(found) == N_NODES
+    assert all(sum(x * x for x in row.embedding) == pytest.approx(1) for row in found)
+    assert work.bytes_shuffled < N_EDGES * 32 * 8
+
+
 def test_the_paper_index_takes_more_tasks_for_more_edges(spark, graph, monkeypatch):
     monkeypatch.setattr(papers, "_EDGE_BYTES_PER_TASK", 2000, raising=False)
     with measured_work(spark) as work:
