@@ -77,6 +77,17 @@ def test_a_move_between_communities_shuffles_each_link_once(spark, monkeypatch,
     assert max(shuffled) < 1.5 * links.count()
 
 
+def test_hubs_with_many_lists_join_the_same_communities(spark, monkeypatch):
+    pairs = [pair for start in (0, 6, 12) for pair in combinations(range(start, start + 6), 2)]
+    pairs += [(n, 18) for n in range(15)]
+    links = both_ways(materialize(frame(spark, "low bigint, high bigint", pairs)))
+    plain = bag(communities.find_communities(links, tolerance=0.05))
+    monkeypatch.setattr(adjacency, "_LIST_SIZE", 4)
+    monkeypatch.setattr(communities, "_HUB_DEGREE", 5)
+    assert bag(communities.find_communities(links, tolerance=0.05)) == plain
+    assert max(Counter(community for _, community in plain).values()) > 1
+
+
 def test_no_vector_is_shuffled_in_the_first_step_of_embedding(spark, graph, no_broadcasts):
     with measured_work(spark) as work:
         found = node_embeddings(graph, steps=1).collect()
