@@ -13,13 +13,17 @@ from __future__ import annotations
 
 import logging
 import math
+from functools import partial
 from itertools import count
+from types import SimpleNamespace
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from claimgraph.operators.adjacency import Adjacency
-from claimgraph.operators.joins import probe_join, skew_join
+from claimgraph.operators.joins import probe_join, skew_join, union_all
+from claimgraph.operators.link_blocks import LinkBlocks, run_starts
 from claimgraph.scratch import materialize, materialize_measured, release
 
 log = logging.getLogger(__name__)
@@ -30,93 +34,165 @@ TOLERANCE = 0.001
 _PERCENT_MOVING = 65
 # While a larger share moves, nearly every vertex has a moving neighbour, and all are weighed anew.
 _FEW_MOVING = 0.05
-# Above this degree, the offers to a vertex are not brought to one task.
+# Above this degree, the links to a vertex are not brought to one task.
 _HUB_DEGREE = 2**16
 
+_ALL_STIR = ("true AS stirs_itself", "true AS stirs_others")
+_OPTIONS = (
+    "vertex bigint, degree bigint, community bigint, volume bigint, weight bigint, "
+    "home boolean, stirs boolean"
+)
+_FAVOURITES = (
+    "vertex bigint, degree bigint, own bigint, outward bigint, home_volume bigint, "
+    "better array<bigint>"
+)
+_CROSSINGS = "low bigint, high bigint, weight bigint"
+
 
 def _volumes(members: DataFrame) -> DataFrame:
     return members.groupBy("community").agg(F.expr("sum(degree) AS volume"))
 
 
-def _packed(links: DataFrame, members: DataFrame) -> Adjacency:
-    degrees = members.selectExpr("vertex AS dst", "degree")
-    hubs = materialize(degrees.where(F.col("degree") > _HUB_DEGREE))
-    marked = probe_join(links, hubs, ["dst"], "left").fillna({"degree": 0})
-    homes = degrees.selectExpr("dst AS src", "dst", "0L AS weight", "degree")
-    return Adjacency(homes.unionByName(marked), members)
+def _favourites(option: SimpleNamespace, total: int) -> pa.Table:
+    """Each vertex with its ``own`` community, and those that tie for being ``better``."""
+    home, starts = option.home, run_starts(option.vertex)
+
+    def per_vertex(operation: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return np.repeat(operation.reduceat(values, starts), np.diff(starts, append=len(values)))
+
+    others = option.volume - home * option.degree
+    gain = option.weight - option.degree.astype(float) * others / total
+    leads = gain == per_vertex(np.maximum, gain)
+    leaves = per_vertex(np.logical_or, option.stirs) & ~per_vertex(np.logical_or, leads & home)
+    better = np.flatnonzero(leads & leaves)
+    offsets = np.r_[better.searchsorted(starts), len(better)].astype(np.int32)
+    return pa.table(
+        dict(
+            vertex=option.vertex[home],
+            degree=option.degree[home],
+            own=option.community[home],
+            outward=np.add.reduceat(option.weight * ~home, starts),
+            home_volume=option.volume[home],
+            better=pa.ListArray.from_arrays(offsets, option.community[better]),
+        )
+    )
+
 
+def _crossings(option: SimpleNamespace) -> pa.Table:
+    """The weight that comes to each vertex from a community with a lower label than its own."""
+    own = option.community[option.home][option.vertex[option.home].searchsorted(option.vertex)]
+    rises = option.community < own
+    return pa.table(dict(low=option.community[rises], high=own[rises], weight=option.weight[rises]))
 
-def _weighed(offers: DataFrame, total: int, to_hubs: bool) -> DataFrame:
-    """Each vertex with its ``own`` and its ``best`` community.
 
-    A task has hardly two offers for an ordinary vertex, so these are shuffled once and as they are.
-    Those for a hub are first added up in each task, and then compared in each.
+class _Level:
+    """A network, and its vertices each ``alone`` in a community, given their degrees as ``sizes``.
+
+    The links to an ordinary vertex lie in its block, where it makes its choice. Those to a hub lie
+    with their senders. They are added up there, and the sums are compared across tasks.
     """
-    options = (
-        (offers if to_hubs else offers.repartition("vertex"))
-        .groupBy("vertex", "community", "volume")
-        .agg(
+
+    def __init__(self, links: DataFrame, sizes: DataFrame, n_links: int):
+        is_hub = F.col("degree") > _HUB_DEGREE
+        self.alone, found = materialize_measured(
+            _each_alone(sizes), n_hubs=F.count_if(is_hub), n_others=F.count_if(~is_hub)
+        )
+        degrees = self.alone.selectExpr("vertex AS dst", "degree")
+        if found["n_hubs"]:
+            links = probe_join(links, materialize(degrees.where(is_hub)), ["dst"], "left")
+        homes = degrees.selectExpr("dst AS src", "dst", "0L AS weight", "degree")
+        links = union_all([homes, links]).fillna({"degree": 0})
+        size = n_links + found["n_hubs"] + found["n_others"]
+        self._plain = LinkBlocks(links.where(~is_hub), "dst", size) if found["n_others"] else None
+        self._to_hubs = LinkBlocks(links.where(is_hub), "src", size) if found["n_hubs"] else None
+
+    def weighed(self, members: DataFrame, total: int) -> DataFrame:
+        """Each vertex with its ``own`` and its ``best`` community."""
+        parts = []
+        if self._plain:
+            drawn = "array_max(transform(better, one -> (xxhash64(one) AS lot, one AS one))).one"
+            chosen = self._plain.options(members, partial(_favourites, total=total), _FAVOURITES)
+            parts.append(chosen.selectExpr("*", f"coalesce({drawn}, own) AS best").drop("better"))
+        if self._to_hubs:
+            gain = f"weight - double(degree) * (volume - if(home, degree, 0)) / {total}"
+            preference = f"struct({gain}, home, xxhash64(community))"
+            own = "max(if(home, community, NULL))"
+            choice = (
+                f"if(bool_or(stirs), max_by(community, {preference}), {own}) AS best",
+                f"{own} AS own",
+                "sum(if(home, 0, weight)) AS outward",
+                "sum(if(home, volume, 0)) AS home_volume",
+            )
+            hubs = self._hub_options(members).groupBy("vertex", "degree")
+            parts.append(hubs.agg(*map(F.expr, choice)))
+        return union_all(parts)
+
+    def contracted(self, members: DataFrame) -> _Level:
+        """The network whose vertices are the communities of ``members``."""
+        members, parts = members.selectExpr("*", *_ALL_STIR), []
+        if self._plain:
+            parts.append(self._plain.options(members, _crossings, _CROSSINGS))
+        if self._to_hubs:
+            hubs = members.where(F.col("degree") > _HUB_DEGREE)
+            hubs = materialize(hubs.selectExpr("vertex", "community AS high"))
+            met = probe_join(self._hub_options(members), hubs, ["vertex"])
+            parts.append(met.selectExpr("community AS low", "high", "weight").where("low < high"))
+        summed = union_all(parts).groupBy("low", "high").agg(F.sum("weight").alias("weight"))
+        pairs, found = materialize_measured(summed, n=F.count("*"))
+        forth, back = (f"({a} src, {b} dst, weight)" for a, b in (("low", "high"), ("high", "low")))
+        between = pairs.selectExpr(f"inline(array({forth}, {back}))")
+        level = _Level(between, _volumes(members), 2 * found["n"])
+        release(pairs)
+        return level
+
+    def release(self) -> None:
+        for blocks in filter(None, (self._plain, self._to_hubs)):
+            blocks.release()
+
+    def _hub_options(self, members: DataFrame) -> DataFrame:
+        in_blocks = self._to_hubs.options(members, lambda option: pa.table(vars(option)), _OPTIONS)
+        return in_blocks.groupBy("vertex", "degree", "community", "volume").agg(
             F.sum("weight").alias("weight"),
-            F.max("degree").alias("degree"),
-            F.expr("bool_or(weight = 0) AS home"),
+            F.bool_or("home").alias("home"),
             F.bool_or("stirs").alias("stirs"),
         )
-    )
-    if not to_hubs:
-        options = options.withColumn("degree", F.max("degree").over(Window.partitionBy("vertex")))
-    gain = f"weight - double(degree) * (volume - if(home, degree, 0)) / {total}"
-    preference = f"struct({gain}, home, xxhash64(community))"
-    own = "max(if(home, community, NULL))"
-    return options.groupBy("vertex").agg(
-        F.max("degree").alias("degree"),
-        F.expr(f"if(bool_or(stirs), max_by(community, {preference}), {own}) AS best"),
-        F.expr(f"{own} AS own"),
-        F.expr("sum(if(home, 0, weight)) AS outward"),
-        F.expr("sum(if(home, volume, 0)) AS home_volume"),
-    )
 
 
 def _move(
-    links: Adjacency, members: DataFrame, total: int, turn: int, few_moving: bool
+    level: _Level, members: DataFrame, total: int, turn: int, few_moving: bool
 ) -> tuple[DataFrame, float, float]:
     """One simultaneous move: the new members, the old modularity, and the share that moved.
 
     With ``few_moving``, a vertex stays unless it wanted to move last turn or saw a neighbour move.
     """
-    last_turn = ("moved", "restless") if few_moving else ()
-    senders = members.selectExpr("vertex AS src", "community", *last_turn)
-    stirs = "if(weight = 0, restless, moved)" if few_moving else "true"
-    offers = links.send(skew_join(senders, _volumes(members), ["community"])).selectExpr(
-        "dst AS vertex", "community", "volume", "weight", "degree", f"{stirs} AS stirs"
-    )
-    is_hub = F.col("degree") > _HUB_DEGREE
-    weighed = _weighed(offers.where(~is_hub), total, to_hubs=False)
-    if links.most_degree > _HUB_DEGREE:
-        weighed = weighed.union(_weighed(offers.where(is_hub), total, to_hubs=True))
+    stirs = ("restless AS stirs_itself", "moved AS stirs_others") if few_moving else _ALL_STIR
     moves = f"best != own AND pmod(xxhash64(vertex, degree, {turn}), 100) < {_PERCENT_MOVING}"
-    moved, before = materialize_measured(
-        weighed.selectExpr(
-            *("vertex", "degree", "outward", "home_volume"),
-            f"if({moves}, best, own) AS community",
-            f"{moves} AS moved",
-            "best != own AS restless",
-        ),
-        outward=F.sum("outward"),
-        expected=F.expr("sum(CAST(degree AS decimal(19, 0)) * home_volume)"),
-        moving=F.expr("sum(if(moved, degree, 0))"),
+    decided = level.weighed(members.selectExpr("*", *stirs), total).selectExpr(
+        *("vertex", "degree", "outward", "home_volume"),
+        f"if({moves}, best, own) AS community",
+        f"{moves} AS moved",
+        "best != own AS restless",
     )
+    sums = Observation()
+    observed = decided.observe(
+        sums,
+        F.expr("sum(outward) AS outward"),
+        F.expr("sum(CAST(degree AS decimal(19, 0)) * home_volume) AS expected"),
+        F.expr("sum(if(moved, degree, 0)) AS moving"),
+    )
+    moved, before = materialize(observed.drop("outward", "home_volume")), sums.get
     modularity = 1 - before["outward"] / total - int(before["expected"]) / total**2
     return moved, modularity, before["moving"] / total
 
 
 def _settle(
-    links: Adjacency, start: DataFrame, total: int, tolerance: float
+    level: _Level, start: DataFrame, total: int, tolerance: float
 ) -> tuple[DataFrame, bool]:
     """The members once a move gains less than ``tolerance``, and whether any gained more."""
     members = start.select("vertex", "degree", "community")
     previous, reached, moving = members, -math.inf, 1.0
     for turn in count():
-        moved, modularity, moving = _move(links, members, total, turn, moving < _FEW_MOVING)
+        moved, modularity, moving = _move(level, members, total, turn, moving < _FEW_MOVING)
         log.debug("modularity %.3f after %d moves", modularity, turn)
         if modularity - reached < tolerance:
             release(moved)
@@ -130,36 +206,28 @@ def _each_alone(sizes: DataFrame) -> DataFrame:
     return sizes.toDF("vertex", "degree").selectExpr("*", "vertex AS community")
 
 
-def _contract(links: Adjacency, members: DataFrame, merged: DataFrame) -> Adjacency:
-    """The links between communities, which are the vertices of ``merged``."""
-    sent = links.send(members.selectExpr("vertex AS src", "community AS src_community"))
-    labels = members.selectExpr("vertex AS dst", "community AS dst_community")
-    labelled = probe_join(sent.where("src < dst"), labels, ["dst"])
-    ends = [F.least("src_community", "dst_community"), F.greatest("src_community", "dst_community")]
-    pairs = labelled.where("src_community != dst_community").groupBy(*ends).sum("weight")
-    forth, back = (f"({a} src, {b} dst, weight)" for a, b in (("low", "high"), ("high", "low")))
-    between = pairs.toDF("low", "high", "weight").selectExpr(f"inline(array({forth}, {back}))")
-    return _packed(between, merged)
-
-
 def find_communities(links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    """A ``community`` label for each ``vertex`` of a network, given its links both ways."""
+    """A ``community`` label for each ``vertex`` number of a network, given its links both ways."""
+    links = links.selectExpr("bigint(src) AS src", "bigint(dst) AS dst", "1L AS weight")
     degrees, found = materialize_measured(
         links.groupBy("src").agg(F.count("*").alias("degree")), total=F.sum("degree")
     )
     total = found["total"]
     if not total:
         return _each_alone(degrees).select("vertex", "community")
-    finest = _packed(links.selectExpr("src", "dst", "1L AS weight"), _each_alone(degrees))
+    finest = _Level(links, degrees, total)
 
-    members, gaining = _settle(finest, _each_alone(degrees), total, tolerance)
+    members, gaining = _settle(finest, finest.alone, total, tolerance)
     level, labels = finest, members
     while gaining:
-        alone = _each_alone(_volumes(members))
-        level = _contract(level, members, alone)
-        members, gaining = _settle(level, alone, total, tolerance)
+        finer, level = level, level.contracted(members)
+        if finer is not finest:
+            finer.release()
+        members, gaining = _settle(level, level.alone, total, tolerance)
         merged = members.selectExpr("vertex AS part", "community")
         parts = labels.selectExpr("vertex", "degree", "community AS part")
         labels = skew_join(parts, merged, ["part"]).drop("part")
     refined, _ = _settle(finest, materialize(labels), total, tolerance)
+    for held in {finest, level}:
+        held.release()
     return refined.select("vertex", "community")
