@@ -8,6 +8,7 @@ import pytest
 
 from claimgraph.model import QUESTION_SCHEMA
 from claimgraph.plans.questions.forms import form_lookups
+from claimgraph.plans.registry import all_queries
 from claimgraph.sources.store import open_graph
 from claimgraph.sources.tables import read_table
 from claimgraph.streaming.questions import look_up_questions, saved_contexts
@@ -64,3 +65,16 @@ def test_streamed_questions_shuffle_no_row_per_letter_of_a_name(spark, folder, t
     saved = saved_contexts(spark, output).read()
     assert bag(saved["question_id", "n_results"]) == for_each_question(1)
     assert work.rows_shuffled < N_LETTERS / 4
+
+
+@pytest.mark.parametrize(
+    ("query", "column", "value"),
+    [
+        ("free_text_contexts", "n_results", 1),
+    ],
+)
+def test_no_row_is_shuffled_per_letter_of_a_name(spark, folder, query, column, value):
+    with measured_work(spark) as work:
+        found = bag(all_queries()[query](spark, folder)["question_id", column])
+    assert found == for_each_question(value)
+    assert work.rows_shuffled < N_LETTERS / 4
