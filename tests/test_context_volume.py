@@ -74,6 +74,7 @@ def test_streamed_questions_shuffle_no_row_per_letter_of_a_name(spark, folder, t
         ("answer_questions", "n_results", 1),
         ("question_contexts", "n_results", 1),
         ("answer_prompts", "n_context", 1),
+        ("answer_citation_check", "verdict", "in_context"),
     ],
 )
 def test_no_row_is_shuffled_per_letter_of_a_name(spark, folder, query, column, value):
