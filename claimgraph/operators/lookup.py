@@ -18,6 +18,7 @@ from claimgraph.operators.joins import (
     fits_broadcast,
     probe_join,
     sift,
+    sift_by_value,
     sifted_join,
     skew_join,
     union_all,
@@ -164,7 +165,10 @@ class LookupBatch:
         hits = match(self._graph.nodes, self._valid.select("search.term").distinct())
         hits = skew_join(hits, terms, ["term"])
         at_end = Window.partitionBy("ontology_id", "direction")
-        hits = materialize(hits.withColumn("n_terms", F.count("*").over(at_end)))
+        hits, found = materialize_measured(
+            hits.withColumn("n_terms", F.count("*").over(at_end)), most_terms=F.max("n_terms")
+        )
+        self._most_terms = found["most_terms"] or 0
         self._hits = hits.withColumn("end", F.struct("ontology_id", "direction"))
 
     def within(self, part: Graph) -> LookupBatch:
@@ -235,8 +239,11 @@ class LookupBatch:
     def _max_depth(at_most: int = NO_LIMIT) -> Column:
         return F.expr(f"least(max(depth), {at_most}) AS depth")
 
-    def _edges_at(self, hits: DataFrame, *keep: str) -> DataFrame:
-        """The edges at each ``end`` in ``hits``, once for all its terms, and perhaps others."""
+    def _edges_at(self, hits: DataFrame, *keep: str, filtered: bool = True) -> DataFrame:
+        """The edges at each ``end`` in ``hits``, once for all its terms, and perhaps others.
+
+        If they are ``filtered``, those whose predicate no term at the end asks for may be left out.
+        """
         both_ways = self._graph.edges.withColumn("direction", F.explode(F.lit(list(ENDS))))
         near = _by_direction("head_ontology_id", "tail_ontology_id", "ontology_id")
         edges = both_ways.selectExpr(
@@ -247,10 +254,15 @@ class LookupBatch:
             *keep,
         )
         far = node_as_end(self._graph.nodes, "far", "name")
-        return skew_join(sift(edges, hits, "end"), far, ["far_ontology_id"])
+        if filtered:
+            edges = sift_by_value(edges, hits.select("end", "sole.predicate"), "end", "predicate")
+        else:
+            edges = sift(edges, hits, "end")
+        return skew_join(edges, far, ["far_ontology_id"])
 
     def _search_counts(self) -> DataFrame:
-        per_node = self._edges_at(self._hits).groupBy("end", "predicate", "source").count()
+        edges = self._edges_at(self._hits, filtered=False)
+        per_node = edges.groupBy("end", "predicate", "source").count()
         per_term = sifted_join(per_node, self._hits.select("end", "term", "direction"), "end")
         return _with_searches(per_term).groupBy("search").agg(F.sum("count").alias("n_matches"))
 
@@ -271,6 +283,19 @@ class LookupBatch:
             _by_direction("far_name", "name", "tail_name"),
         )
 
+    def _trimmed_matches(self, hits: DataFrame, deepest: Collection[int]) -> DataFrame:
+        """``_by_term`` for only the first edges of each end, predicate and source."""
+        depths = hits.groupBy("end").agg(self._max_depth())
+        # Within one of these groups, the order of matches comes down to that of the far ends.
+        trimmed = top_rows_to_depth(
+            skew_join(self._edges_at(hits), depths, ["end"]),
+            ["end", "predicate", "source"],
+            ["far_name", "far_ontology_id"],
+            deepest,
+        )
+        matches = self._by_term(materialize(trimmed.drop("depth")), hits, "place")
+        return matches.where("place <= depth").drop("place")
+
     def _leading_matches(self, deepest: Collection[int]) -> DataFrame:
         """The first matches of each term for every predicate and source, as far as ``deepest``.
 
@@ -279,18 +304,9 @@ class LookupBatch:
         hits = self._hits.withColumn("depth", F.least("depth", F.lit(max(deepest))))
         has_many = F.col("n_terms") > _FEW_TERMS
         shared, other = hits.where(has_many), hits.where(~has_many)
-        depths = shared.groupBy("end").agg(self._max_depth())
-        # Within one of these groups, the order of matches comes down to that of the far ends.
-        trimmed = top_rows_to_depth(
-            skew_join(self._edges_at(shared), depths, ["end"]),
-            ["end", "predicate", "source"],
-            ["far_name", "far_ontology_id"],
-            deepest,
-        )
-        at_shared = self._by_term(materialize(trimmed.drop("depth")), shared, "place")
-        matches = self._by_term(self._edges_at(other), other).unionByName(
-            at_shared.where("place <= depth").drop("place")
-        )
+        matches = self._by_term(self._edges_at(other), other)
+        if self._most_terms > _FEW_TERMS:
+            matches = matches.unionByName(self._trimmed_matches(shared, deepest))
         search = f"if(sole IS NULL, {_search()}, {_search('sole.predicate', 'sole.source')}) search"
         matches = matches.selectExpr(search, "sole IS NOT NULL AS is_sole", "depth", *MATCH_ORDER)
         return materialize(top_rows_to_depth(matches, ["search"], MATCH_ORDER, deepest, "row_no"))

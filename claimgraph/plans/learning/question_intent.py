@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimgraph.functions.text import fold
 from claimgraph.model import ENDS, PREDICATES
-from claimgraph.operators.joins import probe_join, spread
+from claimgraph.operators.joins import fits_broadcast, probe_join, spread
 from claimgraph.scratch import materialize, materialize_measured
 
 HOLD_OUT_EVERY = 5
@@ -24,6 +24,8 @@ _CLASSES = {"direction": ENDS, "predicate": (ANY_PREDICATE, *PREDICATES)}
 _PRIOR_EXAMPLES = 10
 # Scores are whole numbers of this unit, so that their sums do not depend on the order of the rows.
 _UNIT = 1e-6
+# Phrases in at least this share of the examples are few, however many examples there are.
+_COMMON_SHARE = 0.001
 
 
 def has_intent() -> Column:
@@ -62,6 +64,15 @@ def _likeliest(classes: Sequence[str], priors: Mapping[str, float]) -> Column:
     return F.array_max(F.array(*options))["col2"] if options else F.lit(classes[0])
 
 
+def _with_evidence(uses: DataFrame, model: DataFrame, n_examples: int) -> DataFrame:
+    """``uses`` with the model's row for their phrase. Those of common phrases are not shuffled."""
+    if fits_broadcast(model):
+        return probe_join(uses, model, ["phrase"], "left")
+    common = F.broadcast(model.where(F.col("n_uses") >= _COMMON_SHARE * n_examples))
+    rare = probe_join(uses.join(common, "phrase", "left_anti"), model, ["phrase"], "left")
+    return uses.join(common, "phrase").unionByName(rare)
+
+
 def predicted_intents(questions: DataFrame, labelled: Column | None = None) -> DataFrame:
     """Every question with the direction and predicate that its text alone suggests.
 
@@ -88,10 +99,11 @@ def predicted_intents(questions: DataFrame, labelled: Column | None = None) -> D
         return (F.ln(lift) / _UNIT).cast("bigint").alias(name)
 
     uses = rows.withColumn("phrase", F.explode_outer("phrases")).drop("phrases")
-    model = uses.where("trains").groupBy("phrase").agg(F.count("*"), *map(evidence, priors))
+    n_uses = F.count("*").alias("n_uses")
+    model = uses.where("trains").groupBy("phrase").agg(n_uses, *map(evidence, priors))
     key = ["question_id", "labelled", "held_out"]
     scores = (
-        probe_join(uses.select(*key, "phrase"), materialize(model), ["phrase"], "left")
+        _with_evidence(uses.select(*key, "phrase"), materialize(model), n_examples)
         .groupBy(*key)
         .agg(F.count("*"), *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in priors))
     )
