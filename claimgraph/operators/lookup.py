@@ -16,6 +16,7 @@ from claimgraph.operators.graph import Graph, node_as_end
 from claimgraph.operators.joins import (
     TILE_SIDE,
     fits_broadcast,
+    join_aggregates,
     probe_join,
     sift,
     sift_by_value,
@@ -190,16 +191,13 @@ class LookupBatch:
         """Every lookup with ``n_results``, its number of matches, and the first as ``context``."""
         entry = F.struct("row_no", F.struct(*CONTEXT_FIELDS).alias("match"))
         first = F.sort_array(F.collect_list(F.when(F.col("row_no") <= CONTEXT_ROWS, entry)))
-        found = (
-            self._first_matches(self._valid, _RANKED_RESULTS)
-            .groupBy("search")
-            .agg(first["match"].alias("context"), F.count("*").alias("n_found"))
-        )
+        found, n_found = self._first_matches(self._valid, _RANKED_RESULTS), F.count("row_no")
         if max(self._deepest, default=0) > _RANKED_RESULTS:
             deep = self._narrowed(self._graph, self._hits.where(F.col("depth") > _RANKED_RESULTS))
-            found = found.join(deep._search_counts(), "search", "left")
-            found = found.withColumn("n_found", F.coalesce("n_matches", "n_found"))
-        return skew_join(self._lookups, found, ["search"], "left").selectExpr(
+            found = union_all([found, deep._search_counts()])
+            n_found = F.coalesce(F.max("n_matches"), n_found)
+        aggregates = first["match"].alias("context"), n_found.alias("n_found")
+        return join_aggregates(self._lookups, found, "search", *aggregates).selectExpr(
             *self._passed_on,
             "least(coalesce(n_found, 0), depth) AS n_results",
             f"slice(coalesce(context, array()), 1, int(least(depth, {CONTEXT_ROWS}))) AS context",

@@ -65,3 +65,12 @@ def test_the_usual_wording_of_questions_is_not_shuffled(spark):
         found = bag(predicted_intents(questions)["predicted_direction", "predicted_predicate"])
     assert found == bag([("head", "CAUSES"), ("tail", "TREATS")] * (n_questions // 2))
     assert work.rows_shuffled < 16 * n_questions
+
+
+def test_contexts_are_joined_to_their_lookups_where_they_are_made(spark, graph):
+    lookups = [(n, "<0001>" if n % 3 else None, "head", "RARE", None, 2) for n in range(3000)]
+    contexts = LookupBatch(frame(spark, LOOKUPS, lookups), graph).contexts()
+    plan = contexts._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(_route" not in plan.partition("collect_list")[0]
+    found = bag(contexts.select("id", "n_results", "context.evidence"))
+    assert found == bag((n, 2, papers_of(1, 2)) if n % 3 else (n, 0, []) for n in range(3000))
