@@ -74,3 +74,27 @@ def test_contexts_are_joined_to_their_lookups_where_they_are_made(spark, graph):
     assert "Exchange hashpartitioning(_route" not in plan.partition("collect_list")[0]
     found = bag(contexts.select("id", "n_results", "context.evidence"))
     assert found == bag((n, 2, papers_of(1, 2)) if n % 3 else (n, 0, []) for n in range(3000))
+
+
+@pytest.mark.parametrize(("max_rows", "n_results"), [(None, 1000), (300, 300)])
+def test_deep_lookups_store_only_the_matches_of_their_context(spark, graph, max_rows, n_results):
+    batch = of_each_head(spark, graph, None, max_rows)
+    with measured_work(spark) as work:
+        found = bag(batch.contexts().select("id", "n_results", "context.evidence"))
+    assert found == bag((n, n_results, papers_of(n, 20)) for n in range(N_HEADS))
+    assert work.rows_written <= 2 * 20 * N_HEADS
+
+
+def test_lookups_of_one_term_count_beyond_their_context(spark, graph):
+    asked = [(1, None, None), (1, "COMMON", 150), (1, "RARE", 25), (2, None, 90), (2, "COMMON", 21)]
+    lookups = [(n, f"<{h:04}>", "head", p, None, limit) for n, (h, p, limit) in enumerate(asked)]
+    contexts = LookupBatch(frame(spark, LOOKUPS, lookups), graph).contexts()
+    assert bag(contexts.select("id", "n_results", "context.evidence")) == bag(
+        [
+            (0, 1000, papers_of(1, 20)),
+            (1, 150, papers_of(1, 23)[3:]),
+            (2, 3, papers_of(1, 3)),
+            (3, 90, papers_of(2, 20)),
+            (4, 21, papers_of(2, 23)[3:]),
+        ]
+    )
