@@ -4,6 +4,7 @@ import pytest
 
 from claimgraph.model import EDGE_KEY
 from claimgraph.operators.graph import Graph
+from claimgraph.operators.joins import skew_join
 from claimgraph.operators.lookup import LookupBatch
 from claimgraph.plans.learning.question_intent import predicted_intents
 from claimgraph.scratch import materialize
@@ -98,3 +99,13 @@ def test_lookups_of_one_term_count_beyond_their_context(spark, graph):
             (4, 21, papers_of(2, 23)[3:]),
         ]
     )
+
+
+def test_a_shuffled_join_adds_few_bytes_to_a_row(spark):
+    n_rows, shuffled = 100_000, []
+    left, right = spark.range(n_rows), spark.range(0, 2 * n_rows, 2)
+    for joined in (left.join(right, "id"), skew_join(left, right, ["id"])):
+        with measured_work(spark) as work:
+            assert joined.count() == n_rows // 2
+        shuffled.append(work.bytes_shuffled / work.rows_shuffled)
+    assert shuffled[1] - shuffled[0] < 6
