@@ -7,6 +7,7 @@ from claimgraph.operators.graph import Graph
 from claimgraph.operators.joins import skew_join
 from claimgraph.operators.lookup import LookupBatch
 from claimgraph.plans.learning.question_intent import predicted_intents
+from claimgraph.plans.questions.answering import citation_verdicts
 from claimgraph.scratch import materialize
 from tests.support.metrics import measured_work
 from tests.support.tables import bag, frame
@@ -109,3 +110,18 @@ def test_a_shuffled_join_adds_few_bytes_to_a_row(spark):
             assert joined.count() == n_rows // 2
         shuffled.append(work.bytes_shuffled / work.rows_shuffled)
     assert shuffled[1] - shuffled[0] < 6
+
+
+def test_papers_that_no_answer_cites_are_not_shuffled(spark, graph):
+    # The answer and its papers are made up.
+    answers = spark.range(1).selectExpr(
+        "id AS question_id",
+        "'ok' AS status",
+        "array(struct('1000001' AS evidence)) AS context",
+        "'See 1000001, 1000002 and 9999999.' AS answer",
+    )
+    with measured_work(spark) as work:
+        found = bag(citation_verdicts(answers, graph.edges)["paper", "verdict"])
+    verdicts = {"1000001": "in_context", "1000002": "in_graph", "9999999": "unknown"}
+    assert found == bag(verdicts.items())
+    assert work.rows_shuffled < N_EDGES / 100
