Pool a statement's papers in the shuffle of its totals

Symptom: pooled_evidence shuffled 350 MB for 56 MB of input.
Evidence: Two shuffles of 131 and 155 MB carried about one row per paper, each repeating the statement's names, next to 63 MB for the totals.
Fix: Send whole evidence cells along with the totals and split them afterwards. Statements with over 256 KB of evidence are found first and still spread by paper, so their repeats do not land in one task.
Effect: at 1 GB of input CPU 1170 -> 745 s, shuffle 4.38 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.12 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 5091 -> 2462 s, shuffle 26.64 -> 7.65 GB, spill 3.49 -> 0.00 GB, read 4.02 -> 6.98 GB, longest task 59 -> 33 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1202 -> 917 s, shuffle 4.27 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.44 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from claimgraph.catalog import EXPOSURE, SOURCES, Dumps
 from claimgraph.functions.predicates import ACTION_VERBS, CURATOR_LABELS
-from claimgraph.functions.text import decimal_number, sorted_list, split_list, whole_number
+from claimgraph.functions.text import (
+    decimal_number,
+    join_list,
+    sorted_list,
+    split_list,
+    whole_number,
+)
+from claimgraph.operators.joins import skew_join
 from claimgraph.operators.ranking import top_rows
 from claimgraph.operators.triplets import (
     DUMP_ORDER,
@@ -15,8 +22,13 @@ from claimgraph.operators.triplets import (
     raw_triplets,
     with_statement_key,
 )
+from claimgraph.scratch import materialize
+from claimgraph.session import default_setting
 
 _SOURCE_BITS = "bit_or(shiftleft(1, source_rank))"
+# The most evidence of one statement, repeats included, that is sent to a task as it was written.
+_POOLED_BYTES = 2**18
+_COLLECT_BY_HASH = "spark.sql.execution.useObjectHashAggregateExec"
 
 
 def _gather(rows: DataFrame, values: Column | str, name: str) -> DataFrame:
@@ -31,17 +43,34 @@ def _gather(rows: DataFrame, values: Column | str, name: str) -> DataFrame:
 
 
 def pooled_papers(dumps: Dumps) -> DataFrame:
-    """All papers of all rows of each statement, and how many its first row lacks."""
-    rows = with_statement_key(raw_triplets(dumps))
-    totals = rows.groupBy(*STATEMENT_KEY).agg(
+    """All papers of all rows of each statement, and how many its first row lacks.
+
+    A row per paper would repeat the statement's names, so evidence is shuffled in whole cells along
+    with the totals. Only statements that have too much of it for that are gathered paper by paper,
+    as are any that share their hash.
+    """
+    rows = with_statement_key(raw_triplets(dumps)).withColumn("hash", F.hash(*STATEMENT_KEY))
+    is_large = (F.sum(F.octet_length("evidence")) > _POOLED_BYTES).alias("is_large")
+    large = materialize(rows.groupBy("hash").agg(is_large).where("is_large").hint("rebalance"))
+    marked = skew_join(rows, large, ["hash"], "left")
+    totals = marked.groupBy(*STATEMENT_KEY).agg(
         F.count("*").alias("n_rows"),
         F.expr(f"bit_count({_SOURCE_BITS}) AS n_sources"),
         F.min_by("evidence", F.struct(*DUMP_ORDER)).alias("kept"),
+        F.expr("collect_set(evidence) FILTER (WHERE is_large IS NULL) AS cells"),
     )
-    lost = F.col("n_papers") - F.size(F.array_distinct(split_list("kept")))
-    return totals.join(_gather(rows, "pubmed_ids", "papers"), list(STATEMENT_KEY)).select(
-        *STATEMENT_KEY, "n_rows", "n_sources", "n_papers", lost.alias("n_papers_lost"), "papers"
+    gathered = _gather(marked.where("is_large"), "pubmed_ids", "papers")
+    pooled = (
+        totals.join(gathered.hint("merge"), list(STATEMENT_KEY), "left")
+        .withColumn("pool", F.sort_array(F.array_distinct(split_list(join_list("cells")))))
+        .withColumn("n_papers", F.coalesce("n_papers", F.size("pool")))
+        .withColumn("papers", F.coalesce("papers", join_list("pool")))
     )
+    lost = F.col("n_papers") - F.size(F.array_distinct(split_list("kept")))
+    counts = ["n_rows", "n_sources", "n_papers", lost.alias("n_papers_lost")]
+    # With this many groups, hashing would fall back to a sort that holds each row's names twice.
+    with default_setting(rows.sparkSession, _COLLECT_BY_HASH, "false"):
+        return materialize(pooled.select(*STATEMENT_KEY, *counts, "papers"))
 
 
 def source_overlap(dumps: Dumps) -> DataFrame:
