Narrow spelling candidates before they are shuffled

Symptom: suggest_terms shuffled 33 times as much for ten times the input.
Evidence: One shared third, such as a common ending, made a name a candidate. Candidate rows grew from 15,597 to 451,894, and all were shuffled and compared.
Fix: Cut the rest of each term and name into thirds twice more, and sift the names through a filter of bounded size after each cut. No pair within two edits is lost.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 772 -> 403 s, shuffle 1.11 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.17 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 537 -> 149 MB; at 6 GB of input CPU 7264 -> 1428 s, shuffle 19.82 -> 3.64 GB, spill 15.53 -> 0.00 GB, read 1.07 -> 1.48 GB, longest task 305 -> 30 s, peak JVM execution memory of a task 1600 -> 336 MB; with hot keys, at 1 GB of input CPU 567 -> 380 s, shuffle 1.11 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.17 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 537 -> 149 MB.

@@ -5,35 +5,74 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimgraph.operators.joins import key_sizes, probe_join, skew_join, spread, tiled_join
+from claimgraph.operators.joins import key_sizes, probe_join, sift, skew_join, spread, tiled_join
 from claimgraph.scratch import materialize
 
 MAX_EDITS = 2
 _PARTS = MAX_EDITS + 1
+# Each cut triples the keys of a term. After three, a key holds about 70 % of its code points.
+_CUTS = 3
 
 # Two edits leave one of a term's three parts intact, and it can be chosen so that at most ``part``
 # edits lie before it and the rest behind it. These are the shifts at which it can then stand in a
 # text that is ``growth`` code points longer than the term.
-_ALIGNMENTS = ", ".join(
-    f"({growth}, {part}, {shift})"
+_ALIGNMENTS = {
+    growth: [
+        (part, shift)
+        for part in range(_PARTS)
+        for shift in range(-part, part + 1)
+        if abs(growth - shift) <= MAX_EDITS - part
+    ]
     for growth in range(-MAX_EDITS, MAX_EDITS + 1)
-    for part in range(_PARTS)
-    for shift in range(-part, part + 1)
-    if abs(growth - shift) <= MAX_EDITS - part
-)
+}
+_UNSHIFTED = {0: [(part, 0) for part in range(_PARTS)]}
 
 
-def _part_keys(rows: DataFrame, column: str, alignments: str) -> DataFrame:
-    start, end = (f"CAST({edge} * size div {_PARTS} AS int)" for edge in ("part", "(part + 1)"))
-    piece = f"substring({column}, {start} + shift + 1, {end} - {start}) AS piece"
+def _uncut(rows: DataFrame, column: str, alignments: dict[int, list]) -> DataFrame:
+    """Each value for every ``size`` of term that it can meet, with all of it left as ``rest``."""
+    by_growth = ", ".join(
+        f"({growth}, array({', '.join(map(str, places))}))" for growth, places in alignments.items()
+    )
+    return (
+        rows.selectExpr(column, f"inline(array({by_growth})) AS (growth, alignments)")
+        .selectExpr(column, "alignments", f"length({column}) - growth AS size")
+        .where("size > 0")
+        .selectExpr("*", "xxhash64(size) AS key", f"{column} AS rest", "size AS rest_size")
+    )
+
+
+def _part_keys(rows: DataFrame, column: str) -> DataFrame:
+    """Each part cut out of ``rest`` and added to the ``key``, by the term's ``rest_size``."""
+    start, end = (f"int({edge} * rest_size div {_PARTS})" for edge in ("part", "(part + 1)"))
     return (
-        rows.selectExpr(column, f"inline(array({alignments})) AS (growth, part, shift)")
-        .withColumn("size", F.length(column) - F.col("growth"))
-        .where(f"size > 0 AND {start} + shift >= 0")
-        .selectExpr(column, f"struct(size, part, {piece}) AS key")
+        rows.selectExpr("*", "inline(alignments) AS (part, shift)")
+        .selectExpr("*", f"{start} + shift + 1 AS start", f"{end} - {start} AS n_cut")
+        .where("start > 0")
+        .selectExpr(
+            *(column, "alignments", "size"),
+            "xxhash64(key, part, substring(rest, start, n_cut)) AS key",
+            "overlay(rest PLACING '' FROM start FOR n_cut) AS rest",
+            "rest_size - n_cut AS rest_size",
+        )
     )
 
 
+def _shared_parts(terms: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Terms and texts with their keys. Any two that are close have a ``key`` in common.
+
+    Once an intact part is cut out, the rests of a term and a text are still within two edits. So
+    they are cut again. A text stays in its task, and goes on only with keys that a term may have.
+    """
+    asked, offered = _uncut(terms, "term", _UNSHIFTED), _uncut(texts, "text", _ALIGNMENTS)
+    for _ in range(_CUTS):
+        asked = materialize(_part_keys(asked, "term"))
+        offered = sift(_part_keys(offered, "text"), asked, "key")
+    key = F.struct("size", F.col("key").alias("parts")).alias("key")
+    offered = materialize(offered.select("text", key))
+    asked = materialize(sift(asked.select("term", key), offered, "key"))
+    return asked, materialize(probe_join(offered, asked, ["key"], "left_semi"))
+
+
 def _deletions(rows: DataFrame, column: str) -> DataFrame:
     """Each value with the hashes of all that is left of it after up to two deletions."""
     once = f"overlay({column} PLACING '' FROM i FOR 1)"
@@ -49,16 +88,13 @@ def _deletions(rows: DataFrame, column: str) -> DataFrame:
 def close_pairs(terms: DataFrame, texts: DataFrame) -> DataFrame:
     """Every ``term`` and ``text`` within two edits of code points, with their ``distance``.
 
-    Pairs are proposed by an intact third of the term, which misses none. A third such as
-    " syndrome" can be shared by too many terms and texts to compare them all. Those are matched by
-    their deletion variants instead, which also misses none and is linear in their number.
+    Pairs are proposed by an intact third of the term, then of its rest, and so on, which misses
+    none. One third such as " syndrome" is shared by ever more terms and texts as they grow in
+    number; several rarely are. Where there are still too many to compare them all, they are matched
+    by their deletion variants instead, which also misses none and is linear in their number.
     """
-    unshifted = ", ".join(f"(0, {part}, 0)" for part in range(_PARTS))
-    term_parts = materialize(_part_keys(terms, "term", unshifted))
-    text_parts = materialize(
-        probe_join(_part_keys(texts, "text", _ALIGNMENTS), term_parts, ["key"], "left_semi")
-    )
-    sizes = key_sizes(term_parts, text_parts, "key")
+    term_parts, text_parts = _shared_parts(terms, texts)
+    sizes = materialize(key_sizes(term_parts, text_parts, "key"))
     n_variants = "pow(key.size + 2, 2) / 2"
     crowded = F.expr(f"double(n_left) * n_right > (n_left + n_right) * {n_variants}")
 
